@@ -1,120 +1,123 @@
 """The declared schema of the feed: where each column comes from and which values it accepts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from periapsis.functions.json_values import JsonValue
 
-from periapsis.functions.json_values import BOOLEAN, INTEGER, NULL, STRING, JsonValue, is_number
+COUNT_KEY = "element_count"
+ENTRIES_KEY = "near_earth_objects"
+APPROACHES_KEY = "close_approach_data"
 
-# Unicode white space, and the four ASCII separators that count as white space in Python.
-WHITE_SPACE = (
-    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0       "
-    "         　"
-)
-DECIMAL_TEXT = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# Every white space character of Unicode; Spark's `trim` knows only the plain space.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
+# Spark's casts also take text such as '1d', 'NaN' or '2025-1', which the feed must not send.
+DECIMAL_TEXT = r"r'\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z'"
+DATE_TEXT = r"r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z'"
 
 
 @dataclass(frozen=True)
 class FieldType:
-    """Which JSON values a field takes, given their type name and text, and how they convert."""
+    """Which JSON values a field takes and what becomes of them, as SQL over a value's {type} and {text}."""
 
     expected: str
-    accepts: Callable[[Column, Column], Column]
-    convert: Callable[[Column], Column]
+    accepts: str
+    convert: str = "{text}"
     accepts_null: bool = True
 
 
-def _is_string(type_name: Column, _text: Column) -> Column:
-    return type_name == STRING
-
-
-def _is_date(type_name: Column, text: Column) -> Column:
-    is_real_date = text.rlike(DATE_TEXT) & text.try_cast("date").isNotNull()
-    return (type_name == STRING) & ((text == "") | is_real_date)
+IS_STRING = "{type} = 'STRING'"
+IS_NUMBER = "(startswith({type}, 'DECIMAL') OR {type} IN ('BIGINT', 'DOUBLE'))"
 
 
-def _measurement(tidy: Callable[[Column], Column]) -> FieldType:
-    return FieldType(
-        "a number or decimal text",
-        lambda type_name, text: is_number(type_name) | ((type_name == STRING) & tidy(text).rlike(DECIMAL_TEXT)),
-        lambda text: tidy(text).try_cast("double"),
-        accepts_null=False,
-    )
+def _measurement(text: str) -> FieldType:
+    accepts = f"if({IS_STRING}, {text} RLIKE {DECIMAL_TEXT}, {IS_NUMBER})"
+    return FieldType("a number or decimal text", accepts, f"try_cast({text} AS double)", accepts_null=False)
 
 
-TEXT = FieldType("text", _is_string, lambda text: text)
-LABEL = FieldType("text", _is_string, lambda text: F.btrim(text, F.lit(WHITE_SPACE)), accepts_null=False)
-FLAG = FieldType("a boolean", lambda type_name, _: type_name == BOOLEAN, lambda text: text == "true")
-WHOLE_NUMBER = FieldType("an integer", lambda type_name, _: type_name == INTEGER, lambda text: text.try_cast("bigint"))
-NUMBER = FieldType("a number", lambda type_name, _: is_number(type_name), lambda text: text.try_cast("double"))
-DAY = FieldType("a YYYY-MM-DD date", _is_date, lambda text: text.try_cast("date"))
-MEASUREMENT = _measurement(lambda text: text)
-MEASUREMENT_WITH_COMMAS = _measurement(lambda text: F.replace(text, F.lit(",")))
+TEXT = FieldType("text", IS_STRING)
+LABEL = FieldType("text", IS_STRING, f"btrim({{text}}, '{WHITE_SPACE}')", accepts_null=False)
+FLAG = FieldType("a boolean", "{type} = 'BOOLEAN'", "{text} = 'true'")
+INTEGER = FieldType("an integer", "{type} = 'BIGINT'", "try_cast({text} AS bigint)")
+NUMBER = FieldType("a number", IS_NUMBER, "try_cast({text} AS double)")
+MEASUREMENT = _measurement("{text}")
+MEASUREMENT_WITH_COMMAS = _measurement("replace({text}, ',')")
+DAY = FieldType(
+    "a YYYY-MM-DD date",
+    f"{IS_STRING} AND ({{text}} = '' OR ({{text}} RLIKE {DATE_TEXT} AND try_cast({{text}} AS date) IS NOT NULL))",
+    "try_cast({text} AS date)",
+)
 
 
 @dataclass(frozen=True)
 class FeedField:
-    """One column of the flat record. Its default applies only where the key is absent."""
+    """One column of the flat record. Its default, an SQL literal, applies only where the key is absent.
+
+    The methods take the name of a struct made by `probe` and give SQL.
+    """
 
     column: str
     path: str
     type: FieldType
-    default: str | float | bool | None = None
+    default: str = "NULL"
 
-    def probe(self, parent: JsonValue) -> Column:
-        """Look the field up once. The other methods work on the result."""
-        found = parent.at(self.path)
-        return F.struct(found.type_name().alias("type"), found.read("string").alias("text"))
+    def value(self, probes: str) -> str:
+        return self._fill(f"if({{type}} IS NULL, {self.default}, {self.type.convert})", probes)
 
-    def value(self, probe: Column) -> Column:
-        converted = self.type.convert(probe["text"])
-        if self.default is None:
-            return converted
-        return F.when(probe["type"].isNull(), self.default).otherwise(converted)
+    def presence(self, probes: str) -> str:
+        return self._fill("CASE WHEN {type} IS NULL THEN 'absent' WHEN {type} = 'VOID' THEN 'null' ELSE 'given' END", probes)
 
-    def problem(self, probe: Column) -> Column:
+    def problem(self, probes: str) -> str:
         """Why the loader refuses the value, or null if it takes it."""
-        return (
-            F.when(probe["type"] == NULL, None if self.type.accepts_null else f"{self.path} is null")
-            .when(~self.type.accepts(probe["type"], probe["text"]), f"{self.path} is not {self.type.expected}")
-        )
+        if_null = "NULL" if self.type.accepts_null else f"'{self.path} is null'"
+        if_refused = f"'{self.path} is not {self.type.expected}'"
+        return self._fill(f"CASE WHEN {{type}} = 'VOID' THEN {if_null} WHEN NOT ({self.type.accepts}) THEN {if_refused} END", probes)
+
+    def _fill(self, template: str, probes: str) -> str:
+        return template.format(type=f"{probes}.{self.column}_type", text=f"{probes}.{self.column}_text")
 
 
+# The feed's keys, and the values that stand in for absent ones.
 ENTRY_FIELDS = (
     FeedField("neo_id", "id", TEXT),
     FeedField("neo_reference_id", "neo_reference_id", TEXT),
-    FeedField("name", "name", LABEL, ""),
-    FeedField("absolute_magnitude_h", "absolute_magnitude_h", NUMBER, 0.0),
-    FeedField("estimated_diameter_min_meters", "estimated_diameter.meters.estimated_diameter_min", MEASUREMENT, 0.0),
-    FeedField("estimated_diameter_max_meters", "estimated_diameter.meters.estimated_diameter_max", MEASUREMENT, 0.0),
-    FeedField("is_potentially_hazardous", "is_potentially_hazardous_asteroid", FLAG, False),
-    FeedField("is_sentry_object", "is_sentry_object", FLAG, False),
-    FeedField("nasa_jpl_url", "nasa_jpl_url", TEXT, ""),
+    FeedField("name", "name", LABEL, "''"),
+    FeedField("absolute_magnitude_h", "absolute_magnitude_h", NUMBER, "0D"),
+    FeedField("estimated_diameter_min_meters", "estimated_diameter.meters.estimated_diameter_min", MEASUREMENT, "0D"),
+    FeedField("estimated_diameter_max_meters", "estimated_diameter.meters.estimated_diameter_max", MEASUREMENT, "0D"),
+    FeedField("is_potentially_hazardous", "is_potentially_hazardous_asteroid", FLAG, "false"),
+    FeedField("is_sentry_object", "is_sentry_object", FLAG, "false"),
+    FeedField("nasa_jpl_url", "nasa_jpl_url", TEXT, "''"),
 )
 APPROACH_FIELDS = (
     FeedField("observation_date", "close_approach_date", DAY),
-    FeedField("epoch_close_approach", "epoch_date_close_approach", WHOLE_NUMBER),
-    FeedField("relative_velocity_kmh", "relative_velocity.kilometers_per_hour", MEASUREMENT_WITH_COMMAS, 0.0),
-    FeedField("miss_distance_km", "miss_distance.kilometers", MEASUREMENT_WITH_COMMAS, 0.0),
-    FeedField("miss_distance_astronomical", "miss_distance.astronomical", MEASUREMENT, 0.0),
-    FeedField("miss_distance_lunar", "miss_distance.lunar", MEASUREMENT, 0.0),
-    FeedField("orbiting_body", "orbiting_body", TEXT, "Earth"),
+    FeedField("epoch_close_approach", "epoch_date_close_approach", INTEGER),
+    FeedField("relative_velocity_kmh", "relative_velocity.kilometers_per_hour", MEASUREMENT_WITH_COMMAS, "0D"),
+    FeedField("miss_distance_km", "miss_distance.kilometers", MEASUREMENT_WITH_COMMAS, "0D"),
+    FeedField("miss_distance_astronomical", "miss_distance.astronomical", MEASUREMENT, "0D"),
+    FeedField("miss_distance_lunar", "miss_distance.lunar", MEASUREMENT, "0D"),
+    FeedField("orbiting_body", "orbiting_body", TEXT, "'Earth'"),
 )
 
-COUNT_KEY = "element_count"
-ENTRIES_KEY = "near_earth_objects"
-APPROACHES_KEY = "close_approach_data"
 
+def probe(value: JsonValue, what: str, fields: Sequence[FeedField]) -> str:
+    """Look each field up in `value` once, giving a struct of their JSON types and texts.
 
-def shape_problem(value: JsonValue, what: str, fields: Sequence[FeedField]) -> Column:
-    """Why `value` can't hold `fields`: it, or a parent of one of them, is no JSON object."""
+    The struct's `shape_problem` tells if `value`, or a parent of one of the fields, is no JSON object.
+    """
     steps = [field.path.split(".") for field in fields]
     parents = dict.fromkeys(".".join(keys[:depth]) for keys in steps for depth in range(1, len(keys)))
-    problem = F.when(~value.is_object(), f"{what} is not an object")
-    for path in parents:
-        parent = value.at(path)
-        problem = problem.when(~parent.is_object() & parent.is_present(), f"{path} is not an object")
-    return problem
+    shapes = [f"WHEN NOT {value.is_object()} THEN '{what} is not an object'"] + [
+        f"WHEN NOT {value.at(path).is_object()} AND {value.at(path).is_present()} THEN '{path} is not an object'"
+        for path in parents
+    ]
+    members = [f"'shape_problem', CASE {' '.join(shapes)} END"]
+    for field in fields:
+        found = value.at(field.path)
+        members.append(f"'{field.column}_type', {found.type_name()}, '{field.column}_text', {found.read('string')}")
+    return f"named_struct({', '.join(members)})"
+
+
+def first_problem(probes: str, fields: Sequence[FeedField]) -> str:
+    """The first reason to refuse a probed value, or null if there is none."""
+    return f"coalesce({probes}.shape_problem, {', '.join(field.problem(probes) for field in fields)})"

@@ -1,69 +1,73 @@
 """Strict access to JSON through Spark's VARIANT type.
 
-A typed `from_json` can't tell an absent key from a null or from a value of another type.
-The loader treats the three differently, so it looks at VARIANT values instead.
+A typed `from_json` can't tell an absent key from a null or from a value of another type. The
+loader treats the three differently, so it looks at VARIANT values instead.
+
+Expressions are SQL text here. Checking a feed entry takes several hundred of them, and built as
+`Column` objects each would cost a round trip to the JVM.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark's names for the VARIANT types of JSON scalars.
-NULL = "VOID"
-STRING = "STRING"
-BOOLEAN = "BOOLEAN"
-INTEGER = "BIGINT"
-
 
 @dataclass(frozen=True)
 class JsonValue:
-    """A place inside a VARIANT column. Going deeper extends the path and copies nothing."""
+    """A place inside a VARIANT expression. Going deeper extends the path and copies nothing."""
 
-    root: Column
+    root: str
     path: str = "$"
 
     def at(self, keys: str) -> "JsonValue":
         """The value under a key, or under several keys joined by dots."""
         return JsonValue(self.root, f"{self.path}.{keys}")
 
-    def read(self, sql_type: str) -> Column:
+    def read(self, sql_type: str) -> str:
         """The value as `sql_type`; null if it is absent, null or of another shape."""
-        return F.try_variant_get(self.root, self.path, sql_type)
-
-    def type_name(self) -> Column:
-        """Spark's name for the value's type; null if it is absent."""
-        return F.schema_of_variant(self.read("variant"))
+        return f"try_variant_get({self.root}, '{self.path}', '{sql_type}')"
 
-    def is_present(self) -> Column:
-        return self.read("variant").isNotNull()
+    def type_name(self) -> str:
+        """Spark's name for the value's type, which is VOID for a JSON null; null if it is absent."""
+        return f"schema_of_variant({self.read('variant')})"
 
-    def is_object(self) -> Column:
-        return self.read("struct<>").isNotNull()
+    def text(self) -> str:
+        """The value if it is a JSON string, else null."""
+        return f"if({self.type_name()} = 'STRING', {self.read('string')}, NULL)"
 
+    def is_present(self) -> str:
+        return f"({self.read('variant')} IS NOT NULL)"
 
-def is_number(type_name: Column) -> Column:
-    return type_name.isin(INTEGER, "DOUBLE") | type_name.startswith("DECIMAL")
+    def is_object(self) -> str:
+        return f"({self.read('struct<>')} IS NOT NULL)"
 
 
-def keep_last_of_repeated_keys(spark: SparkSession) -> None:
-    """Make the session accept a JSON object that repeats a key. Spark has no per-call option."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+# Where `parse_json` leaves the value.
+PARSED = JsonValue("parsed", "$[0]")
 
 
-def parse_json(text: Column) -> Column:
-    """Parse text that is exactly one standard JSON value; anything else gives null.
+def parse_json(rows: DataFrame, text: str) -> DataFrame:
+    """Add the column `parsed`, which is null unless column `text` is exactly one standard JSON value.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second element is the text's own hash: only a text that
-    ends where its value ends lets the parser find that hash. `parsed_value` unwraps the result.
+    ends where its value ends lets the parser find that hash. Read the value through `PARSED`.
+
+    Of a repeated key the last counts. Spark has no per-call option for that, so this switches it
+    on for the session.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda parsed: JsonValue(parsed, "$[1]").read("string") == seal)
-    return F.get(intact, 0)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = f"cast(xxhash64({text}) AS string)"
+    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
+    intact = f"filter(array({sealed}), sealed -> {JsonValue('sealed', '$[1]').read('string')} = {seal})"
+    return add_once(rows, parsed=f"get({intact}, 0)")
+
 
+def add_once(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add costly columns behind a one-row generator, so that each is computed once per row.
 
-def parsed_value(parsed: Column) -> JsonValue:
-    """The value inside a result of `parse_json`."""
-    return JsonValue(parsed, "$[0]")
+    Spark pushes a filter through a plain projection by copying the expressions that it needs.
+    """
+    fields = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
+    return rows.select("*", F.expr(f"inline(array(named_struct({fields})))"))

@@ -1,13 +1,11 @@
-"""Turn feed JSON into typed entries, and entries into flat records.
+"""Turn feed JSON into flat records: documents to entries, entries to one row per close approach.
 
 Parsing never fails. It gives each piece of input a `reason`, null if the piece is well-formed,
 and the job decides whether a reason fails the day or sends the piece to a quarantine. All steps
 work row by row in the JVM without a shuffle. Columns other than `payload` are carried along.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periapsis.functions.feed_fields import (
@@ -16,19 +14,15 @@ from periapsis.functions.feed_fields import (
     COUNT_KEY,
     ENTRIES_KEY,
     ENTRY_FIELDS,
-    FeedField,
-    shape_problem,
-)
-from periapsis.functions.json_values import (
-    INTEGER,
-    NULL,
-    JsonValue,
-    keep_last_of_repeated_keys,
-    parse_json,
-    parsed_value,
+    first_problem,
+    probe,
 )
+from periapsis.functions.json_values import PARSED, JsonValue, add_once, parse_json
 from periapsis.records import FEED_COLUMNS
 
+NOT_JSON = "not valid JSON"
+ENTRY = JsonValue("entry")
+
 
 def split_documents(documents: DataFrame) -> DataFrame:
     """One row per entry of each document, with the entry still as JSON in `entry`.
@@ -37,150 +31,121 @@ def split_documents(documents: DataFrame) -> DataFrame:
     document's header. A document or date key without entries keeps one row with a null `entry`.
     A malformed document does too, and that row has a `reason` and the text as `raw_content`.
     """
-    keep_last_of_repeated_keys(documents.sparkSession)
     carried = [name for name in documents.columns if name != "payload"]
-    document = parsed_value(F.col("parsed"))
-    listing, count = document.at(ENTRIES_KEY), document.at(COUNT_KEY)
-    lists = F.col("lists")
-    reason = (
-        F.when(F.col("parsed").isNull(), "not valid JSON")
-        .when(~document.is_object(), "the document is not an object")
-        .when(lists.isNull() & listing.is_present(), f"{ENTRIES_KEY} is not an object")
-        .when(F.exists(F.map_values(lists), F.isnull), f"{ENTRIES_KEY} holds something other than arrays")
-    )
-    opened = (
-        documents.withColumn("parsed", parse_json(F.col("payload")))
-        .withColumn("lists", listing.read("map<string, array<variant>>"))
-        .withColumn("reason", reason)
-    )
-    by_date_key = opened.select(
+    listing, count = PARSED.at(ENTRIES_KEY), PARSED.at(COUNT_KEY)
+    reason = f"""CASE
+        WHEN parsed IS NULL THEN '{NOT_JSON}'
+        WHEN NOT {PARSED.is_object()} THEN 'the document is not an object'
+        WHEN lists IS NULL AND {listing.is_present()} THEN '{ENTRIES_KEY} is not an object'
+        WHEN exists(map_values(lists), list -> list IS NULL) THEN '{ENTRIES_KEY} holds other values than arrays'
+    END"""
+    element_count = f"""CASE
+        WHEN NOT {count.is_present()} THEN 0
+        WHEN {count.type_name()} = 'BIGINT' THEN {count.read('bigint')}
+    END"""
+    opened = add_once(parse_json(documents, "payload"), lists=listing.read("map<string, array<variant>>"))
+    headed = opened.withColumn("reason", F.expr(reason)).selectExpr(
         *carried,
-        F.when(~count.is_present(), 0).when(count.type_name() == INTEGER, count.read("bigint")).alias(COUNT_KEY),
-        F.when(lists.isNull(), 0).otherwise(F.size(lists)).cast("bigint").alias("date_keys"),
+        f"{element_count} AS element_count",
+        "cast(if(lists IS NULL, 0, size(lists)) AS bigint) AS date_keys",
         "reason",
-        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("raw_content"),
-        F.when(F.col("reason").isNull(), lists).alias("lists"),
+        "if(reason IS NULL, NULL, payload) AS raw_content",
+        "if(reason IS NULL, lists, NULL) AS lists",
     )
     return (
-        by_date_key.select("*", F.explode_outer(lists).alias("date_key", "entries"))
-        .select("*", F.posexplode_outer("entries").alias("entry_position", "entry"))
-        .withColumn("entry_position", F.col("entry_position") + 1)
-        .drop("lists", "entries")
+        headed.selectExpr("* EXCEPT (lists)", "explode_outer(lists) AS (date_key, entries)")
+        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_index, entry)")
+        .selectExpr("* EXCEPT (entry_index)", "entry_index + 1 AS entry_position")
     )
 
 
-def parse_documents(documents: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """The rows of `split_documents` with each entry checked and typed; see `read_entries`."""
-    return read_entries(split_documents(documents), extra)
+def document_entries(documents: DataFrame) -> DataFrame:
+    """The rows of `split_documents`, with each entry checked and its own fields typed."""
+    return _check_entries(split_documents(documents))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Check and type messages whose `payload` is a single entry; see `read_entries`."""
-    keep_last_of_repeated_keys(messages.sparkSession)
-    opened = messages.withColumn("entry", parsed_value(parse_json(F.col("payload"))).read("variant"))
-    reason = F.when(F.col("payload").isNull(), "no payload").when(F.col("entry").isNull(), "not valid JSON")
-    return read_entries(opened.withColumn("reason", reason).withColumnRenamed("payload", "raw_content"))
+def message_entries(messages: DataFrame) -> DataFrame:
+    """One row per message whose `payload` should be a single entry, checked and typed likewise."""
+    return _check_entries(
+        parse_json(messages, "payload").selectExpr(
+            "* EXCEPT (payload, parsed)",
+            f"CASE WHEN payload IS NULL THEN 'no payload' WHEN parsed IS NULL THEN '{NOT_JSON}' END AS reason",
+            "payload AS raw_content",
+            f"{PARSED.read('variant')} AS entry",
+        )
+    )
 
 
-def read_entries(entries: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """Replace the JSON `entry` by its typed columns and its array of typed `approaches`.
+def unnest(entries: DataFrame) -> DataFrame:
+    """One row per approach, numbered from 1 in `approach_no`, with the approach's fields typed.
 
-    A malformed entry gets a `reason`, keeps its `raw_content` and has no approaches, not even its
-    good ones. `skipped_because` says why a well-formed entry has none. `extra` are further
-    columns to compute from `entry`.
+    Input without approaches, malformed input among it, keeps one row with a null `approach_no`.
+    So a job that needs both `records` and `rejects` can parse once and keep the result.
     """
-    entry = JsonValue(F.col("entry"))
-    listed = entry.at(APPROACHES_KEY)
-    approaches = F.col("approaches")
-    probed = entries.withColumns(
-        {
-            "probes": _probes(entry, "the entry", ENTRY_FIELDS),
-            "approaches": F.transform(
-                F.transform(
-                    listed.read("array<variant>"),
-                    lambda approach: _probes(JsonValue(approach), "an approach", APPROACH_FIELDS),
-                ),
-                lambda probes: F.struct(
-                    _problem(probes, APPROACH_FIELDS).alias("problem"), *_values(probes, APPROACH_FIELDS)
-                ),
-            ),
-        }
-    )
-    own_problem = F.coalesce(
-        _problem(F.col("probes"), ENTRY_FIELDS),
-        F.when(approaches.isNull() & (listed.type_name() != NULL), f"{APPROACHES_KEY} is not an array"),
-        F.array_min(approaches["problem"]),
-    )
-    reason = F.coalesce(F.col("reason"), F.when(F.col("entry").isNotNull(), own_problem))
-    checked = _evaluated_once(probed, reason.alias("verdict"), *_values(F.col("probes"), ENTRY_FIELDS))
-
-    accepted = F.col("verdict").isNull() & F.col("entry").isNotNull()
-    skipped_because = (
-        F.when(approaches.isNotNull(), F.when(F.size(approaches) == 0, "empty"))
-        .when(listed.is_present(), "null")
-        .otherwise("absent")
-    )
-    return checked.select(
-        *(name for name in entries.columns if name not in ("entry", "reason", "raw_content")),
-        F.col("verdict").alias("reason"),
-        F.when(F.col("verdict").isNotNull(), F.coalesce("raw_content", F.to_json("entry"))).alias("raw_content"),
-        *(field.column for field in ENTRY_FIELDS),
-        F.when(accepted, approaches).alias("approaches"),
-        F.when(accepted, skipped_because).alias("skipped_because"),
-        *extra,
+    return entries.selectExpr(
+        "* EXCEPT (approaches)", "posexplode_outer(approaches) AS (approach_index, approach_probes)"
+    ).selectExpr(
+        "* EXCEPT (approach_index)",
+        "approach_index + 1 AS approach_no",
+        *(f"{field.value('approach_probes')} AS {field.column}" for field in APPROACH_FIELDS),
     )
 
 
-def flat_records(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row per approach: the `carried` columns, then the feed's 16.
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """The rows of `unnest` for whole documents, without the columns that still hold JSON."""
+    return unnest(document_entries(documents)).drop("entry", "entry_probes", "approach_probes")
 
-    `approach_no`, the approach's position in its entry from 1, can be carried as well.
-    """
-    unnested = parsed.select("*", F.posexplode_outer("approaches").alias("approach_index", "approach"))
-    of_approach = {field.column for field in APPROACH_FIELDS}
-    return (
-        unnested.where(F.col("approach_index").isNotNull())
-        .withColumn("approach_no", F.col("approach_index") + 1)
-        .select(*carried, *(f"approach.{name}" if name in of_approach else name for name in FEED_COLUMNS))
-    )
 
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """The rows of `unnest` for messages, without the columns that still hold JSON."""
+    return unnest(message_entries(messages)).drop("entry", "entry_probes", "approach_probes")
 
-def flatten(documents: DataFrame) -> DataFrame:
-    """The flat records of all well-formed input, each with its document's name and run date."""
-    return flat_records(parse_documents(documents), "file_name", "run_date")
 
+def records(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The approaches among parsed rows: the `carried` columns, then the feed's 16."""
+    return parsed.where("approach_no IS NOT NULL").select(*carried, *FEED_COLUMNS)
 
-def rejects(parsed: DataFrame) -> DataFrame:
-    """One row per malformed document or entry of `parse_documents`, with its raw content."""
-    return parsed.where(F.col("reason").isNotNull()).select(
+
+def rejects(parsed: DataFrame, *carried: str) -> DataFrame:
+    """The malformed documents and entries among parsed documents, each with its raw content."""
+    return parsed.where("reason IS NOT NULL").selectExpr(
         "file_name",
         "date_key",
         "entry_position",
         "run_date",
-        F.when(F.col("entry_position").isNull(), "document").otherwise("entry").alias("level"),
+        "if(entry_position IS NULL, 'document', 'entry') AS level",
         "reason",
         "raw_content",
+        *carried,
     )
 
 
-def _probes(value: JsonValue, what: str, fields: Sequence[FeedField]) -> Column:
-    return F.struct(
-        shape_problem(value, what, fields).alias("shape_problem"),
-        *(field.probe(value).alias(field.column) for field in fields),
-    )
-
-
-def _problem(probes: Column, fields: Sequence[FeedField]) -> Column:
-    return F.coalesce(probes["shape_problem"], *(field.problem(probes[field.column]) for field in fields))
-
-
-def _values(probes: Column, fields: Sequence[FeedField]) -> list[Column]:
-    return [field.value(probes[field.column]).alias(field.column) for field in fields]
+def flatten(documents: DataFrame) -> DataFrame:
+    """The flat records of all well-formed input, each with its document's name and run date."""
+    return records(parse_documents(documents), "file_name", "run_date")
 
 
-def _evaluated_once(frame: DataFrame, *columns: Column) -> DataFrame:
-    """Add columns behind a generator, which a later filter on them can't be pushed through.
+def _check_entries(entries: DataFrame) -> DataFrame:
+    """Add the entry's typed columns and its array of probed `approaches`.
 
-    Pushed through a plain projection, such a filter would repeat the parsing behind them.
+    A malformed entry gets a `reason`, keeps its `raw_content` and has no approaches, not even its good ones.
     """
-    return frame.select("*", F.inline(F.array(F.struct(*columns))))
+    listed = ENTRY.at(APPROACHES_KEY)
+    probe_approach = probe(JsonValue("approach"), "an approach", APPROACH_FIELDS)
+    probed = add_once(
+        entries,
+        entry_probes=probe(ENTRY, "the entry", ENTRY_FIELDS),
+        approaches=f"transform({listed.read('array<variant>')}, approach -> {probe_approach})",
+    )
+    own_problem = f"""coalesce(
+        {first_problem('entry_probes', ENTRY_FIELDS)},
+        if(approaches IS NULL AND {listed.type_name()} != 'VOID', '{APPROACHES_KEY} is not an array', NULL),
+        array_min(transform(approaches, approach -> {first_problem('approach', APPROACH_FIELDS)}))
+    )"""
+    return add_once(probed, verdict=f"if(entry IS NULL, reason, {own_problem})").selectExpr(
+        "* EXCEPT (verdict, reason, raw_content, approaches)",
+        "verdict AS reason",
+        "if(verdict IS NULL, NULL, coalesce(raw_content, to_json(entry))) AS raw_content",
+        "if(verdict IS NULL, approaches, NULL) AS approaches",
+        *(f"{field.value('entry_probes')} AS {field.column}" for field in ENTRY_FIELDS),
+    )
