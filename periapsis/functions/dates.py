@@ -3,22 +3,22 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# Partition values of a table, where None stands for the null date.
+Dates = Collection[date | None]
 
-def date_literal(day: date) -> Column:
-    return F.expr(_date_sql(day))
 
+def date_sql(day: date | None) -> str:
+    return f"DATE '{day.isoformat()}'" if day else "NULL"
 
-def is_one_of(column: str, days: Collection[date | None]) -> Column:
-    """Whether a date column holds one of `days`, where None stands for the null date.
 
-    The result is never null, so it can be negated, and it prunes partitions.
-    """
-    known = ", ".join(_date_sql(day) for day in sorted(day for day in days if day))
+def is_one_of(column: str, days: Dates) -> Column:
+    """Whether a date column holds one of `days`. The result prunes partitions and is never null."""
+    known = ", ".join(date_sql(day) for day in sorted(day for day in days if day))
     tests = [f"(`{column}` IS NOT NULL AND `{column}` IN ({known}))"] if known else []
     if None in days:
         tests.append(f"`{column}` IS NULL")
@@ -31,18 +31,16 @@ def epoch_day(ticks: Column, ticks_per_second: int = 1) -> Column:
     return F.call_function("div", ticks, per_day) - (ticks % per_day < 0).cast("int")
 
 
-def utc_date(timestamp: Column) -> Column:
+def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(epoch_day(F.unix_seconds(timestamp)).cast("int"))
 
 
-def month_start(day: Column | str) -> Column:
-    return F.trunc(day, "month")
-
-
 def days_between(first: date, last: date) -> list[date]:
     """Every calendar date from `first` through `last`."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
-def _date_sql(day: date) -> str:
-    return f"DATE '{day.isoformat()}'"
+def calendar(spark: SparkSession, days: Collection[date], column: str) -> DataFrame:
+    """One row for each of `days`."""
+    listed = ", ".join(map(date_sql, days))
+    return spark.sql(f"SELECT explode(cast(array({listed}) AS array<date>)) AS `{column}`")

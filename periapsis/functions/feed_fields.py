@@ -1,6 +1,6 @@
 """The declared schema of the feed: where each column comes from and which values it accepts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from periapsis.functions.json_values import JsonValue
@@ -12,69 +12,74 @@ APPROACHES_KEY = "close_approach_data"
 # Every white space character of Unicode; Spark's `trim` knows only the plain space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
 # Spark's casts also take text such as '1d', 'NaN' or '2025-1', which the feed must not send.
-DECIMAL_TEXT = r"r'\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z'"
-DATE_TEXT = r"r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z'"
+DECIMAL_TEXT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+DATE_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
 @dataclass(frozen=True)
 class FieldType:
-    """Which JSON values a field takes and what becomes of them, as SQL over a value's {type} and {text}."""
+    """Which JSON values a field takes. `read` gives SQL for the typed value, null for any other."""
 
     expected: str
-    accepts: str
-    convert: str = "{text}"
-    accepts_null: bool = True
+    read: Callable[[JsonValue], str]
+    may_be_null: bool = True
+    may_be_empty: bool = False
 
 
-IS_STRING = "{type} = 'STRING'"
-IS_NUMBER = "(startswith({type}, 'DECIMAL') OR {type} IN ('BIGINT', 'DOUBLE'))"
+def _cast_if_like(text: str, pattern: str, sql_type: str) -> str:
+    return f"try_cast(regexp_extract({text}, r'{pattern}', 0) AS {sql_type})"
 
 
-def _measurement(text: str) -> FieldType:
-    accepts = f"if({IS_STRING}, {text} RLIKE {DECIMAL_TEXT}, {IS_NUMBER})"
-    return FieldType("a number or decimal text", accepts, f"try_cast({text} AS double)", accepts_null=False)
+def _label(value: JsonValue) -> str:
+    return f"btrim({value.text()}, '{WHITE_SPACE}')"
 
 
-TEXT = FieldType("text", IS_STRING)
-LABEL = FieldType("text", IS_STRING, f"btrim({{text}}, '{WHITE_SPACE}')", accepts_null=False)
-FLAG = FieldType("a boolean", "{type} = 'BOOLEAN'", "{text} = 'true'")
-INTEGER = FieldType("an integer", "{type} = 'BIGINT'", "try_cast({text} AS bigint)")
-NUMBER = FieldType("a number", IS_NUMBER, "try_cast({text} AS double)")
-MEASUREMENT = _measurement("{text}")
-MEASUREMENT_WITH_COMMAS = _measurement("replace({text}, ',')")
-DAY = FieldType(
-    "a YYYY-MM-DD date",
-    f"{IS_STRING} AND ({{text}} = '' OR ({{text}} RLIKE {DATE_TEXT} AND try_cast({{text}} AS date) IS NOT NULL))",
-    "try_cast({text} AS date)",
-)
+def _measurement(value: JsonValue) -> str:
+    return _cast_if_like(value.read("string"), DECIMAL_TEXT, "double")
+
+
+def _measurement_with_commas(value: JsonValue) -> str:
+    return _cast_if_like(f"replace({value.read('string')}, ',')", DECIMAL_TEXT, "double")
+
+
+def _day(value: JsonValue) -> str:
+    return _cast_if_like(value.text(), DATE_TEXT, "date")
+
+
+TEXT = FieldType("text", JsonValue.text)
+LABEL = FieldType("text", _label, may_be_null=False)
+FLAG = FieldType("a boolean", JsonValue.boolean)
+INTEGER = FieldType("an integer", JsonValue.integer)
+NUMBER = FieldType("a number", JsonValue.number)
+MEASUREMENT = FieldType("a number or decimal text", _measurement, may_be_null=False)
+MEASUREMENT_WITH_COMMAS = FieldType("a number or decimal text", _measurement_with_commas, may_be_null=False)
+DAY = FieldType("a YYYY-MM-DD date", _day, may_be_empty=True)
 
 
 @dataclass(frozen=True)
 class FeedField:
-    """One column of the flat record. Its default, an SQL literal, applies only where the key is absent.
-
-    The methods take the name of a struct made by `probe` and give SQL.
-    """
+    """One column of the flat record. Its default, an SQL literal, applies only where the key is absent."""
 
     column: str
     path: str
     type: FieldType
-    default: str = "NULL"
-
-    def value(self, probes: str) -> str:
-        return self._fill(f"if({{type}} IS NULL, {self.default}, {self.type.convert})", probes)
+    default: str | None = None
 
-    def presence(self, probes: str) -> str:
-        return self._fill("CASE WHEN {type} IS NULL THEN 'absent' WHEN {type} = 'VOID' THEN 'null' ELSE 'given' END", probes)
+    def value(self, owner: JsonValue) -> str:
+        found = owner.at(self.path)
+        given = self.type.read(found)
+        return f"coalesce({given}, if({found.is_absent()}, {self.default}, NULL))" if self.default else given
 
-    def problem(self, probes: str) -> str:
-        """Why the loader refuses the value, or null if it takes it."""
-        if_null = "NULL" if self.type.accepts_null else f"'{self.path} is null'"
-        if_refused = f"'{self.path} is not {self.type.expected}'"
-        return self._fill(f"CASE WHEN {{type}} = 'VOID' THEN {if_null} WHEN NOT ({self.type.accepts}) THEN {if_refused} END", probes)
-
-    def _fill(self, template: str, probes: str) -> str:
-        return template.format(type=f"{probes}.{self.column}_type", text=f"{probes}.{self.column}_text")
+    def problem(self, owner: JsonValue, values: str) -> str:
+        """Why the loader refuses the field, or null. The JSON is looked at again only if it gave no value."""
+        found = owner.at(self.path)
+        if_null = "NULL" if self.type.may_be_null else f"'{self.path} is null'"
+        if_empty = f"WHEN {found.text()} = '' THEN NULL" if self.type.may_be_empty else ""
+        return f"""CASE
+            WHEN {values}.{self.column} IS NOT NULL OR {found.is_absent()} THEN NULL
+            WHEN {found.is_null()} THEN {if_null} {if_empty}
+            ELSE '{self.path} is not {self.type.expected}'
+        END"""
 
 
 # The feed's keys, and the values that stand in for absent ones.
@@ -100,24 +105,19 @@ APPROACH_FIELDS = (
 )
 
 
-def probe(value: JsonValue, what: str, fields: Sequence[FeedField]) -> str:
-    """Look each field up in `value` once, giving a struct of their JSON types and texts.
+def typed_values(owner: JsonValue, fields: Sequence[FeedField]) -> str:
+    """A struct with the value of each field."""
+    members = ", ".join(f"'{field.column}', {field.value(owner)}" for field in fields)
+    return f"named_struct({members})"
+
 
-    The struct's `shape_problem` tells if `value`, or a parent of one of the fields, is no JSON object.
-    """
+def first_problem(owner: JsonValue, what: str, values: str, fields: Sequence[FeedField]) -> str:
+    """The first reason to refuse `owner`, whose `typed_values` are in `values`; null if there is none."""
     steps = [field.path.split(".") for field in fields]
     parents = dict.fromkeys(".".join(keys[:depth]) for keys in steps for depth in range(1, len(keys)))
-    shapes = [f"WHEN NOT {value.is_object()} THEN '{what} is not an object'"] + [
-        f"WHEN NOT {value.at(path).is_object()} AND {value.at(path).is_present()} THEN '{path} is not an object'"
-        for path in parents
-    ]
-    members = [f"'shape_problem', CASE {' '.join(shapes)} END"]
-    for field in fields:
-        found = value.at(field.path)
-        members.append(f"'{field.column}_type', {found.type_name()}, '{field.column}_text', {found.read('string')}")
-    return f"named_struct({', '.join(members)})"
-
-
-def first_problem(probes: str, fields: Sequence[FeedField]) -> str:
-    """The first reason to refuse a probed value, or null if there is none."""
-    return f"coalesce({probes}.shape_problem, {', '.join(field.problem(probes) for field in fields)})"
+    problems = [f"if({owner.is_object()}, NULL, '{what} is not an object')"]
+    for path in parents:
+        parent = owner.at(path)
+        problems.append(f"if({parent.is_object()} OR {parent.is_absent()}, NULL, '{path} is not an object')")
+    problems += [field.problem(owner, values) for field in fields]
+    return f"coalesce({', '.join(problems)})"

@@ -3,14 +3,15 @@
 A typed `from_json` can't tell an absent key from a null or from a value of another type. The
 loader treats the three differently, so it looks at VARIANT values instead.
 
-Expressions are SQL text here. Checking a feed entry takes several hundred of them, and built as
-`Column` objects each would cost a round trip to the JVM.
+Expressions are SQL text here. Checking a feed entry takes a few hundred of them, and built as
+`Column` objects each would cost several calls into the JVM.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from periapsis.session import prepare
 
 
 @dataclass(frozen=True)
@@ -25,49 +26,49 @@ class JsonValue:
         return JsonValue(self.root, f"{self.path}.{keys}")
 
     def read(self, sql_type: str) -> str:
-        """The value as `sql_type`; null if it is absent, null or of another shape."""
+        """The value cast to `sql_type`; null if it is absent, null or can't be cast."""
         return f"try_variant_get({self.root}, '{self.path}', '{sql_type}')"
 
-    def type_name(self) -> str:
-        """Spark's name for the value's type, which is VOID for a JSON null; null if it is absent."""
-        return f"schema_of_variant({self.read('variant')})"
-
     def text(self) -> str:
-        """The value if it is a JSON string, else null."""
-        return f"if({self.type_name()} = 'STRING', {self.read('string')}, NULL)"
+        """The value if it is a JSON string, else null. Anything casts to string, but only text to binary."""
+        return f"cast({self.read('binary')} AS string)"
+
+    def boolean(self) -> str:
+        return f"if({self._type_name()} = 'BOOLEAN', {self.read('boolean')}, NULL)"
+
+    def integer(self) -> str:
+        return f"if({self._type_name()} = 'BIGINT', {self.read('bigint')}, NULL)"
+
+    def number(self) -> str:
+        return f"if({self._type_name()} IN ('STRING', 'BOOLEAN'), NULL, {self.read('double')})"
+
+    def is_absent(self) -> str:
+        return f"({self.read('variant')} IS NULL)"
 
-    def is_present(self) -> str:
-        return f"({self.read('variant')} IS NOT NULL)"
+    def is_null(self) -> str:
+        """Whether the key is there and holds a JSON null."""
+        return f"is_variant_null({self.read('variant')})"
 
     def is_object(self) -> str:
         return f"({self.read('struct<>')} IS NOT NULL)"
 
+    def _type_name(self) -> str:
+        return f"schema_of_variant({self.read('variant')})"
+
 
 # Where `parse_json` leaves the value.
 PARSED = JsonValue("parsed", "$[0]")
 
 
 def parse_json(rows: DataFrame, text: str) -> DataFrame:
-    """Add the column `parsed`, which is null unless column `text` is exactly one standard JSON value.
+    """Add `is_json`, true if column `text` is exactly one standard JSON value, and `parsed`, read through `PARSED`.
 
     Spark stops reading after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second element is the text's own hash: only a text that
-    ends where its value ends lets the parser find that hash. Read the value through `PARSED`.
-
-    Of a repeated key the last counts. Spark has no per-call option for that, so this switches it
-    on for the session.
+    ends where its value ends lets the parser find that hash.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    prepare(rows.sparkSession)
     seal = f"cast(xxhash64({text}) AS string)"
-    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
-    intact = f"filter(array({sealed}), sealed -> {JsonValue('sealed', '$[1]').read('string')} = {seal})"
-    return add_once(rows, parsed=f"get({intact}, 0)")
-
-
-def add_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add costly columns behind a one-row generator, so that each is computed once per row.
-
-    Spark pushes a filter through a plain projection by copying the expressions that it needs.
-    """
-    fields = ", ".join(f"'{name}', {expression}" for name, expression in columns.items())
-    return rows.select("*", F.expr(f"inline(array(named_struct({fields})))"))
+    found = JsonValue("parsed", "$[1]").read("string")
+    parsed = rows.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS parsed")
+    return parsed.selectExpr("*", f"{found} <=> {seal} AS is_json")

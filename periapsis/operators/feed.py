@@ -6,7 +6,6 @@ work row by row in the JVM without a shuffle. Columns other than `payload` are c
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from periapsis.functions.feed_fields import (
     APPROACH_FIELDS,
@@ -15,95 +14,84 @@ from periapsis.functions.feed_fields import (
     ENTRIES_KEY,
     ENTRY_FIELDS,
     first_problem,
-    probe,
+    typed_values,
 )
-from periapsis.functions.json_values import PARSED, JsonValue, add_once, parse_json
+from periapsis.functions.json_values import PARSED, JsonValue, parse_json
 from periapsis.records import FEED_COLUMNS
 
 NOT_JSON = "not valid JSON"
 ENTRY = JsonValue("entry")
+APPROACH = JsonValue("approach")
 
 
-def split_documents(documents: DataFrame) -> DataFrame:
-    """One row per entry of each document, with the entry still as JSON in `entry`.
+def open_documents(documents: DataFrame) -> DataFrame:
+    """One row per document, with its header and its arrays of entries in `listing`, a map by date key.
 
-    `date_key` and `entry_position` locate the entry; `element_count` and `date_keys` repeat the
-    document's header. A document or date key without entries keeps one row with a null `entry`.
-    A malformed document does too, and that row has a `reason` and the text as `raw_content`.
+    A malformed document has no listing, but a `reason` and its text as `raw_content`.
     """
-    carried = [name for name in documents.columns if name != "payload"]
     listing, count = PARSED.at(ENTRIES_KEY), PARSED.at(COUNT_KEY)
     reason = f"""CASE
-        WHEN parsed IS NULL THEN '{NOT_JSON}'
+        WHEN NOT is_json THEN '{NOT_JSON}'
         WHEN NOT {PARSED.is_object()} THEN 'the document is not an object'
-        WHEN lists IS NULL AND {listing.is_present()} THEN '{ENTRIES_KEY} is not an object'
-        WHEN exists(map_values(lists), list -> list IS NULL) THEN '{ENTRIES_KEY} holds other values than arrays'
+        WHEN listing IS NULL THEN if({listing.is_absent()}, NULL, '{ENTRIES_KEY} is not an object')
+        WHEN flatten(map_values(listing)) IS NULL THEN '{ENTRIES_KEY} holds other values than arrays'
     END"""
-    element_count = f"""CASE
-        WHEN NOT {count.is_present()} THEN 0
-        WHEN {count.type_name()} = 'BIGINT' THEN {count.read('bigint')}
-    END"""
-    opened = add_once(parse_json(documents, "payload"), lists=listing.read("map<string, array<variant>>"))
-    headed = opened.withColumn("reason", F.expr(reason)).selectExpr(
-        *carried,
-        f"{element_count} AS element_count",
-        "cast(if(lists IS NULL, 0, size(lists)) AS bigint) AS date_keys",
-        "reason",
-        "if(reason IS NULL, NULL, payload) AS raw_content",
-        "if(reason IS NULL, lists, NULL) AS lists",
-    )
     return (
-        headed.selectExpr("* EXCEPT (lists)", "explode_outer(lists) AS (date_key, entries)")
-        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_index, entry)")
-        .selectExpr("* EXCEPT (entry_index)", "entry_index + 1 AS entry_position")
+        parse_json(documents, "payload")
+        .selectExpr("*", f"{listing.read('map<string, array<variant>>')} AS listing")
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr(
+            "* EXCEPT (payload, parsed, is_json, listing)",
+            f"if({count.is_absent()}, 0, {count.integer()}) AS element_count",
+            "if(listing IS NULL, 0L, size(listing)) AS date_keys",
+            "if(reason IS NULL, NULL, payload) AS raw_content",
+            "if(reason IS NULL, listing, NULL) AS listing",
+        )
     )
 
 
 def document_entries(documents: DataFrame) -> DataFrame:
-    """The rows of `split_documents`, with each entry checked and its own fields typed."""
-    return _check_entries(split_documents(documents))
+    """One checked row per entry of each document, located by `date_key` and `entry_position`.
+
+    A document or date key without entries keeps one row with a null `entry`. So does a malformed document.
+    """
+    return _check_entries(
+        open_documents(documents)
+        .selectExpr("* EXCEPT (listing)", "explode_outer(listing) AS (date_key, entries)")
+        .selectExpr("* EXCEPT (entries)", "posexplode_outer(entries) AS (entry_index, entry)")
+        .selectExpr("* EXCEPT (entry_index)", "entry_index + 1 AS entry_position")
+    )
 
 
 def message_entries(messages: DataFrame) -> DataFrame:
-    """One row per message whose `payload` should be a single entry, checked and typed likewise."""
+    """One checked row per message, whose `payload` should be a single entry."""
     return _check_entries(
         parse_json(messages, "payload").selectExpr(
-            "* EXCEPT (payload, parsed)",
-            f"CASE WHEN payload IS NULL THEN 'no payload' WHEN parsed IS NULL THEN '{NOT_JSON}' END AS reason",
+            "* EXCEPT (payload, parsed, is_json)",
+            f"CASE WHEN payload IS NULL THEN 'no payload' WHEN NOT is_json THEN '{NOT_JSON}' END AS reason",
             "payload AS raw_content",
-            f"{PARSED.read('variant')} AS entry",
+            f"if(is_json, {PARSED.read('variant')}, NULL) AS entry",
         )
     )
 
 
-def unnest(entries: DataFrame) -> DataFrame:
-    """One row per approach, numbered from 1 in `approach_no`, with the approach's fields typed.
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """One row per approach, numbered from 1 in `approach_no`, with the feed's 16 columns.
 
     Input without approaches, malformed input among it, keeps one row with a null `approach_no`.
     So a job that needs both `records` and `rejects` can parse once and keep the result.
     """
-    return entries.selectExpr(
-        "* EXCEPT (approaches)", "posexplode_outer(approaches) AS (approach_index, approach_probes)"
-    ).selectExpr(
-        "* EXCEPT (approach_index)",
-        "approach_index + 1 AS approach_no",
-        *(f"{field.value('approach_probes')} AS {field.column}" for field in APPROACH_FIELDS),
-    )
-
-
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """The rows of `unnest` for whole documents, without the columns that still hold JSON."""
-    return unnest(document_entries(documents)).drop("entry", "entry_probes", "approach_probes")
+    return _unnest(document_entries(documents))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """The rows of `unnest` for messages, without the columns that still hold JSON."""
-    return unnest(message_entries(messages)).drop("entry", "entry_probes", "approach_probes")
+    """Like `parse_documents`, for messages that hold one entry each."""
+    return _unnest(message_entries(messages))
 
 
 def records(parsed: DataFrame, *carried: str) -> DataFrame:
     """The approaches among parsed rows: the `carried` columns, then the feed's 16."""
-    return parsed.where("approach_no IS NOT NULL").select(*carried, *FEED_COLUMNS)
+    return parsed.where("approach_no IS NOT NULL").selectExpr(*carried, *FEED_COLUMNS)
 
 
 def rejects(parsed: DataFrame, *carried: str) -> DataFrame:
@@ -126,26 +114,40 @@ def flatten(documents: DataFrame) -> DataFrame:
 
 
 def _check_entries(entries: DataFrame) -> DataFrame:
-    """Add the entry's typed columns and its array of probed `approaches`.
+    """Add the entry's own typed `fields`, and its `approaches`, both typed and as JSON in `raw_approaches`.
 
     A malformed entry gets a `reason`, keeps its `raw_content` and has no approaches, not even its good ones.
     """
     listed = ENTRY.at(APPROACHES_KEY)
-    probe_approach = probe(JsonValue("approach"), "an approach", APPROACH_FIELDS)
-    probed = add_once(
-        entries,
-        entry_probes=probe(ENTRY, "the entry", ENTRY_FIELDS),
-        approaches=f"transform({listed.read('array<variant>')}, approach -> {probe_approach})",
-    )
-    own_problem = f"""coalesce(
-        {first_problem('entry_probes', ENTRY_FIELDS)},
-        if(approaches IS NULL AND {listed.type_name()} != 'VOID', '{APPROACHES_KEY} is not an array', NULL),
-        array_min(transform(approaches, approach -> {first_problem('approach', APPROACH_FIELDS)}))
+    approach_problem = first_problem(APPROACH, "an approach", "typed", APPROACH_FIELDS)
+    problem = f"""coalesce(
+        {first_problem(ENTRY, "the entry", "fields", ENTRY_FIELDS)},
+        CASE
+            WHEN raw_approaches IS NOT NULL
+                THEN array_min(zip_with(raw_approaches, approaches, (approach, typed) -> {approach_problem}))
+            WHEN NOT ({listed.is_absent()} OR {listed.is_null()}) THEN '{APPROACHES_KEY} is not an array'
+        END
     )"""
-    return add_once(probed, verdict=f"if(entry IS NULL, reason, {own_problem})").selectExpr(
-        "* EXCEPT (verdict, reason, raw_content, approaches)",
-        "verdict AS reason",
-        "if(verdict IS NULL, NULL, coalesce(raw_content, to_json(entry))) AS raw_content",
-        "if(verdict IS NULL, approaches, NULL) AS approaches",
-        *(f"{field.value('entry_probes')} AS {field.column}" for field in ENTRY_FIELDS),
+    return (
+        entries.selectExpr("*", f"{listed.read('array<variant>')} AS raw_approaches")
+        .selectExpr(
+            "*",
+            f"{typed_values(ENTRY, ENTRY_FIELDS)} AS fields",
+            f"transform(raw_approaches, approach -> {typed_values(APPROACH, APPROACH_FIELDS)}) AS approaches",
+        )
+        .selectExpr("* EXCEPT (reason)", f"if(entry IS NULL, reason, {problem}) AS reason")
+        .selectExpr(
+            "* EXCEPT (raw_content, approaches, raw_approaches)",
+            "if(reason IS NULL, NULL, coalesce(raw_content, to_json(entry))) AS raw_content",
+            "if(reason IS NULL, approaches, NULL) AS approaches",
+            "if(reason IS NULL, raw_approaches, NULL) AS raw_approaches",
+        )
+    )
+
+
+def _unnest(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr(
+        "* EXCEPT (entry, approaches, raw_approaches)", "posexplode_outer(approaches) AS (approach_index, approach)"
+    ).selectExpr(
+        "* EXCEPT (approach_index, fields, approach)", "approach_index + 1 AS approach_no", "fields.*", "approach.*"
     )

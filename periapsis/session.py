@@ -1,55 +1,71 @@
-"""Session set-up. Jobs run on any session; `build_session` only adds suitable defaults."""
+"""Session set-up. Jobs run on any session; they fill in the settings below where the caller has not chosen."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+from weakref import WeakSet
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These can only be set before a session starts.
+STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution splits the partitions of hot dates and hot join keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression makes planning several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job compiles several hundred classes, and a stream the same ones for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+SQL_DEFAULTS = {
+    # Of a repeated JSON key the last counts. Spark has no per-call option for that.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split the partition of a hot join key even where that costs a later step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Few bytes can still be hundreds of dates, whose files one task would write one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # Keep the sketches of ten years of dates in a hash map; Spark starts sorting the rows at 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A row can hold a whole feed document, so Spark's 4,096 rows per batch can be gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Recording the Python call site of every column expression makes planning several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike Spark's default, this type has statistics, so that filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 # One machine has few cores, and lists its own folders faster than a Spark job does.
 LOCAL_DEFAULTS = {
-    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.shuffle.partitions": "16",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+_prepared: WeakSet[SparkSession] = WeakSet()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("periapsis").config(map=DEFAULTS)
-    if master:
-        builder = builder.master(master)
-        if is_local(master):
-            builder = builder.config(map=LOCAL_DEFAULTS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
-
-
-def is_local(master: str) -> bool:
-    """Whether a master URL runs all of Spark in one process."""
-    return master == "local" or master.startswith("local[")
-
-
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    builder = SparkSession.builder.appName("periapsis").config(map={**STARTUP_DEFAULTS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prepare(spark)
+    return spark
+
+
+def prepare(spark: SparkSession) -> None:
+    """Fill in the library's SQL settings, once per session. A value that the caller has set stays."""
+    if spark in _prepared:
+        return
+    for key, value in (SQL_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else {})).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    _prepared.add(spark)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and give their results. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
