@@ -87,15 +87,16 @@ def frequent_objects(rows: DataFrame, share: float = 0.002) -> DataFrame:
     """
     cut = 0.75 * share
     counters = ceil(3.5 / (share / 4))
-    merged = (
+    partial = (
         rows.where("neo_id IS NOT NULL")
         .selectExpr("neo_id", f"pmod(spark_partition_id(), {MERGERS}) AS merger")
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(neo_id, {counters}) AS sketch"), F.count("*").alias("row_count"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(row_count) AS total_rows")
     )
+    # Spark can't combine zero sketches. Grouped by a constant, an empty table gives no group to combine.
     return (
-        merged.where("total_rows > 0")
+        partial.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("row_count").alias("total_rows"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters})) AS (neo_id, estimated_rows)", "total_rows")
         .where(F.col("estimated_rows") >= cut * F.col("total_rows"))
     )

@@ -12,7 +12,7 @@ from periapsis.functions.dates import calendar, days_between, is_one_of
 from periapsis.operators import feed, monitoring
 from periapsis.plans import checks, lake, summaries
 from periapsis.plans.layouts import ensure_layout
-from periapsis.plans.loading import Loader, Touched, append_runs
+from periapsis.plans.loading import Loader, Touched, append_runs, restart_with_runs
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
@@ -123,8 +123,7 @@ def backfill(
 
 def rebuild(warehouse: Warehouse, clock: datetime | None = None) -> LoadResult:
     """Make the table anew from the raw lake alone, leaving out only the malformed input. Its old rows are lost."""
-    warehouse.observations.clear()
-    return backfill(warehouse, clock=clock, strict=False)
+    return backfill(warehouse, clock=clock, strict=False, load=restart_with_runs)
 
 
 def run_all(warehouse: Warehouse, fetched: DataFrame, clock: datetime | None = None) -> LoadResult:

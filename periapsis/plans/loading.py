@@ -44,6 +44,11 @@ def merge_runs(table: Table, batches: DataFrame) -> Touched:
         return table.replace_dates(runs.own_date_rows(batches).select(*RECORD_COLUMNS).union(new), replaced)
 
 
+def restart_with_runs(table: Table, batches: DataFrame) -> Touched:
+    """Like `append_runs` on an empty table. The rows that it has are kept until the new ones are written."""
+    return table.replace_dates(runs.surviving_rows(batches).select(*RECORD_COLUMNS), table.dates())
+
+
 def publish_clean_batches(warehouse: Warehouse, batches: DataFrame, load: Loader = append_runs) -> Touched:
     """Load the staged batches that pass all five checks, and keep the others whole in `held_batches`."""
     with Scratch(warehouse.spark) as scratch:

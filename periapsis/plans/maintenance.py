@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 RETENTION_DAYS = 3 * 365
 
 
-def migrate(table: Table, rows: DataFrame) -> None:
+def migrate(table: Table, rows: DataFrame) -> Touched:
     """Copy unorganised `rows` into an empty partitioned and clustered table, and verify that none was lost."""
     if table.dates():
         raise ValueError(f"{table.name} already holds rows.")
@@ -26,6 +26,7 @@ def migrate(table: Table, rows: DataFrame) -> None:
     expected, stored = rows.count(), table.read(full_scan=True).count()
     if stored != expected:
         raise RuntimeError(f"{table.name} holds {stored} rows instead of {expected}.")
+    return table.dates()
 
 
 def compact(table: Table, days: Dates) -> None:
