@@ -47,15 +47,16 @@ class NoveltyModel:
             for i, name in enumerate(FEATURES)
         )
         variance = "try_divide(2D, 9 * features_used)"
+        score = f"(cbrt(try_divide({distance}, features_used)) - 1 + {variance}) / sqrt({variance})"
+        inverse = f"{_literal(self._inverses())}[{pattern}]"
         return (
             rows.selectExpr("*", *(f"{offset} AS offset_{i}" for i, offset in enumerate(offsets)))
-            .selectExpr("*", f"{_literal(self._inverses())}[{pattern}] AS inverse", f"bit_count({pattern}) features_used")
+            .selectExpr("*", f"{inverse} AS inverse", f"bit_count({pattern}) AS features_used")
             .selectExpr("*", *(f"{pull} AS pull_{i}" for i, pull in enumerate(pulls)))
             .selectExpr(
                 *rows.columns,
                 "features_used",
-                f"coalesce((cbrt(try_divide({distance}, features_used)) - 1 + {variance}) / sqrt({variance}), 0)"
-                " AS anomaly_score",
+                f"coalesce({score}, 0) AS anomaly_score",
                 f"if(features_used > 0, greatest({misfits}).name, NULL) AS main_feature",
             )
         )
@@ -74,9 +75,9 @@ class NoveltyModel:
 def fit(rows: DataFrame, refits: int = 2) -> NoveltyModel:
     """Learn from the rows that have all four features. Each fit is one aggregate over four columns."""
     complete = rows.select(*FEATURES).where(" AND ".join([f"{MAGNITUDE} != 0", *(f"{n} > 0" for n in LOG_SCALED)]))
-    model = _estimate(complete)
+    model = _estimate(complete, among="true")
     for _ in range(refits):
-        model = _estimate(model.score(complete).where(f"anomaly_score <= {TRIM_SCORE}"))
+        model = _estimate(model.score(complete), among=f"anomaly_score <= {TRIM_SCORE}")
     return model
 
 
@@ -86,12 +87,13 @@ def anomaly_scores(rows: DataFrame) -> DataFrame:
     return scored.selectExpr("*", f"anomaly_score > {ANOMALY_SCORE} AS is_anomaly")
 
 
-def _estimate(rows: DataFrame) -> NoveltyModel:
-    features = list(FEATURES.values())
-    means = ", ".join(f"coalesce(avg({feature}), 0)" for feature in features)
-    products = ", ".join(f"coalesce(covar_pop({features[i]}, {features[j]}), 0)" for i, j in PAIRS)
-    mean, covariances = rows.selectExpr(f"array({means})", f"array({products})").first()
-    covariance = np.zeros((len(features), len(features)))
+def _estimate(rows: DataFrame, among: str) -> NoveltyModel:
+    # Other rows are blanked, not filtered: Spark would push a filter down by expanding the whole score into it.
+    values = rows.selectExpr(f"if({among}, array({', '.join(FEATURES.values())}), NULL) AS x")
+    means = ", ".join(f"coalesce(avg(x[{i}]), 0)" for i in range(len(FEATURES)))
+    products = ", ".join(f"coalesce(covar_pop(x[{i}], x[{j}]), 0)" for i, j in PAIRS)
+    mean, covariances = values.selectExpr(f"array({means})", f"array({products})").first()
+    covariance = np.zeros((len(FEATURES), len(FEATURES)))
     for (i, j), value in zip(PAIRS, covariances):
         covariance[i, j] = covariance[j, i] = value
     variances = covariance.diagonal()

@@ -14,6 +14,8 @@ CLUSTERED = "periapsis.cluster_positions"
 REQUIRED = "periapsis.required_positions"
 PARTITIONED = "periapsis.partition_positions"
 NEEDS_DATE_FILTER = "periapsis.needs_date_filter"
+ROW_GROUP_OPTION = "parquet.block.size"
+PARQUET_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,7 @@ class Layout:
     """Columns and physical order of a table.
 
     The first of `partition_by` is a date. Files are sorted by `cluster_by`, so that filters on
-    those columns skip row groups and pages.
+    those columns skip row groups and pages. A row group is also the least that a task can read.
     """
 
     fields: tuple[Field, ...]
@@ -29,6 +31,7 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
     description: str = ""
     needs_date_filter: bool = False
+    row_group_bytes: int = PARQUET_ROW_GROUP_BYTES
 
     @property
     def columns(self) -> list[str]:
@@ -48,7 +51,8 @@ class Layout:
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})" if self.partition_by else ""
         return f"""
             CREATE TABLE IF NOT EXISTS {table} ({", ".join(map(column_definition, self.fields))})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {partitions}
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic', '{ROW_GROUP_OPTION}' '{self.row_group_bytes}')
+            {partitions}
             COMMENT {text_literal(self.description)}
             TBLPROPERTIES ({listed})
         """
@@ -77,6 +81,7 @@ class Layout:
             cluster_by=tuple(columns[position].name for position in clustered),
             description=described.get("comment", ""),
             needs_date_filter=properties.get(NEEDS_DATE_FILTER) == "true",
+            row_group_bytes=int(described.get("storage_properties", {}).get(ROW_GROUP_OPTION, PARQUET_ROW_GROUP_BYTES)),
         )
 
     def to_json(self) -> str:

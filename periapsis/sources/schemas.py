@@ -22,6 +22,8 @@ RAW_DOCUMENTS = Layout(
     fields("file_name string, run_date date, landed_at timestamp, response_id bigint, payload string"),
     partition_by=("run_date",),
     description="Feed documents exactly as they were fetched, one row per file name",
+    # The text is ten times as large and slow to parse, so even a single day's file should go to many tasks.
+    row_group_bytes=2 * 1024 * 1024,
 )
 RAW_VERSIONS = Layout(
     fields(
