@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.records import DATE
+from periapsis.records import DATE, HAS_OBJECT_AND_DATE
 
 # Aggregates over an object's rows. A logarithm is null where its measurement is not above 0.
 FEATURES = {
@@ -46,7 +46,7 @@ class HazardModel:
 def object_features(rows: DataFrame) -> DataFrame:
     """Per object, its first date, its features and its `label`: true if ever flagged, null if never said."""
     return (
-        rows.where(f"neo_id IS NOT NULL AND {DATE} IS NOT NULL")
+        rows.where(HAS_OBJECT_AND_DATE)
         .groupBy("neo_id")
         .agg(
             F.min(DATE).alias("first_date"),

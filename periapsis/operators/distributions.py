@@ -1,9 +1,10 @@
 """How approaches are distributed over hazard flags, bodies, sizes and speeds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periapsis.operators import percentiles
+from periapsis.operators.keyed import lookup
 from periapsis.operators.summary import by_month
 from periapsis.records import CLUSTER_COLUMNS, DATE
 
@@ -14,9 +15,10 @@ SIZE_CLASSES = {"very_large": 1000, "large": 140, "medium": 25}
 def hazard_breakdown(rows: DataFrame) -> DataFrame:
     """Figures for every subset of the three clustering columns, with all subtotals and the grand total.
 
-    Rows are summed up per object first, so that the cube multiplies objects and not rows.
+    A cube repeats its input eight times, so it gets sums per combination and distinct ids instead of rows.
     """
-    per_object = rows.groupBy(*CLUSTER_COLUMNS, "neo_id").agg(
+    markers = dict(zip(("all_hazard", "all_sentry", "all_bodies"), CLUSTER_COLUMNS))
+    sums = rows.groupBy(*CLUSTER_COLUMNS).agg(
         F.count("*").alias("approaches"),
         F.min("miss_distance_km").alias("closest"),
         F.sum("estimated_diameter_max_meters").alias("diameter_sum"),
@@ -24,15 +26,20 @@ def hazard_breakdown(rows: DataFrame) -> DataFrame:
         F.sum("relative_velocity_kmh").alias("velocity_sum"),
         F.count("relative_velocity_kmh").alias("velocities"),
     )
-    markers = zip(CLUSTER_COLUMNS, ("all_hazard", "all_sentry", "all_bodies"))
-    return per_object.cube(*CLUSTER_COLUMNS).agg(
-        *((F.grouping(column) == 1).alias(marker) for column, marker in markers),
-        F.sum("approaches").alias("row_count"),
-        F.count_distinct("neo_id").alias("unique_neos"),
-        F.min("closest").alias("closest_approach_km"),
-        F.try_divide(F.sum("diameter_sum"), F.sum("diameters")).alias("avg_diameter_m"),
-        F.try_divide(F.sum("velocity_sum"), F.sum("velocities")).alias("avg_velocity_kmh"),
-    )
+
+    def cube(source: DataFrame, **figures: Column) -> DataFrame:
+        columns = {marker: F.grouping(column) == 1 for marker, column in markers.items()} | figures
+        return source.cube(*CLUSTER_COLUMNS).agg(*(value.alias(name) for name, value in columns.items()))
+
+    measured = {
+        "closest_approach_km": F.min("closest"),
+        "avg_diameter_m": F.try_divide(F.sum("diameter_sum"), F.sum("diameters")),
+        "avg_velocity_kmh": F.try_divide(F.sum("velocity_sum"), F.sum("velocities")),
+    }
+    totals = cube(sums, row_count=F.sum("approaches"), **measured)
+    objects = cube(rows.select(*CLUSTER_COLUMNS, "neo_id").distinct(), unique_neos=F.count_distinct("neo_id"))
+    cell = [*CLUSTER_COLUMNS, *markers]
+    return lookup(totals, objects, cell).select(*cell, "row_count", "unique_neos", *measured)
 
 
 def cluster_sizes(rows: DataFrame) -> DataFrame:

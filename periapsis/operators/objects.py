@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periapsis.functions.aggregates import any_true, if_positive
-from periapsis.records import DATE
+from periapsis.records import DATE, HAS_OBJECT_AND_DATE
 
 HAZARDOUS = "is_potentially_hazardous"
 
@@ -27,25 +27,19 @@ def closest_per_day(rows: DataFrame, count: int = 5) -> DataFrame:
 
 def sentry_watchlist(rows: DataFrame) -> DataFrame:
     """Every object that was ever on the impact watch list, and whether it has been taken off since."""
-    days = _per_object_and_date(
-        rows,
-        any_true("is_sentry_object").alias("listed"),
-        any_true(~F.col("is_sentry_object")).alias("unlisted"),
-        F.min(if_positive("miss_distance_km")).alias("closest"),
-        F.max(if_positive("estimated_diameter_max_meters")).alias("largest"),
-        any_true(HAZARDOUS).alias("hazardous"),
-    )
-    listed_on, unlisted_on = F.when(F.col("listed"), F.col(DATE)), F.when(F.col("unlisted"), F.col(DATE))
+    listed = F.col("is_sentry_object")
+    listed_on, unlisted_on = F.when(listed, F.col(DATE)), F.when(~listed, F.col(DATE))
     return (
-        days.groupBy("neo_id")
+        rows.where(HAS_OBJECT_AND_DATE)
+        .groupBy("neo_id")
         .agg(
             F.min(listed_on).alias("first_listed_date"),
             F.max(listed_on).alias("last_listed_date"),
-            F.count_if("listed").alias("listed_days"),
+            F.count_distinct(listed_on).alias("listed_days"),
             F.coalesce(F.max(unlisted_on) <= F.max(listed_on), F.lit(True)).alias("still_listed"),
-            F.min("closest").alias("closest_approach_km"),
-            F.max("largest").alias("largest_diameter_m"),
-            any_true("hazardous").alias("ever_hazardous"),
+            F.min(if_positive("miss_distance_km")).alias("closest_approach_km"),
+            F.max(if_positive("estimated_diameter_max_meters")).alias("largest_diameter_m"),
+            any_true(HAZARDOUS).alias("ever_hazardous"),
         )
         .where("listed_days > 0")
     )
@@ -99,4 +93,4 @@ def new_per_day(rows: DataFrame) -> DataFrame:
 
 
 def _per_object_and_date(rows: DataFrame, *figures: Column) -> DataFrame:
-    return rows.where(f"neo_id IS NOT NULL AND {DATE} IS NOT NULL").groupBy("neo_id", DATE).agg(*figures)
+    return rows.where(HAS_OBJECT_AND_DATE).groupBy("neo_id", DATE).agg(*figures)

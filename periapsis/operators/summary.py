@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from periapsis.functions.aggregates import object_sketch
 from periapsis.functions.dates import calendar, days_between
+from periapsis.operators.keyed import lookup
 from periapsis.records import DATE
 
 TREND_DAYS = 7
@@ -23,7 +24,7 @@ def daily_summary(rows: DataFrame, exact: bool = False) -> DataFrame:
     least_size, greatest_size = "estimated_diameter_min_meters", "estimated_diameter_max_meters"
     figures = {
         "total_observations": F.count("*"),
-        "unique_neos": F.count_distinct("neo_id") if exact else F.hll_sketch_estimate(object_sketch()),
+        "unique_neos": F.hll_sketch_estimate(object_sketch()),
         "hazardous_count": F.count_if(hazardous),
         "non_hazardous_count": F.count_if(~hazardous),
         "sentry_count": F.count_if(sentry),
@@ -45,7 +46,12 @@ def daily_summary(rows: DataFrame, exact: bool = False) -> DataFrame:
         "orbiting_earth_count": F.count_if(body == "Earth"),
         "orbiting_mars_count": F.count_if(body == "Mars"),
     }
-    return rows.groupBy(DATE).agg(*(figure.alias(name) for name, figure in figures.items()))
+    summary = rows.groupBy(DATE).agg(*(figure.alias(name) for name, figure in figures.items()))
+    if not exact:
+        return summary
+    # Counted in the same aggregate, each pair would carry all the other figures through its shuffle.
+    objects = rows.groupBy(DATE).agg(F.count_distinct("neo_id").alias("unique_neos"))
+    return lookup(summary.drop("unique_neos"), objects, [DATE]).select(DATE, *figures)
 
 
 def trailing(daily: DataFrame, days: int) -> DataFrame:

@@ -62,6 +62,10 @@ def layout_from_file(spark: SparkSession, path: str) -> Layout:
 
 def create_from_specs(warehouse: Warehouse, specs: DataFrame) -> dict[str, Table]:
     """Create an empty table for each usable schema file, and give the tables by `spec_name`."""
+    # Names in a schema file may differ in case alone, which Spark accepts only in a session that is told so.
+    session = warehouse.spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    warehouse = Warehouse(session, warehouse.location, warehouse.database)
     tables = {}
     # Each file becomes one statement; there are as many as the schema has had versions.
     for spec in parse_specs(specs).toLocalIterator():

@@ -13,6 +13,7 @@ class Field(NamedTuple):
 
 
 DATE = "observation_date"
+HAS_OBJECT_AND_DATE = "(neo_id IS NOT NULL AND observation_date IS NOT NULL)"
 
 FEED_FIELDS = (
     Field("neo_id", "string", "Object id"),

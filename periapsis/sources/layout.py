@@ -38,23 +38,28 @@ class Layout:
         return [field.name for field in self.fields]
 
     def create_statement(self, table: str) -> str:
-        def positions(names: tuple[str, ...]) -> list[int]:
-            return [self.columns.index(name) for name in names]
+        def positions(names: tuple[str, ...]) -> str:
+            return json.dumps([self.columns.index(name) for name in names])
 
         properties = {
             CLUSTERED: positions(self.cluster_by),
             REQUIRED: positions(tuple(field.name for field in self.fields if field.required)),
             PARTITIONED: positions(self.partition_by),
-            NEEDS_DATE_FILTER: self.needs_date_filter,
+            NEEDS_DATE_FILTER: json.dumps(self.needs_date_filter),
+        }
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            ROW_GROUP_OPTION: self.row_group_bytes,
+            # Within one date, only the clustering columns repeat enough to be worth a dictionary.
+            "parquet.enable.dictionary": "false",
+            **{f"parquet.enable.dictionary#{name}": "true" for name in self.cluster_by},
         }
-        listed = ", ".join(f"'{key}' = '{json.dumps(value)}'" for key, value in properties.items())
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})" if self.partition_by else ""
         return f"""
             CREATE TABLE IF NOT EXISTS {table} ({", ".join(map(column_definition, self.fields))})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic', '{ROW_GROUP_OPTION}' '{self.row_group_bytes}')
-            {partitions}
+            USING parquet OPTIONS ({_pairs(options)}) {partitions}
             COMMENT {text_literal(self.description)}
-            TBLPROPERTIES ({listed})
+            TBLPROPERTIES ({_pairs(properties)})
         """
 
     @classmethod
@@ -110,3 +115,7 @@ def quoted(name: str) -> str:
 def text_literal(text: str) -> str:
     """Text as an SQL literal. The brace is escaped because Spark would expand `${...}` in a statement."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"
+
+
+def _pairs(settings: dict[str, object]) -> str:
+    return ", ".join(f"{text_literal(key)} = '{value}'" for key, value in settings.items())

@@ -22,7 +22,7 @@ class Warehouse:
         prepare(spark)
         self.spark = spark
         self.location = files.qualified(spark, location)
-        self.database = quoted(database)
+        self.database = database
         self._attach()
 
         self.observations = self.table("observations", schemas.OBSERVATIONS)
@@ -77,30 +77,31 @@ class Warehouse:
         return warehouse
 
     def table(self, name: str, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.database}.{quoted(name)}", layout, f"{self.location}/_layouts/{name}.json")
+        return Table(self.spark, f"{quoted(self.database)}.{quoted(name)}", layout, f"{self.location}/_layouts/{name}.json")
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside its tables, which are only right together with it."""
         return f"{self.location}/_checkpoints/{stream}"
 
     def _attach(self) -> None:
-        if self.spark.catalog.databaseExists(self.database):
-            known = files.qualified(self.spark, self.spark.catalog.getDatabase(self.database).locationUri)
+        database = quoted(self.database)
+        if self.spark.catalog.databaseExists(database):
+            known = files.qualified(self.spark, self.spark.catalog.getDatabase(database).locationUri)
             if known != self.location:
-                raise ValueError(f"The database {self.database} is kept in {known}, not in {self.location}.")
+                raise ValueError(f"The database {database} is kept in {known}, not in {self.location}.")
         elif layout_files := files.list_names(self.spark, f"{self.location}/_layouts"):
             self._restore([name.removesuffix(".json") for name in layout_files])
         else:
-            self.spark.sql(f"CREATE DATABASE {self.database} LOCATION {text_literal(self.location)}")
+            self.spark.sql(f"CREATE DATABASE {database} LOCATION {text_literal(self.location)}")
 
     def _restore(self, names: list[str]) -> None:
         """Register the tables of an earlier session in a catalog that has no metastore behind it.
 
         Spark creates a managed table only in an empty folder, so they start out in scratch space.
         """
-        sql = self.spark.sql
+        sql, database = self.spark.sql, quoted(self.database)
         with Scratch(self.spark) as scratch:
-            sql(f"CREATE DATABASE {self.database} LOCATION {text_literal(scratch.path)}")
+            sql(f"CREATE DATABASE {database} LOCATION {text_literal(scratch.path)}")
             for name in names:
                 layout = Layout.from_json(files.read_text(self.spark, f"{self.location}/_layouts/{name}.json"))
                 table = self.table(name, layout).name
@@ -108,4 +109,4 @@ class Warehouse:
                 sql(f"ALTER TABLE {table} SET LOCATION {text_literal(f'{self.location}/{name}')}")
                 if layout.partition_by:
                     sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-            sql(f"ALTER DATABASE {self.database} SET LOCATION {text_literal(self.location)}")
+            sql(f"ALTER DATABASE {database} SET LOCATION {text_literal(self.location)}")

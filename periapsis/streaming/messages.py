@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from periapsis.functions.dates import Dates, utc_date
 from periapsis.operators import approaches, feed, quality
 from periapsis.operators.keyed import latest
-from periapsis.records import APPROACH_KEY, DATE
+from periapsis.records import APPROACH_KEY, DATE, HAS_OBJECT_AND_DATE
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
@@ -78,7 +78,7 @@ def raise_hazard_alerts(
     The qualifying messages stay in `alert_evidence`. A later harmless revision withdraws no alert.
     """
     evidence = warehouse.alert_evidence
-    qualifies = f"""neo_id IS NOT NULL AND {DATE} IS NOT NULL AND is_potentially_hazardous AND orbiting_body = 'Earth'
+    qualifies = f"""{HAS_OBJECT_AND_DATE} AND is_potentially_hazardous AND orbiting_body = 'Earth'
         AND miss_distance_astronomical > 0 AND miss_distance_astronomical <= {within_au!r}D"""
 
     def store(batch: DataFrame, batch_id: int) -> None:

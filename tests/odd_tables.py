@@ -114,6 +114,7 @@ def _specs() -> dict[str, str]:
     specs = {
         "plain": plain,
         "Odd name!": [awkward, *reversed(plain[1:]), plain[0] | {"type": "INTEGER", "description": 5}],
+        "cased": [*plain, awkward | {"name": "NAME"}, awkward | {"name": "Observation_Date"}, awkward | {"name": ""}],
         "no date": plain[:3] + plain[4:],
         "no body": plain[:14],
         "repeated": plain + plain[:1],
