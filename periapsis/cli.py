@@ -165,7 +165,7 @@ def check(warehouse: Warehouse, args: Namespace) -> bool:
 
 @command()
 def summarise(warehouse: Warehouse, args: Namespace) -> None:
-    """Build the daily summary and the daily sketches, which later loads keep current."""
+    """Build the daily summary and sketches, or refresh their stale dates. Later loads keep them current."""
     summaries.refresh_summary(warehouse)
     summaries.refresh_sketches(warehouse)
 

@@ -10,29 +10,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periapsis.operators.keyed import lookup
-from periapsis.sources.scratch import Scratch
+from periapsis.sources.scratch import Scratch, materialize
 
 
 def identity_groups(rows: DataFrame) -> DataFrame:
     """Every id with the least id of its group, and the group's number of ids and of rows."""
-    scratch = Scratch(rows.sparkSession)
-    pairs = scratch.keep(rows.groupBy("neo_id", "neo_reference_id").count())
-    links = pairs.where("neo_id != neo_reference_id").selectExpr(
-        "greatest(neo_id, neo_reference_id) AS high", "least(neo_id, neo_reference_id) AS low"
-    )
-    ids = (
+    with Scratch(rows.sparkSession) as scratch:
+        pairs = scratch.keep(rows.groupBy("neo_id", "neo_reference_id").count())
+        links = pairs.where("neo_id != neo_reference_id").selectExpr(
+            "greatest(neo_id, neo_reference_id) AS high", "least(neo_id, neo_reference_id) AS low"
+        )
+        labelled = _ids(pairs).join(_stars(links, scratch), F.col("object_id") == F.col("high"), "left")
+        members = materialize(labelled.selectExpr("object_id", "coalesce(low, object_id) AS group_id", "own_rows"))
+    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("own_rows").alias("group_rows"))
+    return lookup(members.drop("own_rows"), groups, ["group_id"], "inner")
+
+
+def _ids(pairs: DataFrame) -> DataFrame:
+    """Every id on either side of the counted `pairs`, with the number of rows that are its own."""
+    return (
         pairs.selectExpr("stack(2, neo_id, count, neo_reference_id, 0L) AS (object_id, own_rows)")
         .where("object_id IS NOT NULL")
         .groupBy("object_id")
         .agg(F.sum("own_rows").alias("own_rows"))
     )
-    members = scratch.keep(
-        ids.join(_stars(links, scratch), F.col("object_id") == F.col("high"), "left").selectExpr(
-            "object_id", "coalesce(low, object_id) AS group_id", "own_rows"
-        )
-    )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("own_rows").alias("group_rows"))
-    return lookup(members.drop("own_rows"), groups, ["group_id"], "inner")
 
 
 def _stars(edges: DataFrame, scratch: Scratch) -> DataFrame:

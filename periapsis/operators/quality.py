@@ -28,10 +28,12 @@ def missing_required_fields(rows: DataFrame) -> DataFrame:
 
 
 def negative_measurements(rows: DataFrame) -> DataFrame:
+    """The rows with a size, speed or distance below 0."""
     return rows.where(HAS_NEGATIVE).withColumn("negative_fields", _names_where(MEASUREMENTS, "< 0"))
 
 
 def swapped_diameters(rows: DataFrame) -> DataFrame:
+    """The rows whose least diameter exceeds their greatest."""
     excess = F.col("estimated_diameter_min_meters") - F.col("estimated_diameter_max_meters")
     return rows.where(DIAMETERS_SWAPPED).withColumn("excess_meters", excess)
 

@@ -23,6 +23,7 @@ def judge(responses: DataFrame) -> DataFrame:
 
 
 def usable(judged: DataFrame) -> DataFrame:
+    """The responses against which `judge` found no reason."""
     return judged.where("reason IS NULL").drop("reason", "http_status")
 
 

@@ -7,9 +7,13 @@ date. `batches` are flat records with the `run_date` and `run_order` of their ru
 Frames with a row per run follow the schedule, not the data, so windows over them stay small.
 """
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from periapsis.functions.dates import date_sql
 from periapsis.operators.keyed import lookup
 from periapsis.records import APPROACH_KEY, DATE
 
@@ -18,35 +22,44 @@ IS_ON_DATE = f"{DATE} <=> run_date"
 BEFORE_ALL_RUNS = -(2**31)
 
 
+@dataclass(frozen=True)
+class NetEffect:
+    """A series of runs as a single load: delete the `replaced` dates and add `rows`, whose dates are `filled`."""
+
+    rows: DataFrame
+    replaced: set[date]
+    filled: set[date | None]
+
+    @property
+    def appended(self) -> set[date | None]:
+        """The dates that gain rows and lose none."""
+        return self.filled - self.replaced
+
+
 def staged_batches(staged_records: DataFrame, load_runs: DataFrame) -> DataFrame:
     """The records of known runs, with `run_order` by time of queueing, then by run id."""
     order = F.row_number().over(Window.orderBy("queued_at", "run_id"))
     return staged_records.join(load_runs.select("run_id", "run_date", order.alias("run_order")), "run_id")
 
 
-def surviving_rows(batches: DataFrame) -> DataFrame:
-    """The rows of `batches` that no later run deletes."""
-    last_runs = batches.groupBy(F.col("run_date").alias(DATE)).agg(F.max("run_order").alias("last_order"))
-    # At most one row of two numbers per calendar date.
-    return (
-        batches.join(F.broadcast(last_runs), DATE, "left")
-        .where("last_order IS NULL OR run_order >= last_order")
-        .drop("last_order")
-    )
-
+def net_effect(batches: DataFrame) -> NetEffect:
+    """Work out what the runs leave behind, from one scan of three columns that gives a row per date."""
+    events = batches.selectExpr(f"stack(2, run_date, run_order, NULL, {DATE}, NULL, run_order) AS (day, clear, write)")
+    days = events.groupBy("day").agg(F.max("clear"), F.max("write")).collect()
+    last_clears = {day: clear for day, clear, _ in days if clear is not None}
+    filled = {day for day, clear, write in days if write is not None and (clear is None or write >= clear)}
 
-def own_date_rows(batches: DataFrame) -> DataFrame:
-    """The surviving rows that are dated as their run."""
-    return surviving_rows(batches).where(IS_ON_DATE)
+    by_date = ", ".join(f"{date_sql(day)}, {order}" for day, order in sorted(last_clears.items()))
+    survives = f"coalesce(run_order >= cast(map({by_date}) AS map<date, int>)[{DATE}], true)"
+    return NetEffect(batches.where(survives), set(last_clears), filled)
 
 
-def new_off_date_rows(batches: DataFrame, stored: DataFrame) -> DataFrame:
-    """The other surviving rows, if a run appends only those whose approach the table doesn't hold just then.
+def new_off_date_rows(survivors: DataFrame, stored: DataFrame) -> DataFrame:
+    """The off-date rows of a net effect, if a run appends only those whose approach the table lacks just then.
 
     `stored` are the table's rows that no run deletes. Among all that survives, the first to bring
     an approach keeps it, with all its repeats.
     """
-    survivors = surviving_rows(batches)
     first_holders = (
         survivors.select(*APPROACH_KEY, "run_order")
         .union(stored.select(*APPROACH_KEY, F.lit(BEFORE_ALL_RUNS)))

@@ -7,7 +7,7 @@ still lacking, however often it is tried.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from itertools import batched
 
@@ -42,10 +42,12 @@ def resume(
     last: date,
     clock: datetime | None = None,
     days_per_step: int = 31,
+    should_stop: Callable[[], bool] = lambda: False,
 ) -> list[LoadReport]:
     """Finish an interrupted step, if there is one, and run the pending dates in ascending order.
 
     Progress is recorded after each step, so a stop costs at most `days_per_step` days of work.
+    `should_stop` is asked then, and can end the catch-up early, say when a time slot is over.
     """
     reports = []
     if interrupted := warehouse.step_in_progress.read().selectExpr("days", "unix_micros(clock)").first():
@@ -55,22 +57,24 @@ def resume(
     clock = clock or datetime.now(UTC)
     for days in batched(pending_dates(warehouse, load_runs, first, last), days_per_step):
         reports += _run_step(warehouse, days, clock, is_retry=False)
+        if should_stop():
+            break
     return reports
 
 
 def _run_step(warehouse: Warehouse, days: Sequence[date], clock: datetime, is_retry: bool) -> list[LoadReport]:
     def load_once(table: Table, batches: DataFrame) -> Touched:
-        replaced = distinct_dates(batches, "run_date")
-        appended = distinct_dates(batches, DATE) - replaced
-        rows = runs.surviving_rows(batches).select(*RECORD_COLUMNS)
-        lookalikes = table.read_dates(appended).where(F.col("ingestion_timestamp") == clock).select(*RECORD_COLUMNS)
+        effect = runs.net_effect(batches)
+        rows, is_replaced = effect.rows.select(*RECORD_COLUMNS), is_one_of(DATE, effect.replaced)
+        stored = table.read_dates(effect.appended).select(*RECORD_COLUMNS)
+        lookalikes = stored.where(F.col("ingestion_timestamp") == clock)
         if not is_retry:
-            warehouse.step_appends.overwrite(rows.where(is_one_of(DATE, appended)).union(lookalikes))
+            warehouse.step_appends.overwrite(rows.where(~is_replaced).union(lookalikes))
             mark = warehouse.spark.range(1).select(F.lit(list(days)).alias("days"), F.lit(clock).alias("clock"))
             warehouse.step_in_progress.overwrite(mark)
-        table.replace_dates(rows.where(is_one_of(DATE, replaced)), replaced)
+        table.replace_dates(rows.where(is_replaced), effect.replaced, effect.filled & effect.replaced)
         table.append(warehouse.step_appends.read().exceptAll(lookalikes))
-        return replaced | appended
+        return effect.replaced | effect.filled
 
     result = load_days(warehouse, days, clock, load=load_once)
     warehouse.step_in_progress.clear()

@@ -134,7 +134,7 @@ def run_all(warehouse: Warehouse, fetched: DataFrame, clock: datetime | None = N
     failed_checks, _ = concurrently(
         warehouse.spark,
         lambda: checks.run_suite(warehouse, warehouse.observations.read(full_scan=True), execution_date),
-        lambda: summaries.refresh_summary(warehouse, touched=()),
+        lambda: summaries.refresh_summary(warehouse),
     )
     return replace(result, failed_checks=failed_checks)
 

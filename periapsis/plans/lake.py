@@ -45,17 +45,15 @@ def put_documents(warehouse: Warehouse, documents: DataFrame) -> None:
 def land(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Land the last usable response of each file, and record in `unlanded_responses` why the others weren't.
 
-    Winners are picked without their payloads, so that those of the losers are never shuffled.
+    Winners are picked from names and times alone; only then are their payloads fetched.
     """
     with Scratch(warehouse.spark) as scratch:
         judged = scratch.keep(responses.judge(fetched).drop("payload"))
-        winning = scratch.keep(responses.winners(judged).select("response_id"))
-        documents = fetched.join(winning, "response_id").selectExpr(
-            "file_name", "run_date", "fetched_at AS landed_at", "response_id", "payload"
-        )
+        winning = fetched.join(responses.winners(judged), "response_id", "left_semi")
+        documents = scratch.keep(winning.drop("http_status").withColumnRenamed("fetched_at", "landed_at"))
 
         def report() -> None:
-            passed_over = responses.passed_over(judged, winning)
+            passed_over = responses.passed_over(judged, documents)
             warehouse.unlanded_responses.replace_dates(passed_over, distinct_dates(judged, "run_date"))
 
         concurrently(warehouse.spark, lambda: put_documents(warehouse, documents), report)

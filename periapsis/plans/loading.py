@@ -28,8 +28,8 @@ def append_runs(table: Table, batches: DataFrame) -> Touched:
 
     A run without rows isn't in `batches`, so it deletes nothing.
     """
-    rows = runs.surviving_rows(batches).select(*RECORD_COLUMNS)
-    return table.replace_dates(rows, distinct_dates(batches, "run_date"))
+    effect = runs.net_effect(batches)
+    return table.replace_dates(effect.rows.select(*RECORD_COLUMNS), effect.replaced, effect.filled)
 
 
 def merge_runs(table: Table, batches: DataFrame) -> Touched:
@@ -37,16 +37,17 @@ def merge_runs(table: Table, batches: DataFrame) -> Touched:
 
     Running this again changes nothing, and after a stop it finishes the job.
     """
-    replaced = distinct_dates(batches, "run_date")
-    stored = table.read_dates(distinct_dates(batches, DATE) - replaced)
+    effect = runs.net_effect(batches)
     with Scratch(table.spark) as scratch:
-        new = scratch.keep(runs.new_off_date_rows(batches, stored).select(*RECORD_COLUMNS))
-        return table.replace_dates(runs.own_date_rows(batches).select(*RECORD_COLUMNS).union(new), replaced)
+        new = scratch.keep(runs.new_off_date_rows(effect.rows, table.read_dates(effect.appended)))
+        rows = effect.rows.where(runs.IS_ON_DATE).unionByName(new)
+        return table.replace_dates(rows.select(*RECORD_COLUMNS), effect.replaced)
 
 
 def restart_with_runs(table: Table, batches: DataFrame) -> Touched:
     """Like `append_runs` on an empty table. The rows that it has are kept until the new ones are written."""
-    return table.replace_dates(runs.surviving_rows(batches).select(*RECORD_COLUMNS), table.dates())
+    effect = runs.net_effect(batches)
+    return table.replace_dates(effect.rows.select(*RECORD_COLUMNS), table.dates(), effect.filled)
 
 
 def publish_clean_batches(warehouse: Warehouse, batches: DataFrame, load: Loader = append_runs) -> Touched:

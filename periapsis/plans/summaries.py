@@ -4,20 +4,22 @@ from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from periapsis.functions.dates import Dates
 from periapsis.operators import sketches, summary
-from periapsis.sources.table import Table
+from periapsis.records import DATE
+from periapsis.sources.table import Table, distinct_dates
 from periapsis.sources.warehouse import Warehouse
 
 
 def refresh_summary(warehouse: Warehouse, touched: Dates | None = None) -> None:
-    """Bring `daily_summary` up to date for the `touched` dates, or for all."""
+    """Bring `daily_summary` up to date. Unless the `touched` dates are given, `stale_dates` finds them."""
     _refresh(warehouse.observations, warehouse.daily_summary, summary.daily_summary, touched)
 
 
 def refresh_sketches(warehouse: Warehouse, touched: Dates | None = None) -> None:
-    """Bring `daily_sketches` up to date for the `touched` dates, or for all."""
+    """Bring `daily_sketches` up to date in the same way."""
     _refresh(warehouse.observations, warehouse.daily_sketches, sketches.daily_sketches, touched)
 
 
@@ -29,6 +31,22 @@ def refresh_published(warehouse: Warehouse, touched: Dates) -> None:
         refresh_sketches(warehouse, touched)
 
 
+def stale_dates(source: Table, target: Table) -> DataFrame:
+    """The dates whose summary in `target` is out of date, with the `cause`: 'new', 'changed' or 'emptied'.
+
+    A date has changed if one of its files is not older than its summary. So this finds changes by
+    any writer, plain SQL too, and reads no column of either table.
+    """
+    written, summarised = source.write_times(), target.write_times()
+    sides = written.unionByName(summarised.withColumnRenamed("written_at", "summarised_at"), allowMissingColumns=True)
+    cause = """CASE
+        WHEN max(summarised_at) IS NULL THEN 'new'
+        WHEN max(written_at) IS NULL THEN 'emptied'
+        WHEN max(written_at) >= max(summarised_at) THEN 'changed'
+    END"""
+    return sides.groupBy(DATE).agg(F.expr(cause).alias("cause")).where("cause IS NOT NULL")
+
+
 def read_trend(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The dashboard's trend view, from just the dates of the stored summary that it needs."""
     needed = warehouse.daily_summary.read(first - timedelta(days=summary.TREND_DAYS - 1), last)
@@ -38,7 +56,9 @@ def read_trend(warehouse: Warehouse, first: date, last: date) -> DataFrame:
 def _refresh(source: Table, target: Table, summarise: Callable[[DataFrame], DataFrame], touched: Dates | None) -> None:
     """Recompute the touched dates and those that `target` lacks, and drop the dates that `source` no longer has."""
     stored, summarised = source.dates(), target.dates()
-    stale = stored if touched is None else (stored & set(touched)) | (stored - summarised)
+    if touched is None:
+        touched = distinct_dates(stale_dates(source, target), DATE) if summarised else ()
+    stale = (stored & set(touched)) | (stored - summarised)
     target.create()
     if stale:
         target.overwrite(summarise(source.read_dates(stale)))

@@ -55,8 +55,9 @@ def catchup_resume(
     """The table after a catch-up of the dates that never succeeded, stopped halfway and started again."""
     warehouse = stocked_warehouse(spark, data_dir, "observations", "raw_feeds")
     load_runs = inputs.read(spark, data_dir, "load_runs")
-    for stop in (first + (last - first) // 2, last):
-        catchup.resume(warehouse, load_runs, first, stop, clock)
+    half = max(1, len(catchup.pending_dates(warehouse, load_runs, first, last)) // 2)
+    catchup.resume(warehouse, load_runs, first, last, clock, days_per_step=half, should_stop=lambda: True)
+    catchup.resume(warehouse, load_runs, first, last, clock)
     return warehouse.observations.read(full_scan=True)
 
 

@@ -50,6 +50,14 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.daily_summary.read()
 
 
+def stale_summary_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates whose stored summary the staged runs have left out of date, found without reading any column."""
+    warehouse = stocked_warehouse(spark, data_dir, "observations")
+    summaries.refresh_summary(warehouse)
+    loading.append_runs(warehouse.observations, _batches(spark, data_dir))
+    return summaries.stale_dates(warehouse.observations, warehouse.daily_summary)
+
+
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_records, load_runs = (inputs.read(spark, data_dir, name) for name in ("staged_records", "load_runs"))
     return runs.staged_batches(staged_records, load_runs)

@@ -21,6 +21,7 @@ SCHEMAS = {
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the input table `name` from a data folder."""
     return read_as(spark, f"{data_dir}/{name}.parquet", name)
 
 

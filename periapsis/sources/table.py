@@ -8,6 +8,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from periapsis.functions.dates import Dates, date_sql, is_one_of
 from periapsis.records import Field
@@ -46,6 +47,7 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def inspect(self) -> Layout:
+        """Ask the catalog for the layout as it is now."""
         return Layout.of_table(self.spark, self.name)
 
     def create(self) -> bool:
@@ -71,8 +73,7 @@ class Table:
         """The rows from date `first` through `last`. Null-date rows lie in no range."""
         if first is None and last is None and self.layout.needs_date_filter and not full_scan:
             raise DateFilterRequired(f"Reading {self.name} needs a first or last date, or full_scan=True.")
-        columns = [quoted(name) for name in self.layout.columns]
-        rows = self.spark.table(self.name).selectExpr(*columns)
+        rows = self._scan().selectExpr(*map(quoted, self.layout.columns))
         if first:
             rows = rows.where(f"{self.date_column} >= {date_sql(first)}")
         if last:
@@ -90,20 +91,27 @@ class Table:
         values = {row.partition.split("/")[0].partition("=")[2] for row in partitions}
         return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
+    def write_times(self) -> DataFrame:
+        """Per date with rows, when its newest file was written, as `written_at`."""
+        times = self._scan().select(self.date_column, "_metadata.file_modification_time")
+        return times.groupBy(self.date_column).agg(F.max("file_modification_time").alias("written_at"))
+
     def append(self, rows: DataFrame) -> None:
+        """Add `rows`, matching columns by name. An optional column that they lack is null."""
         self._write(rows, overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and no others. `rows` may be read from them."""
         self._write(rows, overwrite=True)
 
-    def replace_dates(self, rows: DataFrame, days: Dates) -> set[date | None]:
+    def replace_dates(self, rows: DataFrame, days: Dates, row_dates: Dates | None = None) -> set[date | None]:
         """Delete `days` and add all `rows`, those of other dates too. Gives the dates that were touched.
 
         The old rows of a date go only once its new ones are written. Other dates get new files
-        and are not rewritten.
+        and are not rewritten. A caller that knows the `row_dates` saves a pass over `rows`.
         """
-        replaced, filled = set(days), distinct_dates(rows, self.date_column)
+        replaced = set(days)
+        filled = distinct_dates(rows, self.date_column) if row_dates is None else set(row_dates)
         is_replaced = is_one_of(self.date_column, replaced)
         if filled & replaced:
             self.overwrite(rows.where(is_replaced))
@@ -113,15 +121,21 @@ class Table:
         return replaced | filled
 
     def drop_dates(self, days: Dates) -> None:
+        """Drop the partitions of `days` with their rows, in one statement."""
         stored = set(days) & self.dates() if days else ()
         if stored:
             partitions = ", ".join(f"PARTITION ({self.date_column} = {date_sql(day)})" for day in stored)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
 
     def clear(self) -> None:
+        """Delete all rows of an unpartitioned table."""
         if self.exists():
             self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
+    def _scan(self) -> DataFrame:
+        self.create()
+        return self.spark.table(self.name)
+
     def _write(self, rows: DataFrame, overwrite: bool) -> None:
         layout = self.layout
         given = set(rows.columns)

@@ -23,6 +23,7 @@ class Warehouse:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.database = database
+        self._layouts = f"{self.location}/_layouts"
         self._attach()
 
         self.observations = self.table("observations", schemas.OBSERVATIONS)
@@ -67,17 +68,18 @@ class Warehouse:
         scratch = Scratch(spark)
         warehouse = cls(spark, scratch.path, scratch.name)
 
-        @atexit.register
         def drop_database() -> None:
             # The session may have been stopped.
             with suppress(PySparkException, Py4JError, ConnectionError):
                 if SparkSession.getActiveSession():
                     spark.sql(f"DROP DATABASE IF EXISTS {scratch.name} CASCADE")
 
+        atexit.register(drop_database)
         return warehouse
 
     def table(self, name: str, layout: Layout) -> Table:
-        return Table(self.spark, f"{quoted(self.database)}.{quoted(name)}", layout, f"{self.location}/_layouts/{name}.json")
+        """A table of this warehouse, which gets `layout` if it has to be created."""
+        return Table(self.spark, f"{quoted(self.database)}.{quoted(name)}", layout, f"{self._layouts}/{name}.json")
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside its tables, which are only right together with it."""
@@ -89,7 +91,7 @@ class Warehouse:
             known = files.qualified(self.spark, self.spark.catalog.getDatabase(database).locationUri)
             if known != self.location:
                 raise ValueError(f"The database {database} is kept in {known}, not in {self.location}.")
-        elif layout_files := files.list_names(self.spark, f"{self.location}/_layouts"):
+        elif layout_files := files.list_names(self.spark, self._layouts):
             self._restore([name.removesuffix(".json") for name in layout_files])
         else:
             self.spark.sql(f"CREATE DATABASE {database} LOCATION {text_literal(self.location)}")
@@ -103,7 +105,7 @@ class Warehouse:
         with Scratch(self.spark) as scratch:
             sql(f"CREATE DATABASE {database} LOCATION {text_literal(scratch.path)}")
             for name in names:
-                layout = Layout.from_json(files.read_text(self.spark, f"{self.location}/_layouts/{name}.json"))
+                layout = Layout.from_json(files.read_text(self.spark, f"{self._layouts}/{name}.json"))
                 table = self.table(name, layout).name
                 sql(layout.create_statement(table))
                 sql(f"ALTER TABLE {table} SET LOCATION {text_literal(f'{self.location}/{name}')}")

@@ -8,7 +8,7 @@ from periapsis.operators import feed, responses
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import distinct_dates
+from periapsis.sources.table import Table, distinct_dates
 from periapsis.sources.warehouse import Warehouse
 from periapsis.streaming import runner
 
@@ -35,32 +35,18 @@ def reload_files(warehouse: Warehouse, fetched: DataFrame, every: str | None = N
     The table is partitioned by run date, where all rows of a file lie together. Only dates in which
     a file is replaced are rewritten; new files are appended.
     """
-    table, applied = warehouse.reloaded_records, warehouse.applied_fetches
+    applied = warehouse.applied_fetches
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             judged = scratch.keep(responses.judge(spread(batch)).withColumn("batch_id", F.lit(batch_id)))
-            newer = _newer_fetches(responses.winners(judged), applied.read().where(F.col("batch_id") < batch_id))
-            parsed = scratch.keep(feed.parse_documents(newer))
-            fetches = parsed.select(*applied.declared.columns).distinct()
-            unusable = judged.where("reason IS NOT NULL").selectExpr(
-                "file_name", "run_date", "'response' AS level", "reason", "payload AS raw_content", "response_id", "batch_id"
-            )
-            rejects = feed.rejects(parsed, "response_id", "batch_id").unionByName(unusable, allowMissingColumns=True)
-
-            def replace_rows() -> None:
-                # A failed try of this micro-batch may have left rows in the new run dates as well.
-                places = distinct_dates(parsed.selectExpr("explode(array(run_date, old_run_date)) AS day"), "day")
-                outdated = distinct_dates(table.read_dates(places).join(fetches, "file_name", "left_semi"), "run_date")
-                kept = table.read_dates(outdated).join(fetches, "file_name", "left_anti")
-                rows = feed.records(parsed, "file_name", "run_date", "response_id")
-                table.replace_dates(kept.unionByName(rows), outdated)
-
+            earlier = applied.read().where(F.col("batch_id") < batch_id).join(judged, "file_name", "left_semi")
+            parsed = scratch.keep(feed.parse_documents(_newer_fetches(responses.winners(judged), earlier)))
             concurrently(
                 warehouse.spark,
-                replace_rows,
-                lambda: applied.overwrite(fetches),
-                lambda: warehouse.reload_rejects.overwrite(rejects),
+                lambda: _replace_files(warehouse.reloaded_records, parsed),
+                lambda: applied.overwrite(parsed.select(*applied.declared.columns).distinct()),
+                lambda: warehouse.reload_rejects.overwrite(_set_aside(judged, parsed)),
             )
 
     return runner.start(fetched, warehouse.checkpoint("reloaded_records"), store, every)
@@ -69,13 +55,28 @@ def reload_files(warehouse: Warehouse, fetched: DataFrame, every: str | None = N
 def _newer_fetches(winners: DataFrame, applied: DataFrame) -> DataFrame:
     """The `winners` that come after every `applied` fetch of their file, with the run date that it had until now."""
     order = ", ".join(responses.FETCH_ORDER)
-    current = (
-        applied.join(winners, "file_name", "left_semi")
-        .groupBy("file_name")
-        .agg(F.expr(f"max(struct(struct({order}) AS place, run_date)) AS current"))
-    )
+    current = applied.groupBy("file_name").agg(F.expr(f"max(struct(struct({order}) AS place, run_date)) AS current"))
     return (
         winners.join(current, "file_name", "left")
         .where(f"current IS NULL OR struct({order}) > current.place")
         .selectExpr("* EXCEPT (current)", "current.run_date AS old_run_date")
     )
+
+
+def _replace_files(table: Table, parsed: DataFrame) -> None:
+    """Replace all rows of the files in `parsed`, where every file has a row even if it gives no record."""
+    names = parsed.select("file_name").distinct()
+    # A failed try of the same micro-batch may have left rows in the new run dates as well.
+    places = distinct_dates(parsed.selectExpr("explode(array(run_date, old_run_date)) AS day"), "day")
+    outdated = distinct_dates(table.read_dates(places).join(names, "file_name", "left_semi"), "run_date")
+    kept = table.read_dates(outdated).join(names, "file_name", "left_anti")
+    table.replace_dates(kept.unionByName(feed.records(parsed, "file_name", "run_date", "response_id")), outdated)
+
+
+def _set_aside(judged: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The unusable responses, and the malformed documents and entries of those that were applied."""
+    carried = ("response_id", "batch_id")
+    unusable = judged.where("reason IS NOT NULL").selectExpr(
+        "file_name", "run_date", "'response' AS level", "reason", "payload AS raw_content", *carried
+    )
+    return feed.rejects(parsed, *carried).unionByName(unusable, allowMissingColumns=True)

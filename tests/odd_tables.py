@@ -21,6 +21,7 @@ RUN_DATES = [DAY, day(1), day(2), day(3), day(12), day(30), day(39)]
 EPOCHS = [1761609600000, 1761609600, -1, None]
 NUMBERS = [None, 0.0, -3.5, 1.0, 25.0, 140.0, 1000.0, 384400.0]
 FLAGS = [True, False, None]
+STATES = ["success", "failed", "queued"]
 ENTRY_CHANGES = [
     {},
     {"orbit_class": "inner"},
@@ -77,7 +78,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "object_messages": random.choices(messages, k=160),
         "load_runs": [
-            load_run(number, pick(RUN_DATES), queued_at=minute(pick([0, 1])), state=pick(["success", "failed", "queued"]))
+            load_run(number, pick(RUN_DATES), queued_at=minute(pick([0, 1])), state=pick(STATES))
             for number in range(1, 13)
         ],
         "schema_specs": [{"spec_name": name, "spec": spec} for name, spec in _specs().items()],

@@ -75,7 +75,8 @@ def test_a_new_process_goes_on_where_the_last_one_ended(run, tmp_path):
     (tmp_path / "feed" / f"{DAY}.json").write_text(payload(entry(), entry(on=day(1))))
     run("import-json", "--folder", tmp_path / "feed")
     run("backfill")
-    again = [sys.executable, "-m", "periapsis", "--master", "local[2]", "backfill", "--warehouse", tmp_path / "warehouse"]
+    again = [sys.executable, "-m", "periapsis", "--master", "local[2]", "backfill"]
+    again += ["--warehouse", tmp_path / "warehouse"]
     subprocess.run(again, cwd=Path(cli.__file__).parents[1], check=True, timeout=300)
     stored = pq.read_table(tmp_path / "warehouse" / "observations").to_pylist()
     assert bag(stored, "observation_date") == {(str(DAY),): 1, (str(day(1)),): 2}

@@ -15,7 +15,8 @@ def put(spark, warehouse, *documents):
 
 
 def test_landing_overwrites_by_name_and_reports_the_rest(spark, warehouse):
-    put(spark, warehouse, document("a", "0"), document("b", "0"), document("c", "0", day(1)), document("d", "0", day(2)))
+    put(spark, warehouse, document("a", "0"), document("b", "0"))
+    put(spark, warehouse, document("c", "0", day(1)), document("d", "0", day(2)))
     untouched = files_of(warehouse.lake, day(2))
     fetched = [
         response(1, "a", "1"),

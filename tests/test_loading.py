@@ -35,7 +35,10 @@ def scenario(seed):
     days = [day(offset) for offset in range(5)]
 
     def row():
-        return odd_record(random) | {"neo_id": random.choice(["1", None]), "observation_date": random.choice([*days, None])}
+        return odd_record(random) | {
+            "neo_id": random.choice(["1", None]),
+            "observation_date": random.choice([*days, None]),
+        }
 
     staged = [row() | {"record_id": number, "run_id": random.randrange(9)} for number in range(50)]
     load_runs = [load_run(run, random.choice(days[:4]), queued_at=minute(random.randrange(3))) for run in range(1, 11)]
@@ -110,3 +113,17 @@ def test_a_refresh_rewrites_touched_dates_and_drops_emptied_ones(spark, warehous
     assert bag(stored.read(), *columns) == bag(summary.daily_summary(table.read(full_scan=True)), *columns)
     assert stored.dates() == warehouse.daily_sketches.dates() == {day(1), day(2), None}
     assert files_of(stored, day(2)) == untouched
+
+
+def test_a_refresh_finds_changes_made_by_plain_sql(spark, warehouse):
+    table, stored = warehouse.observations, warehouse.daily_summary
+    table.append(frame(spark, "observations", [record(), record(observation_date=day(1))]))
+    summaries.refresh_summary(warehouse)
+    untouched = files_of(stored, day(1))
+
+    spark.sql(f"INSERT INTO {table.name} SELECT * FROM {table.name} WHERE observation_date = '{DAY}'")
+    assert bag(summaries.stale_dates(table, stored), "observation_date", "cause") == {(DAY, "changed"): 1}
+    summaries.refresh_summary(warehouse)
+    assert bag(stored.read(), "observation_date", "total_observations") == {(DAY, 2): 1, (day(1), 1): 1}
+    assert files_of(stored, day(1)) == untouched
+    assert summaries.stale_dates(table, stored).isEmpty()

@@ -29,7 +29,9 @@ def plausible_records(count):
 
 
 def roc_area(scores):
-    hazardous, harmless = ([row["hazard_probability"] for row in scores if row["label"] is flag] for flag in (True, False))
+    hazardous, harmless = (
+        [row["hazard_probability"] for row in scores if row["label"] is flag] for flag in (True, False)
+    )
     return np.mean(np.sign(np.subtract.outer(hazardous, harmless))) / 2 + 0.5
 
 

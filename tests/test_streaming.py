@@ -39,7 +39,10 @@ DELIVERIES = [[FIRST, FIRST, HARMLESS, BROKEN], [VERY_LATE, FIRST, BROKEN]]
 
 
 def test_documents_are_appended_once(warehouse, run_with_failures):
-    increments = [[document("a", payload(entry(), entry(), None))], [document("b", payload(entry())), document("c", "{")]]
+    increments = [
+        [document("a", payload(entry(), entry(), None))],
+        [document("b", payload(entry())), document("c", "{")],
+    ]
     run_with_failures(feeds.ingest_documents, "raw_feeds", increments, warehouse.streamed_records)
     assert bag(warehouse.streamed_records.read(), "file_name") == {("a",): 2, ("b",): 1}
     assert bag(warehouse.streamed_rejects.read(), "file_name", "level") == {("a", "entry"): 1, ("c", "document"): 1}
@@ -48,7 +51,12 @@ def test_documents_are_appended_once(warehouse, run_with_failures):
 def test_only_the_latest_fetch_of_a_file_has_rows(warehouse, run_with_failures):
     rows = payload(entry())
     increments = [
-        [response(5, "late", rows), response(2, "emptied", rows), response(3, "moved", rows), response(8, "void", "{}")],
+        [
+            response(5, "late", rows),
+            response(2, "emptied", rows),
+            response(3, "moved", rows),
+            response(8, "void", "{}"),
+        ],
         [
             response(1, "late", rows),
             response(6, "emptied", "[]"),

@@ -26,7 +26,8 @@ def table(spark, warehouse):
 def test_a_read_needs_dates_or_leave_to_scan_all(table):
     with pytest.raises(DateFilterRequired):
         table.read()
-    assert [table.read(first=DAY).count(), table.read(last=DAY).count(), table.read(full_scan=True).count()] == [2, 1, 3]
+    assert (table.read(first=DAY).count(), table.read(last=DAY).count()) == (2, 1)
+    assert table.read(full_scan=True).count() == 3
 
 
 def test_the_catalog_gives_back_the_declared_layout(table):
