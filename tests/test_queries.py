@@ -1,4 +1,6 @@
-"""Every query against its SQL definition: on the sample tables, on very odd ones and on empty ones."""
+"""Every query against its SQL definition on the sample tables and on very odd ones, and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,40 +8,41 @@ from periapsis.queries.registry import QUERIES
 from tests.comparing import DEFINITIONS, assert_matches_definition
 from tests.odd_tables import odd_tables, write_tables
 
+CASES = [(tables, name) for tables in ("sample", "odd") for name in DEFINITIONS] + [("empty", name) for name in QUERIES]
 # The queries that give rows even for empty tables: one per check, column or calendar date.
 ROWS_WITHOUT_INPUT = {"quality_suite": 5, "column_profile": 17, "catchup_load_reports": 41, "summary_trend": 91}
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_tables(folder, odd_tables(seed=1))
-    return folder
+def folders(data_root, tmp_path_factory):
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    write_tables(odd, odd_tables(seed=1))
+    write_tables(empty, {})
+    return {"sample": data_root / "sf0.01", "odd": odd, "empty": empty}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_tables(folder, {})
-    return folder
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_sample_tables(spark, data_root, name):
-    assert_matches_definition(spark, name, data_root / "sf0.01")
+def started(request, spark, folders):
+    """The selected cases, running side by side because one small job leaves most cores idle."""
 
+    def check(tables, name):
+        if tables == "empty":
+            assert len(QUERIES[name](spark, str(folders[tables])).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+        else:
+            assert_matches_definition(spark, name, folders[tables])
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_odd_tables(spark, odd_dir, name):
-    assert_matches_definition(spark, name, odd_dir)
+    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(check, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, str(empty_dir)).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(started, tables, name):
+    started[tables, name].result()
 
 
-def test_daily_volumes_come_newest_first(spark, data_root):
-    days = [row.observation_date for row in QUERIES["daily_volumes"](spark, str(data_root / "sf0.01")).collect()]
+def test_daily_volumes_come_newest_first(spark, folders):
+    days = [row.observation_date for row in QUERIES["daily_volumes"](spark, str(folders["sample"])).collect()]
     assert len(days) > 1
     assert days == sorted(days, reverse=True)
