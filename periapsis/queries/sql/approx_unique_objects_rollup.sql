@@ -1,6 +1,7 @@
 WITH periods AS (
     SELECT *, unnest(['week', 'month', 'all']) AS grain,
-           unnest([date_trunc('week', observation_date), date_trunc('month', observation_date), NULL])::DATE AS period_start
+           unnest([date_trunc('week', observation_date), date_trunc('month', observation_date), NULL])::DATE
+               AS period_start
     FROM observations WHERE observation_date IS NOT NULL
 )
 SELECT grain, period_start, count(*) AS row_count, count(DISTINCT neo_id) AS unique_neos,

@@ -1,4 +1,5 @@
-SELECT neo_id, observation_date, epoch_close_approach, miss_distance_km, miss_distance_astronomical, miss_distance_lunar,
+SELECT neo_id, observation_date, epoch_close_approach,
+       miss_distance_km, miss_distance_astronomical, miss_distance_lunar,
        coalesce(miss_distance_astronomical != 0
                 AND abs(miss_distance_astronomical * 149597870.7 - miss_distance_km) > 0.01 * abs(miss_distance_km),
                 false) AS astronomical_mismatch,

@@ -14,5 +14,6 @@ defaults AS (
 )
 SELECT column_name, count(*) AS row_count, count(*) - count(text) AS null_count,
        count(DISTINCT if(number = 0, '0', text)) AS distinct_count, sum(is_default::INT)::BIGINT AS default_count,
-       min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value, stddev_samp(number) AS stddev_value
+       min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value,
+       stddev_samp(number) AS stddev_value
 FROM defaults GROUP BY column_name

@@ -8,7 +8,8 @@ WITH metrics AS (
 SELECT today.observation_date, today.metric, today.metric_value, count(earlier.metric) AS baseline_days,
        if(baseline_days >= 7, avg(earlier.metric_value), NULL) AS baseline_mean,
        if(baseline_days >= 7, stddev_samp(earlier.metric_value), NULL) AS baseline_stddev,
-       coalesce(baseline_stddev > 0 AND abs(today.metric_value - baseline_mean) > 3 * baseline_stddev, false) AS is_anomaly
+       coalesce(baseline_stddev > 0 AND abs(today.metric_value - baseline_mean) > 3 * baseline_stddev, false)
+           AS is_anomaly
 FROM metrics AS today LEFT JOIN metrics AS earlier
     ON earlier.metric = today.metric AND today.observation_date - earlier.observation_date BETWEEN 1 AND 28
 GROUP BY today.observation_date, today.metric, today.metric_value

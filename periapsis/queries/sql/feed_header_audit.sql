@@ -1,6 +1,6 @@
 WITH $parsed_lake,
 headers AS (
-    SELECT doc, type, text FROM tree WHERE parent = 0 AND key = 'element_count'
+    SELECT doc, type, text FROM tree WHERE parent = 'root' AND key = 'element_count'
 ),
 audits AS (
     SELECT doc,

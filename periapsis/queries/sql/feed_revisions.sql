@@ -1,8 +1,10 @@
 WITH $winners,
 documents AS (
-    SELECT 'old ' || file_name AS doc, file_name, false AS is_new, payload FROM raw_feeds SEMI JOIN winners USING (file_name)
+    SELECT 'old ' || file_name AS doc, file_name, false AS is_new, payload
+    FROM raw_feeds SEMI JOIN winners USING (file_name)
     UNION ALL
-    SELECT 'new ' || file_name, file_name, true, payload FROM winners SEMI JOIN raw_feeds USING (file_name)
+    SELECT 'new ' || file_name, file_name, true, payload
+    FROM winners SEMI JOIN raw_feeds USING (file_name)
 ),
 $parsed,
 sides AS (

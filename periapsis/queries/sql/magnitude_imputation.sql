@@ -1,5 +1,6 @@
 WITH sized AS (
-    SELECT *, log10(if(estimated_diameter_min_meters > 0 AND estimated_diameter_min_meters <= estimated_diameter_max_meters,
+    SELECT *, log10(if(estimated_diameter_min_meters > 0
+                       AND estimated_diameter_min_meters <= estimated_diameter_max_meters,
                        estimated_diameter_max_meters, NULL)) AS log_size,
            nullif(absolute_magnitude_h, 0) AS magnitude
     FROM observations

@@ -1,6 +1,7 @@
 WITH $parsed_lake,
 landed AS (
-    SELECT observation_date, neo_id, epoch_close_approach, count(*) AS n, min(miss_distance_km) AS km FROM flat GROUP BY ALL
+    SELECT observation_date, neo_id, epoch_close_approach, count(*) AS n, min(miss_distance_km) AS km
+    FROM flat GROUP BY ALL
 ),
 held AS (
     SELECT observation_date, neo_id, epoch_close_approach, count(*) AS n, min(miss_distance_km) AS km

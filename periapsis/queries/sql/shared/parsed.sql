@@ -1,10 +1,24 @@
 -- From `documents` (a unique `doc`, a `payload` and any other columns) to `readable`, `entries`, `nodes` and `flat`.
 tree AS MATERIALIZED (
-    SELECT doc, node.id, node.parent, node.key, node.type, node.atom ->> '$' AS text
-    FROM (SELECT doc, payload FROM documents WHERE json_valid(payload)), json_tree(payload) AS node
-    QUALIFY node.id = max(node.id) OVER (PARTITION BY doc, node.parent, node.key)
+    WITH RECURSIVE descent AS (
+        SELECT doc, 'root' AS id, NULL::VARCHAR AS parent, NULL::VARCHAR AS key, try_cast(payload AS JSON) AS value
+        FROM documents WHERE json_valid(payload)
+        UNION ALL
+        SELECT doc, id || '/' || place, id, coalesce(name, (place - 1)::VARCHAR) AS key, child
+        FROM (
+            SELECT doc, id, generate_subscripts(children, 1) AS place, unnest(names) AS name, unnest(children) AS child
+            FROM (
+                SELECT doc, id, json_keys(value) AS names,
+                       json_extract(value, '$.*') || json_extract(value, '$[*]') AS children
+                FROM descent
+            )
+        )
+        QUALIFY place = max(place) OVER (PARTITION BY doc, id, key)
+    )
+    SELECT doc, id, parent, key, json_type(value) AS type, if(type IN ('OBJECT', 'ARRAY'), NULL, value ->> '$') AS text
+    FROM descent
 ),
-listings AS (SELECT * FROM tree WHERE parent = 0 AND key = 'near_earth_objects'),
+listings AS (SELECT * FROM tree WHERE parent = 'root' AND key = 'near_earth_objects'),
 lists AS (SELECT tree.* FROM listings JOIN tree ON tree.doc = listings.doc AND tree.parent = listings.id),
 readable AS (
     SELECT doc FROM tree WHERE parent IS NULL AND type = 'OBJECT'
@@ -23,7 +37,8 @@ nodes AS MATERIALIZED (
                if(walk.type = 'ARRAY', path || '[]', concat_ws('.', path, tree.key)), tree.id, tree.type, tree.text
         FROM walk JOIN tree ON tree.doc = walk.doc AND tree.parent = walk.id
     )
-    SELECT *, replace(path, 'close_approach_data[].', 'a.') AS field, type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number
+    SELECT *, replace(path, 'close_approach_data[].', 'a.') AS field,
+           type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number
     FROM walk
 ),
 judged AS (
@@ -69,13 +84,17 @@ flat AS MATERIALIZED (
            name,
            try_cast(a ->> '/a.close_approach_date' AS DATE) AS observation_date,
            (a ->> '/a.epoch_date_close_approach')::BIGINT AS epoch_close_approach,
-           if(json_exists(e, '/absolute_magnitude_h'), e ->> '/absolute_magnitude_h', '0')::DOUBLE AS absolute_magnitude_h,
-           coalesce(e ->> '/estimated_diameter.meters.estimated_diameter_min', '0')::DOUBLE AS estimated_diameter_min_meters,
-           coalesce(e ->> '/estimated_diameter.meters.estimated_diameter_max', '0')::DOUBLE AS estimated_diameter_max_meters,
+           if(json_exists(e, '/absolute_magnitude_h'), e ->> '/absolute_magnitude_h', '0')::DOUBLE
+               AS absolute_magnitude_h,
+           coalesce(e ->> '/estimated_diameter.meters.estimated_diameter_min', '0')::DOUBLE
+               AS estimated_diameter_min_meters,
+           coalesce(e ->> '/estimated_diameter.meters.estimated_diameter_max', '0')::DOUBLE
+               AS estimated_diameter_max_meters,
            json_exists(e, '/is_potentially_hazardous_asteroid')
                AND (e ->> '/is_potentially_hazardous_asteroid')::BOOLEAN AS is_potentially_hazardous,
            json_exists(e, '/is_sentry_object') AND (e ->> '/is_sentry_object')::BOOLEAN AS is_sentry_object,
-           replace(coalesce(a ->> '/a.relative_velocity.kilometers_per_hour', '0'), ',', '')::DOUBLE AS relative_velocity_kmh,
+           replace(coalesce(a ->> '/a.relative_velocity.kilometers_per_hour', '0'), ',', '')::DOUBLE
+               AS relative_velocity_kmh,
            replace(coalesce(a ->> '/a.miss_distance.kilometers', '0'), ',', '')::DOUBLE AS miss_distance_km,
            coalesce(a ->> '/a.miss_distance.astronomical', '0')::DOUBLE AS miss_distance_astronomical,
            coalesce(a ->> '/a.miss_distance.lunar', '0')::DOUBLE AS miss_distance_lunar,
