@@ -41,11 +41,14 @@ OPTIONS = {
     "records": {"help": "Parquet files of staged records"},
     "runs": {"help": "Parquet files of the scheduler's runs"},
     "key": {"help": "key of the feed's entries"},
+    "statement": {"help": "Spark SQL, in which the warehouse's tables need no prefix"},
+    "output": {"help": "new folder for the whole result as Parquet; without it, the first rows are shown"},
     "job": {"choices": STREAMS},
     "every": {"help": "keep running at this interval, such as '30 minutes'"},
     "merge": {"action": "store_true", "help": "add rows of other dates only if new, so that a re-run is harmless"},
     "lenient": {"action": "store_true", "help": "leave out malformed input instead of failing its day"},
     "gate": {"action": "store_true", "help": "hold back batches that fail a quality check"},
+    "full-scan": {"action": "store_true", "help": "allow reading the table without a date filter"},
     "recreate": {"action": "store_true", "help": "drop a table with the wrong layout, losing its rows"},
 }
 
@@ -209,17 +212,20 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     job(warehouse, arriving, args.every).awaitTermination()
 
 
+@command(needs=["statement"], takes=["full-scan", "output"])
+def sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run an SQL statement on the warehouse."""
+    warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
+    _deliver(warehouse.sql(args.statement, args.full_scan), args.output)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("periapsis").setLevel(logging.INFO)
     spark = build_session(args.master)
     if args.command == "query":
-        result = QUERIES[args.name](spark, args.data)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=40)
+        _deliver(QUERIES[args.name](spark, args.data), args.output)
         return 0
     return int(args.run(Warehouse(spark, args.warehouse, args.database), args) is False)
 
@@ -239,10 +245,17 @@ def _parser() -> ArgumentParser:
     query = commands.add_parser("query", help="Run a ready-made query on a folder of input tables.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("--data", required=True, help="folder of input tables")
-    query.add_argument("--output", help="new folder for the whole result as Parquet; without it, first rows are shown")
+    query.add_argument("--output", **OPTIONS["output"])
     return parser
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def _responses(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return inputs.read_as(warehouse.spark, args.responses, "feed_responses")
 

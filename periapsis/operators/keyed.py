@@ -23,3 +23,13 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     ranked = [*order, *(name for name in rows.columns if name not in (*key, *order))]
     picked = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join(ranked)})) AS picked"))
     return picked.selectExpr(*(name if name in key else f"picked.{name}" for name in rows.columns))
+
+
+def with_key_in(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The `rows` of a large table whose `key` occurs among `few`.
+
+    The range of the wanted keys goes to the scan. Where keys follow time, as dated file names do,
+    it then skips the row groups of all other days.
+    """
+    low, high = few.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(low), F.lit(high))).join(few.select(key).distinct(), key, "left_semi")

@@ -115,10 +115,12 @@ def backfill(
     strict: bool = True,
     load: Loader = append_runs,
 ) -> LoadResult:
-    """Run every date from `first` through `last`, by default from the first landed day through the last."""
-    landed = lake.run_dates(warehouse)
-    first, last = first or min(landed, default=None), last or max(landed, default=None)
-    return load_days(warehouse, days_between(first, last) if first and last else [], clock, strict, load)
+    """Run the landed days from `first` through `last`. With both bounds, days without documents are reported too."""
+    if first and last:
+        days = days_between(first, last)
+    else:
+        days = [day for day in lake.run_dates(warehouse) if (first or day) <= day <= (last or day)]
+    return load_days(warehouse, days, clock, strict, load)
 
 
 def rebuild(warehouse: Warehouse, clock: datetime | None = None) -> LoadResult:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periapsis.operators import feed, responses, versions
-from periapsis.operators.keyed import lookup
+from periapsis.operators.keyed import lookup, with_key_in
 from periapsis.session import concurrently
 from periapsis.sources.scratch import Scratch
 from periapsis.sources.table import distinct_dates
@@ -37,7 +37,7 @@ def put_documents(warehouse: Warehouse, documents: DataFrame) -> None:
         lake.append(documents)
         return
     names = documents.select("file_name")
-    outdated = distinct_dates(lake.read().join(names, "file_name", "left_semi"), "run_date")
+    outdated = distinct_dates(with_key_in(lake.read(), names, "file_name"), "run_date")
     kept = lake.read_dates(outdated).join(names, "file_name", "left_anti")
     lake.replace_dates(kept.unionByName(documents, allowMissingColumns=True), outdated)
 

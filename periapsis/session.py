@@ -22,6 +22,7 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the partition of a hot join key even where that costs a later step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Few bytes can still be hundreds of dates, whose files one task would write one by one.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Keep the sketches of ten years of dates in a hash map; Spark starts sorting the rows at 128 groups.
@@ -32,10 +33,15 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# One machine has few cores, and lists its own folders faster than a Spark job does.
 LOCAL_DEFAULTS = {
     "spark.sql.shuffle.partitions": "16",
+    # One machine lists its own folders faster than a Spark job does.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # With tasks of a cluster's size, all of a hot date would go to one core while the others wait.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _prepared: WeakSet[SparkSession] = WeakSet()

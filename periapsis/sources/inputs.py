@@ -32,9 +32,12 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+    """Give every core a share of a small scan, since compressed JSON is small on disk for the work that it takes.
 
-    Compressed JSON is small on disk for the work that it takes. A large scan is left alone.
+    A scan with more splits than cores is left alone, and so is one with a file for every core.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    splits = scan.rdd.getNumPartitions()
+    # Spark cuts a lone file into one split per core even if all its rows are in one row group.
+    is_spread = splits > cores or (splits == cores and len(scan.inputFiles()) >= cores)
+    return scan if is_spread else scan.repartition(cores)

@@ -4,6 +4,7 @@ Every change is a Spark write or an SQL statement, so a lost executor leaves no
 Like any plain Parquet table, one takes a single writer at a time.
 """
 
+import re
 from datetime import date
 from functools import cached_property
 
@@ -80,6 +81,17 @@ class Table:
             rows = rows.where(f"{self.date_column} <= {date_sql(last)}")
         return rows
 
+    def check_statement(self, statement: str) -> None:
+        """Refuse an SQL statement that would read this table without a date filter, if the table needs one."""
+        if not self.layout.needs_date_filter:
+            return
+        heading = f".{self.name.replace('`', '').lower()}\n"
+        steps = self.spark.sql(f"EXPLAIN FORMATTED {statement}").first()[0].split("\n\n")
+        for scan in (step for step in steps if ") Scan parquet " in step and heading in step):
+            # Spark adds IS NOT NULL by itself for a join, and that leaves out no date.
+            if not re.search(rf"PartitionFilters:.*(?<!isnotnull\(){self.date_column}#", scan):
+                raise DateFilterRequired(f"The statement reads {self.name} without a filter on {self.date_column}.")
+
     def read_dates(self, days: Dates) -> DataFrame:
         return self.read(full_scan=True).where(is_one_of(self.date_column, days))
 

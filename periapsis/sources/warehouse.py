@@ -6,7 +6,7 @@ from typing import Self
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from periapsis.session import prepare
 from periapsis.sources import files, schemas
@@ -81,6 +81,12 @@ class Warehouse:
         """A table of this warehouse, which gets `layout` if it has to be created."""
         return Table(self.spark, f"{quoted(self.database)}.{quoted(name)}", layout, f"{self._layouts}/{name}.json")
 
+    def sql(self, statement: str, full_scan: bool = False) -> DataFrame:
+        """Run SQL under the same guard as `Table.read`: it must filter `observations` by date, unless `full_scan`."""
+        if not full_scan:
+            self.observations.check_statement(statement)
+        return self.spark.sql(statement)
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside its tables, which are only right together with it."""
         return f"{self.location}/_checkpoints/{stream}"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from periapsis.operators import feed, responses
+from periapsis.operators.keyed import with_key_in
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
@@ -40,7 +41,7 @@ def reload_files(warehouse: Warehouse, fetched: DataFrame, every: str | None = N
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             judged = scratch.keep(responses.judge(spread(batch)).withColumn("batch_id", F.lit(batch_id)))
-            earlier = applied.read().where(F.col("batch_id") < batch_id).join(judged, "file_name", "left_semi")
+            earlier = with_key_in(applied.read().where(F.col("batch_id") < batch_id), judged, "file_name")
             parsed = scratch.keep(feed.parse_documents(_newer_fetches(responses.winners(judged), earlier)))
             concurrently(
                 warehouse.spark,

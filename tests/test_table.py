@@ -30,6 +30,29 @@ def test_a_read_needs_dates_or_leave_to_scan_all(table):
     assert table.read(full_scan=True).count() == 3
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT count(*) FROM {0}",
+        "SELECT * FROM {0} WHERE observation_date = '2025-10-28' OR is_potentially_hazardous",
+        "SELECT * FROM {0} WHERE observation_date IS NOT NULL",
+        "SELECT (SELECT max(neo_id) FROM {0}) FROM {0} WHERE observation_date = '2025-10-28'",
+    ],
+)
+def test_sql_needs_a_date_filter_too(warehouse, table, statement):
+    with pytest.raises(DateFilterRequired):
+        warehouse.sql(statement.format(table.name))
+    assert warehouse.sql(statement.format(table.name), full_scan=True).count() > 0
+
+
+@pytest.mark.parametrize(
+    ("condition", "rows"),
+    [("= '2025-10-28' AND is_potentially_hazardous = true", 1), ("<= CURRENT_DATE + 9999", 2), ("IS NULL", 1)],
+)
+def test_sql_with_a_date_filter_runs(warehouse, table, condition, rows):
+    assert warehouse.sql(f"SELECT * FROM {table.name} WHERE observation_date {condition}").count() == rows
+
+
 def test_the_catalog_gives_back_the_declared_layout(table):
     assert table.inspect() == OBSERVATIONS
 
