@@ -1,7 +1,7 @@
 """Reports that show whether loads arrived, what they hold, and how late they were."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,8 +59,9 @@ def load_reports(parsed: DataFrame, days: Collection[date], strict: bool = True)
     )
 
 
-def daily_volumes(rows: DataFrame, as_of: date, days: int = 7) -> DataFrame:
-    """Records, objects and hazardous rows per date from `days` before `as_of` on, newest first."""
+def daily_volumes(rows: DataFrame, as_of: date | None = None, days: int = 7) -> DataFrame:
+    """Records, objects and hazardous rows per date from `days` before `as_of` (today) on, newest first."""
+    as_of = as_of or datetime.now(UTC).date()
     return (
         rows.where(f"{DATE} >= {date_sql(as_of - timedelta(days=days))}")
         .groupBy(DATE)

@@ -72,9 +72,8 @@ def _run_step(warehouse: Warehouse, days: Sequence[date], clock: datetime, is_re
             warehouse.step_appends.overwrite(rows.where(~is_replaced).union(lookalikes))
             mark = warehouse.spark.range(1).select(F.lit(list(days)).alias("days"), F.lit(clock).alias("clock"))
             warehouse.step_in_progress.overwrite(mark)
-        table.replace_dates(rows.where(is_replaced), effect.replaced, effect.filled & effect.replaced)
-        table.append(warehouse.step_appends.read().exceptAll(lookalikes))
-        return effect.replaced | effect.filled
+        lacking = warehouse.step_appends.read().exceptAll(lookalikes)
+        return table.replace_dates(rows.where(is_replaced).union(lacking), effect.replaced, effect.filled)
 
     result = load_days(warehouse, days, clock, load=load_once)
     warehouse.step_in_progress.clear()

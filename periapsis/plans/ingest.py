@@ -125,6 +125,8 @@ def backfill(
 
 def rebuild(warehouse: Warehouse, clock: datetime | None = None) -> LoadResult:
     """Make the table anew from the raw lake alone, leaving out only the malformed input. Its old rows are lost."""
+    if warehouse.observations.dates() and not lake.run_dates(warehouse):
+        raise ValueError("The raw lake is empty, so a rebuild would only lose the table's rows.")
     return backfill(warehouse, clock=clock, strict=False, load=restart_with_runs)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from periapsis.functions.dates import Dates
 from periapsis.operators import sketches, summary
 from periapsis.records import DATE
-from periapsis.sources.table import Table, distinct_dates
+from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
 
 
@@ -57,7 +57,8 @@ def _refresh(source: Table, target: Table, summarise: Callable[[DataFrame], Data
     """Recompute the touched dates and those that `target` lacks, and drop the dates that `source` no longer has."""
     stored, summarised = source.dates(), target.dates()
     if touched is None:
-        touched = distinct_dates(stale_dates(source, target), DATE) if summarised else ()
+        causes = dict(stale_dates(source, target).collect()) if summarised else {}
+        touched, stored = causes.keys(), {day for day in stored if causes.get(day) != "emptied"}
     stale = (stored & set(touched)) | (stored - summarised)
     target.create()
     if stale:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from periapsis.functions.dates import is_one_of
 from periapsis.operators import approaches, distributions
+from periapsis.operators.keyed import lookup
 from periapsis.plans import layouts, maintenance
 from periapsis.queries.common import REPORT_DATE, documents, observations, stocked_warehouse
 from periapsis.records import DATE
 from periapsis.sources import inputs
+from periapsis.sources.scratch import materialize
 from periapsis.sources.warehouse import Warehouse
 
 
@@ -39,14 +41,13 @@ def expire_partitions(
 ) -> DataFrame:
     """Each date's rows before and after the dates past their retention have been dropped."""
     table = stocked_warehouse(spark, data_dir, "observations").observations
+
+    def count_as(name: str) -> DataFrame:
+        return table.read(full_scan=True).groupBy(DATE).agg(F.count("*").alias(name))
+
+    before = materialize(count_as("rows_before"))
     expired = maintenance.expire(table, as_of, keep_days)
-    before = observations(spark, data_dir).selectExpr(DATE, "false AS is_after")
-    return (
-        before.union(table.read(full_scan=True).selectExpr(DATE, "true"))
-        .groupBy(DATE)
-        .agg(F.expr("count_if(NOT is_after) AS rows_before"), F.expr("count_if(is_after) AS rows_after"))
-        .withColumn("expired", is_one_of(DATE, expired))
-    )
+    return lookup(before, count_as("rows_after"), [DATE]).fillna(0).withColumn("expired", is_one_of(DATE, expired))
 
 
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from secrets import randbits
 from typing import Any
 from weakref import WeakSet
 
@@ -20,6 +21,8 @@ STARTUP_DEFAULTS = {
 SQL_DEFAULTS = {
     # Of a repeated JSON key the last counts. Spark has no per-call option for that.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # An append commits all task output under this number, so with a fixed one also that of an application that died.
+    "mapreduce.job.application.attempt.id": str(randbits(31)),
     # Split the partition of a hot join key even where that costs a later step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",

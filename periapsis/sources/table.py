@@ -122,12 +122,15 @@ class Table:
         The old rows of a date go only once its new ones are written. Other dates get new files
         and are not rewritten. A caller that knows the `row_dates` saves a pass over `rows`.
         """
+        self.create()
         replaced = set(days)
         filled = distinct_dates(rows, self.date_column) if row_dates is None else set(row_dates)
         is_replaced = is_one_of(self.date_column, replaced)
         if filled & replaced:
             self.overwrite(rows.where(is_replaced))
         if filled - replaced:
+            # Spark registers new dates after moving their files. A retry must see files of a stop in between.
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(self._specs(filled - replaced))}")
             self.append(rows.where(~is_replaced))
         self.drop_dates(replaced - filled)
         return replaced | filled
@@ -136,14 +139,16 @@ class Table:
         """Drop the partitions of `days` with their rows, in one statement."""
         stored = set(days) & self.dates() if days else ()
         if stored:
-            partitions = ", ".join(f"PARTITION ({self.date_column} = {date_sql(day)})" for day in stored)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specs(stored))}")
 
     def clear(self) -> None:
         """Delete all rows of an unpartitioned table."""
         if self.exists():
             self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
+    def _specs(self, days: Dates) -> list[str]:
+        return [f"PARTITION ({self.date_column} = {date_sql(day)})" for day in days]
+
     def _scan(self) -> DataFrame:
         self.create()
         return self.spark.table(self.name)
@@ -160,9 +165,8 @@ class Table:
         if layout.cluster_by:
             arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
         arranged.write.insertInto(self.name, overwrite=overwrite)
-        if rows.sparkSession is not self.spark:
-            # A micro-batch writes through a session of its own, unseen by this one's file listing.
-            self.spark.catalog.refreshTable(self.name)
+        # A micro-batch writes through a session of its own, unseen by this one's file listing.
+        self.spark.catalog.refreshTable(self.name)
 
     def _save(self, layout: Layout) -> None:
         files.write_text(self.spark, self._layout_file, layout.to_json())

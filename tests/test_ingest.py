@@ -68,6 +68,13 @@ def test_rebuilding_twice_gives_the_same_table(spark, warehouse):
         assert warehouse.observations.dates() == {None}
 
 
+def test_an_empty_lake_does_not_wipe_the_table(spark, warehouse):
+    stock(spark, warehouse, [OLD], [])
+    with pytest.raises(ValueError, match="lake is empty"):
+        ingest.rebuild(warehouse)
+    assert ids_by_date(warehouse) == {("old", DAY): 1}
+
+
 def test_failed_checks_are_stored_before_they_are_raised(spark, warehouse):
     rows = frame(spark, "observations", [record(absolute_magnitude_h=None, estimated_diameter_max_meters=-1.0)])
     checks.run_suite(warehouse, rows, day(1))

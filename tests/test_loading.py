@@ -117,12 +117,14 @@ def test_a_refresh_rewrites_touched_dates_and_drops_emptied_ones(spark, warehous
 
 def test_a_refresh_finds_changes_made_by_plain_sql(spark, warehouse):
     table, stored = warehouse.observations, warehouse.daily_summary
-    table.append(frame(spark, "observations", [record(), record(observation_date=day(1))]))
+    table.append(frame(spark, "observations", [record(observation_date=day(offset)) for offset in range(3)]))
     summaries.refresh_summary(warehouse)
     untouched = files_of(stored, day(1))
 
     spark.sql(f"INSERT INTO {table.name} SELECT * FROM {table.name} WHERE observation_date = '{DAY}'")
-    assert bag(summaries.stale_dates(table, stored), "observation_date", "cause") == {(DAY, "changed"): 1}
+    spark.sql(f"TRUNCATE TABLE {table.name} PARTITION (observation_date = '{day(2)}')")
+    stale = bag(summaries.stale_dates(table, stored), "observation_date", "cause")
+    assert stale == {(DAY, "changed"): 1, (day(2), "emptied"): 1}
     summaries.refresh_summary(warehouse)
     assert bag(stored.read(), "observation_date", "total_observations") == {(DAY, 2): 1, (day(1), 1): 1}
     assert files_of(stored, day(1)) == untouched

@@ -81,6 +81,15 @@ def test_a_failed_write_keeps_the_old_rows(spark, table):
     assert bag(table.read(DAY, DAY)) == bag([record()])
 
 
+def test_an_append_does_not_publish_what_a_dead_application_left(spark, table):
+    [file] = files_of(table, DAY)
+    left = file.parents[1] / "_temporary" / "0" / "task_1_0001_m_000000" / file.parent.name
+    left.mkdir(parents=True)
+    (left / "part-left.parquet").write_bytes(file.read_bytes())
+    table.append(frame(spark, "observations", [record(neo_id="new")]))
+    assert bag(table.read(DAY, DAY), "neo_id") == {("1001",): 1, ("new",): 1}
+
+
 def test_unknown_columns_are_refused(spark, table):
     with pytest.raises(ValueError, match="no columns"):
         table.append(frame(spark, "observations", [record()]).withColumnRenamed("neo_id", "id"))
