@@ -11,7 +11,7 @@ from periapsis.operators.schema_specs import parse_specs
 from periapsis.records import Field
 from periapsis.sources import schemas
 from periapsis.sources.layout import Layout
-from periapsis.sources.table import Table
+from periapsis.sources.table import Table, WrongLayout
 from periapsis.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,10 +30,6 @@ COLUMN_LISTING = pa.schema(
 )
 
 
-class WrongLayout(RuntimeError):
-    """A stored table is not partitioned and clustered as declared."""
-
-
 def ensure_layout(table: Table, recreate: bool = False) -> str:
     """Make sure that a table is there with its declared partitions and clustering.
 

@@ -14,6 +14,8 @@ CLUSTERED = "periapsis.cluster_positions"
 REQUIRED = "periapsis.required_positions"
 PARTITIONED = "periapsis.partition_positions"
 NEEDS_DATE_FILTER = "periapsis.needs_date_filter"
+
+OVERWRITE_OPTION = "partitionOverwriteMode"
 ROW_GROUP_OPTION = "parquet.block.size"
 PARQUET_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
@@ -32,6 +34,7 @@ class Layout:
     description: str = ""
     needs_date_filter: bool = False
     row_group_bytes: int = PARQUET_ROW_GROUP_BYTES
+    overwrite_mode: str = "dynamic"
 
     @property
     def columns(self) -> list[str]:
@@ -48,7 +51,7 @@ class Layout:
             NEEDS_DATE_FILTER: json.dumps(self.needs_date_filter),
         }
         options = {
-            "partitionOverwriteMode": "dynamic",
+            OVERWRITE_OPTION: self.overwrite_mode,
             ROW_GROUP_OPTION: self.row_group_bytes,
             # Within one date, only the clustering columns repeat enough to be worth a dictionary.
             "parquet.enable.dictionary": "false",
@@ -67,6 +70,7 @@ class Layout:
         """What the catalog knows of a table, whoever made it."""
         described = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
         properties = described.get("table_properties", {})
+        options = {key.lower(): value for key, value in described.get("storage_properties", {}).items()}
         clustered, required, partitioned = (
             json.loads(properties.get(key, "[]")) for key in (CLUSTERED, REQUIRED, PARTITIONED)
         )
@@ -86,7 +90,8 @@ class Layout:
             cluster_by=tuple(columns[position].name for position in clustered),
             description=described.get("comment", ""),
             needs_date_filter=properties.get(NEEDS_DATE_FILTER) == "true",
-            row_group_bytes=int(described.get("storage_properties", {}).get(ROW_GROUP_OPTION, PARQUET_ROW_GROUP_BYTES)),
+            row_group_bytes=int(options.get(ROW_GROUP_OPTION, PARQUET_ROW_GROUP_BYTES)),
+            overwrite_mode=options.get(OVERWRITE_OPTION.lower(), "static").lower(),
         )
 
     def to_json(self) -> str:

@@ -23,6 +23,10 @@ class DateFilterRequired(ValueError):
     """A table that guards against accidental full scans was read without date bounds."""
 
 
+class WrongLayout(RuntimeError):
+    """A stored table is not partitioned and clustered as declared."""
+
+
 class Table:
     """A table that is created with its `declared` layout when it is first used.
 
@@ -93,6 +97,7 @@ class Table:
                 raise DateFilterRequired(f"The statement reads {self.name} without a filter on {self.date_column}.")
 
     def read_dates(self, days: Dates) -> DataFrame:
+        """The rows of `days`, among which None stands for the null date."""
         return self.read(full_scan=True).where(is_one_of(self.date_column, days))
 
     def dates(self) -> set[date | None]:
@@ -114,6 +119,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into, and no others. `rows` may be read from them."""
+        if (self.layout.partition_by, self.layout.overwrite_mode) != (self.declared.partition_by, "dynamic"):
+            raise WrongLayout(f"As {self.name} is defined, Spark would overwrite all of it.")
         self._write(rows, overwrite=True)
 
     def replace_dates(self, rows: DataFrame, days: Dates, row_dates: Dates | None = None) -> set[date | None]:

@@ -8,8 +8,9 @@ import pytest
 
 from periapsis.plans import layouts, maintenance
 from periapsis.records import CLUSTER_COLUMNS, Field
+from periapsis.sources.inputs import SCHEMAS
 from periapsis.sources.schemas import OBSERVATIONS
-from periapsis.sources.table import DateFilterRequired
+from periapsis.sources.table import DateFilterRequired, WrongLayout
 from periapsis.sources.warehouse import Warehouse
 from tests.builders import DAY, bag, day, document, entry, files_of, frame, minute, payload, record
 from tests.odd_tables import odd_record
@@ -146,17 +147,21 @@ def test_a_table_with_a_new_column_still_takes_loads(spark, table):
 def test_a_wrong_layout_is_recreated_only_when_allowed(spark, warehouse, wrong):
     warehouse.table("observations", replace(OBSERVATIONS, **wrong)).append(frame(spark, "observations", [record()]))
     table = warehouse.observations
-    with pytest.raises(layouts.WrongLayout):
+    with pytest.raises(WrongLayout):
         layouts.ensure_layout(table)
     assert table.read(full_scan=True).count() == 1
     assert [layouts.ensure_layout(table, recreate=True) for _ in range(2)] == ["recreated", "exists"]
     assert (table.inspect(), table.read(full_scan=True).count()) == (OBSERVATIONS, 0)
 
 
-def test_a_table_made_by_plain_sql_is_seen_to_be_wrong(spark, warehouse):
-    spark.sql(f"CREATE TABLE {warehouse.observations.name} (neo_id string, observation_date date) USING parquet")
-    with pytest.raises(layouts.WrongLayout):
-        layouts.ensure_layout(warehouse.observations)
+@pytest.mark.parametrize("partitions", ["", "PARTITIONED BY (observation_date)"])
+def test_a_table_made_by_plain_sql_is_never_overwritten_whole(spark, warehouse, partitions):
+    table = warehouse.observations
+    spark.sql(f"CREATE TABLE {table.name} ({SCHEMAS['observations']}) USING parquet {partitions}")
+    with pytest.raises(WrongLayout):
+        layouts.ensure_layout(table)
+    with pytest.raises(WrongLayout):
+        table.replace_dates(frame(spark, "observations", [record()]), [DAY])
 
 
 def test_a_catalog_that_lacks_the_database_finds_its_tables_again(spark, warehouse, table):
