@@ -40,6 +40,7 @@ OPTIONS = {
     "responses": {"help": "Parquet files of the feed service's responses"},
     "records": {"help": "Parquet files of staged records"},
     "runs": {"help": "Parquet files of the scheduler's runs"},
+    "table": {"default": "observations", "help": "one of the warehouse's partitioned tables"},
     "key": {"help": "key of the feed's entries"},
     "statement": {"help": "Spark SQL, in which the warehouse's tables need no prefix"},
     "output": {"help": "new folder for the whole result as Parquet; without it, the first rows are shown"},
@@ -191,10 +192,10 @@ def deduplicate(warehouse: Warehouse, args: Namespace) -> None:
     summaries.refresh_published(warehouse, maintenance.deduplicate(warehouse.observations))
 
 
-@command(needs=["first", "last"])
+@command(needs=["first", "last"], takes=["table"])
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge the small files of a range of dates."""
-    maintenance.compact(warehouse.observations, days_between(args.first, args.last))
+    """Merge the small files of a range of dates, while no stream writes to the table."""
+    maintenance.compact(getattr(warehouse, args.table), days_between(args.first, args.last))
 
 
 @command(needs=["key"])

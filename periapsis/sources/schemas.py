@@ -115,19 +115,19 @@ DAILY_SKETCHES = Layout(
     description="Mergeable sketches of each date's objects",
 )
 
-# Tables that streams keep. Where `batch_id` is a partition, a repeated micro-batch overwrites its own output.
+# Tables that streams keep. By `batch_id`, the rows of a micro-batch that failed are taken back.
 
 _BATCH = fields("batch_id bigint")
 
 STREAMED_RECORDS = Layout(
     fields("file_name string, run_date date") + RECORD_FIELDS + _BATCH,
-    partition_by=(DATE, "batch_id"),
+    partition_by=(DATE,),
     cluster_by=CLUSTER_COLUMNS,
     description="Rows of the documents that were picked up as they landed",
 )
 STREAMED_REJECTS = Layout(
     _REJECT_FIELDS + fields("response_id bigint") + _BATCH,
-    partition_by=("run_date", "batch_id"),
+    partition_by=("run_date",),
     description="Responses, documents and entries that a stream set aside",
 )
 RELOADED_RECORDS = Layout(
@@ -138,23 +138,23 @@ RELOADED_RECORDS = Layout(
 )
 APPLIED_FETCHES = Layout(
     fields("file_name string, run_date date, fetched_at timestamp, response_id bigint") + _BATCH,
-    partition_by=("run_date", "batch_id"),
+    partition_by=("run_date",),
     description="Fetches whose rows were loaded, also those without rows",
 )
 MESSAGE_RECORDS = Layout(
     fields("message_id bigint, approach_no int, published_at timestamp") + FEED_FIELDS + _BATCH,
-    partition_by=(DATE, "batch_id"),
+    partition_by=(DATE,),
     cluster_by=CLUSTER_COLUMNS,
     description="Rows of the message stream, each message once",
 )
 MESSAGE_LEDGER = Layout(
     fields("message_id bigint, published_at timestamp, published_on date") + _BATCH,
-    partition_by=("published_on", "batch_id"),
+    partition_by=("published_on",),
     description="Messages that were ingested",
 )
 MESSAGE_QUARANTINE = Layout(
     fields("message_id bigint, published_at timestamp, published_on date, reason string, raw_content string") + _BATCH,
-    partition_by=("published_on", "batch_id"),
+    partition_by=("published_on",),
     description="Malformed messages",
 )
 LATEST_APPROACHES = Layout(
@@ -164,9 +164,9 @@ LATEST_APPROACHES = Layout(
     description="The latest published state of each approach",
 )
 ALERT_EVIDENCE = Layout(
-    fields("neo_id string, observation_date date, message_id bigint, published_at timestamp, distance double") + _BATCH,
-    partition_by=(DATE, "batch_id"),
-    description="The messages behind each alert",
+    fields("neo_id string, observation_date date, message_id bigint, published_at timestamp, distance double"),
+    partition_by=(DATE,),
+    description="The messages behind each alert; a message can be listed more than once",
 )
 HAZARD_ALERTS = Layout(
     fields(
@@ -183,7 +183,7 @@ DELIVERY_LEDGER = Layout(
         "diameter_rows bigint"
     )
     + _BATCH,
-    partition_by=("published_on", "batch_id"),
+    partition_by=("published_on",),
     description="What each message added to its quality window in each micro-batch",
 )
 QUALITY_WINDOWS = Layout(

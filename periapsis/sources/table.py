@@ -142,6 +142,11 @@ class Table:
         self.drop_dates(replaced - filled)
         return replaced | filled
 
+    def delete(self, condition: str) -> None:
+        """Delete the rows that meet an SQL condition, by rewriting the dates that have any."""
+        days = distinct_dates(self.read(full_scan=True).where(condition), self.date_column)
+        self.replace_dates(self.read_dates(days).where(f"({condition}) IS NOT TRUE"), days)
+
     def drop_dates(self, days: Dates) -> None:
         """Drop the partitions of `days` with their rows, in one statement."""
         stored = set(days) & self.dates() if days else ()

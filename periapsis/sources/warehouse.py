@@ -30,8 +30,8 @@ class Warehouse:
         self.daily_summary = self.table("daily_summary", schemas.DAILY_SUMMARY)
         self.daily_sketches = self.table("daily_sketches", schemas.DAILY_SKETCHES)
 
-        self.lake = self.table("raw_lake", schemas.RAW_DOCUMENTS)
-        self.archive = self.table("raw_archive", schemas.RAW_DOCUMENTS)
+        self.lake = self.table("lake", schemas.RAW_DOCUMENTS)
+        self.archive = self.table("archive", schemas.RAW_DOCUMENTS)
         self.raw_versions = self.table("raw_versions", schemas.RAW_VERSIONS)
         self.unlanded_responses = self.table("unlanded_responses", schemas.UNLANDED_RESPONSES)
 

@@ -16,6 +16,7 @@ from periapsis.streaming import runner
 
 def ingest_documents(warehouse: Warehouse, documents: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the rows of arriving documents to `streamed_records` exactly once, and malformed input to a quarantine."""
+    table, quarantine = warehouse.streamed_records, warehouse.streamed_rejects
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
@@ -23,11 +24,11 @@ def ingest_documents(warehouse: Warehouse, documents: DataFrame, every: str | No
             rows = feed.records(parsed, "file_name", "run_date", "batch_id", "now() AS ingestion_timestamp")
             concurrently(
                 warehouse.spark,
-                lambda: warehouse.streamed_records.overwrite(rows),
-                lambda: warehouse.streamed_rejects.overwrite(feed.rejects(parsed, "batch_id")),
+                lambda: table.append(rows),
+                lambda: quarantine.append(feed.rejects(parsed, "batch_id")),
             )
 
-    return runner.start(documents, warehouse.checkpoint("streamed_records"), store, every)
+    return runner.start(documents, warehouse.checkpoint("streamed_records"), store, every, [table, quarantine])
 
 
 def reload_files(warehouse: Warehouse, fetched: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -36,21 +37,21 @@ def reload_files(warehouse: Warehouse, fetched: DataFrame, every: str | None = N
     The table is partitioned by run date, where all rows of a file lie together. Only dates in which
     a file is replaced are rewritten; new files are appended.
     """
-    applied = warehouse.applied_fetches
+    applied, quarantine = warehouse.applied_fetches, warehouse.reload_rejects
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             judged = scratch.keep(responses.judge(spread(batch)).withColumn("batch_id", F.lit(batch_id)))
-            earlier = with_key_in(applied.read().where(F.col("batch_id") < batch_id), judged, "file_name")
+            earlier = with_key_in(applied.read(), judged, "file_name")
             parsed = scratch.keep(feed.parse_documents(_newer_fetches(responses.winners(judged), earlier)))
             concurrently(
                 warehouse.spark,
                 lambda: _replace_files(warehouse.reloaded_records, parsed),
-                lambda: applied.overwrite(parsed.select(*applied.declared.columns).distinct()),
-                lambda: warehouse.reload_rejects.overwrite(_set_aside(judged, parsed)),
+                lambda: applied.append(parsed.select(*applied.declared.columns).distinct()),
+                lambda: quarantine.append(_set_aside(judged, parsed)),
             )
 
-    return runner.start(fetched, warehouse.checkpoint("reloaded_records"), store, every)
+    return runner.start(fetched, warehouse.checkpoint("reloaded_records"), store, every, [applied, quarantine])
 
 
 def _newer_fetches(winners: DataFrame, applied: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ WINDOW_COUNTS = (
 
 def ingest_messages(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each message's rows to `message_records` once, and malformed messages to `message_quarantine`."""
-    ledger, quarantine = warehouse.message_ledger, warehouse.message_quarantine
+    table, ledger, quarantine = warehouse.message_records, warehouse.message_ledger, warehouse.message_quarantine
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.read_dates(_publication_days(batch)).where(F.col("batch_id") < batch_id)
+        seen = ledger.read_dates(_publication_days(batch))
         fresh = _distinct_messages(batch, batch_id).join(seen, "message_id", "left_anti").drop("deliveries")
         with Scratch(warehouse.spark) as scratch:
             parsed = scratch.keep(feed.parse_messages(fresh))
@@ -45,12 +45,12 @@ def ingest_messages(warehouse: Warehouse, messages: DataFrame, every: str | None
             once = parsed.where("approach_no IS NULL OR approach_no = 1")
             concurrently(
                 warehouse.spark,
-                lambda: warehouse.message_records.overwrite(rows),
-                lambda: quarantine.overwrite(once.where("reason IS NOT NULL").select(*quarantine.declared.columns)),
-                lambda: ledger.overwrite(once.select(*ledger.declared.columns)),
+                lambda: table.append(rows),
+                lambda: quarantine.append(once.where("reason IS NOT NULL").select(*quarantine.declared.columns)),
+                lambda: ledger.append(once.select(*ledger.declared.columns)),
             )
 
-    return runner.start(messages, warehouse.checkpoint("message_records"), store, every)
+    return runner.start(messages, warehouse.checkpoint("message_records"), store, every, [table, ledger, quarantine])
 
 
 def track_latest_approaches(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -75,7 +75,8 @@ def raise_hazard_alerts(
 ) -> StreamingQuery:
     """Keep one alert in `hazard_alerts` per hazardous object and date with a pass of Earth `within_au`.
 
-    The qualifying messages stay in `alert_evidence`. A later harmless revision withdraws no alert.
+    The qualifying messages stay in `alert_evidence`, where a repeat changes none of an alert's
+    figures. A later harmless revision withdraws no alert.
     """
     evidence = warehouse.alert_evidence
     qualifies = f"""{HAS_OBJECT_AND_DATE} AND is_potentially_hazardous AND orbiting_body = 'Earth'
@@ -84,8 +85,10 @@ def raise_hazard_alerts(
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = feed.records(feed.parse_messages(spread(batch)), "message_id", "published_at").where(qualifies)
         columns = ("neo_id", DATE, "message_id", "published_at", "miss_distance_astronomical AS distance")
-        evidence.overwrite(rows.selectExpr(*columns, f"{batch_id} AS batch_id"))
-        touched = distinct_dates(evidence.read().where(F.col("batch_id") == batch_id), DATE)
+        with Scratch(warehouse.spark) as scratch:
+            arrived = scratch.keep(rows.selectExpr(*columns).distinct())
+            touched = distinct_dates(arrived, DATE)
+            evidence.append(arrived)
         warehouse.hazard_alerts.overwrite(
             evidence.read_dates(touched)
             .groupBy("neo_id", DATE)
@@ -111,12 +114,12 @@ def watch_quality(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = _publication_days(batch)
-        seen = ledger.read_dates(days).where(f"batch_id < {batch_id} AND messages = 1")
+        seen = ledger.read_dates(days).where("messages = 1")
         delivered = _distinct_messages(batch, batch_id).join(
             seen.selectExpr("message_id", "true AS is_repeat"), "message_id", "left"
         )
         is_new_row = "is_repeat IS NULL AND approach_no IS NOT NULL"
-        ledger.overwrite(
+        ledger.append(
             feed.parse_messages(delivered)
             .groupBy("message_id", "published_at", "published_on", "batch_id", "deliveries")
             .agg(
@@ -132,7 +135,7 @@ def watch_quality(
             .agg(*(F.sum(name).alias(name) for name in WINDOW_COUNTS))
         )
 
-    return runner.start(messages, warehouse.checkpoint("quality_windows"), store, every)
+    return runner.start(messages, warehouse.checkpoint("quality_windows"), store, every, [ledger])
 
 
 def _publication_days(batch: DataFrame) -> Dates:

@@ -1,6 +1,6 @@
 """Start streams, and feed them from folders of Parquet files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from periapsis.sources import files
 from periapsis.sources.scratch import Scratch
+from periapsis.sources.table import Table
 
 # Bounds a micro-batch, so that a backlog is worked off in steps that each record their progress.
 BYTES_PER_CORE = 512 * 1024 * 1024
@@ -25,12 +26,18 @@ def start(
     checkpoint: str,
     store: Callable[[DataFrame, int], None],
     every: str | None = None,
+    appends_to: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to `store`: at an interval such as '30 minutes', or else until the input is used up.
 
-    After a failure the last micro-batch comes again under the same number, so `store` must bear repeating.
+    After a failure the last micro-batch comes again. What it had appended to the tables in
+    `appends_to`, marked with its `batch_id`, is deleted first. Any other write must bear repeating.
     """
+    failed = _unfinished_batch(stream.sparkSession, checkpoint)
+    if failed is not None:
+        for table in appends_to:
+            table.delete(f"batch_id = {failed}")
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(store)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -50,3 +57,12 @@ def replay(rows: DataFrame, job: Callable[[DataFrame], StreamingQuery], incremen
             if name.startswith("increment="):
                 scratch.move(f"waiting/{name}", f"inbox/{name.removeprefix('increment=')}")
                 job(watch_folder(spark, inbox, rows.schema)).awaitTermination()
+
+
+def _unfinished_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The micro-batch that a checkpoint shows as begun but not committed."""
+    begun, committed = (
+        max((int(name) for name in files.list_names(spark, f"{checkpoint}/{log}") if name.isdigit()), default=-1)
+        for log in ("offsets", "commits")
+    )
+    return begun if begun > committed else None

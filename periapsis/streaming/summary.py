@@ -18,4 +18,5 @@ def summarise_rows(warehouse: Warehouse, rows: DataFrame, every: str | None = No
     def store(changed: DataFrame, batch_id: int) -> None:
         warehouse.streamed_summary.overwrite(changed)
 
-    return runner.start(daily_summary(rows), warehouse.checkpoint("streamed_summary"), store, every, "update")
+    checkpoint = warehouse.checkpoint("streamed_summary")
+    return runner.start(daily_summary(rows), checkpoint, store, every, output_mode="update")

@@ -10,7 +10,7 @@ import pytest
 
 from periapsis import cli
 from periapsis.sources.warehouse import Warehouse
-from tests.builders import DAY, bag, day, entry, payload
+from tests.builders import DAY, arrow_table, bag, day, document, entry, files_of, payload
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -85,6 +85,16 @@ def test_a_new_process_goes_on_where_the_last_one_ended(run, tmp_path):
     assert bag(stored, "observation_date") == {(str(DAY),): 1, (str(day(1)),): 2}
 
 
+def test_a_stream_goes_on_after_its_table_is_compacted(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in "ab":
+        pq.write_table(arrow_table("raw_feeds", [document(name, payload(entry()))]), tmp_path / "inbox" / name)
+        assert run("stream", "--job", "documents", "--folder", tmp_path / "inbox") == 0
+        assert run("compact", "--table", "streamed_records", "--first", DAY, "--last", DAY) == 0
+    table = Warehouse(spark, str(tmp_path / "warehouse"), tmp_path.name).streamed_records
+    assert (bag(table.read(), "file_name"), len(files_of(table, DAY))) == ({("a",): 1, ("b",): 1}, 1)
+
+
 def test_a_query_writes_its_result(spark, data_root, tmp_path):
     output = tmp_path / "result"
     assert cli.main(["query", "quality_suite", "--data", str(data_root / "sf0.001"), "--output", str(output)]) == 0

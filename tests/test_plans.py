@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -102,6 +103,14 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_removed(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///shared"
+
+
 def test_settings_of_the_caller_stay(spark):
     key = "spark.sql.parquet.columnarReaderBatchSize"
     assert session_with(spark, {key: "77"}).conf.get(key) == "77"

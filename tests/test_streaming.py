@@ -16,7 +16,7 @@ from tests.stops import stopped
 def run_with_failures(spark, warehouse, tmp_path):
     """Deliver increments to a job, which fails once in each, just after it has written to a table."""
 
-    def run(job, source, increments, table, method="overwrite"):
+    def run(job, source, increments, table, method="append"):
         for number, rows in enumerate(increments):
             pq.write_table(arrow_table(source, rows), tmp_path / f"{number}.parquet")
             start = partial(job, warehouse, runner.watch_folder(spark, str(tmp_path), SCHEMAS[source]))
@@ -78,8 +78,9 @@ def test_messages_count_once_however_late(warehouse, run_with_failures):
 
 
 def test_a_late_older_message_overwrites_nothing(warehouse, run_with_failures):
-    run_with_failures(messages.track_latest_approaches, "object_messages", DELIVERIES, warehouse.latest_approaches)
-    assert bag(warehouse.latest_approaches.read(), "name") == {("harmless",): 1}
+    table = warehouse.latest_approaches
+    run_with_failures(messages.track_latest_approaches, "object_messages", DELIVERIES, table, "overwrite")
+    assert bag(table.read(), "name") == {("harmless",): 1}
 
 
 def test_an_alert_is_raised_once_and_then_updated(warehouse, run_with_failures):
@@ -96,6 +97,6 @@ def test_windows_count_every_delivery_and_each_message_once(warehouse, run_with_
 
 def test_the_summary_counts_each_row_once(warehouse, run_with_failures):
     increments = [[record(miss_distance_km=1.0)] * 3, [record(miss_distance_km=5.0), record(observation_date=None)]]
-    run_with_failures(summary.summarise_rows, "observations", increments, warehouse.streamed_summary)
+    run_with_failures(summary.summarise_rows, "observations", increments, warehouse.streamed_summary, "overwrite")
     columns = ("observation_date", "total_observations", "unique_neos", "avg_miss_distance_km")
     assert bag(warehouse.streamed_summary.read(), *columns) == {(DAY, 4, 1, 2.0): 1, (None, 1, 1, 1234567.25): 1}
