@@ -1,4 +1,4 @@
-"""Calendar expressions that give the same answer in every session time zone."""
+"""Calendar helpers that give the same answer in every session time zone."""
 
 from collections.abc import Collection
 from datetime import date, timedelta
@@ -40,6 +40,11 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
+    """The dates that occur in a column. Their number is bounded by the calendar, not by the rows."""
+    return {row[0] for row in rows.select(column).distinct().collect()}
+
+
 def calendar(spark: SparkSession, days: Collection[date], column: str) -> DataFrame:
     """One row for each of `days`."""
     listed = ", ".join(map(date_sql, days))

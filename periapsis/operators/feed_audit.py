@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periapsis.functions.dates import calendar, distinct_dates, is_one_of
 from periapsis.functions.feed_fields import APPROACH_FIELDS, APPROACHES_KEY, ENTRY_FIELDS
 from periapsis.operators import feed
 from periapsis.records import APPROACH_KEY, DATE
@@ -103,11 +104,12 @@ def off_date_rows(documents: DataFrame) -> DataFrame:
 
 def reconcile(documents: DataFrame, observations: DataFrame, tolerance_km: float = 1.0) -> DataFrame:
     """Per run date, the approaches that only the lake has, only the table has, or both have with other distances."""
-    days = documents.selectExpr(f"run_date AS {DATE}").distinct()
+    days = distinct_dates(documents, "run_date")
     sides = (
         feed.flatten(documents)
         .selectExpr(*APPROACH_KEY, "miss_distance_km", "true AS is_raw")
         .union(observations.selectExpr(*APPROACH_KEY, "miss_distance_km", "false"))
+        .where(is_one_of(DATE, days))
     )
     approaches = sides.groupBy(*APPROACH_KEY).agg(
         F.expr("count_if(is_raw) AS raw"),
@@ -126,7 +128,7 @@ def reconcile(documents: DataFrame, observations: DataFrame, tolerance_km: float
         "distance_differs": F.count_if(in_both & differs),
     }
     per_date = approaches.groupBy(DATE).agg(*(figure.alias(name) for name, figure in figures.items()))
-    return days.join(per_date, DATE, "left").fillna(0, list(figures))
+    return calendar(documents.sparkSession, days, DATE).join(per_date, DATE, "left").fillna(0, list(figures))
 
 
 def latest_text_per_object(documents: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from periapsis.functions.json_values import parse_json
 from periapsis.operators import feed
-from periapsis.operators.keyed import latest
+from periapsis.operators.keyed import latest, with_key_in
 from periapsis.records import APPROACH_KEY, FEED_COLUMNS
 
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -60,7 +60,8 @@ def revisions(documents: DataFrame, responses: DataFrame) -> DataFrame:
     """
     fetched = winners(judge(responses)).selectExpr("file_name", "payload AS new_payload")
     sides = (
-        documents.join(fetched, "file_name")
+        with_key_in(documents, responses, "file_name")
+        .join(fetched, "file_name")
         .where("payload != new_payload")
         .selectExpr("file_name", "stack(2, false, payload, true, new_payload) AS (is_new, payload)")
     )

@@ -14,12 +14,12 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import days_between, is_one_of
+from periapsis.functions.dates import days_between, distinct_dates, is_one_of
 from periapsis.operators import runs
 from periapsis.plans.ingest import LoadReport, load_days
 from periapsis.plans.loading import Touched
 from periapsis.records import DATE, RECORD_COLUMNS
-from periapsis.sources.table import Table, distinct_dates
+from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periapsis.functions.dates import distinct_dates
 from periapsis.operators import feed, responses, versions
 from periapsis.operators.keyed import lookup, with_key_in
 from periapsis.session import concurrently
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import distinct_dates
 from periapsis.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def archive(warehouse: Warehouse, as_of: date, keep_days: int = 30) -> list[date
     """
     old = sorted(day for day in warehouse.lake.dates() if day < as_of - timedelta(days=keep_days))
     if old:
-        warehouse.archive.overwrite(read_documents(warehouse, old))
+        warehouse.archive.overwrite(read_documents(warehouse, old), rebalance=False)
         if not warehouse.lake.read_dates(old).join(warehouse.archive.read_dates(old), "file_name", "anti").isEmpty():
             raise RuntimeError("The archive lacks documents of the lake, so none were removed from it.")
         warehouse.lake.drop_dates(old)

@@ -10,12 +10,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import utc_date
+from periapsis.functions.dates import distinct_dates, utc_date
 from periapsis.operators import approaches, quality, runs
 from periapsis.records import DATE, RECORD_COLUMNS
 from periapsis.session import concurrently
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import Table, distinct_dates
+from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
 
 Touched = set[date | None]

@@ -5,13 +5,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from periapsis.functions.dates import Dates
+from periapsis.functions.dates import Dates, distinct_dates
 from periapsis.operators import approaches, feed_audit
 from periapsis.operators.keyed import lookup
 from periapsis.plans.loading import Touched
 from periapsis.records import DATE, Field
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import Table, distinct_dates
+from periapsis.sources.table import Table
 
 log = logging.getLogger(__name__)
 

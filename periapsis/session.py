@@ -31,7 +31,7 @@ SQL_DEFAULTS = {
     # Keep the sketches of ten years of dates in a hash map; Spark starts sorting the rows at 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A row can hold a whole feed document, so Spark's 4,096 rows per batch can be gigabytes.
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Unlike Spark's default, this type has statistics, so that filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import Dates, date_sql, is_one_of
+from periapsis.functions.dates import Dates, date_sql, distinct_dates, is_one_of
 from periapsis.records import Field
 from periapsis.sources import files
 from periapsis.sources.layout import Layout, column_definition, quoted, text_literal
@@ -68,6 +68,11 @@ class Table:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.create()
 
+    def recover_dates(self) -> None:
+        """Register the date folders that the catalog doesn't know, such as those of a write that was cut short."""
+        if self.layout.partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+
     def add_column(self, field: Field) -> None:
         """Add a column unless it is there. It is null in the rows stored so far."""
         if field.name not in self.layout.columns:
@@ -117,11 +122,14 @@ class Table:
         """Add `rows`, matching columns by name. An optional column that they lack is null."""
         self._write(rows, overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into, and no others. `rows` may be read from them."""
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the partitions that `rows` fall into, and no others. `rows` may be read from them.
+
+        Rows that come straight from a table with the same partitions need no `rebalance`.
+        """
         if (self.layout.partition_by, self.layout.overwrite_mode) != (self.declared.partition_by, "dynamic"):
             raise WrongLayout(f"As {self.name} is defined, Spark would overwrite all of it.")
-        self._write(rows, overwrite=True)
+        self._write(rows, overwrite=True, rebalance=rebalance)
 
     def replace_dates(self, rows: DataFrame, days: Dates, row_dates: Dates | None = None) -> set[date | None]:
         """Delete `days` and add all `rows`, those of other dates too. Gives the dates that were touched.
@@ -165,15 +173,17 @@ class Table:
         self.create()
         return self.spark.table(self.name)
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> None:
+    def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool = True) -> None:
         layout = self.layout
         given = set(rows.columns)
         if unknown := given - set(layout.columns):
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}.")
         values = {field.name: _stored_value(field, field.name in given) for field in layout.fields}
         order = [name for name in layout.columns if name not in layout.partition_by] + list(layout.partition_by)
-        # Rebalancing gives a quiet date one file and splits a hot date over as many tasks as it needs.
-        arranged = rows.selectExpr(*(values[name] for name in order)).hint("rebalance", *layout.partition_by)
+        arranged = rows.selectExpr(*(values[name] for name in order))
+        if rebalance:
+            # This gives a quiet date one file and splits a hot date over as many tasks as it needs.
+            arranged = arranged.hint("rebalance", *layout.partition_by)
         if layout.cluster_by:
             arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
         arranged.write.insertInto(self.name, overwrite=overwrite)
@@ -185,11 +195,6 @@ class Table:
         self.layout = layout
 
 
-def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
-    """The dates that occur in a column. Their number is bounded by the calendar, not by the rows."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
-
-
 def _stored_value(field: Field, is_given: bool) -> str:
     value = f"cast({quoted(field.name) if is_given else 'NULL'} AS {field.type})"
     if field.required:

@@ -112,9 +112,8 @@ class Warehouse:
             sql(f"CREATE DATABASE {database} LOCATION {text_literal(scratch.path)}")
             for name in names:
                 layout = Layout.from_json(files.read_text(self.spark, f"{self._layouts}/{name}.json"))
-                table = self.table(name, layout).name
-                sql(layout.create_statement(table))
-                sql(f"ALTER TABLE {table} SET LOCATION {text_literal(f'{self.location}/{name}')}")
-                if layout.partition_by:
-                    sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+                table = self.table(name, layout)
+                sql(layout.create_statement(table.name))
+                sql(f"ALTER TABLE {table.name} SET LOCATION {text_literal(f'{self.location}/{name}')}")
+                table.recover_dates()
             sql(f"ALTER DATABASE {database} SET LOCATION {text_literal(self.location)}")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from periapsis.functions.dates import distinct_dates
 from periapsis.operators import feed, responses
 from periapsis.operators.keyed import with_key_in
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import Table, distinct_dates
+from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
 from periapsis.streaming import runner
 

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from periapsis.functions.dates import Dates, utc_date
+from periapsis.functions.dates import Dates, distinct_dates, utc_date
 from periapsis.operators import approaches, feed, quality
 from periapsis.operators.keyed import latest
 from periapsis.records import APPROACH_KEY, DATE, HAS_OBJECT_AND_DATE
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import distinct_dates
 from periapsis.sources.warehouse import Warehouse
 from periapsis.streaming import runner
 

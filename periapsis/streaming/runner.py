@@ -37,6 +37,7 @@ def start(
     failed = _unfinished_batch(stream.sparkSession, checkpoint)
     if failed is not None:
         for table in appends_to:
+            table.recover_dates()
             table.delete(f"batch_id = {failed}")
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(store)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
