@@ -13,6 +13,7 @@ from periapsis.plans import catchup, checks, ingest, lake, layouts, loading, mai
 from periapsis.queries.registry import QUERIES
 from periapsis.session import build_session
 from periapsis.sources import inputs, json_files
+from periapsis.sources.table import DateFilterRequired, WrongLayout
 from periapsis.sources.warehouse import Warehouse
 from periapsis.streaming import feeds, messages, runner, summary
 
@@ -228,7 +229,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if args.command == "query":
         _deliver(QUERIES[args.name](spark, args.data), args.output)
         return 0
-    return int(args.run(Warehouse(spark, args.warehouse, args.database), args) is False)
+    try:
+        return int(args.run(Warehouse(spark, args.warehouse, args.database), args) is False)
+    except (DateFilterRequired, WrongLayout) as refusal:
+        logging.error("%s", refusal)
+        return 1
 
 
 def _parser() -> ArgumentParser:

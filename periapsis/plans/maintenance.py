@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from periapsis.functions.dates import Dates, distinct_dates
+from periapsis.functions.dates import Dates, distinct_dates, is_one_of
 from periapsis.operators import approaches, feed_audit
 from periapsis.operators.keyed import lookup
 from periapsis.plans.loading import Touched
@@ -16,6 +16,7 @@ from periapsis.sources.table import Table
 log = logging.getLogger(__name__)
 
 RETENTION_DAYS = 3 * 365
+SMALL_FILE_BYTES = 4 * 1024 * 1024
 
 
 def migrate(table: Table, rows: DataFrame) -> Touched:
@@ -29,9 +30,14 @@ def migrate(table: Table, rows: DataFrame) -> Touched:
     return table.dates()
 
 
-def compact(table: Table, days: Dates) -> None:
-    """Rewrite `days`, merging the small files that appends have left and restoring the clustering across them."""
-    table.overwrite(table.read_dates(days))
+def compact(table: Table, days: Dates) -> Touched:
+    """Rewrite those of `days` in which appends have left several small files. That also restores their clustering."""
+    column = table.date_column
+    small_files = table.data_files().where(is_one_of(column, days)).where(f"file_size < {SMALL_FILE_BYTES}")
+    fragmented = distinct_dates(small_files.groupBy(column).count().where("count > 1"), column)
+    if fragmented:
+        table.overwrite(table.read_dates(fragmented))
+    return fragmented
 
 
 def expire(table: Table, as_of: date, keep_days: int = RETENTION_DAYS) -> Touched:

@@ -37,8 +37,9 @@ def stale_dates(source: Table, target: Table) -> DataFrame:
     A date has changed if one of its files is not older than its summary. So this finds changes by
     any writer, plain SQL too, and reads no column of either table.
     """
-    written, summarised = source.write_times(), target.write_times()
-    sides = written.unionByName(summarised.withColumnRenamed("written_at", "summarised_at"), allowMissingColumns=True)
+    written = source.data_files().selectExpr(DATE, "file_modification_time AS written_at")
+    summarised = target.data_files().selectExpr(DATE, "file_modification_time AS summarised_at")
+    sides = written.unionByName(summarised, allowMissingColumns=True)
     cause = """CASE
         WHEN max(summarised_at) IS NULL THEN 'new'
         WHEN max(written_at) IS NULL THEN 'emptied'

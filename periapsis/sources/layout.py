@@ -33,7 +33,7 @@ class Layout:
     cluster_by: tuple[str, ...] = ()
     description: str = ""
     needs_date_filter: bool = False
-    row_group_bytes: int = PARQUET_ROW_GROUP_BYTES
+    row_group_bytes: int = 32 * 1024 * 1024
     overwrite_mode: str = "dynamic"
 
     @property

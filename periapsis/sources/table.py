@@ -9,7 +9,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from periapsis.functions.dates import Dates, date_sql, distinct_dates, is_one_of
 from periapsis.records import Field
@@ -113,10 +112,10 @@ class Table:
         values = {row.partition.split("/")[0].partition("=")[2] for row in partitions}
         return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
-    def write_times(self) -> DataFrame:
-        """Per date with rows, when its newest file was written, as `written_at`."""
-        times = self._scan().select(self.date_column, "_metadata.file_modification_time")
-        return times.groupBy(self.date_column).agg(F.max("file_modification_time").alias("written_at"))
+    def data_files(self) -> DataFrame:
+        """The date, `file_path`, `file_size` and `file_modification_time` of each file with rows."""
+        details = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+        return self._scan().where("_metadata.row_index = 0").select(self.date_column, *details)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name. An optional column that they lack is null."""

@@ -28,6 +28,7 @@ def test_json_files_are_imported_and_loaded(run, tmp_path):
     assert run("daily", "--date", DAY) == 0
     assert run("daily", "--date", day(1)) == 1
     assert [run("check", "--date", DAY), run("check", "--date", day(1))] == [0, 1]
+    assert run("sql", "--statement", "SELECT * FROM observations") == 1
     statement = f"SELECT neo_id FROM observations WHERE observation_date = '{DAY}'"
     assert run("sql", "--statement", statement, "--output", tmp_path / "result") == 0
     assert pq.read_table(tmp_path / "result").to_pylist() == [{"neo_id": "1001"}]

@@ -1,9 +1,11 @@
 """What the loader makes of absent keys, nulls and wrong values. The broken JSON is made up for these tests."""
 
 import json
+from random import Random
 
 import pytest
 
+from periapsis.functions.json_values import parse_json
 from periapsis.operators import feed, feed_drift
 from periapsis.records import FEED_COLUMNS
 from periapsis.sources import json_files
@@ -141,6 +143,39 @@ def test_the_last_of_repeated_keys_counts(spark):
     assert (bag(rows, "name", "neo_id"), rejects) == ({("b", None): 2}, [])
 
 
+def test_valid_json_is_what_a_standard_parser_takes(spark):
+    random = Random(0)
+    source = r'{"a": [1, -0.5e+3, true, null, "x\n\u00e9"], "b": {"c": ""}}'
+    pieces = [*'{}[],:"\\/\'0-+.eEux \t\n\x00\x0b\x0c\x7f\u00a0\ufeff', "", "", "NaN", "Infinity", "//", "/**/"]
+    texts = []
+    for _ in range(5000):
+        text = random.choice([source, source, "10", "true", '"s"'])
+        for _ in range(random.randint(1, 2)):
+            at = random.randint(0, len(text))
+            text = text[:at] + random.choice(pieces) + text[at + random.randrange(2) :]
+        texts.append(text)
+
+    def is_standard(text):
+        try:
+            # Python would take NaN and Infinity, which `int` refuses.
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    judged = parse_json(frame(spark, "raw_feeds", (document("a", text) for text in texts)).repartition(2), "payload")
+    assert set(bag(judged.drop("parsed"), "payload", "is_json")) == {(text, is_standard(text)) for text in texts}
+
+
+def test_doubles_survive_the_trip_through_json_exactly(spark):
+    random = Random(0)
+    values = [random.uniform(-1, 1) * 10.0 ** random.randint(-40, 40) for _ in range(2000)]
+    entries = [entry({"absolute_magnitude_h": value, MIN_SIZE: value, SPEED: f"{value:,}"}) for value in values]
+    [(rows, _)] = parse(spark, [payload(*entries)])
+    columns = ("absolute_magnitude_h", "estimated_diameter_min_meters", "relative_velocity_kmh")
+    assert set(bag(rows, *columns)) == {(value,) * 3 for value in values}
+
+
 def test_schema_drift_follows_any_depth(spark):
     nested = 1
     for _ in range(40):

@@ -123,7 +123,7 @@ def test_deduplication_rewrites_only_dates_with_repeats(spark, table):
 def test_compaction_merges_files_and_keeps_rows(spark, table):
     table.append(frame(spark, "observations", [record()]))
     assert len(files_of(table, DAY)) == 2
-    maintenance.compact(table, [DAY])
+    assert maintenance.compact(table, [DAY, day(1)]) == {DAY}
     assert (len(files_of(table, DAY)), table.read(full_scan=True).count()) == (1, 4)
 
 
