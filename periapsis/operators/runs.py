@@ -13,13 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import date_sql
+from periapsis.functions.dates import date_sql, epoch_day
 from periapsis.operators.keyed import lookup
 from periapsis.records import APPROACH_KEY, DATE
 
 IS_ON_DATE = f"{DATE} <=> run_date"
 # The rank of the rows that are in the table before the first run.
-BEFORE_ALL_RUNS = -(2**31)
+BEFORE_ALL_RUNS = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -37,8 +37,9 @@ class NetEffect:
 
 
 def staged_batches(staged_records: DataFrame, load_runs: DataFrame) -> DataFrame:
-    """The records of known runs, with `run_order` by time of queueing, then by run id."""
-    order = F.row_number().over(Window.orderBy("queued_at", "run_id"))
+    """The records of known runs, with a `run_order` that rises by time of queueing, then by run id."""
+    day = epoch_day(F.unix_seconds("queued_at"))
+    order = F.shiftleft(day, 32) + F.row_number().over(Window.partitionBy(day).orderBy("queued_at", "run_id"))
     return staged_records.join(load_runs.select("run_id", "run_date", order.alias("run_order")), "run_id")
 
 
@@ -50,7 +51,7 @@ def net_effect(batches: DataFrame) -> NetEffect:
     filled = {day for day, clear, write in days if write is not None and (clear is None or write >= clear)}
 
     by_date = ", ".join(f"{date_sql(day)}, {order}" for day, order in sorted(last_clears.items()))
-    survives = f"coalesce(run_order >= cast(map({by_date}) AS map<date, int>)[{DATE}], true)"
+    survives = f"coalesce(run_order >= cast(map({by_date}) AS map<date, bigint>)[{DATE}], true)"
     return NetEffect(batches.where(survives), set(last_clears), filled)
 
 

@@ -62,12 +62,23 @@ def prepare(spark: SparkSession) -> None:
     """Fill in the library's SQL settings, once per session. A value that the caller has set stays."""
     if spark in _prepared:
         return
-    for key, value in (SQL_DEFAULTS | (LOCAL_DEFAULTS if is_local(spark) else {})).items():
+    for key, value in defaults_for(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     _prepared.add(spark)
 
 
+def defaults_for(spark: SparkSession) -> dict[str, str]:
+    """The SQL settings that suit a session on one machine or on a cluster."""
+    if is_local(spark):
+        return SQL_DEFAULTS | LOCAL_DEFAULTS
+    if spark.conf.get("spark.sql.shuffle.partitions", None):
+        return SQL_DEFAULTS
+    # Spark's 200 partitions would leave most of a cluster idle. Adaptive execution merges those not needed.
+    partitions = max(2048, 4 * spark.sparkContext.defaultParallelism)
+    return SQL_DEFAULTS | {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")

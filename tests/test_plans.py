@@ -10,7 +10,7 @@ import pytest
 from periapsis.operators import summary
 from periapsis.operators.keyed import lookup
 from periapsis.queries import bodies, common, raw_lake, reports
-from periapsis.session import prepare
+from periapsis.session import defaults_for, prepare
 from periapsis.sources.scratch import Scratch, shared_folder
 from periapsis.sources.warehouse import Warehouse
 from tests.builders import DAY, day, files_of, frame, record
@@ -111,6 +111,13 @@ def test_a_cluster_must_name_a_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
 
 
+def test_shuffles_grow_with_the_cluster_unless_the_caller_has_sized_them():
+    context = SimpleNamespace(master="yarn", defaultParallelism=8000)
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    assert defaults_for(SimpleNamespace(conf={}, sparkContext=context))[key] == "32000"
+    assert key not in defaults_for(SimpleNamespace(conf={"spark.sql.shuffle.partitions": "500"}, sparkContext=context))
+
+
 def test_settings_of_the_caller_stay(spark):
     key = "spark.sql.parquet.columnarReaderBatchSize"
     assert session_with(spark, {key: "77"}).conf.get(key) == "77"
