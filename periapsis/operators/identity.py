@@ -1,14 +1,12 @@
 """Group the ids that renamings have linked, so that one body counts once.
 
-Groups are the connected components of the graph of ids. They are found by alternating large-star
-and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which
-never add edges and need about log n passes for a chain of n ids. Both steps are a minimum per id
-joined back to the edges, so no task ever gathers the neighbours of an id.
+Groups are the connected components of the graph of ids.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periapsis.operators.components import stars
 from periapsis.operators.keyed import lookup
 from periapsis.sources.scratch import Scratch, materialize
 
@@ -20,7 +18,7 @@ def identity_groups(rows: DataFrame) -> DataFrame:
         links = pairs.where("neo_id != neo_reference_id").selectExpr(
             "greatest(neo_id, neo_reference_id) AS high", "least(neo_id, neo_reference_id) AS low"
         )
-        labelled = _ids(pairs).join(_stars(links, scratch), F.col("object_id") == F.col("high"), "left")
+        labelled = _ids(pairs).join(stars(links, scratch), F.col("object_id") == F.col("high"), "left")
         members = materialize(labelled.selectExpr("object_id", "coalesce(low, object_id) AS group_id", "own_rows"))
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("own_rows").alias("group_rows"))
     return lookup(members.drop("own_rows"), groups, ["group_id"], "inner")
@@ -34,31 +32,3 @@ def _ids(pairs: DataFrame) -> DataFrame:
         .groupBy("object_id")
         .agg(F.sum("own_rows").alias("own_rows"))
     )
-
-
-def _stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Rewire edges from a `high` to a `low` id until every id points straight at the least of its group."""
-    while True:
-        edges = scratch.keep(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge at the least neighbour of its lower end."""
-    shortcuts = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, shortcuts, ["low"]).selectExpr(
-        "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Keep each id's edge to its least neighbour, and tie its other lower neighbours to that one."""
-    rewired = lookup(edges, _least_neighbours(edges), ["high"], "inner").selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
-    )
-    return rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-
-
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))

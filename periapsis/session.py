@@ -1,7 +1,8 @@
 """Session set-up. Jobs run on any session; they fill in the settings below where the caller has not chosen."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from secrets import randbits
 from typing import Any
 from weakref import WeakSet
@@ -79,6 +80,22 @@ def defaults_for(spark: SparkSession) -> dict[str, str]:
     return SQL_DEFAULTS | {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold some SQL settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs on this machine."""
     return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
