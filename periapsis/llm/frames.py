@@ -117,7 +117,7 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     gathered = findings.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("finding")).alias(name))
     gathered = gathered.select(F.struct(*DOCUMENT_KEY).alias(key), name)
     same = [own.eqNullSafe(F.col(key)[field]) for own, field in zip(document_key(), DOCUMENT_KEY)]
-    return docs.join(gathered, same, "left").drop(key).withColumn(name, F.coalesce(name, F.array()))
+    return docs.drop(name).join(gathered, same, "left").drop(key).withColumn(name, F.coalesce(name, F.array()))
 
 
 def union(parts: Iterable[DataFrame]) -> DataFrame:

@@ -31,11 +31,11 @@ class PersonalDataModel:
 def fit_personal_data(labelled: DataFrame, max_candidates: int = 20_000, beta: float = 1.5) -> PersonalDataModel:
     """Learn from `text` and its true `spans` (`kind`, `start`, `end`), such as the `example_sentences`.
 
-    A candidate is right if a true span has its kind and bounds. At most `max_candidates`, picked by hash,
+    A candidate is right if it covers a true span of its kind. At most `max_candidates`, picked by hash,
     are used: two thirds grow the trees, and the rest calibrate them and set the thresholds, for which
     recall counts `beta` times as much as precision.
     """
-    is_right = "exists(spans, span -> (span.kind, span.start, span.end) = (hit.kind, hit.start, hit.end)) IS TRUE"
+    is_right = "exists(spans, span -> hit.kind = span.kind AND hit.start <= span.start AND hit.end >= span.end) IS TRUE"
     candidates = labelled.selectExpr("spans", f"explode({let('whole', _TEXT, _candidates())}) AS hit")
     described = candidates.selectExpr("xxhash64(hit) AS lot", f"{_FEATURES} AS features", f"{is_right} AS label")
     sample = described.orderBy("lot", "label").limit(max_candidates).collect()

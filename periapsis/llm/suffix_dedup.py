@@ -66,10 +66,10 @@ def _matched_suffixes(docs: DataFrame, length: int, batches: int, work: Workspac
     """Sample all suffixes in one pass over the texts, then hand them to the index batch by batch."""
     spark = docs.sparkSession
     suffixes = sample_suffixes(docs, length).withColumn("batch", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(batches)))
-    with Workspace(spark) as staging, SuffixIndex(spark) as index:
+    with Workspace(spark) as staging, SuffixIndex(work) as index:
         suffixes.write.parquet(staging.path, partitionBy="batch")
         staged = spark.read.schema(suffixes.schema).parquet(staging.path)
-        return work.keep(union([index.add(staged.where(F.col("batch") == batch)) for batch in range(batches)]))
+        return union([index.add(staged.where(F.col("batch") == batch)) for batch in range(batches)])
 
 
 def _pieces(docs: DataFrame, matches: DataFrame, length: int) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periapsis.llm import arrays
@@ -110,13 +110,12 @@ class Level:
 
 
 class SuffixIndex:
-    """The family of levels. It lives in the shared scratch folder until its `with` block ends."""
+    """The family of levels. They last until its `with` block ends, and the matches found as long as `results`."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.spark = spark
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(self, results: Workspace) -> None:
+        self.spark, self._results = results.spark, results
+        self.buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[Level] = []
-        self._matches = Workspace(spark)
 
     def add(self, suffixes: DataFrame) -> DataFrame:
         """Index a batch of stored `sample_suffixes`. Gives the suffixes, new or old, whose head it shows to repeat.
@@ -132,7 +131,7 @@ class SuffixIndex:
             self.levels.append(self._store(folded.repartition(self.buckets, "head"), 1))
             *older, new = self.levels
             found = [_matches_within(suffixes, new), *(merge_scan(new, level) for level in older)]
-            return self._matches.keep(union(found))
+            return self._results.keep(union(found).coalesce(self.buckets))
 
     def _merge(self, one: Level, other: Level) -> Level:
         with one.storage, other.storage:
@@ -155,9 +154,8 @@ class SuffixIndex:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        with self._matches:
-            while self.levels:
-                self.levels.pop().storage.close()
+        while self.levels:
+            self.levels.pop().storage.close()
 
 
 def merge_scan(one: Level, other: Level) -> DataFrame:
