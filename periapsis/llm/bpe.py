@@ -7,21 +7,19 @@ those that the lexicon lacks. The ids are those of the tokenizers library, whate
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from periapsis.llm import arrays
 from periapsis.llm.frames import BATCH_BYTES, DROP_SHUFFLES, prepare_workers, text_of, with_computed
@@ -32,71 +30,100 @@ from periapsis.sources.scratch import Scratch
 
 LONGEST_LEXICON_WORD = 64
 
+# How the supported tokenizers normalise a text and find its words.
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Latin letters and common punctuation, which all versions of Unicode normalise, lower and classify alike.
-_PLAIN = re.compile(r"[\x21-\x7e\xa1-į‐-‧]*")
+# Most stretches between spaces: Latin letters, which all versions of Unicode treat alike, and then punctuation.
+_PLAIN = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-į]*)(?P<marks>[!-&(-/:;=?@]*)$"
+
+_NO_MERGE = 1 << 62
 
 
 class Vocabulary:
-    """A tokenizers file for lower-case, byte-level BPE with word ends, whose words hold no white space."""
+    """A tokenizers file for lower-case, byte-level BPE with word ends."""
 
     def __init__(self, definition: str) -> None:
-        spec = json.loads(definition)
-        model, pattern = spec["model"], _split_pattern(spec)
-        ids, suffix = model["vocab"], model["end_of_word_suffix"]
+        spec, self._definition = json.loads(definition), definition
+        _check_kind(spec)
+        ids, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         spelled = {number: token for token, number in (ids | self.special).items()}
         self.tokens = pa.array([spelled.get(number) for number in range(max(spelled) + 1)], pa.large_string())
-        self.inner, self.final = ([ids[symbol + end] for symbol in _byte_symbols()] for end in ("", suffix))
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        self._inner, self._final = np.array([[ids[symbol + end] for symbol in _byte_symbols()] for end in ("", suffix)])
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
+        self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
+        self._merged = np.array([ids[left + right] for left, right in merges])
         specials = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
         self._around_specials = re.compile(f"({specials or '(?!)'})").split
-        self._plain_words = regex.compile(pattern).findall
         self._normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
-        self._split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+        self._split = pre_tokenizers.Split(Regex(_WORD), "removed", invert=True).pre_tokenize_str
+
+    def words(self, chunks: pa.Array) -> pa.ListArray:
+        """The normalised words and special tokens of each stretch of text."""
+        parts = pc.extract_regex(chunks, _PLAIN)
+        count, is_odd = len(chunks), parts.is_null()
+        both = pa.concat_arrays([pc.utf8_lower(parts.field("letters")), parts.field("marks")]).fill_null("")
+        present = pc.binary_length(both).to_numpy().reshape(2, count).T > 0
+        words = both.take(np.arange(2 * count).reshape(2, count).T[present])
+        plain = pa.ListArray.from_arrays(arrays.offsets_of(present.sum(axis=1)).astype(np.int32), words)
+        return _patched(plain, is_odd, map(self._odd_words, chunks.filter(is_odd).to_pylist()))
+
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word or special token."""
+        is_special = pc.is_in(words, pa.array(self.special, pa.string()))
+        is_odd = pc.or_(is_special, pc.greater(pc.binary_length(words), LONGEST_LEXICON_WORD))
+        short = self._merge_side_by_side(pc.if_else(is_odd, ".", words))
+        return _patched(short, is_odd, map(self._odd_ids, words.filter(is_odd).to_pylist()))
+
+    def _merge_side_by_side(self, words: pa.Array) -> pa.ListArray:
+        """In each pass, every word merges its pair of least rank, the leftmost first.
+
+        Symbols are linked lists over one array, whose last place stands for the outside of all words.
+        """
+        data, offsets = arrays.flat_bytes(words)
+        outside, lasts, places = len(data), offsets[1:] - 1, np.arange(len(data) + 1)
+        ids, before, after = np.append(self._inner[data], -1), places - 1, np.minimum(places + 1, outside)
+        ids[lasts], before[offsets[:-1]], after[lasts] = self._final[data[lasts]], outside, outside
+
+        def offers_at(left: np.ndarray) -> np.ndarray:
+            rank = self._pairs.get_indexer(ids[left] << 32 | ids[after[left]])
+            return np.where(rank < 0, _NO_MERGE, rank << 32 | left)
+
+        offers = offers_at(places)
+        while (best := np.minimum.reduceat(offers, offsets[:-1])).min(initial=_NO_MERGE) < _NO_MERGE:
+            rank, place = np.divmod(best[best < _NO_MERGE], 1 << 32)
+            partner = after[place]
+            ids[place], ids[partner], offers[partner] = self._merged[rank], -1, _NO_MERGE
+            after[place], before[after[partner]] = after[partner], place
+            offers[place], offers[before[place]] = offers_at(place), offers_at(before[place])
+        bounds = arrays.offsets_of(ids >= 0)[offsets]
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids[ids >= 0].astype(np.int32))
 
-    def words(self, chunk: str) -> list[str]:
-        """The normalised words and special tokens of a stretch of text."""
+    def _odd_words(self, chunk: str) -> list[str]:
         found = []
         for part in self._around_specials(chunk):
-            if part in self.special:
-                found.append(part)
-            elif _PLAIN.fullmatch(part):
-                found += self._plain_words(part.lower())
-            else:
-                found += (word for word, _ in self._split(self._normalize(part)))
+            found += [part] if part in self.special else (word for word, _ in self._split(self._normalize(part)))
         return found
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of a word: merge the pair of least rank, the leftmost first, until none is left."""
+    def _odd_ids(self, word: str) -> list[int]:
         if word in self.special:
             return [self.special[word]]
-        *inner, last = word.encode()
-        ids, merges = [*map(self.inner.__getitem__, inner), self.final[last], None], self.merges
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        queue = [(merges[pair], place) for place, pair in enumerate(pairwise(ids)) if pair in merges]
-        heapify(queue)
-        while queue:
-            merge, place = heappop(queue)
-            partner = after[place]
-            if merges.get((ids[place], ids[partner])) is merge:
-                ids[place], ids[partner], after[place] = merge[1], None, after[partner]
-                before[after[place]] = place
-                if merge := merges.get((ids[before[place]], ids[place])):
-                    heappush(queue, (merge, before[place]))
-                if merge := merges.get((ids[place], ids[after[place]])):
-                    heappush(queue, (merge, place))
-        return [number for number in ids if number is not None]
-
-
-def _split_pattern(spec: dict) -> str:
-    """The pattern that finds words. A tokenizer of another kind is refused, since its ids would come out wrong."""
+        spelled = word.encode().decode("latin-1").translate(_byte_symbols())
+        return [token.id for token in self._by_heap.tokenize(spelled)]
+
+    @cached_property
+    def _by_heap(self) -> models.Model:
+        """A pass per merge would be quadratic for a very long word; the library keeps a heap."""
+        return Tokenizer.from_str(self._definition).model
+
+
+def _check_kind(spec: dict) -> None:
+    """Refuse a tokenizer of another kind, since its ids would come out wrong."""
     match spec:
         case {
             "normalizer": {"normalizers": steps},
@@ -108,11 +135,12 @@ def _split_pattern(spec: dict) -> str:
             },
             "model": {"type": "BPE", "end_of_word_suffix": str(), "continuing_subword_prefix": None | ""},
             "decoder": None,
-        } if steps == _NORMALIZERS:
-            return pattern
+        } if (steps, pattern) == (_NORMALIZERS, _WORD):
+            return
     raise ValueError("Only lower-case, byte-level BPE with word ends and without a decoder is supported.")
 
 
+@cache
 def _byte_symbols() -> list[str]:
     """The character that spells each byte: a printable byte is itself, and the others follow from U+0100."""
     spare = map(chr, range(0x100, 0x200))
@@ -142,8 +170,8 @@ def compile_codec(docs: DataFrame, tokenizer_path: str | Path, lexicon_size: int
     vocabulary_file = published("json", definition)
     counts = _word_counts(docs, vocabulary_file).where(F.octet_length("word") <= LONGEST_LEXICON_WORD)
     with overriding(spark, DROP_SHUFFLES):
-        frequent = counts.orderBy(F.desc("uses"), "word").limit(lexicon_size).toArrow()["word"].to_pylist()
-    lexicon = compile_transducer({word: tuple(vocabulary.merge(word)) for word in frequent})
+        frequent = counts.orderBy(F.desc("uses"), "word").limit(lexicon_size).toArrow()["word"].combine_chunks()
+    lexicon = compile_transducer(dict(zip(frequent.to_pylist(), map(tuple, vocabulary.merge(frequent).to_pylist()))))
     return Codec(vocabulary_file, published("lexicon", lexicon))
 
 
@@ -158,11 +186,8 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
         vocabulary = _vocabulary(codec.vocabulary_file)
         words, numbers = _split(texts, vocabulary)
         known = _lexicon(codec.lexicon_file).lookup(words)
-        unseen = np.flatnonzero(known.is_null())
-        merged = pa.array(map(vocabulary.merge, words.take(unseen).to_pylist()), known.type)
-        source = np.arange(len(words))
-        source[unseen] = len(words) + np.arange(len(unseen))
-        return [_substituted(numbers, pa.concat_arrays([known, merged]).take(source))]
+        merged = vocabulary.merge(words.filter(known.is_null()))
+        return [_substituted(numbers, _patched(known, known.is_null(), merged))]
 
     return with_computed(docs, text_of(), encoded, "token_ids array<int>")
 
@@ -211,7 +236,7 @@ def _split(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.ListAr
     No word spans white space, so each distinct stretch between spaces is split only once.
     """
     chunks, chunk_numbers = _numbered(pc.ascii_split_whitespace(texts))
-    words, word_numbers = _numbered(pa.array(map(vocabulary.words, chunks.to_pylist()), pa.list_(pa.string())))
+    words, word_numbers = _numbered(vocabulary.words(chunks))
     return words, _substituted(chunk_numbers, word_numbers)
 
 
@@ -220,6 +245,13 @@ def _numbered(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
     return distinct.dictionary, pa.ListArray.from_arrays(lists.offsets, distinct.indices)
 
 
+def _patched(lists: pa.ListArray, where: pa.BooleanArray, patches: Iterable) -> pa.ListArray:
+    """The lists, with those that are flagged replaced by the patches in order."""
+    source, flagged = np.arange(len(lists)), np.flatnonzero(where)
+    source[flagged] = len(lists) + np.arange(len(flagged))
+    return pa.concat_arrays([lists, pa.array(patches, lists.type)]).take(source)
+
+
 def _substituted(lists: pa.ListArray, replacements: pa.ListArray) -> pa.ListArray:
     """The lists with each number replaced by the elements of the replacement that it numbers."""
     nested = replacements.take(lists.values)

@@ -126,16 +126,17 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray,
     A word is a run of letters and combining marks that has a letter.
     """
     points, offsets = arrays.folded(texts, "LM")
-    starts, ends = arrays.runs(points != 0)
-    points, bounds = points[points != 0], arrays.offsets_of(ends - starts)
-    buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(points)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
-    is_letter = arrays.fold_table("L", int(points.max(initial=0)) // 0x10000 + 1).take(points) != 0
-    if not is_letter.all():
-        has_letter = np.logical_or.reduceat(is_letter, bounds[:-1])
-        words, starts, ends = words.filter(has_letter), starts[has_letter], ends[has_letter]
+    in_word = points != 0
+    starts, ends = arrays.runs(in_word)
+    buffers = [None, pa.py_buffer(4 * arrays.offsets_of(ends - starts)), pa.py_buffer(points.compress(in_word))]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    points, bounds = _code_points(words.dictionary)
+    letters = arrays.fold_table("L", int(points.max(initial=0)) // 0x10000 + 1).take(points)
+    if not letters.all():
+        real = np.logical_or.reduceat(letters != 0, bounds[:-1])[words.indices.to_numpy()]
+        words, starts, ends = words.filter(real).dictionary_decode().dictionary_encode(), starts[real], ends[real]
     row = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(offsets)))
-    return words.dictionary_encode(), row, starts - offsets[row], ends - offsets[row]
+    return words, row, starts - offsets[row], ends - offsets[row]
 
 
 def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -38,7 +38,7 @@ def test_the_transducer_shares_suffixes(tmp_path):
 def test_ids_and_text_are_those_of_the_tokenizers_library(spark, lexicon_size):
     pick = random.Random(lexicon_size)
     parts = [*"aeSTİΣς'’.!1²½ \t\n\0\x1c\x85\xa0̣́ ​﻿漢한가😀ẞŉ", "'re", "'ll", "<|endoftext|>"]
-    texts = [None, "", " \n", "It's <|startoftext|><|ENDOFTEXT|> we'VE!'s", prose(1, 50_000, "cc"), "ab" * 40_000]
+    texts = [None, "", " \n", "It's <|startoftext|><|ENDOFTEXT|> we'VE!'s", prose(1, 50_000, "cc"), "aé" * 40_000]
     texts += [" ".join(f"a{chr(point)}b {chr(point)}!" for point in [*range(0x250), *range(0x2000, 0x2070)])]
     texts += ["".join(pick.choices(parts, k=30)) for _ in range(300)]
     texts += ["".join(chr(pick.choice([pick.randrange(0xD800), pick.randint(0xE000, sys.maxunicode)])) for _ in range(9_999))]
