@@ -2,17 +2,17 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from periapsis.functions.dates import days_between
 from periapsis.operators import runs
-from periapsis.plans import catchup, checks, ingest, lake, layouts, loading, maintenance, summaries
+from periapsis.plans import catchup, checks, ingest, json_import, lake, layouts, loading, maintenance, summaries
 from periapsis.queries.registry import QUERIES
 from periapsis.session import build_session
-from periapsis.sources import inputs, json_files
+from periapsis.sources import inputs
 from periapsis.sources.table import DateFilterRequired, WrongLayout
 from periapsis.sources.warehouse import Warehouse
 from periapsis.streaming import feeds, messages, runner, summary
@@ -28,6 +28,14 @@ STREAMS = {
     "summary": (summary.summarise_rows, "observations"),
 }
 
+# The tables that keep replaced rows until they are compacted, each with the job that removes these.
+PURGES = {
+    "lake": lake.purge,
+    "archive": lake.purge,
+    "reloaded_records": feeds.compact_reloads,
+    "latest_approaches": messages.compact_latest,
+}
+
 OPTIONS = {
     "date": {"type": date.fromisoformat, "help": "execution date, YYYY-MM-DD"},
     "first": {"type": date.fromisoformat, "help": "first date of the range"},
@@ -85,10 +93,16 @@ def migrate(warehouse: Warehouse, args: Namespace) -> None:
 
 
 @command(needs=["folder"], takes=["date"])
-def import_json(warehouse: Warehouse, args: Namespace) -> None:
+def import_json(warehouse: Warehouse, args: Namespace) -> bool:
     """Put plain JSON files with dated names into the raw lake."""
-    days = [args.date] if args.date else None
-    lake.put_documents(warehouse, json_files.read_documents(warehouse.spark, args.folder, days))
+    return json_import.import_folder(warehouse, args.folder, args.date, args.date) == 0
+
+
+@command(needs=["folder"], takes=["first", "last"])
+def load_json(warehouse: Warehouse, args: Namespace) -> bool:
+    """Import plain JSON files, load and check their dates, and report on every file."""
+    result = json_import.load_folder(warehouse, args.folder, args.first, args.last)
+    return _is_good(result) and warehouse.file_reports.read().where("status = 'undated'").isEmpty()
 
 
 @command(needs=["documents"])
@@ -106,7 +120,7 @@ def land(warehouse: Warehouse, args: Namespace) -> None:
 @command(needs=["responses"])
 def record_versions(warehouse: Warehouse, args: Namespace) -> None:
     """Add the lake's documents and the responses to the history of versions; run it before landing."""
-    lake.record_versions(warehouse, warehouse.lake.read(), _responses(warehouse, args))
+    lake.record_versions(warehouse, lake.read_documents(warehouse), _responses(warehouse, args))
 
 
 @command(needs=["date"], takes=["responses", "merge"])
@@ -114,34 +128,40 @@ def daily(warehouse: Warehouse, args: Namespace) -> bool:
     """Land, load, verify and check one date."""
     fetched = _responses(warehouse, args) if args.responses else None
     result = ingest.run_day(warehouse, args.date, fetched, load=_loader(args))
-    return _all_ran(result.reports) and not result.failed_checks
+    return _is_good(result)
 
 
 @command(takes=["first", "last", "merge", "lenient"])
 def backfill(warehouse: Warehouse, args: Namespace) -> bool:
-    """Load a range of dates from the raw lake."""
+    """Load and verify a range of dates from the raw lake, and check the table."""
     result = ingest.backfill(warehouse, args.first, args.last, strict=not args.lenient, load=_loader(args))
-    return _all_ran(result.reports)
+    return _is_good(result)
+
+
+@command(takes=["first", "last"])
+def backfill_checked(warehouse: Warehouse, args: Namespace) -> bool:
+    """Load a range of dates, and store the table's quality after each of them."""
+    return _is_good(catchup.backfill_checking_each_run(warehouse, args.first, args.last))
 
 
 @command(needs=["runs", "first", "last"])
 def resume(warehouse: Warehouse, args: Namespace) -> bool:
     """Load the dates that never succeeded; safe to stop and to start again."""
     load_runs = inputs.read_as(warehouse.spark, args.runs, "load_runs")
-    return _all_ran(catchup.resume(warehouse, load_runs, args.first, args.last))
+    return _is_good(catchup.resume(warehouse, load_runs, args.first, args.last))
 
 
 @command()
-def rebuild(warehouse: Warehouse, args: Namespace) -> None:
+def rebuild(warehouse: Warehouse, args: Namespace) -> bool:
     """Replace all rows of the table by what the raw lake holds."""
-    ingest.rebuild(warehouse)
+    return _is_good(ingest.rebuild(warehouse))
 
 
 @command(needs=["responses"])
 def run_all(warehouse: Warehouse, args: Namespace) -> bool:
     """Land all responses, load every day, check quality and publish the summary."""
     result = ingest.run_all(warehouse, _responses(warehouse, args))
-    return _all_ran(result.reports) and not result.failed_checks
+    return _is_good(result)
 
 
 @command(needs=["records", "runs"], takes=["merge", "gate"])
@@ -164,8 +184,7 @@ def upsert(warehouse: Warehouse, args: Namespace) -> None:
 @command(needs=["date"], takes=["first", "last"])
 def check(warehouse: Warehouse, args: Namespace) -> bool:
     """Run the five quality checks on a range of dates, or on the whole table."""
-    rows = warehouse.observations.read(args.first, args.last, full_scan=True)
-    return not checks.run_suite(warehouse, rows, args.date)
+    return not checks.check_table(warehouse, args.date, args.first, args.last)
 
 
 @command()
@@ -195,15 +214,17 @@ def deduplicate(warehouse: Warehouse, args: Namespace) -> None:
 
 @command(needs=["first", "last"], takes=["table"])
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Merge the small files of a range of dates, while no stream writes to the table."""
-    maintenance.compact(getattr(warehouse, args.table), days_between(args.first, args.last))
+    """Remove the replaced rows of a range of dates and merge its small files, while no stream writes to the table."""
+    days = days_between(args.first, args.last)
+    if args.table in PURGES:
+        PURGES[args.table](warehouse, days)
+    maintenance.compact(getattr(warehouse, args.table), days)
 
 
 @command(needs=["key"])
 def add_column(warehouse: Warehouse, args: Namespace) -> None:
-    """Add a text column and fill it from the raw lake."""
-    documents = lake.read_documents(warehouse, lake.run_dates(warehouse))
-    maintenance.add_feed_column(warehouse.observations, documents, args.key)
+    """Add a text column and fill it from the raw lake. Later loads keep it filled."""
+    maintenance.add_feed_column(warehouse.observations, lake.read_documents(warehouse), args.key)
 
 
 @command(needs=["job", "folder"], takes=["every"])
@@ -274,5 +295,5 @@ def _loader(args: Namespace) -> loading.Loader:
     return loading.merge_runs if args.merge else loading.append_runs
 
 
-def _all_ran(reports: Iterable[ingest.LoadReport]) -> bool:
-    return all(report.status in ("loaded", "empty") for report in reports)
+def _is_good(result: ingest.LoadResult) -> bool:
+    return all(report.has_run for report in result.reports) and not result.failed_checks

@@ -66,6 +66,9 @@ def parse_json(rows: DataFrame, text: str) -> DataFrame:
     Spark stops reading after the first value and ignores what follows. So the text is parsed as
     the first element of an array whose second element is the text's own hash: only a text that
     ends where its value ends lets the parser find that hash.
+
+    Spark's parser also refuses numbers of over 1,000 digits, keys of over 50,000 characters, strings of
+    over 20 million, and nesting from 1,000 levels. It doesn't say why, so `is_json` is false for those too.
     """
     prepare(rows.sparkSession)
     seal = f"cast(xxhash64({text}) AS string)"

@@ -5,6 +5,8 @@ and the job decides whether a reason fails the day or sends the piece to a quara
 work row by row in the JVM without a shuffle. Columns other than `payload` are carried along.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from periapsis.functions.feed_fields import (
@@ -19,7 +21,7 @@ from periapsis.functions.feed_fields import (
 from periapsis.functions.json_values import PARSED, JsonValue, parse_json
 from periapsis.records import FEED_COLUMNS
 
-NOT_JSON = "not valid JSON"
+NOT_JSON = "not valid JSON, or beyond the limits of the parser"
 ENTRY = JsonValue("entry")
 APPROACH = JsonValue("approach")
 
@@ -75,13 +77,18 @@ def message_entries(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, added_keys: Sequence[str] = ()) -> DataFrame:
     """One row per approach, numbered from 1 in `approach_no`, with the feed's 16 columns.
 
     Input without approaches, malformed input among it, keeps one row with a null `approach_no`.
     So a job that needs both `records` and `rejects` can parse once and keep the result.
+
+    With `added_keys`, the array `added` has the entry's text under each of them, or null for any other value.
     """
-    return _unnest(document_entries(documents))
+    entries = document_entries(documents)
+    if added_keys:
+        entries = entries.selectExpr("*", f"array({', '.join(ENTRY.at(key).text() for key in added_keys)}) AS added")
+    return _unnest(entries)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

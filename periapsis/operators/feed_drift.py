@@ -1,68 +1,61 @@
 """Discover the keys and JSON types that the feed's entries really have, at any depth."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.functions.feed_fields import ENTRIES_KEY
+from periapsis.functions.json_values import JsonValue
 from periapsis.operators import feed
 
-JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-TALLY_SCHEMA = pa.schema(
-    {
-        "run_date": pa.date32(),
-        "path": pa.string(),
-        "json_type": pa.string(),
-        "occurrences": pa.int64(),
-        "documents": pa.int64(),
-    }
-)
+_VALUE = JsonValue("value")
+_NODES = "array<struct<path: string, fields: map<string, variant>, items: array<variant>, json_type: string>>"
 
 
 def schema_drift(documents: DataFrame) -> DataFrame:
     """Per path below an entry and JSON type: how often it occurs, in how many documents, and from when to when.
 
-    Spark has no expression that walks JSON of unknown depth, so this one step runs in Python. It
-    sums up each Arrow batch, and only those sums are shuffled. The functions are nested so that
-    they are sent to the executors whole, which then need not have this package.
+    Each document is walked where it is parsed, in the JVM. Only sums per path and task are shuffled.
     """
-
-    def count_paths(payload: str) -> Counter:
-        listing = json.loads(payload, parse_int=float).get(ENTRIES_KEY, {})
-        waiting = [(None, entry) for entries in listing.values() for entry in entries if type(entry) is dict]
-        seen = []
-        while waiting:
-            path, parent = waiting.pop()
-            if type(parent) is list:
-                children = [(f"{path}[]", value) for value in parent]
-            else:
-                children = [(key if path is None else f"{path}.{key}", value) for key, value in parent.items()]
-            seen += [(place, type(value)) for place, value in children]
-            waiting += [(place, value) for place, value in children if type(value) in (dict, list)]
-        return Counter(seen)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, holders = Counter(), Counter()
-            for run_date, payload in zip(batch["run_date"].to_pylist(), batch["text"]):
-                for (path, kind), count in count_paths(payload.as_py()).items():
-                    found = (run_date, path, JSON_TYPES[kind])
-                    occurrences[found] += count
-                    holders[found] += 1
-            rows = [dict(zip(TALLY_SCHEMA.names, (*found, occurrences[found], holders[found]))) for found in holders]
-            yield pa.RecordBatch.from_pylist(rows, TALLY_SCHEMA)
-
-    opened = feed.open_documents(documents.selectExpr("run_date", "payload", "payload AS text"))
-    tallies = opened.selectExpr("run_date", "if(reason IS NULL, text, '{}') AS text").mapInArrow(
-        tally, "run_date date, path string, json_type string, occurrences bigint, documents bigint"
-    )
-    return tallies.groupBy("path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("documents").alias("documents"),
+    walked = feed.open_documents(documents.select("run_date", "payload")).selectExpr("run_date", f"{_walk()} AS seen")
+    # Each sighting counts as an occurrence, and each distinct one once more, as a document.
+    twice = walked.selectExpr("run_date", "posexplode(array(seen, array_distinct(seen))) AS (is_distinct, seen)")
+    sightings = twice.selectExpr("run_date", "is_distinct", "explode(seen) AS sighting")
+    counted = sightings.groupBy("sighting").agg(
+        F.expr("count_if(is_distinct = 0) AS occurrences"),
+        F.expr("count_if(is_distinct = 1) AS documents"),
         F.min("run_date").alias("first_run_date"),
         F.max("run_date").alias("last_run_date"),
     )
+    parts = "split(sighting, ' ', 2)"
+    return counted.selectExpr(f"{parts}[1] AS path", f"{parts}[0] AS json_type", "* EXCEPT (sighting)")
+
+
+def _walk() -> str:
+    """SQL for the type and path, parted by a space, of every value below the entries in `listing`.
+
+    A step opens one level of all objects and arrays, until none is left. SQL has no loop that ends
+    by itself, so 32 rounds of 32 steps cover the 1,000 levels that Spark parses, and idle rounds are skipped.
+    """
+    children = f"""flatten(transform(state.open, node -> coalesce(
+        zip_with(map_keys(node.fields), map_values(node.fields),
+            (key, value) -> {_node("concat_ws('.', node.path, key)")}),
+        transform(node.items, value -> {_node("concat(node.path, '[]')")}))))"""
+    step = f"""transform(array({children}), level -> struct(
+        filter(level, node -> node.json_type IN ('object', 'array')) AS open,
+        concat(state.seen, transform(level, node -> concat(node.json_type, ' ', node.path))) AS seen))[0]"""
+    entries = f"transform(flatten(map_values(coalesce(listing, map('', array())))), value -> {_node('string(NULL)')})"
+    start = f"""cast(struct(filter({entries}, node -> node.json_type = 'object'), array())
+        AS struct<open: {_NODES}, seen: array<string>>)"""
+    repeated = "aggregate(sequence(1, 32), {}, (state, turn) -> if(size(state.open) = 0, state, {}))".format
+    return f"{repeated(start, repeated('state', step))}.seen"
+
+
+def _node(path: str) -> str:
+    """SQL for the node of `value`. Spark would describe an object or array to its leaves, so they are tried first."""
+    parts = f"struct({_VALUE.read('map<string, variant>')} AS fields, {_VALUE.read('array<variant>')} AS items)"
+    json_type = """CASE
+        WHEN parts.fields IS NOT NULL THEN 'object'
+        WHEN parts.items IS NOT NULL THEN 'array'
+        ELSE coalesce(map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')[schema_of_variant(value)], 'number')
+    END"""
+    node = f"struct({path} AS path, parts.fields, parts.items, {json_type} AS json_type)"
+    return f"transform(array({parts}), parts -> {node})[0]"

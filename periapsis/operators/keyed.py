@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a side that has a bounded number of rows per key. Null keys match each other.
@@ -29,7 +31,11 @@ def with_key_in(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """The `rows` of a large table whose `key` occurs among `few`.
 
     The range of the wanted keys goes to the scan. Where keys follow time, as dated file names do,
-    it then skips the row groups of all other days.
+    it then skips the row groups of all other days. The keys are measured, and if they fit in
+    `BROADCAST_BYTES` the large table is filtered where it lies, without a shuffle.
     """
-    low, high = few.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(low), F.lit(high))).join(few.select(key).distinct(), key, "left_semi")
+    size = F.sum(F.octet_length(F.col(key).cast("string")) + 16)
+    low, high, key_bytes = few.agg(F.min(key), F.max(key), F.zeroifnull(size)).first()
+    keys = few.select(key).distinct()
+    keys = F.broadcast(keys) if key_bytes <= BROADCAST_BYTES else keys
+    return rows.where(F.col(key).between(F.lit(low), F.lit(high))).join(keys, key, "left_semi")

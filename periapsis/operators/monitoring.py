@@ -6,13 +6,14 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import calendar, date_sql, utc_date
+from periapsis.functions.dates import calendar, date_sql, distinct_dates, is_one_of, utc_date
 from periapsis.records import DATE
 
 
 def verify_loads(rows: DataFrame, execution_dates: DataFrame) -> DataFrame:
     """What the table holds for each `execution_date`. A date without rows has 0 records, 0 objects and nulls."""
-    held = rows.groupBy(F.col(DATE).alias("execution_date")).agg(
+    wanted = rows.where(is_one_of(DATE, distinct_dates(execution_dates, "execution_date")))
+    held = wanted.groupBy(F.col(DATE).alias("execution_date")).agg(
         F.count("*").alias("record_count"),
         F.count_distinct("neo_id").alias("unique_neos"),
         F.min("miss_distance_km").alias("closest_approach_km"),

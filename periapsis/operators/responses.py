@@ -58,7 +58,8 @@ def revisions(documents: DataFrame, responses: DataFrame) -> DataFrame:
     Both texts of a file are flattened in the same task. An approach is revised if one of its
     distinct rows is on one side only, so notation, order and repetition make no difference.
     """
-    fetched = winners(judge(responses)).selectExpr("file_name", "payload AS new_payload")
+    winning = responses.join(winners(judge(responses).drop("payload")), "response_id", "left_semi")
+    fetched = winning.selectExpr("file_name", "payload AS new_payload")
     sides = (
         with_key_in(documents, responses, "file_name")
         .join(fetched, "file_name")

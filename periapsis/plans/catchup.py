@@ -1,4 +1,4 @@
-"""A catch-up that can be stopped at any point and started again.
+"""Catch-ups: one that can be stopped at any point and started again, and one that reports on every run.
 
 Replacing a date can simply be repeated, but appending a run's rows of other dates can't. So before
 a step changes the table, it writes down in `step_appends` which rows with its clock those other
@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periapsis.functions.dates import days_between, distinct_dates, is_one_of
-from periapsis.operators import runs
-from periapsis.plans.ingest import LoadReport, load_days
-from periapsis.plans.loading import Touched
-from periapsis.records import DATE, RECORD_COLUMNS
+from periapsis.operators import run_history, runs
+from periapsis.operators.quality import CHECK_NAMES
+from periapsis.plans import lake
+from periapsis.plans.ingest import LoadResult, backfill, checked, load_days
+from periapsis.plans.loading import Touched, append_runs, as_stored
+from periapsis.records import DATE, Field
+from periapsis.sources.scratch import Scratch
 from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
 
@@ -43,38 +46,69 @@ def resume(
     clock: datetime | None = None,
     days_per_step: int = 31,
     should_stop: Callable[[], bool] = lambda: False,
-) -> list[LoadReport]:
-    """Finish an interrupted step, if there is one, and run the pending dates in ascending order.
+) -> LoadResult:
+    """Finish an interrupted step, if there is one, run the pending dates in ascending order, and check the table.
 
     Progress is recorded after each step, so a stop costs at most `days_per_step` days of work.
     `should_stop` is asked then, and can end the catch-up early, say when a time slot is over.
     """
-    reports = []
+    steps = []
     if interrupted := warehouse.step_in_progress.read().selectExpr("days", "unix_micros(clock)").first():
         days, micros = interrupted
         log.warning("Finishing the interrupted load of %s to %s.", days[0], days[-1])
-        reports += _run_step(warehouse, days, EPOCH + timedelta(microseconds=micros), is_retry=True)
+        steps.append(_run_step(warehouse, days, EPOCH + timedelta(microseconds=micros), is_retry=True))
     clock = clock or datetime.now(UTC)
     for days in batched(pending_dates(warehouse, load_runs, first, last), days_per_step):
-        reports += _run_step(warehouse, days, clock, is_retry=False)
+        steps.append(_run_step(warehouse, days, clock, is_retry=False))
         if should_stop():
             break
-    return reports
+    reports = [report for step in steps for report in step.reports]
+    return checked(warehouse, LoadResult(reports, {day for step in steps for day in step.touched}))
 
 
-def _run_step(warehouse: Warehouse, days: Sequence[date], clock: datetime, is_retry: bool) -> list[LoadReport]:
+def backfill_checking_each_run(
+    warehouse: Warehouse, first: date | None = None, last: date | None = None, clock: datetime | None = None
+) -> LoadResult:
+    """A `backfill` that also stores in `run_checks` what the five checks find right after each of its runs.
+
+    The whole table is checked once, at the end. The earlier reports follow from what each run changed.
+    """
+    table, totals = warehouse.observations, []
+    days = [day for day in lake.run_dates(warehouse) if (first or day) <= day <= (last or day)]
+    with Scratch(warehouse.spark) as scratch:
+
+        def load_and_count(table: Table, batches: DataFrame) -> Touched:
+            effect = runs.net_effect(batches)
+            stored = table.read_dates(effect.filled | set(days))
+            changes = scratch.keep(run_history.changes_by_run(stored, batches, effect.replaced))
+            totals.append(run_history.totals_by_run(changes))
+            return append_runs(table, batches)
+
+        result = backfill(warehouse, first, last, clock, load=load_and_count)
+        sizes = table.read(full_scan=True).groupBy(F.col(DATE).alias("execution_date"))
+        sizes = scratch.keep(sizes.agg(F.count("*").alias("final_date_rows")))
+        final = {name: result.failed_checks.get(check, 0) for name, check in zip(run_history.COUNTS, CHECK_NAMES)}
+        final["table_rows"] = sizes.agg(F.zeroifnull(F.sum("final_date_rows"))).first()[0]
+        outcomes = warehouse.load_reports.read_dates([report.execution_date for report in result.reports])
+        warehouse.run_checks.overwrite(run_history.run_reports(outcomes, totals[0], final, sizes))
+    return result
+
+
+def _run_step(warehouse: Warehouse, days: Sequence[date], clock: datetime, is_retry: bool) -> LoadResult:
     def load_once(table: Table, batches: DataFrame) -> Touched:
         effect = runs.net_effect(batches)
-        rows, is_replaced = effect.rows.select(*RECORD_COLUMNS), is_one_of(DATE, effect.replaced)
-        stored = table.read_dates(effect.appended).select(*RECORD_COLUMNS)
+        rows, is_replaced = as_stored(table, effect.rows), is_one_of(DATE, effect.replaced)
+        stored = as_stored(table, table.read_dates(effect.appended))
         lookalikes = stored.where(F.col("ingestion_timestamp") == clock)
+        for key in table.layout.feed_keys:
+            warehouse.step_appends.add_column(Field(key, "string"))
         if not is_retry:
             warehouse.step_appends.overwrite(rows.where(~is_replaced).union(lookalikes))
             mark = warehouse.spark.range(1).select(F.lit(list(days)).alias("days"), F.lit(clock).alias("clock"))
             warehouse.step_in_progress.overwrite(mark)
-        lacking = warehouse.step_appends.read().exceptAll(lookalikes)
+        lacking = as_stored(table, warehouse.step_appends.read()).exceptAll(lookalikes)
         return table.replace_dates(rows.where(is_replaced).union(lacking), effect.replaced, effect.filled)
 
     result = load_days(warehouse, days, clock, load=load_once)
     warehouse.step_in_progress.clear()
-    return result.reports
+    return result

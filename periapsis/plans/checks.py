@@ -11,24 +11,36 @@ from periapsis.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+WHOLE_TABLE = "table"
+
 
 class QualityFailure(RuntimeError):
     """Quality checks failed, and the caller asked to be told by an error."""
 
 
-def run_suite(warehouse: Warehouse, rows: DataFrame, execution_date: date, fail: bool = False) -> dict[str, int]:
+def check_table(
+    warehouse: Warehouse, execution_date: date, first: date | None = None, last: date | None = None
+) -> dict[str, int]:
+    """Run the suite on the whole table, or on a range of dates, whose report is stored under a scope of its own."""
+    scope = f"{first or ''}..{last or ''}" if first or last else WHOLE_TABLE
+    return run_suite(warehouse, warehouse.observations.read(first, last, full_scan=True), execution_date, scope=scope)
+
+
+def run_suite(
+    warehouse: Warehouse, rows: DataFrame, execution_date: date, fail: bool = False, scope: str = WHOLE_TABLE
+) -> dict[str, int]:
     """Check `rows` and give the number of violations of each failed check; with `fail`, raise if there is one.
 
-    The violations and the report replace those of the same execution date in `quality_violations`
-    and `quality_reports`. All checks run and are stored before anything is raised.
+    The violations and the report replace those of the same execution date and `scope` in
+    `quality_violations` and `quality_reports`. All checks run and are stored before anything is raised.
     """
-    stamp = F.lit(execution_date)
-    warehouse.quality_violations.drop_dates([execution_date])
-    warehouse.quality_violations.append(quality.violations(rows, execution_date).withColumn("execution_date", stamp))
-    report = quality.suite_report(warehouse.quality_violations.read_dates([execution_date]))
-    warehouse.quality_reports.overwrite(report.withColumn("execution_date", stamp))
+    stamps, in_scope = {"execution_date": F.lit(execution_date), "scope": F.lit(scope)}, F.col("scope") == scope
+    warehouse.quality_violations.drop_partition(execution_date, scope)
+    warehouse.quality_violations.append(quality.violations(rows, execution_date).withColumns(stamps))
+    report = quality.suite_report(warehouse.quality_violations.read_dates([execution_date]).where(in_scope))
+    warehouse.quality_reports.overwrite(report.withColumns(stamps))
 
-    outcomes = warehouse.quality_reports.read_dates([execution_date]).collect()
+    outcomes = warehouse.quality_reports.read_dates([execution_date]).where(in_scope).collect()
     failed = {outcome.check_name: outcome.violations for outcome in outcomes if not outcome.passed}
     if failed:
         log.warning("Quality checks of %s failed: %s", execution_date, failed)

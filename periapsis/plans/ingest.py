@@ -8,11 +8,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import calendar, days_between, is_one_of
+from periapsis.functions.dates import days_between, distinct_dates, is_one_of
 from periapsis.operators import feed, monitoring
+from periapsis.operators.runs import IS_ON_DATE
 from periapsis.plans import checks, lake, summaries
 from periapsis.plans.layouts import ensure_layout
-from periapsis.plans.loading import Loader, Touched, append_runs, restart_with_runs
+from periapsis.plans.loading import Loader, Touched, append_runs, merge_runs, restart_with_runs
+from periapsis.records import DATE
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
@@ -22,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 class LoadMismatch(RuntimeError):
-    """After a load, the table doesn't hold what the batch had for the run date."""
+    """After a load, the table doesn't hold what the runs should have left."""
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,10 @@ class LoadReport:
     hazardous_count: int | None
     closest_approach_km: float | None
 
+    @property
+    def has_run(self) -> bool:
+        return self.status in ("loaded", "empty")
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -56,27 +62,50 @@ def load_days(
 
     If `strict`, a day with malformed input changes nothing in the table; else only that input is
     left out. Either way it goes to `feed_quarantine`. `clock` is the rows' time of ingestion, by
-    default now. The reports are stored last, so a stored report means that its day is complete.
+    default now. The touched dates are read back, and a loss raises `LoadMismatch`. The reports are
+    stored last, so a stored report means that its day is complete.
     """
-    ensure_layout(warehouse.observations)
     with Scratch(warehouse.spark) as scratch:
-        documents = spread(lake.read_documents(warehouse, days).select("file_name", "run_date", "payload"))
-        parsed = scratch.keep(feed.parse_documents(documents))
+        return load_parsed(warehouse, scratch.keep(parse_days(warehouse, days)), days, clock, strict, load)
+
+
+def parse_days(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """The parsed documents of `days`, with the keys that were added to the table."""
+    documents = spread(lake.read_documents(warehouse, days).select("file_name", "run_date", "payload"))
+    return feed.parse_documents(documents, warehouse.observations.layout.feed_keys)
+
+
+def load_parsed(
+    warehouse: Warehouse,
+    parsed: DataFrame,
+    days: Collection[date],
+    clock: datetime | None = None,
+    strict: bool = True,
+    load: Loader = append_runs,
+) -> LoadResult:
+    """The rest of `load_days`, for a caller that has stored the result of `parse_days`."""
+    table, clock = warehouse.observations, clock or datetime.now(UTC)
+    ensure_layout(table)
+    table.finish_rewrite()
+    with Scratch(warehouse.spark) as scratch:
         outcomes = scratch.keep(monitoring.load_reports(parsed, days, strict))
         reports = [LoadReport(*row) for row in sorted(outcomes.collect())]
 
         loaded = [report.execution_date for report in reports if report.status == "loaded"]
+        added = (f"added[{place}] AS `{key}`" for place, key in enumerate(table.layout.feed_keys))
         batches = (
-            feed.records(parsed, "run_date", "unix_date(run_date) AS run_order")
+            feed.records(parsed, "run_date", "unix_date(run_date) AS run_order", *added)
             .where(is_one_of("run_date", loaded))
-            .withColumn("ingestion_timestamp", F.lit(clock or datetime.now(UTC)))
+            .withColumn("ingestion_timestamp", F.lit(clock))
         )
         touched, _ = concurrently(
+            warehouse.spark, lambda: load(table, batches), lambda: lake.quarantine(warehouse, parsed, days)
+        )
+        concurrently(
             warehouse.spark,
-            lambda: load(warehouse.observations, batches),
-            lambda: lake.quarantine(warehouse, parsed, days),
+            lambda: _verify(table.read_dates(touched | set(loaded)), batches, loaded, clock, load is merge_runs),
+            lambda: summaries.refresh_published(warehouse, touched),
         )
-        summaries.refresh_published(warehouse, touched)
         warehouse.load_reports.overwrite(outcomes)
     for report in reports:
         log.log(logging.INFO if report.status == "loaded" else logging.WARNING, "%s", report)
@@ -92,19 +121,19 @@ def run_day(
 ) -> LoadResult:
     """The daily job: land the day's `fetched` responses, replace the date, verify the load and check quality.
 
-    Every check looks within one date, so only the dates that the load touched are checked. Failed
-    checks don't undo the load.
+    Failed checks don't undo the load.
     """
     if fetched is not None:
         lake.land(warehouse, fetched.where(is_one_of("run_date", [run_date])))
-    result = load_days(warehouse, [run_date], clock, load=load)
-    changed = warehouse.observations.read_dates(result.touched | {run_date})
-    failed_checks, _ = concurrently(
-        warehouse.spark,
-        lambda: checks.run_suite(warehouse, changed, run_date),
-        lambda: _verify(warehouse, result.reports[0]),
-    )
-    return replace(result, failed_checks=failed_checks)
+    return checked(warehouse, load_days(warehouse, [run_date], clock, load=load))
+
+
+def checked(warehouse: Warehouse, result: LoadResult) -> LoadResult:
+    """Check the whole table after a load, under the last of its dates that ran, or else its last date."""
+    if not result.reports:
+        return result
+    last = max(result.reports, key=lambda report: (report.has_run, report.execution_date))
+    return replace(result, failed_checks=checks.check_table(warehouse, last.execution_date))
 
 
 def backfill(
@@ -115,12 +144,15 @@ def backfill(
     strict: bool = True,
     load: Loader = append_runs,
 ) -> LoadResult:
-    """Run the landed days from `first` through `last`. With both bounds, days without documents are reported too."""
+    """Load and verify the landed days from `first` through `last`, then check the whole table.
+
+    With both bounds, days without documents are reported too.
+    """
     if first and last:
         days = days_between(first, last)
     else:
         days = [day for day in lake.run_dates(warehouse) if (first or day) <= day <= (last or day)]
-    return load_days(warehouse, days, clock, strict, load)
+    return checked(warehouse, load_days(warehouse, days, clock, strict, load))
 
 
 def rebuild(warehouse: Warehouse, clock: datetime | None = None) -> LoadResult:
@@ -134,22 +166,24 @@ def run_all(warehouse: Warehouse, fetched: DataFrame, clock: datetime | None = N
     """The whole flow: land all responses, load every day, check the whole table and publish the daily summary."""
     lake.land(warehouse, fetched)
     result = backfill(warehouse, clock=clock)
-    execution_date = result.reports[-1].execution_date if result.reports else (clock or datetime.now(UTC)).date()
-    failed_checks, _ = concurrently(
-        warehouse.spark,
-        lambda: checks.run_suite(warehouse, warehouse.observations.read(full_scan=True), execution_date),
-        lambda: summaries.refresh_summary(warehouse),
+    summaries.refresh_summary(warehouse)
+    return result
+
+
+def _verify(stored: DataFrame, batches: DataFrame, loaded: list[date], clock: datetime, merges: bool) -> None:
+    """Compare the dates that a load touched, as they are `stored` now, with its batches, in one aggregate.
+
+    A date must have all rows and objects that the runs should have left there; a load that `merges` owes
+    only those of its own dates. A replaced date must have no others.
+    """
+    is_replaced = is_one_of(DATE, loaded)
+    surviving = batches.where(~(is_replaced & (F.col(DATE) > F.col("run_date"))))
+    offered = surviving.selectExpr(DATE, "neo_id", "true AS is_offered", f"{IS_ON_DATE} OR NOT {merges} AS is_owed")
+    is_new = F.col("ingestion_timestamp") == clock
+    found = stored.where(is_replaced | is_new).select(DATE, F.col("neo_id").cast("string"), is_new.alias("is_new"))
+    per_object = offered.unionByName(found, allowMissingColumns=True).groupBy(DATE, "neo_id")
+    counts = per_object.agg(
+        F.expr("count_if(is_owed) > count_if(is_new) AS lacks"), F.expr("count(is_new) > count(is_offered) AS exceeds")
     )
-    return replace(result, failed_checks=failed_checks)
-
-
-def _verify(warehouse: Warehouse, report: LoadReport) -> None:
-    """Read a loaded date back and compare it with what its batch held."""
-    if report.status != "loaded":
-        return
-    day = [report.execution_date]
-    stored = warehouse.observations.read_dates(day)
-    found = monitoring.verify_loads(stored, calendar(warehouse.spark, day, "execution_date")).first()
-    log.info("Verified %s", found)
-    if (found.record_count, found.unique_neos) != (report.records_loaded, report.unique_neos):
-        raise LoadMismatch(f"The table holds {found}, but the load was {report}.")
+    if wrong := distinct_dates(counts.where(F.col("lacks") | (F.col("exceeds") & is_replaced)), DATE):
+        raise LoadMismatch(f"The table doesn't hold what was loaded for {', '.join(sorted(map(str, wrong)))}.")

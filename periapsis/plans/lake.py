@@ -1,4 +1,9 @@
-"""Jobs on the raw lake: landing, validating, versioning and archiving feed documents."""
+"""Jobs on the raw lake: landing, validating, versioning and archiving feed documents.
+
+Landing only appends. A replaced document stays where it is, in either tier, and is listed in the small
+table `superseded`, which readers leave out until `purge` removes it. Landings are numbered, and one
+counts only once it is marked as done. So a stop at any point leaves the earlier documents current.
+"""
 
 import logging
 from collections.abc import Collection
@@ -9,37 +14,67 @@ from pyspark.sql import functions as F
 
 from periapsis.functions.dates import distinct_dates
 from periapsis.operators import feed, responses, versions
-from periapsis.operators.keyed import lookup, with_key_in
+from periapsis.operators.keyed import latest, lookup, with_key_in
 from periapsis.session import concurrently
+from periapsis.sources import files
 from periapsis.sources.scratch import Scratch
 from periapsis.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+COPY_KEY = ["file_name", "landing"]
+
 
 def run_dates(warehouse: Warehouse) -> list[date]:
-    """The dates that have documents, in the lake or in its archive."""
-    return sorted(warehouse.lake.dates() | warehouse.archive.dates())
+    """The dates that have current documents, in the lake or in its archive."""
+    stored = warehouse.lake.dates() | warehouse.archive.dates()
+    doubtful = stored if _unfinished_landings(warehouse) else stored & warehouse.superseded.dates()
+    confirmed = distinct_dates(read_documents(warehouse, doubtful), "run_date") if doubtful else set()
+    return sorted(stored - doubtful | confirmed)
+
+
+def read_documents(warehouse: Warehouse, days: Collection[date] | None = None) -> DataFrame:
+    """The current documents of `days`, or of all days, each with its `tier`: 'standard' or 'archive'."""
+    standard, archived = warehouse.lake.dates(), warehouse.archive.dates()
+    days = standard | archived if days is None else set(days)
+    stored = warehouse.lake.read_dates(days).withColumn("tier", F.lit("standard"))
+    if days & archived:
+        old = warehouse.archive.read_dates(days - standard)
+        # Archiving that was stopped leaves a document in both tiers.
+        if both := days & archived & standard:
+            in_lake = warehouse.lake.read_dates(both)
+            old = old.unionByName(warehouse.archive.read_dates(both).join(in_lake, COPY_KEY, "left_anti"))
+        stored = stored.unionByName(old.withColumn("tier", F.lit("archive")))
+    return _current(warehouse, stored, days)
 
 
-def read_documents(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
-    """The documents of `days`, archived or not. One that landed again after it was archived is read from the lake."""
-    current = warehouse.lake.read_dates(days)
-    if warehouse.archive.dates().isdisjoint(days):
-        return current
-    return current.unionByName(warehouse.archive.read_dates(days).join(current, "file_name", "left_anti"))
+def put_documents(warehouse: Warehouse, documents: DataFrame) -> None:
+    """Store documents of distinct names over those of the same name, of whatever date and tier.
 
+    No stored document is read or rewritten.
+    """
+    landing = len(_landings(warehouse, "begun")) + 1
+    numbered = documents.withColumn("landing", F.lit(landing))
+    earlier = warehouse.lake_index.read().where(~F.col("landing").isin(_unfinished_landings(warehouse)))
+    _mark(warehouse, landing, "begun")
+    if landing > 1:
+        replaced = latest(with_key_in(earlier, documents, "file_name"), ["file_name"], ["landing"])
+        warehouse.superseded.append(replaced.withColumn("replaced_by", F.lit(landing)))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.lake.append(numbered),
+        lambda: warehouse.lake_index.append(numbered.select("run_date", *COPY_KEY)),
+    )
+    _mark(warehouse, landing, "done")
 
-def put_documents(warehouse: Warehouse, documents: DataFrame) -> None:
-    """Store documents of distinct names over those of the same name. Only dates that lose a document are rewritten."""
-    lake = warehouse.lake
-    if not lake.dates():
-        lake.append(documents)
-        return
-    names = documents.select("file_name")
-    outdated = distinct_dates(with_key_in(lake.read(), names, "file_name"), "run_date")
-    kept = lake.read_dates(outdated).join(names, "file_name", "left_anti")
-    lake.replace_dates(kept.unionByName(documents, allowMissingColumns=True), outdated)
+
+def purge(warehouse: Warehouse, days: Collection[date]) -> None:
+    """Free the space of the documents of `days` that were replaced, or whose landing never finished."""
+    wasteful = set(days) if _unfinished_landings(warehouse) else set(days) & warehouse.superseded.dates()
+    for tier in (warehouse.lake, warehouse.archive):
+        tier.finish_rewrite()
+        tier.rewrite(wasteful & tier.dates(), lambda stored: _current(warehouse, stored, wasteful))
+    warehouse.superseded.drop_dates(wasteful)
 
 
 def land(warehouse: Warehouse, fetched: DataFrame) -> None:
@@ -84,13 +119,21 @@ def record_versions(warehouse: Warehouse, documents: DataFrame, fetched: DataFra
 def archive(warehouse: Warehouse, as_of: date, keep_days: int = 30) -> list[date]:
     """Move the days more than `keep_days` before `as_of` to the archive, and give these days.
 
-    A day leaves the lake only once the archive holds it. After a stop between the two steps, the
-    next run copies it again, over itself.
+    Their replaced documents are purged first. A day leaves the lake only once the archive holds it,
+    and after a stop the next run appends just what is still lacking.
     """
     old = sorted(day for day in warehouse.lake.dates() if day < as_of - timedelta(days=keep_days))
+
+    def lacking() -> DataFrame:
+        new, resumed = set(old) - warehouse.archive.dates(), set(old) & warehouse.archive.dates()
+        left = warehouse.lake.read_dates(resumed).join(warehouse.archive.read_dates(resumed), COPY_KEY, "left_anti")
+        return warehouse.lake.read_dates(new).unionByName(left)
+
     if old:
-        warehouse.archive.overwrite(read_documents(warehouse, old), rebalance=False)
-        if not warehouse.lake.read_dates(old).join(warehouse.archive.read_dates(old), "file_name", "anti").isEmpty():
+        warehouse.archive.recover_dates()
+        purge(warehouse, old)
+        warehouse.archive.append(lacking(), rebalance=False)
+        if not lacking().isEmpty():
             raise RuntimeError("The archive lacks documents of the lake, so none were removed from it.")
         warehouse.lake.drop_dates(old)
         log.info("Archived %d days, through %s.", len(old), old[-1])
@@ -99,10 +142,27 @@ def archive(warehouse: Warehouse, as_of: date, keep_days: int = 30) -> list[date
 
 def tier_report(warehouse: Warehouse) -> DataFrame:
     """The documents and bytes of each run date in the lake and in the archive."""
-    standard = warehouse.lake.read().withColumn("tier", F.lit("standard"))
-    archived = warehouse.archive.read().withColumn("tier", F.lit("archive"))
-    return (
-        standard.union(archived)
-        .groupBy("run_date", "tier")
-        .agg(F.count("*").alias("documents"), F.sum(F.octet_length("payload")).alias("payload_bytes"))
-    )
+    sizes = F.count("*").alias("documents"), F.sum(F.octet_length("payload")).alias("payload_bytes")
+    return read_documents(warehouse).groupBy("run_date", "tier").agg(*sizes)
+
+
+def _current(warehouse: Warehouse, stored: DataFrame, days: Collection[date]) -> DataFrame:
+    """Those of the `stored` documents of `days` that a finished landing has put there and none has replaced."""
+    unfinished = _unfinished_landings(warehouse)
+    landed = stored.where(~F.col("landing").isin(unfinished))
+    if warehouse.superseded.dates().isdisjoint(days):
+        return landed
+    replaced = warehouse.superseded.read_dates(days).where(~F.col("replaced_by").isin(unfinished))
+    return landed.join(replaced, COPY_KEY, "left_anti")
+
+
+def _landings(warehouse: Warehouse, state: str) -> set[int]:
+    return set(map(int, files.list_names(warehouse.spark, f"{warehouse.location}/_landings/{state}")))
+
+
+def _unfinished_landings(warehouse: Warehouse) -> set[int]:
+    return _landings(warehouse, "begun") - _landings(warehouse, "done")
+
+
+def _mark(warehouse: Warehouse, landing: int, state: str) -> None:
+    files.write_text(warehouse.spark, f"{warehouse.location}/_landings/{state}/{landing}", "")

@@ -23,13 +23,18 @@ Touched = set[date | None]
 Loader = Callable[[Table, DataFrame], Touched]
 
 
+def as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The columns of `rows` that the table keeps: the flat record, and its added feed keys if `rows` have them."""
+    return rows.select(*RECORD_COLUMNS, *(key for key in table.layout.feed_keys if key in rows.columns))
+
+
 def append_runs(table: Table, batches: DataFrame) -> Touched:
     """Each run replaces its own date and appends its other rows, which a re-run therefore repeats.
 
     A run without rows isn't in `batches`, so it deletes nothing.
     """
     effect = runs.net_effect(batches)
-    return table.replace_dates(effect.rows.select(*RECORD_COLUMNS), effect.replaced, effect.filled)
+    return table.replace_dates(as_stored(table, effect.rows), effect.replaced, effect.filled)
 
 
 def merge_runs(table: Table, batches: DataFrame) -> Touched:
@@ -37,17 +42,18 @@ def merge_runs(table: Table, batches: DataFrame) -> Touched:
 
     Running this again changes nothing, and after a stop it finishes the job.
     """
+    table.finish_rewrite()
     effect = runs.net_effect(batches)
     with Scratch(table.spark) as scratch:
         new = scratch.keep(runs.new_off_date_rows(effect.rows, table.read_dates(effect.appended)))
         rows = effect.rows.where(runs.IS_ON_DATE).unionByName(new)
-        return table.replace_dates(rows.select(*RECORD_COLUMNS), effect.replaced)
+        return table.replace_dates(as_stored(table, rows), effect.replaced)
 
 
 def restart_with_runs(table: Table, batches: DataFrame) -> Touched:
     """Like `append_runs` on an empty table. The rows that it has are kept until the new ones are written."""
     effect = runs.net_effect(batches)
-    return table.replace_dates(effect.rows.select(*RECORD_COLUMNS), table.dates(), effect.filled)
+    return table.replace_dates(as_stored(table, effect.rows), table.dates(), effect.filled)
 
 
 def publish_clean_batches(warehouse: Warehouse, batches: DataFrame, load: Loader = append_runs) -> Touched:
@@ -82,7 +88,7 @@ def upsert(warehouse: Warehouse, staged_records: DataFrame) -> Touched:
         touched = distinct_dates(changes, DATE)
         concurrently(
             warehouse.spark,
-            lambda: table.overwrite(approaches.upsert(table.read_dates(touched), changes)),
+            lambda: table.rewrite(touched, lambda stored: approaches.upsert(stored, changes)),
             lambda: warehouse.keyless_records.overwrite(
                 keyless.withColumn("ingestion_date", utc_date("ingestion_timestamp"))
             ),

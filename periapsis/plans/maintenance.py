@@ -5,11 +5,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from periapsis.functions.dates import Dates, distinct_dates, is_one_of
+from periapsis.functions.dates import Dates, distinct_dates
 from periapsis.operators import approaches, feed_audit
 from periapsis.operators.keyed import lookup
 from periapsis.plans.loading import Touched
-from periapsis.records import DATE, Field
+from periapsis.records import DATE
 from periapsis.sources.scratch import Scratch
 from periapsis.sources.table import Table
 
@@ -33,10 +33,10 @@ def migrate(table: Table, rows: DataFrame) -> Touched:
 def compact(table: Table, days: Dates) -> Touched:
     """Rewrite those of `days` in which appends have left several small files. That also restores their clustering."""
     column = table.date_column
-    small_files = table.data_files().where(is_one_of(column, days)).where(f"file_size < {SMALL_FILE_BYTES}")
+    table.finish_rewrite()
+    small_files = table.data_files(days).where(f"length < {SMALL_FILE_BYTES}")
     fragmented = distinct_dates(small_files.groupBy(column).count().where("count > 1"), column)
-    if fragmented:
-        table.overwrite(table.read_dates(fragmented))
+    table.rewrite(fragmented, lambda rows: rows)
     return fragmented
 
 
@@ -50,20 +50,20 @@ def expire(table: Table, as_of: date, keep_days: int = RETENTION_DAYS) -> Touche
 
 def deduplicate(table: Table) -> Touched:
     """Keep only the last loaded row of each approach. A scan of the key finds the dates that need rewriting."""
+    table.finish_rewrite()
     repeated = distinct_dates(approaches.repeated_keys(table.read(full_scan=True)), DATE)
-    if repeated:
-        table.overwrite(approaches.deduplicate(table.read_dates(repeated)))
+    table.rewrite(repeated, approaches.deduplicate)
     return repeated
 
 
 def add_feed_column(table: Table, documents: DataFrame, key: str) -> None:
     """Add a text column named after a `key` of the feed's entries, and give each row its object's latest value.
 
-    Daily loads leave the column null; running this again fills it anew.
+    The key is recorded with the table, so that every later load from the lake fills it from each row's own entry.
     """
-    if not key.isidentifier() or key.lower() in table.declared.columns:
+    if not key.isidentifier() or key.lower() in (*table.declared.columns, "run_date", "run_order"):
         raise ValueError(f"{key!r} can't name a new column.")
     with Scratch(table.spark) as scratch:
         values = scratch.keep(feed_audit.latest_text_per_object(documents, key))
-        table.add_column(Field(key, "string", f"The object's latest {key} in the feed"))
-        table.overwrite(lookup(table.read(full_scan=True).drop(key), values, ["neo_id"]))
+        table.add_feed_key(key)
+        table.rewrite(table.dates(), lambda rows: lookup(rows.drop(key), values, ["neo_id"]))

@@ -6,12 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import Dates
+from periapsis.functions.dates import Dates, distinct_dates
 from periapsis.operators import sketches, summary
 from periapsis.records import DATE
 from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
 
+SOURCE = "source_files"
+
 
 def refresh_summary(warehouse: Warehouse, touched: Dates | None = None) -> None:
     """Bring `daily_summary` up to date. Unless the `touched` dates are given, `stale_dates` finds them."""
@@ -34,34 +36,51 @@ def refresh_published(warehouse: Warehouse, touched: Dates) -> None:
 def stale_dates(source: Table, target: Table) -> DataFrame:
     """The dates whose summary in `target` is out of date, with the `cause`: 'new', 'changed' or 'emptied'.
 
-    A date has changed if one of its files is not older than its summary. So this finds changes by
-    any writer, plain SQL too, and reads no column of either table.
+    Each summary row carries a fingerprint of the files that it was computed from, and a date has changed
+    if its files now give another. So this finds changes by any writer, whenever they were committed,
+    and opens no file of `source`.
     """
-    written = source.data_files().selectExpr(DATE, "file_modification_time AS written_at")
-    summarised = target.data_files().selectExpr(DATE, "file_modification_time AS summarised_at")
-    sides = written.unionByName(summarised, allowMissingColumns=True)
+    now, then = fingerprints(source).toDF(DATE, "present"), target.read().selectExpr(DATE, f"{SOURCE} AS summarised")
     cause = """CASE
-        WHEN max(summarised_at) IS NULL THEN 'new'
-        WHEN max(written_at) IS NULL THEN 'emptied'
-        WHEN max(written_at) >= max(summarised_at) THEN 'changed'
+        WHEN max(summarised) IS NULL THEN 'new'
+        WHEN max(present) IS NULL THEN 'emptied'
+        WHEN max(present) != max(summarised) THEN 'changed'
     END"""
+    sides = now.unionByName(then, allowMissingColumns=True)
     return sides.groupBy(DATE).agg(F.expr(cause).alias("cause")).where("cause IS NOT NULL")
 
 
+def fingerprints(source: Table, days: Dates | None = None) -> DataFrame:
+    """Per date, the number, bytes and combined hash of its files as one text."""
+    parts = F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length"))
+    return source.data_files(days).groupBy(DATE).agg(F.concat_ws(" ", *parts).alias(SOURCE))
+
+
+def read_summary(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The figures of the stored daily summary, of all dates or of a range."""
+    return warehouse.daily_summary.read(first, last).drop(SOURCE)
+
+
 def read_trend(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """The dashboard's trend view, from just the dates of the stored summary that it needs."""
-    needed = warehouse.daily_summary.read(first - timedelta(days=summary.TREND_DAYS - 1), last)
+    needed = read_summary(warehouse, first - timedelta(days=summary.TREND_DAYS - 1), last)
     return summary.trend(needed, first, last)
 
 
 def _refresh(source: Table, target: Table, summarise: Callable[[DataFrame], DataFrame], touched: Dates | None) -> None:
     """Recompute the touched dates and those that `target` lacks, and drop the dates that `source` no longer has."""
-    stored, summarised = source.dates(), target.dates()
-    if touched is None:
-        causes = dict(stale_dates(source, target).collect()) if summarised else {}
-        touched, stored = causes.keys(), {day for day in stored if causes.get(day) != "emptied"}
-    stale = (stored & set(touched)) | (stored - summarised)
+    summarised = target.dates()
+    if touched is None and summarised:
+        touched = distinct_dates(stale_dates(source, target), DATE)
+    stale = set(touched or ()) | (source.dates() ^ summarised)
     target.create()
-    if stale:
-        target.overwrite(summarise(source.read_dates(stale)))
-    target.drop_dates(summarised - stored)
+    # Files are listed before rows are read. A load that commits in between leaves its dates stale, never wrong.
+    listed = dict(fingerprints(source, stale).collect()) if stale else {}
+    if listed:
+        source.spark.catalog.refreshTable(source.name)
+        by_date = ", ".join(f"'{day or ''}', '{fingerprint}'" for day, fingerprint in listed.items())
+        fingerprint = F.expr(f"map({by_date})[coalesce(string({DATE}), '')]")
+        target.overwrite(summarise(source.read_dates(listed)).withColumn(SOURCE, fingerprint))
+    if stale & summarised:
+        stored = target.read_dates(stale).select(DATE, SOURCE).collect()
+        target.drop_dates([day for day, fingerprint in stored if fingerprint != listed.get(day)])

@@ -17,7 +17,7 @@ def quality_suite(
     """The stored report of the five post-load checks. With `fail`, a failed check raises an error."""
     warehouse = Warehouse.temporary(spark)
     run_suite(warehouse, observations(spark, data_dir), execution_date, fail)
-    return warehouse.quality_reports.read_dates([execution_date]).drop("execution_date")
+    return warehouse.quality_reports.read_dates([execution_date]).drop("execution_date", "scope")
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:

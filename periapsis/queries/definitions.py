@@ -26,10 +26,15 @@ UNSTATED_COLUMNS = {"feed_rejects": ("reason",), "stream_feed_ingest": ("ingesti
 def sql_definitions(exact_only: bool = True) -> dict[str, str]:
     """The SQL of each query that has one, by default only where it states every column exactly."""
     inexact = (ESTIMATED_COLUMNS | UNSTATED_COLUMNS) if exact_only else {}
-    return {file.stem: _expand(file) for file in sorted(SQL_FOLDER.glob("*.sql")) if file.stem not in inexact}
+    return {file.stem: _read(file) for file in sorted(SQL_FOLDER.glob("*.sql")) if file.stem not in inexact}
 
 
-def _expand(file: Path) -> str:
-    template = Template(file.read_text(encoding="utf-8").strip())
-    shared = {name: _expand(SQL_FOLDER / "shared" / f"{name}.sql") for name in template.get_identifiers()}
+def expand(sql: str) -> str:
+    """SQL with the shared common table expressions filled in."""
+    template = Template(sql.strip())
+    shared = {name: _read(SQL_FOLDER / "shared" / f"{name}.sql") for name in template.get_identifiers()}
     return template.safe_substitute(shared)
+
+
+def _read(file: Path) -> str:
+    return expand(file.read_text(encoding="utf-8"))

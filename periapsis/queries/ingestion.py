@@ -4,9 +4,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periapsis.plans import catchup, ingest, loading
+from periapsis.plans import catchup, ingest, lake, loading, maintenance, summaries
 from periapsis.queries.common import CLOCK, FIRST_RUN_DATE, LAST_RUN_DATE, stocked_warehouse
 from periapsis.sources import inputs
+from periapsis.sources.warehouse import Warehouse
 
 
 def daily_ingest(
@@ -45,6 +46,24 @@ def catchup_load_reports(
     return warehouse.load_reports.read(first, last)
 
 
+def catchup_quality_reports(
+    spark: SparkSession, data_dir: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """What the five checks find on the whole table right after each run of a catch-up."""
+    warehouse = stocked_warehouse(spark, data_dir, "observations", "raw_feeds")
+    catchup.backfill_checking_each_run(warehouse, first, last, CLOCK)
+    return warehouse.run_checks.read()
+
+
+def load_added_field(spark: SparkSession, data_dir: str, key: str = "orbit_class") -> DataFrame:
+    """The table after a feed key has become a column and an ordinary backfill, told nothing of it, has run."""
+    warehouse = stocked_warehouse(spark, data_dir, "observations", "raw_feeds")
+    maintenance.add_feed_column(warehouse.observations, lake.read_documents(warehouse), key)
+    reopened = Warehouse(spark, warehouse.location, warehouse.database)
+    ingest.backfill(reopened, clock=CLOCK)
+    return reopened.observations.read(full_scan=True)
+
+
 def catchup_resume(
     spark: SparkSession,
     data_dir: str,
@@ -72,4 +91,4 @@ def feed_to_daily_summary(spark: SparkSession, data_dir: str, clock: datetime =
     """The published daily summary after the whole flow: land, load every day, check, summarise."""
     warehouse = stocked_warehouse(spark, data_dir, "observations", "raw_feeds")
     ingest.run_all(warehouse, inputs.read(spark, data_dir, "feed_responses"), clock)
-    return warehouse.daily_summary.read()
+    return summaries.read_summary(warehouse)

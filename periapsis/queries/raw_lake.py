@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periapsis.operators import feed, feed_audit, feed_drift, responses, versions
+from periapsis.operators import feed, feed_audit, feed_drift, lineage, responses, versions
 from periapsis.plans import lake
 from periapsis.queries.common import CLOCK, documents, observations, stocked_warehouse
 from periapsis.sources import inputs
@@ -16,7 +16,7 @@ def land_raw_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's documents after landing all responses: kept, replaced or added."""
     warehouse = stocked_warehouse(spark, data_dir, "raw_feeds")
     lake.land(warehouse, inputs.read(spark, data_dir, "feed_responses"))
-    return responses.landing_report(inputs.read(spark, data_dir, "raw_feeds"), warehouse.lake.read())
+    return responses.landing_report(inputs.read(spark, data_dir, "raw_feeds"), lake.read_documents(warehouse))
 
 
 def unlanded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,8 @@ def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_raw_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the approaches that the table lacks, has in surplus or has out of date, judged by the lake."""
     return feed_audit.reconcile(documents(spark, data_dir), observations(spark, data_dir))
+
+
+def trace_row_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the table's rows with the document and entry that hold its approach, and whether they agree."""
+    return lineage.trace_rows(observations(spark, data_dir), documents(spark, data_dir))

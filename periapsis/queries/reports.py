@@ -13,7 +13,7 @@ from periapsis.sources.warehouse import Warehouse
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary, with an estimated number of objects."""
-    return _with_summary(spark, data_dir).daily_summary.read()
+    return summaries.read_summary(_with_summary(spark, data_dir))
 
 
 def daily_summary_exact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,3 @@
 WITH $parsed_lake,
-classes AS (
-    SELECT e ->> '/id' AS neo_id, text AS orbit_class
-    FROM nodes JOIN named USING (doc, date_key, entry_position) JOIN documents USING (doc)
-    WHERE path = 'orbit_class' AND type = 'VARCHAR'
-    QUALIFY row_number() OVER (PARTITION BY neo_id ORDER BY run_date DESC, text) = 1
-)
-SELECT observations.*, orbit_class FROM observations LEFT JOIN classes USING (neo_id)
+$orbit_classes
+SELECT * FROM classed

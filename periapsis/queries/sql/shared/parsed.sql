@@ -77,8 +77,8 @@ named AS (
     SELECT *, regexp_replace(coalesce(e ->> '/name', ''), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+\z', '', 'g') AS name
     FROM entries WHERE is_sound
 ),
-flat AS MATERIALIZED (
-    SELECT documents.* EXCLUDE (payload), approach_no,
+placed AS MATERIALIZED (
+    SELECT documents.* EXCLUDE (payload), date_key, entry_position, approach_no,
            e ->> '/id' AS neo_id,
            e ->> '/neo_reference_id' AS neo_reference_id,
            name,
@@ -102,6 +102,7 @@ flat AS MATERIALIZED (
            if(json_exists(e, '/nasa_jpl_url'), e ->> '/nasa_jpl_url', '') AS nasa_jpl_url
     FROM named JOIN approaches USING (doc, date_key, entry_position) JOIN documents USING (doc)
 ),
+flat AS (SELECT * EXCLUDE (date_key, entry_position) FROM placed),
 malformed AS (
     SELECT doc, NULL AS date_key, NULL AS entry_position FROM documents WHERE doc NOT IN (FROM readable)
     UNION ALL

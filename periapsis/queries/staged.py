@@ -47,11 +47,11 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries.refresh_summary(warehouse)
     touched = loading.append_runs(warehouse.observations, _batches(spark, data_dir))
     summaries.refresh_summary(warehouse, touched)
-    return warehouse.daily_summary.read()
+    return summaries.read_summary(warehouse)
 
 
 def stale_summary_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates whose stored summary the staged runs have left out of date, found without reading any column."""
+    """The dates whose stored summary the staged runs have left out of date, found without opening the table's files."""
     warehouse = stocked_warehouse(spark, data_dir, "observations")
     summaries.refresh_summary(warehouse)
     loading.append_runs(warehouse.observations, _batches(spark, data_dir))

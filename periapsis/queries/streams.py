@@ -18,7 +18,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each file's latest usable fetch."""
-    return _replay(spark, data_dir, "feed_responses", feeds.reload_files).reloaded_records.read()
+    return feeds.reloaded_rows(_replay(spark, data_dir, "feed_responses", feeds.reload_files))
 
 
 def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published state of every approach."""
     warehouse = _replay(spark, data_dir, "object_messages", messages.track_latest_approaches)
-    return warehouse.latest_approaches.read().drop("approach_no")
+    return messages.latest_approaches(warehouse).drop("approach_no")
 
 
 def stream_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

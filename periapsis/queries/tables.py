@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periapsis.functions.dates import is_one_of
-from periapsis.operators import approaches, distributions
+from periapsis.operators import distributions
 from periapsis.operators.keyed import lookup
 from periapsis.plans import layouts, maintenance
 from periapsis.queries.common import REPORT_DATE, documents, observations, stocked_warehouse
@@ -52,8 +52,8 @@ def expire_partitions(
 
 def deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table with only the last loaded row of each approach."""
-    table = Warehouse.temporary(spark).observations
-    table.append(approaches.deduplicate(observations(spark, data_dir)))
+    table = stocked_warehouse(spark, data_dir, "observations").observations
+    maintenance.deduplicate(table)
     return table.read(full_scan=True)
 
 

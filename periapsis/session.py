@@ -22,6 +22,8 @@ STARTUP_DEFAULTS = {
 SQL_DEFAULTS = {
     # Of a repeated JSON key the last counts. Spark has no per-call option for that.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark would replace `${...}` in a column name by a property of this process.
+    "spark.sql.variable.substitute": "false",
     # An append commits all task output under this number, so with a fixed one also that of an application that died.
     "mapreduce.job.application.attempt.id": str(randbits(31)),
     # Split the partition of a hot join key even where that costs a later step a shuffle.

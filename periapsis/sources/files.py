@@ -1,7 +1,9 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -22,6 +24,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(place)) if system.exists(place) else []
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The URI of each file that Spark has listed for a scan, as `path`. The listing never leaves the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")
+
+
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, place = locate(spark, path)
+    return system.exists(place)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, place = locate(spark, folder)
     system.mkdirs(place)

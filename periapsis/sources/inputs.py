@@ -34,10 +34,10 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan, since compressed JSON is small on disk for the work that it takes.
 
-    A scan with more splits than cores is left alone, and so is one with a file for every core.
+    A scan with more than a full split per core is left alone, and so is one with a file for every core.
+    Both are read off the plan, so no job is started.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    # Spark cuts a lone file into one split per core even if all its rows are in one row group.
-    is_spread = splits > cores or (splits == cores and len(scan.inputFiles()) >= cores)
-    return scan if is_spread else scan.repartition(cores)
+    split = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return scan if size > cores * split or len(scan._jdf.inputFiles()) >= cores else scan.repartition(cores)

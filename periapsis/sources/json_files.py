@@ -1,31 +1,40 @@
 """Read feed documents that are kept as plain JSON files, such as a folder of `YYYY-MM-DD.json`."""
 
-from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import is_one_of
+from periapsis.functions.dates import date_sql
+from periapsis.sources import files
 
-# The last date in a file's path, so that both `2025-10-28.json` and `2025-10-28/0001.json` work.
-DATE_IN_PATH = r".*(\d{4}-\d\d-\d\d)"
-DATED_NAME = r".*/([^/]*\d{4}-\d\d-\d\d.*)"
+LEADING_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 
 
-def read_documents(spark: SparkSession, folder: str, days: Collection[date] | None = None) -> DataFrame:
-    """One row per JSON file below `folder`: `file_name`, `run_date`, `landed_at` and the text as `payload`.
+def read_documents(spark: SparkSession, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """One row per file below `folder`: `file_name`, `run_date`, `landed_at` and the text as `payload`.
 
-    The run date is the last date in the file's path, and the name is the path from there on. A
-    file without a date is an error. With `days`, the files of other dates are not opened.
+    The name is the path inside the folder, and the run date is the date that it starts with, as in
+    `2025-10-28.json` or `2025-10-28/0001.json`; null if there is none. Files dated before `first` or
+    after `last` are not opened. An empty file has the payload ''. As for all of Spark's readers, names
+    that start with '.' or '_' mark bookkeeping and unfinished uploads, and are no input.
     """
-    texts = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    path = F.col("_metadata.file_path")
-    undated = F.raise_error(F.concat(F.lit("No run date in the path "), path))
-    documents = texts.select(
-        F.regexp_extract(path, DATED_NAME, 1).alias("file_name"),
-        F.coalesce(F.regexp_extract(path, DATE_IN_PATH, 1).try_cast("date"), undated).alias("run_date"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("payload"),
+    scan = spark.read.load(files.without_wildcards(folder), "binaryFile", recursiveFileLookup=True)
+    prefix = files.locate(spark, files.qualified(spark, folder))[1].toUri().getPath().rstrip("/") + "/"
+    filled = scan.select(
+        _name_in(prefix, F.col("_metadata.file_path")),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("payload"),
     )
-    return documents if days is None else documents.where(is_one_of("run_date", days))
+    # Spark lists an empty file but gives no row for it.
+    listed = files.listed_paths(scan).select(_name_in(prefix, F.col("path")))
+    empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
+    documents = filled.union(empty.select("file_name", F.current_timestamp(), F.lit("")))
+    run_date = F.regexp_extract("file_name", LEADING_DATE, 0).try_cast("date")
+    dated = documents.select("file_name", run_date.alias("run_date"), "landed_at", "payload")
+    return dated.where(f"(run_date < {date_sql(first)} OR run_date > {date_sql(last)}) IS NOT TRUE")
+
+
+def _name_in(prefix: str, uri: Column) -> Column:
+    path = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
+    return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(len(prefix) + 1)).alias("file_name")

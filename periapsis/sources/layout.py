@@ -14,6 +14,7 @@ CLUSTERED = "periapsis.cluster_positions"
 REQUIRED = "periapsis.required_positions"
 PARTITIONED = "periapsis.partition_positions"
 NEEDS_DATE_FILTER = "periapsis.needs_date_filter"
+FEED_KEYS = "periapsis.feed_keys"
 
 OVERWRITE_OPTION = "partitionOverwriteMode"
 ROW_GROUP_OPTION = "parquet.block.size"
@@ -26,6 +27,7 @@ class Layout:
 
     The first of `partition_by` is a date. Files are sorted by `cluster_by`, so that filters on
     those columns skip row groups and pages. A row group is also the least that a task can read.
+    `feed_keys` are the added columns that every load fills from the entries' keys of the same name.
     """
 
     fields: tuple[Field, ...]
@@ -35,6 +37,7 @@ class Layout:
     needs_date_filter: bool = False
     row_group_bytes: int = 32 * 1024 * 1024
     overwrite_mode: str = "dynamic"
+    feed_keys: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -49,6 +52,7 @@ class Layout:
             REQUIRED: positions(tuple(field.name for field in self.fields if field.required)),
             PARTITIONED: positions(self.partition_by),
             NEEDS_DATE_FILTER: json.dumps(self.needs_date_filter),
+            FEED_KEYS: " ".join(self.feed_keys),
         }
         options = {
             OVERWRITE_OPTION: self.overwrite_mode,
@@ -92,6 +96,7 @@ class Layout:
             needs_date_filter=properties.get(NEEDS_DATE_FILTER) == "true",
             row_group_bytes=int(options.get(ROW_GROUP_OPTION, PARQUET_ROW_GROUP_BYTES)),
             overwrite_mode=options.get(OVERWRITE_OPTION.lower(), "static").lower(),
+            feed_keys=tuple(properties.get(FEED_KEYS, "").split()),
         )
 
     def to_json(self) -> str:
@@ -101,7 +106,7 @@ class Layout:
     def from_json(cls, text: str) -> Self:
         saved = json.loads(text)
         fields = tuple(Field(*field) for field in saved.pop("fields"))
-        return cls(fields, tuple(saved.pop("partition_by")), tuple(saved.pop("cluster_by")), **saved)
+        return cls(fields, **{key: tuple(value) if isinstance(value, list) else value for key, value in saved.items()})
 
 
 def fields(declaration: str) -> tuple[Field, ...]:
@@ -118,7 +123,7 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """Text as an SQL literal. The brace is escaped because Spark would expand `${...}` in a statement."""
+    """Text as an SQL literal. The brace is escaped for sessions that expand `${...}` in a statement."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"
 
 

@@ -1,5 +1,7 @@
 """The layouts of the warehouse's tables."""
 
+from dataclasses import replace
+
 from periapsis.records import CLUSTER_COLUMNS, DATE, FEED_FIELDS, RECORD_FIELDS
 from periapsis.sources.layout import Layout, fields
 
@@ -19,12 +21,22 @@ OBSERVATIONS = Layout(
 # The raw lake. Documents are packed into Parquet files, since a file each would be billions of files.
 
 RAW_DOCUMENTS = Layout(
-    fields("file_name string, run_date date, landed_at timestamp, response_id bigint, payload string"),
+    fields("file_name string, run_date date, landed_at timestamp, response_id bigint, payload string, landing bigint"),
     partition_by=("run_date",),
-    description="Feed documents exactly as they were fetched, one row per file name",
+    description="Feed documents exactly as they were fetched, one row per file name and landing",
     # The text is ten times as large and slow to parse, so even a single day's file should go to many tasks.
     row_group_bytes=2 * 1024 * 1024,
 )
+LAKE_INDEX = Layout(
+    fields("file_name string, run_date date, landing bigint"),
+    cluster_by=("file_name",),
+    description="Where each landing put each name, so that a landing need not open the lake",
+)
+SUPERSEDED = Layout(
+    fields("file_name string, run_date date, landing bigint, replaced_by bigint"),
+    partition_by=("run_date",),
+    description="Documents in the lake or the archive that a later landing has replaced",
+)
 RAW_VERSIONS = Layout(
     fields(
         "file_name string, version int, run_date date, response_id bigint, valid_from timestamp, digest string,"
@@ -69,16 +81,32 @@ STEP_IN_PROGRESS = Layout(
 )
 STEP_APPENDS = Layout(RECORD_FIELDS, description="What the step in progress must leave in the dates it appends to")
 QUALITY_VIOLATIONS = Layout(
-    fields("execution_date date, check_name string, row_count bigint")
+    fields("execution_date date, scope string, check_name string, row_count bigint")
     + tuple(field._replace(required=False) for field in RECORD_FIELDS),
-    partition_by=("execution_date",),
+    partition_by=("execution_date", "scope"),
     cluster_by=("check_name",),
     description="One row per violation; a duplicate has only its object, date and number of rows",
 )
 QUALITY_REPORTS = Layout(
-    fields("execution_date date, check_name string, violations bigint, passed boolean"),
+    fields("execution_date date, scope string, check_name string, violations bigint, passed boolean"),
+    partition_by=("execution_date", "scope"),
+    description="Pass or fail of each quality check, on the whole table or on a range of dates",
+)
+RUN_CHECKS = Layout(
+    fields(
+        "execution_date date, status string, required_violations bigint, negative_violations bigint,"
+        "diameter_violations bigint, duplicate_violations bigint, load_violations bigint, passed boolean,"
+        "table_rows bigint, records_loaded bigint, final_date_rows bigint"
+    ),
     partition_by=("execution_date",),
-    description="Pass or fail of each quality check",
+    description="The whole table's quality right after each run of a catch-up",
+)
+FILE_REPORTS = Layout(
+    fields(
+        "file_name string, run_date date, file_bytes bigint, reject_count bigint, flat_rows bigint, status string,"
+        "final_date_rows bigint"
+    ),
+    description="Every file of the latest load from a folder, with the outcome of its date",
 )
 BATCH_VERDICTS = Layout(
     fields(
@@ -95,7 +123,10 @@ MODEL_REPORTS = Layout(
 
 # Summaries.
 
-DAILY_SUMMARY = Layout(
+# A fingerprint of the table's files that a date's row was computed from.
+_SOURCE = fields("source_files string")
+
+STREAMED_SUMMARY = Layout(
     fields(
         "observation_date date, total_observations bigint, unique_neos bigint,"
         "hazardous_count bigint, non_hazardous_count bigint, sentry_count bigint, non_sentry_count bigint,"
@@ -109,8 +140,9 @@ DAILY_SUMMARY = Layout(
     partition_by=(DATE,),
     description="Figures per date for dashboards",
 )
+DAILY_SUMMARY = replace(STREAMED_SUMMARY, fields=STREAMED_SUMMARY.fields + _SOURCE)
 DAILY_SKETCHES = Layout(
-    fields("observation_date date, row_count bigint, objects binary, hazardous_objects binary"),
+    fields("observation_date date, row_count bigint, objects binary, hazardous_objects binary") + _SOURCE,
     partition_by=(DATE,),
     description="Mergeable sketches of each date's objects",
 )
@@ -131,10 +163,10 @@ STREAMED_REJECTS = Layout(
     description="Responses, documents and entries that a stream set aside",
 )
 RELOADED_RECORDS = Layout(
-    fields("file_name string, run_date date, response_id bigint") + FEED_FIELDS,
+    fields("file_name string, run_date date, response_id bigint") + FEED_FIELDS + _BATCH,
     partition_by=("run_date",),
     cluster_by=(DATE,),
-    description="Rows of the latest fetch of each file",
+    description="Rows of the latest fetch of each file, and until a compaction those of earlier fetches",
 )
 APPLIED_FETCHES = Layout(
     fields("file_name string, run_date date, fetched_at timestamp, response_id bigint") + _BATCH,
@@ -161,7 +193,7 @@ LATEST_APPROACHES = Layout(
     FEED_FIELDS + fields("message_id bigint, published_at timestamp, approach_no int"),
     partition_by=(DATE,),
     cluster_by=CLUSTER_COLUMNS,
-    description="The latest published state of each approach",
+    description="The latest published state of each approach, and until a compaction earlier ones",
 )
 ALERT_EVIDENCE = Layout(
     fields("neo_id string, observation_date date, message_id bigint, published_at timestamp, distance double"),
@@ -176,16 +208,7 @@ HAZARD_ALERTS = Layout(
     partition_by=(DATE,),
     description="Close passes of Earth by hazardous objects, one per object and date",
 )
-DELIVERY_LEDGER = Layout(
-    fields(
-        "message_id bigint, published_at timestamp, published_on date, deliveries bigint, messages bigint,"
-        "malformed_messages bigint, approach_rows bigint, required_rows bigint, negative_rows bigint,"
-        "diameter_rows bigint"
-    )
-    + _BATCH,
-    partition_by=("published_on",),
-    description="What each message added to its quality window in each micro-batch",
-)
+DELIVERY_LEDGER = replace(MESSAGE_LEDGER, description="Messages that were counted in their quality window")
 QUALITY_WINDOWS = Layout(
     fields(
         "published_on date, window_start timestamp, deliveries bigint, messages bigint, malformed_messages bigint,"
@@ -194,3 +217,8 @@ QUALITY_WINDOWS = Layout(
     partition_by=("published_on",),
     description="Health of the message stream per window of publication time",
 )
+WINDOW_INCREMENTS = Layout(
+    QUALITY_WINDOWS.fields + _BATCH,
+    partition_by=("published_on",),
+    description="What each micro-batch added to each quality window",
+)

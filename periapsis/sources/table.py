@@ -4,16 +4,18 @@ Every change is a Spark write or an SQL statement, so a lost executor leaves no
 Like any plain Parquet table, one takes a single writer at a time.
 """
 
-import re
+import json
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from periapsis.functions.dates import Dates, date_sql, distinct_dates, is_one_of
 from periapsis.records import Field
-from periapsis.sources import files
-from periapsis.sources.layout import Layout, column_definition, quoted, text_literal
+from periapsis.sources import files, sql_guard
+from periapsis.sources.layout import FEED_KEYS, Layout, column_definition, quoted, text_literal
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -37,6 +39,7 @@ class Table:
         self.name = name
         self.declared = declared
         self._layout_file = layout_file
+        self._rewrite_note = layout_file.removesuffix(".json") + ".rewrite"
 
     @cached_property
     def layout(self) -> Layout:
@@ -58,12 +61,13 @@ class Table:
         """Create the table unless it exists, and tell whether it is new."""
         if self.exists():
             return False
-        self.spark.sql(self.declared.create_statement(self.name))
+        self._define(self.declared.create_statement(self.name))
         self._save(self.declared)
         return True
 
     def recreate(self) -> None:
         """Drop the table with all its rows and create it anew with the declared layout."""
+        self.finish_rewrite()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.create()
 
@@ -75,9 +79,16 @@ class Table:
     def add_column(self, field: Field) -> None:
         """Add a column unless it is there. It is null in the rows stored so far."""
         if field.name not in self.layout.columns:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({column_definition(field)})")
+            self._define(f"ALTER TABLE {self.name} ADD COLUMNS ({column_definition(field)})")
             self._save(self.inspect())
 
+    def add_feed_key(self, key: str) -> None:
+        """Add a text column, and record with the table that loads fill it from the feed's key of that name."""
+        self.add_column(Field(key, "string", f"The text under the feed's key {key}"))
+        keys = text_literal(" ".join(dict.fromkeys([*self.layout.feed_keys, key])))
+        self._define(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{FEED_KEYS}' = {keys})")
+        self._save(self.inspect())
+
     def read(self, first: date | None = None, last: date | None = None, *, full_scan: bool = False) -> DataFrame:
         """The rows from date `first` through `last`. Null-date rows lie in no range."""
         if first is None and last is None and self.layout.needs_date_filter and not full_scan:
@@ -91,14 +102,8 @@ class Table:
 
     def check_statement(self, statement: str) -> None:
         """Refuse an SQL statement that would read this table without a date filter, if the table needs one."""
-        if not self.layout.needs_date_filter:
-            return
-        heading = f".{self.name.replace('`', '').lower()}\n"
-        steps = self.spark.sql(f"EXPLAIN FORMATTED {statement}").first()[0].split("\n\n")
-        for scan in (step for step in steps if ") Scan parquet " in step and heading in step):
-            # Spark adds IS NOT NULL by itself for a join, and that leaves out no date.
-            if not re.search(rf"PartitionFilters:.*(?<!isnotnull\(){self.date_column}#", scan):
-                raise DateFilterRequired(f"The statement reads {self.name} without a filter on {self.date_column}.")
+        if self.layout.needs_date_filter and sql_guard.may_scan_all(self.spark, statement, self.name, self.date_column):
+            raise DateFilterRequired(f"The statement may read {self.name} without a filter on {self.date_column}.")
 
     def read_dates(self, days: Dates) -> DataFrame:
         """The rows of `days`, among which None stands for the null date."""
@@ -112,22 +117,36 @@ class Table:
         values = {row.partition.split("/")[0].partition("=")[2] for row in partitions}
         return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
-    def data_files(self) -> DataFrame:
-        """The date, `file_path`, `file_size` and `file_modification_time` of each file with rows."""
-        details = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
-        return self._scan().where("_metadata.row_index = 0").select(self.date_column, *details)
+    def data_files(self, days: Dates | None = None) -> DataFrame:
+        """The date, `path`, `length` and `modificationTime` of the committed files of `days`, or of all dates.
 
-    def append(self, rows: DataFrame) -> None:
+        This is a fresh listing, which opens no file.
+        """
+        self.create()
+        described = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+        folder, prefix = described["location"], f"{self.date_column}="
+        names = {name for name in files.list_names(self.spark, folder) if name.startswith(prefix)}
+        if days is not None:
+            names &= {f"{prefix}{day or NULL_PARTITION}" for day in days}
+        if not names:
+            nothing = (f"date(NULL) AS {self.date_column}", "'' AS path", "0L AS length", "now() AS modificationTime")
+            return self.spark.range(0).selectExpr(*nothing)
+        paths = [files.without_wildcards(f"{folder}/{name}") for name in names]
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        day = F.regexp_extract("path", f".*/{prefix}([^/]*)", 1).try_cast("date")
+        return listing.select(day.alias(self.date_column), "path", "length", "modificationTime")
+
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add `rows`, matching columns by name. An optional column that they lack is null."""
-        self._write(rows, overwrite=False)
+        self.finish_rewrite()
+        self._write(rows, overwrite=False, rebalance=rebalance)
 
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace the partitions that `rows` fall into, and no others. `rows` may be read from them.
+        """Replace the partitions that `rows` fall into, and no others. For rows read from them, use `rewrite`.
 
         Rows that come straight from a table with the same partitions need no `rebalance`.
         """
-        if (self.layout.partition_by, self.layout.overwrite_mode) != (self.declared.partition_by, "dynamic"):
-            raise WrongLayout(f"As {self.name} is defined, Spark would overwrite all of it.")
+        self.finish_rewrite()
         self._write(rows, overwrite=True, rebalance=rebalance)
 
     def replace_dates(self, rows: DataFrame, days: Dates, row_dates: Dates | None = None) -> set[date | None]:
@@ -137,6 +156,7 @@ class Table:
         and are not rewritten. A caller that knows the `row_dates` saves a pass over `rows`.
         """
         self.create()
+        self.finish_rewrite()
         replaced = set(days)
         filled = distinct_dates(rows, self.date_column) if row_dates is None else set(row_dates)
         is_replaced = is_one_of(self.date_column, replaced)
@@ -149,22 +169,67 @@ class Table:
         self.drop_dates(replaced - filled)
         return replaced | filled
 
+    def rewrite(self, days: Dates, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of `days` by what `change` makes of them, which must have no other dates.
+
+        Spark replaces a partition by a delete and a rename, and a stop between the two would lose rows that
+        have no other copy. So the result is first saved in a spare table, and the dates are noted. Whoever
+        next changes the table finishes a rewrite that was stopped.
+        """
+        self.finish_rewrite()
+        if days:
+            spare = self._spare()
+            spare.recreate()
+            spare.overwrite(change(self.read_dates(days)), rebalance=False)
+            files.write_text(self.spark, self._rewrite_note, json.dumps([day and day.isoformat() for day in days]))
+            self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Copy the saved result of a rewrite into the table, if one is noted. A note that was cut short is none."""
+        noted = files.read_text(self.spark, self._rewrite_note) if files.exists(self.spark, self._rewrite_note) else ""
+        if noted.endswith("]"):
+            days, spare = {day and date.fromisoformat(day) for day in json.loads(noted)}, self._spare()
+            self._write(spare.read(), overwrite=True)
+            self._drop(days - distinct_dates(spare.read(), self.date_column))
+            files.write_text(self.spark, self._rewrite_note, "")
+            spare.clear()
+
     def delete(self, condition: str) -> None:
         """Delete the rows that meet an SQL condition, by rewriting the dates that have any."""
+        self.finish_rewrite()
         days = distinct_dates(self.read(full_scan=True).where(condition), self.date_column)
-        self.replace_dates(self.read_dates(days).where(f"({condition}) IS NOT TRUE"), days)
+        self.rewrite(days, lambda rows: rows.where(f"({condition}) IS NOT TRUE"))
 
     def drop_dates(self, days: Dates) -> None:
         """Drop the partitions of `days` with their rows, in one statement."""
-        stored = set(days) & self.dates() if days else ()
-        if stored:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specs(stored))}")
+        self.finish_rewrite()
+        self._drop(days)
+
+    def drop_partition(self, day: date, value: str) -> None:
+        """Drop one partition of a table that has a second partition column after the date."""
+        self.finish_rewrite()
+        spec = f"{self.date_column} = {date_sql(day)}, {self.layout.partition_by[1]} = {text_literal(value)}"
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
 
     def clear(self) -> None:
         """Delete all rows of an unpartitioned table."""
         if self.exists():
             self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
+    def _define(self, statement: str) -> None:
+        if "${" in statement and self.spark.conf.get("spark.sql.variable.substitute") != "false":
+            raise ValueError("A name holds '${', so spark.sql.variable.substitute must be false.")
+        self.spark.sql(statement)
+
+    def _spare(self) -> "Table":
+        name, layout_file = self.name.removesuffix("`"), self._layout_file.removesuffix(".json")
+        return Table(self.spark, f"{name}_spare`", Layout(self.layout.fields), f"{layout_file}_spare.json")
+
+    def _drop(self, days: Dates) -> None:
+        stored = set(days) & self.dates() if days else ()
+        if stored:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(self._specs(stored))}")
+
     def _specs(self, days: Dates) -> list[str]:
         return [f"PARTITION ({self.date_column} = {date_sql(day)})" for day in days]
 
@@ -174,6 +239,8 @@ class Table:
 
     def _write(self, rows: DataFrame, overwrite: bool, rebalance: bool = True) -> None:
         layout = self.layout
+        if overwrite and (layout.partition_by, layout.overwrite_mode) != (self.declared.partition_by, "dynamic"):
+            raise WrongLayout(f"As {self.name} is defined, Spark would overwrite all of it.")
         given = set(rows.columns)
         if unknown := given - set(layout.columns):
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}.")

@@ -32,6 +32,8 @@ class Warehouse:
 
         self.lake = self.table("lake", schemas.RAW_DOCUMENTS)
         self.archive = self.table("archive", schemas.RAW_DOCUMENTS)
+        self.lake_index = self.table("lake_index", schemas.LAKE_INDEX)
+        self.superseded = self.table("superseded", schemas.SUPERSEDED)
         self.raw_versions = self.table("raw_versions", schemas.RAW_VERSIONS)
         self.unlanded_responses = self.table("unlanded_responses", schemas.UNLANDED_RESPONSES)
 
@@ -44,12 +46,14 @@ class Warehouse:
         self.step_appends = self.table("step_appends", schemas.STEP_APPENDS)
         self.quality_violations = self.table("quality_violations", schemas.QUALITY_VIOLATIONS)
         self.quality_reports = self.table("quality_reports", schemas.QUALITY_REPORTS)
+        self.run_checks = self.table("run_checks", schemas.RUN_CHECKS)
+        self.file_reports = self.table("file_reports", schemas.FILE_REPORTS)
         self.batch_verdicts = self.table("batch_verdicts", schemas.BATCH_VERDICTS)
         self.model_reports = self.table("model_reports", schemas.MODEL_REPORTS)
 
         self.streamed_records = self.table("streamed_records", schemas.STREAMED_RECORDS)
         self.streamed_rejects = self.table("streamed_rejects", schemas.STREAMED_REJECTS)
-        self.streamed_summary = self.table("streamed_summary", schemas.DAILY_SUMMARY)
+        self.streamed_summary = self.table("streamed_summary", schemas.STREAMED_SUMMARY)
         self.reloaded_records = self.table("reloaded_records", schemas.RELOADED_RECORDS)
         self.reload_rejects = self.table("reload_rejects", schemas.STREAMED_REJECTS)
         self.applied_fetches = self.table("applied_fetches", schemas.APPLIED_FETCHES)
@@ -60,6 +64,7 @@ class Warehouse:
         self.alert_evidence = self.table("alert_evidence", schemas.ALERT_EVIDENCE)
         self.hazard_alerts = self.table("hazard_alerts", schemas.HAZARD_ALERTS)
         self.delivery_ledger = self.table("delivery_ledger", schemas.DELIVERY_LEDGER)
+        self.window_increments = self.table("window_increments", schemas.WINDOW_INCREMENTS)
         self.quality_windows = self.table("quality_windows", schemas.QUALITY_WINDOWS)
 
     @classmethod
@@ -97,7 +102,7 @@ class Warehouse:
             known = files.qualified(self.spark, self.spark.catalog.getDatabase(database).locationUri)
             if known != self.location:
                 raise ValueError(f"The database {database} is kept in {known}, not in {self.location}.")
-        elif layout_files := files.list_names(self.spark, self._layouts):
+        elif layout_files := [name for name in files.list_names(self.spark, self._layouts) if name.endswith(".json")]:
             self._restore([name.removesuffix(".json") for name in layout_files])
         else:
             self.spark.sql(f"CREATE DATABASE {database} LOCATION {text_literal(self.location)}")

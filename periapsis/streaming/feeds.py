@@ -1,16 +1,17 @@
 """Streams of whole feed documents."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from periapsis.functions.dates import distinct_dates
+from periapsis.functions.dates import Dates, distinct_dates
 from periapsis.operators import feed, responses
-from periapsis.operators.keyed import with_key_in
+from periapsis.operators.keyed import latest, with_key_in
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
 from periapsis.streaming import runner
 
@@ -33,51 +34,56 @@ def ingest_documents(warehouse: Warehouse, documents: DataFrame, every: str | No
 
 
 def reload_files(warehouse: Warehouse, fetched: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep in `reloaded_records` the rows of each file's latest usable response, in whatever order they arrive.
+    """Keep the rows of each file's latest usable response, in whatever order they arrive, for `reloaded_rows`.
 
-    The table is partitioned by run date, where all rows of a file lie together. Only dates in which
-    a file is replaced are rewritten; new files are appended.
+    A micro-batch only appends its own rows and notes its fetches, so its work doesn't depend on what is
+    stored. Readers leave out the fetches that have been overtaken, and `compact_reloads` removes their rows.
     """
-    applied, quarantine = warehouse.applied_fetches, warehouse.reload_rejects
+    table, applied, quarantine = warehouse.reloaded_records, warehouse.applied_fetches, warehouse.reload_rejects
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             judged = scratch.keep(responses.judge(spread(batch)).withColumn("batch_id", F.lit(batch_id)))
-            earlier = with_key_in(applied.read(), judged, "file_name")
-            parsed = scratch.keep(feed.parse_documents(_newer_fetches(responses.winners(judged), earlier)))
+            parsed = scratch.keep(feed.parse_documents(responses.usable(judged)))
             concurrently(
                 warehouse.spark,
-                lambda: _replace_files(warehouse.reloaded_records, parsed),
-                lambda: applied.append(parsed.select(*applied.declared.columns).distinct()),
+                lambda: table.append(feed.records(parsed, "file_name", "run_date", "response_id", "batch_id")),
+                lambda: applied.append(responses.usable(judged).select(*applied.declared.columns)),
                 lambda: quarantine.append(_set_aside(judged, parsed)),
             )
 
-    return runner.start(fetched, warehouse.checkpoint("reloaded_records"), store, every, [applied, quarantine])
+    return runner.start(fetched, warehouse.checkpoint("reloaded_records"), store, every, [table, applied, quarantine])
 
 
-def _newer_fetches(winners: DataFrame, applied: DataFrame) -> DataFrame:
-    """The `winners` that come after every `applied` fetch of their file, with the run date that it had until now."""
-    order = ", ".join(responses.FETCH_ORDER)
-    current = applied.groupBy("file_name").agg(F.expr(f"max(struct(struct({order}) AS place, run_date)) AS current"))
-    return (
-        winners.join(current, "file_name", "left")
-        .where(f"current IS NULL OR struct({order}) > current.place")
-        .selectExpr("* EXCEPT (current)", "current.run_date AS old_run_date")
-    )
+def reloaded_rows(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The rows of each file's latest usable fetch, for all run dates or for a range."""
+    overtaken = _overtaken(warehouse, warehouse.applied_fetches.read(first, last))
+    return _without(warehouse.reloaded_records.read(first, last), overtaken).drop("batch_id")
+
+
+def compact_reloads(warehouse: Warehouse, days: Dates) -> None:
+    """Remove the overtaken fetches of some run dates, first their rows and then their notes."""
+    applied = warehouse.applied_fetches
+    applied.finish_rewrite()
+    with Scratch(warehouse.spark) as scratch:
+        overtaken = scratch.keep(_overtaken(warehouse, applied.read_dates(days)))
+        wasteful = distinct_dates(overtaken, "run_date")
+        for table in (warehouse.reloaded_records, applied):
+            table.rewrite(wasteful, lambda rows: _without(rows, overtaken))
+
+
+def _overtaken(warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
+    """Those of `fetches` whose file has a later one, under whatever run date."""
+    rivals = with_key_in(warehouse.applied_fetches.read(), fetches, "file_name")
+    return _without(fetches, latest(rivals, ["file_name"], responses.FETCH_ORDER))
 
 
-def _replace_files(table: Table, parsed: DataFrame) -> None:
-    """Replace all rows of the files in `parsed`, where every file has a row even if it gives no record."""
-    names = parsed.select("file_name").distinct()
-    # A failed try of the same micro-batch may have left rows in the new run dates as well.
-    places = distinct_dates(parsed.selectExpr("explode(array(run_date, old_run_date)) AS day"), "day")
-    outdated = distinct_dates(table.read_dates(places).join(names, "file_name", "left_semi"), "run_date")
-    kept = table.read_dates(outdated).join(names, "file_name", "left_anti")
-    table.replace_dates(kept.unionByName(feed.records(parsed, "file_name", "run_date", "response_id")), outdated)
+def _without(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+    return rows.join(fetches.select("response_id"), "response_id", "left_anti").select(*rows.columns)
 
 
 def _set_aside(judged: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The unusable responses, and the malformed documents and entries of those that were applied."""
+    """The unusable responses, and the malformed documents and entries of the others."""
     carried = ("response_id", "batch_id")
     unusable = judged.where("reason IS NOT NULL").selectExpr(
         "file_name", "run_date", "'response' AS level", "reason", "payload AS raw_content", *carried

@@ -2,20 +2,24 @@
 
 A message or its repeat can be any time late, so no watermark could ever clear Spark's own
 deduplication state. These jobs keep no such state. What they must remember is in tables
-partitioned by day, of which a micro-batch reads only the days that it touches.
+partitioned by day, of which a micro-batch reads only the days that it touches. What a micro-batch
+shuffles and writes follows its own size, not that of the stored day.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from periapsis.functions.dates import Dates, distinct_dates, utc_date
 from periapsis.operators import approaches, feed, quality
-from periapsis.operators.keyed import latest
+from periapsis.operators.keyed import latest, with_key_in
 from periapsis.records import APPROACH_KEY, DATE, HAS_OBJECT_AND_DATE
 from periapsis.session import concurrently
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
+from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
 from periapsis.streaming import runner
 
@@ -36,7 +40,7 @@ def ingest_messages(warehouse: Warehouse, messages: DataFrame, every: str | None
     table, ledger, quarantine = warehouse.message_records, warehouse.message_ledger, warehouse.message_quarantine
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.read_dates(_publication_days(batch))
+        seen = _seen_before(ledger, batch, _publication_days(batch))
         fresh = _distinct_messages(batch, batch_id).join(seen, "message_id", "left_anti").drop("deliveries")
         with Scratch(warehouse.spark) as scratch:
             parsed = scratch.keep(feed.parse_messages(fresh))
@@ -53,22 +57,32 @@ def ingest_messages(warehouse: Warehouse, messages: DataFrame, every: str | None
 
 
 def track_latest_approaches(warehouse: Warehouse, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the last published row of each approach in `latest_approaches`.
+    """Upsert the last published row of each approach, for `latest_approaches` to read.
 
-    Taking the latest is indifferent to order and to repeats, so the table is all that is remembered.
+    A micro-batch appends its own winners and reads nothing. Taking the latest is indifferent to order
+    and to repeats, so readers and `compact_latest` can do the rest, and a failed try does no harm.
     """
-    table = warehouse.latest_approaches
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            rows = feed.records(feed.parse_messages(spread(batch)), *REVISION_ORDER)
-            arrived = scratch.keep(rows).where(approaches.HAS_KEY)
-            stored = table.read_dates(distinct_dates(arrived, DATE))
-            table.overwrite(latest(stored.unionByName(arrived), APPROACH_KEY, REVISION_ORDER))
+            arrived = scratch.keep(feed.records(feed.parse_messages(spread(batch)), *REVISION_ORDER))
+            warehouse.latest_approaches.append(_last_revisions(arrived.where(approaches.HAS_KEY)))
 
     return runner.start(messages, warehouse.checkpoint("latest_approaches"), store, every)
 
 
+def latest_approaches(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The current state of each approach, for all dates or for a range."""
+    return _last_revisions(warehouse.latest_approaches.read(first, last))
+
+
+def compact_latest(warehouse: Warehouse, days: Dates) -> None:
+    """Remove the outdated revisions of some dates. Only dates that have any are rewritten."""
+    table = warehouse.latest_approaches
+    table.finish_rewrite()
+    table.rewrite(distinct_dates(approaches.repeated_keys(table.read_dates(days)), DATE), _last_revisions)
+
+
 def raise_hazard_alerts(
     warehouse: Warehouse, messages: DataFrame, every: str | None = None, within_au: float = 0.05
 ) -> StreamingQuery:
@@ -108,33 +122,38 @@ def watch_quality(
     """Count deliveries, messages, rejects and failed row checks per window of publication time in `quality_windows`."""
     if 24 * 60 % window_minutes:
         raise ValueError("Windows must divide the day evenly.")
-    ledger = warehouse.delivery_ledger
-    window_start = F.window("published_at", f"{window_minutes} minutes").start
+    ledger, increments = warehouse.delivery_ledger, warehouse.window_increments
+    window_start = F.window("published_at", f"{window_minutes} minutes").start.alias("window_start")
+    once, is_new_row = "coalesce(approach_no, 1) = 1", "is_repeat IS NULL AND approach_no IS NOT NULL"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         days = _publication_days(batch)
-        seen = ledger.read_dates(days).where("messages = 1")
-        delivered = _distinct_messages(batch, batch_id).join(
-            seen.selectExpr("message_id", "true AS is_repeat"), "message_id", "left"
-        )
-        is_new_row = "is_repeat IS NULL AND approach_no IS NOT NULL"
-        ledger.append(
-            feed.parse_messages(delivered)
-            .groupBy("message_id", "published_at", "published_on", "batch_id", "deliveries")
-            .agg(
-                F.expr("max(int(is_repeat IS NULL)) AS messages"),
+        repeats = _seen_before(ledger, batch, days).withColumn("is_repeat", F.lit(True))
+        with Scratch(warehouse.spark) as scratch:
+            delivered = _distinct_messages(batch, batch_id).join(repeats, "message_id", "left")
+            parsed = scratch.keep(feed.parse_messages(delivered))
+            added = parsed.groupBy("published_on", "batch_id", window_start).agg(
+                F.expr(f"sum(if({once}, deliveries, 0)) AS deliveries"),
+                F.expr(f"count_if(is_repeat IS NULL AND {once}) AS messages"),
                 F.expr("count_if(is_repeat IS NULL AND reason IS NOT NULL) AS malformed_messages"),
                 F.expr(f"count_if({is_new_row}) AS approach_rows"),
                 *quality.row_check_counts(among=is_new_row),
             )
-        )
-        warehouse.quality_windows.overwrite(
-            ledger.read_dates(days)
-            .groupBy("published_on", window_start.alias("window_start"))
-            .agg(*(F.sum(name).alias(name) for name in WINDOW_COUNTS))
-        )
+            fresh = parsed.where(f"is_repeat IS NULL AND {once}").select(*ledger.declared.columns)
+            concurrently(warehouse.spark, lambda: ledger.append(fresh), lambda: increments.append(added))
+        windows = increments.read_dates(days).groupBy("published_on", "window_start")
+        warehouse.quality_windows.overwrite(windows.agg(*(F.sum(name).alias(name) for name in WINDOW_COUNTS)))
+
+    return runner.start(messages, warehouse.checkpoint("quality_windows"), store, every, [ledger, increments])
+
+
+def _last_revisions(rows: DataFrame) -> DataFrame:
+    return latest(rows, APPROACH_KEY, REVISION_ORDER)
+
 
-    return runner.start(messages, warehouse.checkpoint("quality_windows"), store, every, [ledger])
+def _seen_before(ledger: Table, batch: DataFrame, days: Dates) -> DataFrame:
+    """The batch's ids that a ledger holds. The ledger is cut down to them before any shuffle."""
+    return with_key_in(ledger.read_dates(days).select("message_id"), batch, "message_id")
 
 
 def _publication_days(batch: DataFrame) -> Dates:

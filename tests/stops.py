@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 
@@ -25,3 +26,16 @@ def stopped(table: Table, method: str, when: str = "after") -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(table, method, stopping)
         yield
+
+
+@contextmanager
+def stopped_in_commit(table: Table, day: date) -> Iterator[None]:
+    """Expect the block to fail in its first write to a table, when `day` is deleted and its new files aren't there."""
+
+    def stopping(*args, **kwargs):
+        table._drop([day])
+        raise Stop("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(table, "_write", stopping)
+        yield

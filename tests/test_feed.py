@@ -1,6 +1,7 @@
 """What the loader makes of absent keys, nulls and wrong values. The broken JSON is made up for these tests."""
 
 import json
+import re
 from random import Random
 
 import pytest
@@ -186,21 +187,31 @@ def test_schema_drift_follows_any_depth(spark):
     assert tuple(found[".".join(["k[]"] * 40)].values())[1:] == ("number", 3, 2, DAY, day(3))
 
 
-def test_plain_json_files_are_read_by_their_dated_names(spark, tmp_path):
-    (tmp_path / "2025-10-29").mkdir()
-    (tmp_path / "2025-10-28.json").write_text(payload(entry()))
-    (tmp_path / "2025-10-29" / "0001.json").write_text("{}")
-    (tmp_path / "notes.txt").write_text("no feed")
-    first = ("2025-10-28.json", DAY, payload(entry()))
-    columns = ("file_name", "run_date", "payload")
-    assert set(bag(json_files.read_documents(spark, str(tmp_path)), *columns)) == {
-        first,
-        ("2025-10-29/0001.json", day(1), "{}"),
-    }
-    assert set(bag(json_files.read_documents(spark, str(tmp_path), [DAY]), *columns)) == {first}
+def test_schema_drift_takes_any_key_and_stays_in_the_jvm(spark):
+    documents = frame(spark, "raw_feeds", [document("a", payload({"\ud800": None, "": {"a b": [True, "1", {}]}}))])
+    drift = feed_drift.schema_drift(documents)
+    elements = {(".a b[]", json_type) for json_type in ("boolean", "string", "object")}
+    assert set(bag(drift, "path", "json_type")) == {("?", "null"), ("", "object"), (".a b", "array"), *elements}
+    assert not re.search("Python|Arrow|Pandas", drift._jdf.queryExecution().executedPlan().toString())
+
+
+def test_json_beyond_the_limits_of_the_parser_is_rejected_as_such(spark):
+    def documents(digits, key, levels, text):
+        values = ["1" * digits, f'{{"{"k" * key}": 0}}', "[" * levels + "]" * levels, f'"{"x" * text}"']
+        return frame(spark, "raw_feeds", [document("a", f'{{"unknown": {value}}}') for value in values])
 
+    assert bag(feed.parse_documents(documents(1_000, 50_000, 998, 10_000_000)), "reason") == {(None,): 4}
+    beyond = feed.parse_documents(documents(1_001, 50_001, 999, 21_000_000)).select("reason")
+    assert bag(beyond, "reason") == {("not valid JSON, or beyond the limits of the parser",): 4}
 
-def test_a_json_file_without_a_date_is_an_error(spark, tmp_path):
-    (tmp_path / "feed.json").write_text("{}")
-    with pytest.raises(Exception, match="No run date"):
-        json_files.read_documents(spark, str(tmp_path)).collect()
+
+def test_plain_json_files_are_read_by_their_dated_names(spark, tmp_path):
+    folder = tmp_path / "feed [é] 2024-01-01"
+    (folder / "2025-10-29").mkdir(parents=True)
+    files = [("2025-10-28.json", DAY, payload(entry())), ("notes.txt", None, "no feed")]
+    files += [("2025-10-29/a b+é%20.json", day(1), "{}"), ("2025-10-29/漢 +%.json", day(1), "")]
+    for name, _, text in files:
+        (folder / name).write_text(text)
+    columns = ("file_name", "run_date", "payload")
+    assert bag(json_files.read_documents(spark, str(folder)), *columns) == dict.fromkeys(files, 1)
+    assert set(bag(json_files.read_documents(spark, str(folder), DAY, DAY), *columns)) == set(files[:2])

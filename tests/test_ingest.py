@@ -2,7 +2,8 @@
 
 import pytest
 
-from periapsis.plans import catchup, checks, ingest, lake, loading, summaries
+from periapsis.plans import catchup, checks, ingest, json_import, lake, loading, maintenance, summaries
+from periapsis.sources.warehouse import Warehouse
 from tests.builders import DAY, NOON, bag, day, document, entry, files_of, frame, load_run, minute, payload, record
 from tests.stops import stopped
 
@@ -112,4 +113,68 @@ def test_a_catchup_ends_the_same_wherever_it_was_stopped(spark, warehouse, table
 
     own_dates = {("1001", day(offset)): 1 for offset in range(3)}
     assert ids_by_date(warehouse) == own_dates | {("early", day(2)): 1, ("1001", day(-1)): 3, ("1001", None): 7}
-    assert catchup.resume(warehouse, load_runs, DAY, day(3)) == []
+    assert catchup.resume(warehouse, load_runs, DAY, day(3)).reports == []
+
+
+JOBS = {
+    "daily": lambda warehouse: ingest.run_day(warehouse, DAY),
+    "backfill": ingest.backfill,
+    "resume": lambda warehouse: catchup.resume(warehouse, frame(warehouse.spark, "load_runs", []), DAY, day(1)),
+    "rebuild": ingest.rebuild,
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_every_job_checks_the_whole_table(spark, warehouse, job):
+    bad = record(observation_date=day(-9), miss_distance_km=-1.0)
+    stock(spark, warehouse, [bad], [document("a", payload(entry({"absolute_magnitude_h": None})))])
+    expected = {"required_fields": 1} | ({} if job == "rebuild" else {"non_negative": 1})
+    assert JOBS[job](warehouse).failed_checks == expected
+    stored = warehouse.quality_reports.read_dates([DAY]).where("scope = 'table' AND NOT passed")
+    assert dict(stored.select("check_name", "violations").collect()) == expected
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_every_job_notices_a_lost_row(spark, warehouse, monkeypatch, job):
+    stock(spark, warehouse, [], [document("a", payload(entry(), entry(on=None), entry(on=None)))])
+    append = warehouse.observations.append
+    monkeypatch.setattr(warehouse.observations, "append", lambda rows: append(rows.distinct()))
+    with pytest.raises(ingest.LoadMismatch):
+        JOBS[job](warehouse)
+    assert warehouse.load_reports.read().isEmpty()
+
+
+def test_a_ranged_check_is_stored_beside_the_whole_one(spark, warehouse):
+    stock(spark, warehouse, [record(), record(observation_date=None)], [])
+    assert checks.check_table(warehouse, DAY) == {"required_fields": 1}
+    assert checks.check_table(warehouse, DAY, first=DAY) == {}
+    reports = bag(warehouse.quality_reports.read(), "scope", "passed")
+    assert reports == {("table", False): 1, ("table", True): 4, (f"{DAY}..", True): 5}
+    assert warehouse.quality_violations.read().count() == 1
+
+
+@pytest.mark.parametrize("job", ["daily", "resume"])
+def test_an_added_column_survives_a_reload_in_a_new_session(spark, warehouse, job):
+    classed = [entry({"orbit_class": value}, neo_id) for neo_id, value in (("old", "inner"), (None, ""), ("odd", 5))]
+    stock(spark, warehouse, [OLD], [document("a", payload(*classed, entry({"orbit_class": "outer"}, on=None)))])
+    maintenance.add_feed_column(warehouse.observations, lake.read_documents(warehouse), "orbit_class")
+    reopened = Warehouse(spark, warehouse.location, f"reopened_for_{job}")
+    JOBS[job](reopened)
+    stored = bag(reopened.observations.read(full_scan=True), "neo_id", "orbit_class")
+    assert stored == {("old", "inner"): 1, (None, ""): 1, ("odd", None): 1, ("1001", "outer"): 1}
+
+
+def test_an_empty_file_fails_its_day_and_every_file_is_reported(spark, warehouse, tmp_path):
+    good = payload(entry(on=day(1)))
+    texts = {f"{DAY}.json": "", f"{DAY} b.json": good, f"{day(1)}.json": good, "2025-02-30.json": good}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    stock(spark, warehouse, [OLD], [])
+    json_import.load_folder(warehouse, str(tmp_path))
+    assert ids_by_date(warehouse) == {("old", DAY): 1, ("1001", day(1)): 1}
+    assert set(warehouse.file_reports.read().collect()) == {
+        (f"{DAY}.json", DAY, 0, 1, 0, "failed", 1),
+        (f"{DAY} b.json", DAY, len(good), 0, 1, "failed", 1),
+        (f"{day(1)}.json", day(1), len(good), 0, 1, "loaded", 1),
+        ("2025-02-30.json", None, len(good), 0, 1, "undated", None),
+    }

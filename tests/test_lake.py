@@ -5,8 +5,11 @@ from random import Random
 
 import pytest
 
+from periapsis.operators.feed import NOT_JSON
 from periapsis.plans import lake
+from periapsis.sources.inputs import spread
 from tests.builders import DAY, bag, day, dicts, document, files_of, frame, minute, response
+from tests.measuring import measured
 from tests.stops import stopped
 
 
@@ -17,7 +20,7 @@ def put(spark, warehouse, *documents):
 def test_landing_overwrites_by_name_and_reports_the_rest(spark, warehouse):
     put(spark, warehouse, document("a", "0"), document("b", "0"))
     put(spark, warehouse, document("c", "0", day(1)), document("d", "0", day(2)))
-    untouched = files_of(warehouse.lake, day(2))
+    untouched = files_of(warehouse.lake, DAY, day(1), day(2))
     fetched = [
         response(1, "a", "1"),
         response(2, "a", " 2 ", fetched_at=minute(1)),
@@ -28,7 +31,7 @@ def test_landing_overwrites_by_name_and_reports_the_rest(spark, warehouse):
     ]
     for _ in range(2):
         lake.land(warehouse, frame(spark, "feed_responses", fetched))
-        assert sorted(bag(warehouse.lake.read(), "file_name", "run_date", "payload").elements()) == [
+        assert sorted(bag(lake.read_documents(warehouse), "file_name", "run_date", "payload").elements()) == [
             ("a", DAY, " 2 "),
             ("b", DAY, "0"),
             ("c", DAY, "5"),
@@ -36,9 +39,37 @@ def test_landing_overwrites_by_name_and_reports_the_rest(spark, warehouse):
             ("e", day(3), "6"),
         ]
         reasons = bag(warehouse.unlanded_responses.read(), "response_id", "reason")
-        assert reasons == {(1, "superseded"): 1, (3, "not valid JSON"): 1, (4, "status 503"): 1}
-    assert files_of(warehouse.lake, day(2)) == untouched
-    assert day(1) not in warehouse.lake.dates()
+        assert reasons == {(1, "superseded"): 1, (3, NOT_JSON): 1, (4, "status 503"): 1}
+    assert all(file.exists() for file in untouched)
+    assert lake.run_dates(warehouse) == [DAY, day(2), day(3)]
+
+    current, quiet = bag(lake.read_documents(warehouse), "file_name", "payload"), files_of(warehouse.lake, day(2))
+    lake.purge(warehouse, [day(offset) for offset in range(4)])
+    assert bag(warehouse.lake.read(), "file_name", "payload") == current
+    assert files_of(warehouse.lake, day(2)) == quiet
+    assert day(1) not in warehouse.lake.dates() and not warehouse.superseded.dates()
+
+
+@pytest.mark.parametrize("table", ["superseded", "lake"])
+def test_a_landing_that_was_stopped_changes_nothing(spark, warehouse, table):
+    put(spark, warehouse, document("a", "1"), document("b", "1"))
+    with stopped(getattr(warehouse, table), "append"):
+        put(spark, warehouse, document("a", "2"), document("b", "2", day(1)))
+    assert lake.run_dates(warehouse) == [DAY]
+    put(spark, warehouse, document("a", "3"))
+    assert bag(lake.read_documents(warehouse), "file_name", "payload") == {("a", "3"): 1, ("b", "1"): 1}
+
+
+def test_a_name_is_current_in_one_tier_only(spark, warehouse):
+    put(spark, warehouse, document("a", "1"), document("b", "1"))
+    lake.archive(warehouse, as_of=day(31))
+    put(spark, warehouse, document("a", "22", day(1)))
+    assert bag(lake.read_documents(warehouse, [DAY]), "file_name") == {("b",): 1}
+    assert sorted(lake.tier_report(warehouse).collect()) == [(DAY, "archive", 1, 1), (day(1), "standard", 1, 2)]
+    documents = lake.read_documents(warehouse)
+    with measured(spark) as work:
+        spread(documents)
+    assert not work
 
 
 def test_versions_of_a_much_fetched_file_are_numbered_across_slices_and_runs(spark, warehouse):

@@ -7,8 +7,10 @@ import pytest
 from periapsis.operators import runs, summary
 from periapsis.plans import loading, summaries
 from periapsis.records import APPROACH_KEY
+from periapsis.sources.warehouse import Warehouse
 from tests.builders import DAY, bag, day, dicts, files_of, frame, load_run, minute, record
 from tests.odd_tables import odd_record
+from tests.stops import stopped_in_commit
 
 
 def one_by_one(table, staged, load_runs, merge):
@@ -109,7 +111,7 @@ def test_a_refresh_rewrites_touched_dates_and_drops_emptied_ones(spark, warehous
 
     off_date_only = staged(1, record(observation_date=day(1)), record(observation_date=None))
     summaries.refresh_published(warehouse, loading.append_runs(table, batches_of(spark, off_date_only, [load_run(1)])))
-    columns = stored.declared.columns
+    columns = summaries.read_summary(warehouse).columns
     assert bag(stored.read(), *columns) == bag(summary.daily_summary(table.read(full_scan=True)), *columns)
     assert stored.dates() == warehouse.daily_sketches.dates() == {day(1), day(2), None}
     assert files_of(stored, day(2)) == untouched
@@ -129,3 +131,25 @@ def test_a_refresh_finds_changes_made_by_plain_sql(spark, warehouse):
     assert bag(stored.read(), "observation_date", "total_observations") == {(DAY, 2): 1, (day(1), 1): 1}
     assert files_of(stored, day(1)) == untouched
     assert summaries.stale_dates(table, stored).isEmpty()
+
+
+def test_a_load_that_commits_after_a_refresh_is_found_without_opening_a_file(spark, warehouse, tmp_path):
+    table = warehouse.observations
+    table.append(frame(spark, "observations", [record(), record(observation_date=None)]))
+    [file] = files_of(table, DAY)
+    written_by_task = tmp_path / "part-slow.parquet"
+    written_by_task.write_text("made up for the test: not Parquet, so reading it would fail")
+    summaries.refresh_summary(warehouse)
+    written_by_task.rename(file.with_name(written_by_task.name))
+    assert summaries.stale_dates(table, warehouse.daily_summary).collect() == [(DAY, "changed")]
+
+
+def test_an_upsert_that_dies_in_its_commit_loses_no_rows(spark, warehouse):
+    table, other, revised, later = warehouse.observations, record(neo_id="2"), record(name="new"), record(neo_id="3")
+    table.append(frame(spark, "observations", [record(), other]))
+    with stopped_in_commit(table, DAY):
+        loading.upsert(warehouse, frame(spark, "staged_records", staged(1, revised)))
+    assert table.read(DAY, DAY).isEmpty()
+    reopened = Warehouse(spark, warehouse.location, "after_the_upsert").observations
+    reopened.append(frame(spark, "observations", [later]))
+    assert bag(reopened.read(DAY, DAY)) == bag([other, revised, later])

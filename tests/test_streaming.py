@@ -6,10 +6,12 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from periapsis.session import overriding
 from periapsis.sources.inputs import SCHEMAS
 from periapsis.streaming import feeds, messages, runner, summary
 from tests.builders import DAY, arrow_table, bag, day, dicts, document, entry, minute, payload, record, response
-from tests.stops import stopped
+from tests.measuring import measured
+from tests.stops import stopped, stopped_in_commit
 
 
 @pytest.fixture
@@ -65,10 +67,13 @@ def test_only_the_latest_fetch_of_a_file_has_rows(warehouse, run_with_failures):
             response(9, "late", rows, http_status=None),
         ],
     ]
-    run_with_failures(feeds.reload_files, "feed_responses", increments, warehouse.reloaded_records, "replace_dates")
-    stored = bag(warehouse.reloaded_records.read(), "file_name", "response_id", "run_date")
+    run_with_failures(feeds.reload_files, "feed_responses", increments, warehouse.reloaded_records)
+    stored = bag(feeds.reloaded_rows(warehouse), "file_name", "response_id", "run_date")
     assert stored == {("late", 5, DAY): 1, ("moved", 7, day(1)): 1}
     assert bag(warehouse.reload_rejects.read(), "response_id", "level") == {(6, "document"): 1, (9, "response"): 1}
+    assert bag(feeds.reloaded_rows(warehouse, DAY, DAY), "file_name") == {("late",): 1}
+    feeds.compact_reloads(warehouse, [DAY, day(1)])
+    assert bag(warehouse.reloaded_records.read(), "file_name", "response_id", "run_date") == stored
 
 
 def test_messages_count_once_however_late(warehouse, run_with_failures):
@@ -79,7 +84,11 @@ def test_messages_count_once_however_late(warehouse, run_with_failures):
 
 def test_a_late_older_message_overwrites_nothing(warehouse, run_with_failures):
     table = warehouse.latest_approaches
-    run_with_failures(messages.track_latest_approaches, "object_messages", DELIVERIES, table, "overwrite")
+    run_with_failures(messages.track_latest_approaches, "object_messages", DELIVERIES, table)
+    assert bag(messages.latest_approaches(warehouse), "name") == {("harmless",): 1}
+    with stopped_in_commit(table, DAY):
+        messages.compact_latest(warehouse, [DAY])
+    messages.compact_latest(warehouse, [DAY])
     assert bag(table.read(), "name") == {("harmless",): 1}
 
 
@@ -100,3 +109,26 @@ def test_the_summary_counts_each_row_once(warehouse, run_with_failures):
     run_with_failures(summary.summarise_rows, "observations", increments, warehouse.streamed_summary, "overwrite")
     columns = ("observation_date", "total_observations", "unique_neos", "avg_miss_distance_km")
     assert bag(warehouse.streamed_summary.read(), *columns) == {(DAY, 4, 1, 2.0): 1, (None, 1, 1, 1234567.25): 1}
+
+
+@pytest.mark.parametrize(
+    "job", [feeds.reload_files, messages.ingest_messages, messages.track_latest_approaches, messages.watch_quality]
+)
+def test_work_for_one_record_does_not_grow_with_the_stored_day(spark, warehouse, tmp_path, job):
+    source = "feed_responses" if job is feeds.reload_files else "object_messages"
+
+    def deliver(*numbers):
+        if job is feeds.reload_files:
+            rows = [response(number, str(number // 2), payload(entry(neo_id=str(number)))) for number in numbers]
+        else:
+            rows = [message(number, 0, {"id": str(number // 2)}) for number in numbers]
+        pq.write_table(arrow_table(source, rows), tmp_path / f"{numbers[0]}.parquet")
+        with measured(spark) as work, overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            job(warehouse, runner.watch_folder(spark, str(tmp_path), SCHEMAS[source])).awaitTermination()
+        return work
+
+    on_empty_day = deliver(1)
+    deliver(*range(2, 6_000, 2))
+    on_full_day = deliver(3_001)
+    assert 0 < on_full_day["written"] <= 1.1 * on_empty_day["written"]
+    assert 0 < on_full_day["shuffled"] <= 1.1 * on_empty_day["shuffled"] + 1_000

@@ -8,6 +8,7 @@ import pytest
 
 from periapsis.plans import layouts, maintenance
 from periapsis.records import CLUSTER_COLUMNS, Field
+from periapsis.session import overriding
 from periapsis.sources.inputs import SCHEMAS
 from periapsis.sources.schemas import OBSERVATIONS
 from periapsis.sources.table import DateFilterRequired, WrongLayout
@@ -54,6 +55,39 @@ def test_sql_with_a_date_filter_runs(warehouse, table, condition, rows):
     assert warehouse.sql(f"SELECT * FROM {table.name} WHERE observation_date {condition}").count() == rows
 
 
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "CREATE TABLE {1}.copy USING parquet AS SELECT * FROM {0}",
+        "INSERT INTO {0} SELECT * FROM {0}",
+        "WITH every AS (SELECT * FROM {0}) INSERT INTO {0} SELECT * FROM every",
+    ],
+)
+def test_a_command_is_judged_by_its_query(warehouse, table, statement):
+    statement = statement.format(table.name, warehouse.database)
+    with pytest.raises(DateFilterRequired):
+        warehouse.sql(statement)
+    assert table.read(full_scan=True).count() == 3
+    warehouse.sql(f"{statement} WHERE observation_date = '{DAY}'")
+
+
+def test_what_cannot_be_inspected_is_refused(warehouse, table):
+    copying = f"INSERT INTO {table.name} SELECT * FROM {table.name}"
+    for statement in (f"CACHE TABLE {table.name}", f"EXECUTE IMMEDIATE '{copying}'", f"BEGIN {copying}; END"):
+        with pytest.raises(DateFilterRequired):
+            warehouse.sql(statement)
+    assert table.read(full_scan=True).count() == warehouse.sql(f"SHOW PARTITIONS {table.name}").count() == 3
+
+
+def test_a_name_that_looks_like_a_variable_is_kept(spark, warehouse):
+    layout = replace(OBSERVATIONS, fields=(*OBSERVATIONS.fields, Field("cost${x}", "double", "${system:java.version}")))
+    table = warehouse.table("costly", layout)
+    table.append(frame(spark, "observations", [record()]))
+    assert table.inspect() == layout and table.read(DAY).columns[-1] == "cost${x}"
+    with overriding(spark, {"spark.sql.variable.substitute": "true"}), pytest.raises(ValueError, match="substitute"):
+        warehouse.table("refused", layout).create()
+
+
 def test_the_catalog_gives_back_the_declared_layout(table):
     assert table.inspect() == OBSERVATIONS
 
