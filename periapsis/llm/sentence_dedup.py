@@ -5,6 +5,8 @@ run that occurs twice, so a run that millions of documents share is one row per
 shuffle. The runs are joined to those places, and only sentence numbers travel back to the texts.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ _SENTENCES = f"regexp_extract_all(coalesce(text, ''), r'{SENTENCE}', 0)"
 _RUN = ("run_high", "run_low")
 
 
-def remove_repeated_sentences(docs: DataFrame, span: int = 3) -> DataFrame:
+def remove_repeated_sentences(docs: DataFrame, span: int = 3, long_run: int = 200) -> DataFrame:
     """Remove the sentences covered by a run of `span` sentences that has occurred before.
 
+    Fewer sentences are a run too as soon as they have `long_run` characters, as in a passage with few stops.
     Before means in a document with a smaller id, or earlier in the same one. Runs are judged on the input
     and compared without the white space around each sentence. `text` becomes what is left; added are
     `n_sentences` and `removed`, the numbers of the removed sentences from 0.
@@ -34,24 +37,26 @@ def remove_repeated_sentences(docs: DataFrame, span: int = 3) -> DataFrame:
     if span < 1:
         raise ValueError("span must be positive.")
     with Workspace(docs.sparkSession) as work:
-        later = _later_runs(work.keep(_hashed_runs(docs, span)))
-        findings = Workspace(docs.sparkSession).keep(later.selectExpr(*DOCUMENT_KEY, "position AS finding"))
-    covered = f"array_distinct(flatten(transform(removed, position -> sequence(position, position + {span - 1}))))"
+        later = _later_runs(work.keep(_hashed_runs(docs, span, long_run)))
+        covered = later.selectExpr(*DOCUMENT_KEY, "explode(sequence(position, position + sentences - 1)) AS finding")
+        findings = Workspace(docs.sparkSession).keep(covered)
     left = "array_join(transform(array_except(sequence(0, size(parts) - 1), gone), n -> parts[n]), '')"
     result = f"struct(if(size(gone) = 0, text, {left}) AS text, size(parts) AS n_sentences, gone AS removed)"
     marked = with_findings(docs, findings, "removed")
-    return with_fields(marked, F.expr(let("parts", _SENTENCES, let("gone", covered, result))))
+    return with_fields(marked, F.expr(let("parts", _SENTENCES, let("gone", "removed", result))))
 
 
-def _hashed_runs(docs: DataFrame, span: int) -> DataFrame:
-    """One row per run: its document, the `position` of its first sentence, and its hash."""
+def _hashed_runs(docs: DataFrame, span: int, long_run: int) -> DataFrame:
+    """One row per run: its document, the `position` of its first sentence, its number of `sentences`, and its hash."""
     trimmed = rf"transform({_SENTENCES}, sentence -> btrim(sentence, ' \t\n\u000B\u000C\r'))"
-    run = ", ".join(f"parts[n + {ahead}]" for ahead in range(span))
-    hashes = f"""transform(slice(parts, 1, greatest(size(parts) - {span - 1}, 0)),
-        (sentence, n) -> struct(xxhash64(1, {run}) AS run_high, xxhash64(2, {run}) AS run_low))"""
-    keyed = docs.select(*document_key(), "text")
-    runs = keyed.selectExpr(*DOCUMENT_KEY, f"posexplode({let('parts', trimmed, hashes)}) AS (position, hash)")
-    return runs.select(*DOCUMENT_KEY, "position", "hash.*")
+    digests = f"transform({trimmed}, part -> struct(xxhash64(1, part) high, xxhash64(2, part) low, length(part) size))"
+    ahead = let("parts", digests, f"transform(parts, (part, n) -> slice(parts, n + 1, {span}))")
+    starts = docs.select(*document_key(), "text").selectExpr(*DOCUMENT_KEY, f"posexplode({ahead}) AS (position, ahead)")
+    sizes = accumulate((f"get(ahead, {n}).size" for n in range(span)), "{} + {}".format)
+    fewest = " ".join(f"WHEN {size} >= {long_run} THEN {count}" for count, size in enumerate(sizes, 1))
+    runs = starts.selectExpr("*", f"explode(array({span}, nullif(CASE {fewest} END, {span}))) AS sentences")
+    hashes = (f"xxhash64(slice(ahead.{half}, 1, sentences)) AS run_{half}" for half in ("high", "low"))
+    return runs.where("sentences <= size(ahead)").selectExpr(*DOCUMENT_KEY, "position", "sentences", *hashes)
 
 
 def _later_runs(runs: DataFrame) -> DataFrame:

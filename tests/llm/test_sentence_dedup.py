@@ -1,23 +1,28 @@
 import random
+from itertools import combinations
+
+import pytest
 
 from periapsis.llm.sentence_dedup import remove_repeated_sentences
 from tests.llm.corpus import assert_own_columns_kept, documents, prose, rows_of, with_clashing_columns
 
 
-def test_as_brute_force(spark):
+@pytest.mark.parametrize("long_run", [12, 22, 200])
+def test_as_brute_force(spark, long_run):
     pick = random.Random(0)
-    stock = ["One.", "Is it 2.5?", 'He said "no!"', "Four, five.", "Été…!"]
-    corpus = [[pick.choice(stock) + pick.choice([" ", "\n", "  "]) for _ in range(pick.randint(0, 9))] for _ in range(80)]
+    stock, gaps = ["One.", "Is it 2.5?", 'He said "no!"', "Four, five.", "Été…!"], [" ", "\n", "  "]
+    corpus = [[pick.choice(stock) + pick.choice(gaps) for _ in range(pick.randint(0, 9))] for _ in range(80)]
     seen, expected = set(), []
     for sentences in corpus:
-        gone = set()
-        for at in range(len(sentences) - 2):
-            run = tuple(sentence.strip() for sentence in sentences[at : at + 3])
-            gone |= {at, at + 1, at + 2} if run in seen else set()
-            seen.add(run)
+        gone, trimmed = set(), tuple(map(str.strip, sentences))
+        for at, end in combinations(range(len(sentences) + 1), 2):
+            run = trimmed[at:end]
+            if len(run) == 3 or (len(run) < 3 and len("".join(run[:-1])) < long_run <= len("".join(run))):
+                gone |= set(range(at, end)) if run in seen else set()
+                seen.add(run)
         left = "".join(sentence for at, sentence in enumerate(sentences) if at not in gone)
         expected.append((left, len(sentences), sorted(gone)))
-    rows = rows_of(remove_repeated_sentences(documents(spark, map("".join, corpus))))
+    rows = rows_of(remove_repeated_sentences(documents(spark, map("".join, corpus)), long_run=long_run))
     assert [(row["text"], row["n_sentences"], row["removed"]) for row in rows] == expected
 
 
