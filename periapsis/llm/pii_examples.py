@@ -1,10 +1,14 @@
 """Made-up labelled sentences, to fit the personal-data model where no annotated corpus is at hand.
 
 No value here belongs to anyone: each is a template filled with hashed characters. In a template, # is a
-digit, ^ a capital, ~ a small letter, % a hexadecimal digit and * a letter or digit.
+digit, ^ a capital, ~ a small letter, % a hexadecimal digit and * a letter or digit. A final ? is the
+check digit of a card number.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from periapsis.llm.pii_formats import luhn_sum
 
 _ALPHABETS = {
     "#": "0123456789",
@@ -31,7 +35,9 @@ _CASES = (
     ("", "|about |total $", "1#########|2########|3######|## ### ###|2##.###.###|1####.####|19##-20##|1# 2# 3# 4#"),
     ("", "|ISBN |at ", "978-##-####-###|978##########|1###############|9##############|19## 19## 20## 20##"),
     ("", "|host |version ", "1#.1##.1##.1##|2#.1#.1##.1#|1##.1##.1#.1##|3##.4##.5##.6##"),
-    ("other_card", "||card |paid with ", "4###############|5### #### #### ####|4###-####-####-####|37## ###### #####"),
+    ("other_card", "|||card ", "4##############?|5### #### #### ###?|4###-####-####-###?|37## ###### ####?"),
+    ("other_card", "card |paid with |Visa: ", "4###############|5### #### #### ####"),
+    ("", "", "################|4###############|#### #### #### ####|####-####-####-####"),
     ("national_id", "|SSN |social security number ", "###-##-####"),
     ("national_id", "SSN: |tax id |passport ", "#########|### ## ####"),
     ("bank_account", "|IBAN |account: ", "DE## #### #### #### #### ##|GB##^^^^##############|FR## #### #### #### ####"),
@@ -72,5 +78,6 @@ def example_sentences(spark: SparkSession, count: int = 8_000) -> DataFrame:
         f"array_join(transform({marks}, (mark, place) -> CASE mark {fillings} ELSE mark END), '') AS value",
         f"{one_of(f"'{_ENDINGS}'", 4)} AS ending",
     )
+    parts = parts.withColumn("value", F.expr(f"replace(value, '?', pmod(-{luhn_sum("replace(value, '?', '0')")}, 10))"))
     span = "struct(kind, length(lead) AS start, length(lead) + length(value) AS end)"
     return parts.selectExpr("concat(lead, value, ending) AS text", f"if(kind = '', array(), array({span})) AS spans")

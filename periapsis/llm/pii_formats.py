@@ -1,4 +1,4 @@
-r"""What personal data looks like: the patterns that find spans, and the features that describe them. All is SQL.
+"""What personal data looks like: the patterns that find spans, and the features that describe them. All is SQL.
 
 Patterns take time linear in the text. Possessive quantifiers keep Java from recursing once per
 repetition, and a look behind keeps it from scanning a long run anew from each of its characters.
@@ -13,12 +13,13 @@ def _count(pattern: str) -> str:
     return f"regexp_count(hit.value, '{pattern}')"
 
 
-_LUHN = let(
-    "digits",
-    "reverse(regexp_extract_all(left(hit.value, 64), '[0-9]', 0))",
-    """aggregate(transform(digits, (digit, place) -> int(digit) * (1 + place % 2)), 0,
-        (total, part) -> total + if(part > 9, part - 9, part)) % 10 = 0""",
-)
+def luhn_sum(text: str) -> str:
+    """SQL for the checksum of the digits in a text, which ends in 0 for a valid card number."""
+    parts = f"transform(reverse(regexp_extract_all({text}, '[0-9]', 0)), (digit, at) -> int(digit) * (1 + at % 2))"
+    return f"aggregate({parts}, 0, (total, part) -> total + if(part > 9, part - 9, part))"
+
+
+_LUHN = f"{luhn_sum('hit.value')} % 10 = 0"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAILBOX, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 

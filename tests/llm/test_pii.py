@@ -61,11 +61,13 @@ def test_context_decides_and_odd_rows_are_redacted(spark, model):
         'set token = "0f3a9c1b7d2e4f6a8b0c1d3e5f7a9b2c4d6e8f01" now': 'set token = "[SECRET]" now',
         "﻿😀 jo [at] example [dot] org, é@x jo@example.org": "﻿😀 [MASKED_EMAIL], é@x [EMAIL]",
         "+1 (555) 010-0199 4111111111111111 end": "[OTHER_PHONE] [OTHER_CARD] end",
+        "my card 4111111111111112 has a typo": "my card [OTHER_CARD] has a typo",
         "root@10.0.0.1!": "[EMAIL]!",
         "é a@b.co " * 20_000: "é [EMAIL] " * 20_000,
     }
     same = [None, "", "Your order 555-010-0199 has shipped.", "It was released 12/03/1984, version 2.0.", prose(1, 999)]
     same += ["in commit 0f3a9c1b7d2e4f6a8b0c1d3e5f7a9b2c4d6e8f01", "Note: nothing", "a" * 300_000 + " @ " + "1 " * 100_000]
+    same += ["a bare 4111111111111112 fails its checksum", "SPDX-License-Identifier: Apache-2.0"]
     texts = [*changed, *same, "x@y.zz", "x@y.zz"]
     docs = with_clashing_columns(documents(spark, texts, [*range(len(texts) - 2), None, None]))
     rows = rows_of(redact(find_personal_data(docs, model)))
