@@ -5,8 +5,8 @@ edits, at least n + 1 - (k + 1) q of its q-grams are intact (the q-gram lemma),
 neighbouring diagonals. So shared q-grams are counted in every such band, and only bands that reach the
 bound are aligned. The filter loses no match.
 
-The benchmark is indexed in blocks of bounded size. Each block is broadcast and set against all documents,
-which are never shuffled.
+The benchmark is indexed in blocks of bounded size. Each block is broadcast and set against all documents.
+With one block nothing is shuffled; with more, only the leaks are stored and then joined to the documents.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periapsis.llm import arrays
-from periapsis.llm.frames import Workspace, free_name, text_of, with_computed
+from periapsis.llm.frames import DOCUMENT_KEY, Workspace, document_key, text_of, union, with_computed, with_findings
 
 LEAKS = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 
@@ -64,26 +64,26 @@ def find_leaks(
     It has the `item_id`, the fewest `edits` of a matching passage, and `start` and exclusive `end` in code
     points from the item's first match to its last, each right to within the edits. Leaks are in order of id.
 
-    Null and empty texts, in either table, match nothing. Items that share an id, null included, count as
-    one. Each document stands alone, repeated or not. An empty benchmark gives no leaks, and an empty table
+    Null and empty texts, in either table, match nothing. A repeated item counts once, and its id may be
+    null. Each document stands alone, repeated or not. An empty benchmark gives no leaks, and an empty table
     of documents an empty result. One pass indexes about `block_characters` of the benchmark.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
     characters, longest = items.agg(F.sum(F.length("text") + 1), F.max(F.length("text"))).first()
     if (longest or 0) > block_characters:
         raise ValueError(f"A benchmark item has {longest} characters; raise block_characters.")
-    blocks, found = (characters or 0) // block_characters + 1, free_name(docs, "found")
-    docs = docs.withColumn("leaks", F.array().cast(LEAKS))
-    for block in range(blocks):
-        docs = Workspace(docs.sparkSession).keep(docs) if block else docs
-        index = PassageIndex(items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow(), matching)
-        docs = _searched(docs, index, found).withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
-    return docs
+    blocks = (characters or 0) // block_characters + 1
 
+    def searched(rows: DataFrame, block: int) -> DataFrame:
+        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = docs.sparkSession.sparkContext.broadcast(PassageIndex(in_block.toArrow(), matching))
+        return with_computed(rows, text_of(), lambda texts: [index.value.leaks(texts)], f"leaks {LEAKS}")
 
-def _searched(docs: DataFrame, index: "PassageIndex", name: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-    return with_computed(docs, text_of(), lambda texts: [shared.value.leaks(texts)], f"{name} {LEAKS}")
+    if blocks == 1:
+        return searched(docs, 0).withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
+    work, keyed = Workspace(docs.sparkSession), docs.select(*document_key(), "text")
+    found = (searched(keyed, block).selectExpr(*DOCUMENT_KEY, "explode(leaks) AS finding") for block in range(blocks))
+    return with_findings(docs, union(map(work.keep, found)), "leaks")
 
 
 def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,13 +103,12 @@ class PassageIndex:
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self.matching = matching
-        ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
         self.symbols, _, offsets = _normalized(items["text"].combine_chunks())
         sizes = np.diff(offsets) - 1
         slack = np.maximum(sizes - matching.passage, 0)
         counts = np.where(sizes >= matching.shortest, -(-slack // matching.stride) + 1, 0)
         row = np.repeat(np.arange(len(sizes)), counts)
-        self.ids, self.items = ids.dictionary, ids.indices.to_numpy()[row]
+        self.ids, self.items = items["item_id"].combine_chunks(), row
         self.starts = offsets[row] + np.minimum(arrays.ranges(0, counts) * matching.stride, slack[row])
         self.lengths = (sizes - slack)[row]
         self.budgets, self.bounds = matching.edits(self.lengths), matching.intact_grams(self.lengths)

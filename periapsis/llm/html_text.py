@@ -2,7 +2,7 @@
 
 Every node gets a density: characters per tag, adjusted for links. The container whose children's
 densities have the greatest sum is content. The least density on its path to the body is the threshold
-at which other branches add their own best container. Elements that the markup itself declares to be
+at which other branches add their own best block. Elements that the markup itself declares to be
 menus, adverts, comments and the like count as tags without text.
 """
 
@@ -187,14 +187,23 @@ def _measure(nodes: list[Node]) -> None:
 
 
 def _choose(nodes: list[Node]) -> set[Node]:
-    """The roots of the content. If the page marks an article around its peak, that is the whole content."""
-    path = [nodes[0].peak]
+    """The roots of the content.
+
+    If the page marks its main part, the peak is sought there. An article around the peak is the whole content.
+    """
+    visible = {nodes[0]}
+    for node in nodes:
+        if node.parent in visible and node.characters and not node.is_furniture:
+            visible.add(node)
+    marked = (node for node in nodes if node in visible and node.has_headline and node.tag in ("main", "article"))
+    scope = max(marked, key=lambda node: node.characters, default=nodes[0])
+    path = [scope.peak]
     while path[-1].parent:
         path.append(path[-1].parent)
     if article := next((node for node in path if node.tag == "article"), None):
         return {article}
-    threshold, dense = min(node.density for node in path), {nodes[0]}
+    threshold, dense = min(node.density for node in path), {scope}
     for node in nodes:
-        if node.parent in dense and node.density >= threshold and not node.is_furniture:
+        if node.parent in dense and node in visible and node.density >= threshold:
             dense.add(node)
-    return {node.peak for node in dense if node.peak}
+    return {node.peak or node for node in dense if node.peak or node.tag in _PARAGRAPHS}

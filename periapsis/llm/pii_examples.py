@@ -52,7 +52,7 @@ _CASES = (
     ("", "|example.com/|file ", "~~~~~-~~~~-~~~~~~-20##|~~~~/20##/0#/~~~~~~~|^~~~~~^~~~~~^~~~~##|~~~~~~_~~~~~~~_v#"),
     ("", "", "~~~~~~~~~~~~~~~~#|~~~~~~~~~#~~~~~~~~~~|^~~~~~~~~~~~~~~~~~####"),
     ("password", 'password: |password=|pwd = "|Passwort: |secret=', "^~~~~~##!|********|~~~~~~~~~|~~~~~~##|**********"),
-    ("", 'Note: |name=|see http:|mode = "|License: |x = |Title: ', "^~~~~~~~|//~~~~.org/~~~|~~~~~~~~~|~~~~(~,#)|^^^-#.#"),
+    ("", 'Note: |name=|http:|mode = "|License: |x = |Title: ', "^~~~~~~~|//~~~~.org/~~~|~~~~~~~~~|~~~~(~,#)|^^^-#.#"),
 )
 
 _OPENINGS = "|Thanks for asking. |As agreed yesterday, |Bitte beachten Sie das. |1. |The form lists it all\\n"

@@ -4,8 +4,6 @@ Patterns take time linear in the text. Possessive quantifiers keep Java from rec
 repetition, and a look behind keeps it from scanning a long run anew from each of its characters.
 """
 
-from periapsis.llm.frames import let
-
 BEFORE, AFTER = 40, 16
 
 

@@ -1,5 +1,4 @@
 import random
-import sys
 
 import pyarrow as pa
 import pytest
@@ -41,9 +40,10 @@ def test_ids_and_text_are_those_of_the_tokenizers_library(spark, lexicon_size):
     texts = [None, "", " \n", "It's <|startoftext|><|ENDOFTEXT|> we'VE!'s", prose(1, 50_000, "cc"), "aé" * 40_000]
     texts += [" ".join(f"a{chr(point)}b {chr(point)}!" for point in [*range(0x250), *range(0x2000, 0x2070)])]
     texts += ["".join(pick.choices(parts, k=30)) for _ in range(300)]
-    texts += ["".join(chr(pick.choice([pick.randrange(0xD800), pick.randint(0xE000, sys.maxunicode)])) for _ in range(9_999))]
+    texts += ["".join(map(chr, pick.sample(block, 9_999))) for block in (range(0xD800), range(0xE000, 0x20000))]
     docs = with_clashing_columns(documents(spark, [*texts, "same", "same"], [*range(len(texts)), None, None]))
-    codec, library = bpe.compile_codec(docs, default_tokenizer(), lexicon_size), Tokenizer.from_file(str(default_tokenizer()))
+    codec = bpe.compile_codec(docs, default_tokenizer(), lexicon_size)
+    library = Tokenizer.from_file(str(default_tokenizer()))
     rows = rows_of(bpe.encode(docs, codec).withColumn("decoded", bpe.decode("token_ids", codec)))
     assert len(rows) == len(texts) + 2
     for row in rows:

@@ -37,7 +37,7 @@ def test_the_filter_loses_no_match(monkeypatch, hits_at_once):
     pick = random.Random(hits_at_once)
     noise = lambda size: "".join(pick.choices("abcd", k=size))
     items = [noise(20), noise(33), noise(40), noise(65), "ab" * 25]
-    texts = [noise(pick.choice([0, 9])) + garbled(pick, item, n % 10) + noise(n % 3) for n in range(40) for item in items]
+    texts = [noise(n // 20 * 9) + garbled(pick, item, n % 10) + noise(n % 3) for n in range(40) for item in items]
     texts += [items[2][:20], items[2][20:], ""]
     matching = Matching(passage=40, stride=15, characters_per_edit=8, shortest=16, gram=4)
     found = PassageIndex(pa.table({"item_id": range(5), "text": items}), matching).leaks(pa.array(texts))

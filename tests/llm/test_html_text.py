@@ -18,11 +18,11 @@ def test_density_follows_the_formula():
 @pytest.mark.parametrize(
     "page",
     [
-        f"<div>{LINKS}</div><div><div>{STORY}</div><div>Popular {LINKS}</div></div><div><a>Imprint</a> | <a>Top</a></div>",
+        f"<div>{LINKS}</div><div><div>{STORY}</div><div>Popular {LINKS}</div></div><div><a>Map</a> | <a>Top</a></div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>&copy; <a>Someone</a></table>",
         f"<form><div class='has-sidebar'><main>{STORY}</main><aside>{prose(9, 50)}</aside></div></form>",
         f"<header><h1>Site</h1></header><div>{STORY}</div><section id=comments>{STORY * 3}</section>",
-        f"<article>{STORY}<div class='ad slot'>Buy</div>{LINKS}<form>Sign up</form><p hidden>No</p></article><div>Aside",
+        f"<article>{STORY}<div class='ad slot'>Buy</div>{LINKS}<form>Join</form><p hidden>No</p></article><div>Aside",
         f"<div><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div><div>{LINKS}</div><div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}",
     ],
     ids=["no hints", "table layout", "wrapped", "long comments", "furniture inside", "two dense branches"],
@@ -46,10 +46,14 @@ def test_text_of_an_article(html, expected):
     assert main_text(f"<nav>{LINKS}</nav><article>{html}</article><footer>{prose(1, 99)}</footer>") == expected
 
 
+def test_a_short_marked_article_beats_a_longer_stray_block():
+    assert main_text(f"<div>{STORY}</div><article><h1>Brief</h1><p>Just this.</article>") == "Brief\n\nJust this."
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     cases = [(None, ""), ("", ""), ("<nav>x</nav>", ""), ("plain", "plain"), ("<div>" * 50_000 + "deep", "deep")]
-    cases += [(f"<p>{long}", long), ("<p>cut<a href='" + "<a " * 100_000, "cut"), ("<p>same", "same"), ("<p>same", "same")]
+    cases += [(f"<p>{long}", long), ("<p>cut<a href='" + "<a " * 100_000, "cut"), *[("<p>same", "same")] * 2]
     pages = documents(spark, ["old"] * 9, [*range(7), None, None], html=[html for html, _ in cases])
     rows = rows_of(extract_main_text(with_clashing_columns(pages)))
     assert [row["text"] for row in rows] == [text for _, text in cases]

@@ -31,7 +31,7 @@ PLAIN_RULES = {
 
 
 def certain_spans(text):
-    matches = ((kind, match, test) for kind, (form, test) in PLAIN_RULES.items() for match in re.finditer(form, text or ""))
+    matches = ((kind, match, test) for kind, (form, test) in PLAIN_RULES.items() for match in re.finditer(form, text))
     return sorted(((kind, *match.span()) for kind, match, test in matches if test(match[0])), key=lambda span: span[1])
 
 
@@ -46,7 +46,8 @@ def model(spark):
 
 def test_certain_formats_as_plain_patterns(spark, model):
     pick = random.Random(0)
-    parts = [*"@.._-+ ( )\né😀a0", "a@b.c", "1.2.3.4", "255", "256", "0007", "4111111111111111", "0" * 14, "+1 555 010 0199"]
+    parts = [*"@.._-+ ( )\né😀a0", "a@b.c", "1.2.3.4", "255", "256", "0007", "4111111111111111"]
+    parts += ["0" * 14, "+1 555 010 0199"]
     texts = ["a@b.c_d@e.f", *("".join(pick.choices(parts, k=25)) for _ in range(1_500))]
     for row in rows_of(find_personal_data(documents(spark, texts), model)):
         found = [span for span in spans_of(row["personal_data"]) if span[0] in PLAIN_RULES]
@@ -66,7 +67,8 @@ def test_context_decides_and_odd_rows_are_redacted(spark, model):
         "é a@b.co " * 20_000: "é [EMAIL] " * 20_000,
     }
     same = [None, "", "Your order 555-010-0199 has shipped.", "It was released 12/03/1984, version 2.0.", prose(1, 999)]
-    same += ["in commit 0f3a9c1b7d2e4f6a8b0c1d3e5f7a9b2c4d6e8f01", "Note: nothing", "a" * 300_000 + " @ " + "1 " * 100_000]
+    same += ["in commit 0f3a9c1b7d2e4f6a8b0c1d3e5f7a9b2c4d6e8f01", "Note: nothing"]
+    same += ["a" * 300_000 + " @ " + "1 " * 100_000]
     same += ["a bare 4111111111111112 fails its checksum", "SPDX-License-Identifier: Apache-2.0"]
     texts = [*changed, *same, "x@y.zz", "x@y.zz"]
     docs = with_clashing_columns(documents(spark, texts, [*range(len(texts) - 2), None, None]))
