@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the co
 last give rows with the columns of `docs`. An empty table passes through every stage as an empty one.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,13 +69,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written to the shared folder and read again."""
-    work, docs = Workspace(spark), tables.read_spread(spark, sf_dir, "documents")
+    """Apply all stages to the table `documents`. Each result stays in the shared folder until the next is there."""
+    docs, previous = tables.read_spread(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = work.keep(stage(spark, docs, sf_dir))
+        work = Workspace(spark)
+        with previous:
+            docs = work.keep(stage(spark, docs, sf_dir))
+        previous = work
     return docs
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row as `doc`, where an operator's result columns can't replace any of its own."""
-    return docs.select("text", F.struct("*").alias("doc"))
+    """Id and text beside the whole row as `doc`, where an operator's result columns can't replace any of its own."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
