@@ -24,8 +24,8 @@ def changes_by_run(stored: DataFrame, batches: DataFrame, cleared: Collection[da
     `stored` are the table's rows of the touched dates before the first run; they are listed under a null
     run date. `batches` have the `run_date` of their run, and `cleared` are all these run dates.
     """
-    rows = stored.unionByName(batches, allowMissingColumns=True)
-    arrivals = rows.groupBy("neo_id", DATE, "run_date").agg(F.count("*").alias("row_count"), *quality.row_check_counts())
+    per_run = stored.unionByName(batches, allowMissingColumns=True).groupBy("neo_id", DATE, "run_date")
+    arrivals = per_run.agg(F.count("*").alias("row_count"), *quality.row_check_counts())
     arrivals = arrivals.withColumn("leaves", is_one_of(DATE, cleared) & F.expr(f"(run_date >= {DATE}) IS NOT TRUE"))
     # An object has at most one row here per run, however often it is repeated.
     held = F.sum("row_count").over(Window.partitionBy("neo_id", DATE, "leaves").orderBy("run_date"))

@@ -4,11 +4,10 @@ import json
 import re
 from random import Random
 
-import pytest
-
 from periapsis.functions.json_values import parse_json
 from periapsis.operators import feed, feed_drift
 from periapsis.records import FEED_COLUMNS
+from periapsis.session import overriding
 from periapsis.sources import json_files
 from tests.builders import ABSENT, DAY, bag, day, dicts, document, entry, frame, payload, record
 
@@ -214,4 +213,6 @@ def test_plain_json_files_are_read_by_their_dated_names(spark, tmp_path):
         (folder / name).write_text(text)
     columns = ("file_name", "run_date", "payload")
     assert bag(json_files.read_documents(spark, str(folder)), *columns) == dict.fromkeys(files, 1)
-    assert set(bag(json_files.read_documents(spark, str(folder), DAY, DAY), *columns)) == set(files[:2])
+    # With this limit, opening the first file would fail.
+    with overriding(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        assert set(bag(json_files.read_documents(spark, str(folder), day(1), day(1)), *columns)) == set(files[1:])

@@ -10,7 +10,7 @@ import pytest
 
 from periapsis.queries.registry import QUERIES
 from periapsis.records import FEED_COLUMNS
-from tests.builders import ABSENT, DAY, NOON, day, dicts, document, entry, load_run, minute, payload, record, response
+from tests.builders import DAY, NOON, day, dicts, document, entry, load_run, minute, payload, record, response
 from tests.odd_tables import write_tables
 
 OCTOBER, NOVEMBER, MIDNIGHT, DAY_MS = date(2025, 10, 1), date(2025, 11, 1), 1761609600000, 86_400_000
@@ -193,7 +193,7 @@ CASES = {
     "feed_off_date_rows": Case(
         {
             "raw_feeds": [
-                document("a", payload(entry(), *[entry(on=day(1))] * 2, entry(on=day(2)), entry({"id": ABSENT}, on=None))),
+                document("a", payload(entry(), *[entry(on=day(1))] * 2, entry(on=day(2)), entry(None, None, None))),
                 *(document("b", payload(entry()), day(1)), document("c", payload(entry(), None), day(2))),
             ]
         },
@@ -250,7 +250,8 @@ CASES = {
         ],
     ),
     "summary_trend": Case(
-        [row(on=date(2025, 8, 25), km=-9.0), row(on=date(2025, 8, 26), km=-1.0), row(on=date(2025, 9, 1), **UNMEASURED)],
+        [row(on=date(2025, 8, 25), km=-9.0), row(on=date(2025, 8, 26), km=-1.0)]
+        + [row(on=date(2025, 9, 1), **UNMEASURED)],
         [
             (date(2025, 9, 1), 1, 0, None, 2, 0.5, -1),
             (date(2025, 9, 7), 0, 0, None, 1, 0, None),
@@ -268,7 +269,7 @@ CASES = {
     ),
     "verify_loads": Case(
         {
-            "observations": [row(km=1234.5, hazard=None), row(None, km=None, hazard=None), row(on=None), row(on=day(2))],
+            "observations": [row(km=1234.5, hazard=None), row(None, **UNMEASURED), row(on=None), row(on=day(2))],
             "load_runs": [load_run(1), load_run(2), load_run(3, day(1))],
         },
         [(DAY, 2, 1, 1234.5, 0, "1234.50 km"), (day(1), 0, 0, None, None, None)],
@@ -332,7 +333,7 @@ CASES = {
         [("a", "x", None, 3, True, day(-1), DAY, 3, 4), ("b", "y", 22.5, None, None, None, None, 1, None)],
     ),
     "hazard_status_history": Case(
-        [row(on=day(n), hazard=flag) for n, flag in [(0, True), (0, False), (5, True), (6, None), (7, False), (9, True)]],
+        [row(on=day(n), hazard=flag) for n, flag in zip([0, 0, 5, 6, 7, 9], [True, False, True, None, False, True])],
         [("a", 1, True, DAY, day(5), day(7), 2), ("a", 2, False, day(7), day(7), day(9), 1)]
         + [("a", 3, True, day(9), day(9), None, 1)],
     ),
