@@ -28,7 +28,7 @@ COPY_KEY = ["file_name", "landing"]
 def run_dates(warehouse: Warehouse) -> list[date]:
     """The dates that have current documents, in the lake or in its archive."""
     stored = warehouse.lake.dates() | warehouse.archive.dates()
-    doubtful = stored if _unfinished_landings(warehouse) else stored & warehouse.superseded.dates()
+    doubtful = stored & _doubtful_dates(warehouse)
     confirmed = distinct_dates(read_documents(warehouse, doubtful), "run_date") if doubtful else set()
     return sorted(stored - doubtful | confirmed)
 
@@ -55,26 +55,26 @@ def put_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     """
     landing = len(_landings(warehouse, "begun")) + 1
     numbered = documents.withColumn("landing", F.lit(landing))
-    earlier = warehouse.lake_index.read().where(~F.col("landing").isin(_unfinished_landings(warehouse)))
     _mark(warehouse, landing, "begun")
     if landing > 1:
+        earlier = warehouse.lake_index.read().where(~F.col("landing").isin(_unfinished_landings(warehouse)))
         replaced = latest(with_key_in(earlier, documents, "file_name"), ["file_name"], ["landing"])
         warehouse.superseded.append(replaced.withColumn("replaced_by", F.lit(landing)))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.lake.append(numbered),
-        lambda: warehouse.lake_index.append(numbered.select("run_date", *COPY_KEY)),
-    )
+    warehouse.lake_index.append(numbered.select("run_date", *COPY_KEY), rebalance=False)
+    warehouse.lake.append(numbered)
     _mark(warehouse, landing, "done")
 
 
 def purge(warehouse: Warehouse, days: Collection[date]) -> None:
     """Free the space of the documents of `days` that were replaced, or whose landing never finished."""
-    wasteful = set(days) if _unfinished_landings(warehouse) else set(days) & warehouse.superseded.dates()
+    doubtful = set(days) & _doubtful_dates(warehouse)
     for tier in (warehouse.lake, warehouse.archive):
         tier.finish_rewrite()
-        tier.rewrite(wasteful & tier.dates(), lambda stored: _current(warehouse, stored, wasteful))
-    warehouse.superseded.drop_dates(wasteful)
+        if doubtful & tier.dates():
+            copies = tier.read_dates(doubtful).select("run_date", *COPY_KEY)
+            waste = copies.join(_current(warehouse, copies, doubtful), COPY_KEY, "left_anti")
+            tier.rewrite(distinct_dates(waste, "run_date"), lambda stored: _current(warehouse, stored, doubtful))
+    warehouse.superseded.drop_dates(doubtful)
 
 
 def land(warehouse: Warehouse, fetched: DataFrame) -> None:
@@ -156,6 +156,14 @@ def _current(warehouse: Warehouse, stored: DataFrame, days: Collection[date]) ->
     return landed.join(replaced, COPY_KEY, "left_anti")
 
 
+def _doubtful_dates(warehouse: Warehouse) -> set[date]:
+    """The dates that may hold other documents than current ones. A landing lists its dates before it writes them."""
+    dates = warehouse.superseded.dates()
+    if unfinished := _unfinished_landings(warehouse):
+        dates |= distinct_dates(warehouse.lake_index.read().where(F.col("landing").isin(unfinished)), "run_date")
+    return dates
+
+
 def _landings(warehouse: Warehouse, state: str) -> set[int]:
     return set(map(int, files.list_names(warehouse.spark, f"{warehouse.location}/_landings/{state}")))
 

@@ -39,5 +39,10 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     split = scan.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan if size > cores * split or len(scan._jdf.inputFiles()) >= cores else scan.repartition(cores)
+    is_spread = planned_bytes(scan) > cores * split or len(scan._jdf.inputFiles()) >= cores
+    return scan if is_spread else scan.repartition(cores)
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of a result: for a plain scan, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
