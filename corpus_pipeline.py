@@ -4,6 +4,7 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the co
 last give rows with the columns of `docs`. An empty table passes through every stage as an empty one.
 """
 
+from argparse import ArgumentParser
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from periapsis.llm.pii import find_personal_data, fit_personal_data, redact
 from periapsis.llm.pii_examples import example_sentences
 from periapsis.llm.queries import default_tokenizer
 from periapsis.llm.simhash import drop_near_duplicates
+from periapsis.session import build_session
 
 MIN_LANGUAGE_SHARE = 0.4
 
@@ -82,3 +84,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row as `doc`, where an operator's result columns can't replace any of its own."""
     return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
