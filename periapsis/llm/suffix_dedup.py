@@ -23,6 +23,7 @@ from periapsis.llm import arrays
 from periapsis.llm.frames import DOCUMENT_KEY, Workspace, bytes_of, let, union, with_findings
 from periapsis.llm.suffix_index import SuffixIndex, head_length, sample_suffixes
 from periapsis.operators.keyed import lookup
+from periapsis.sources.inputs import planned_bytes
 
 _FAN_OUT = 7
 _PIECES_AT_ONCE = 1024
@@ -66,10 +67,11 @@ def _matched_suffixes(docs: DataFrame, length: int, batches: int, work: Workspac
     """Sample all suffixes in one pass over the texts, then hand them to the index batch by batch."""
     spark = docs.sparkSession
     suffixes = sample_suffixes(docs, length).withColumn("batch", F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(batches)))
-    with Workspace(spark) as staging, SuffixIndex(work) as index:
+    with Workspace(spark) as staging:
         suffixes.write.parquet(staging.path, partitionBy="batch")
         staged = spark.read.schema(suffixes.schema).parquet(staging.path)
-        return union([index.add(staged.where(F.col("batch") == batch)) for batch in range(batches)])
+        with SuffixIndex(work, planned_bytes(staged)) as index:
+            return union([index.add(staged.where(F.col("batch") == batch)) for batch in range(batches)])
 
 
 def _pieces(docs: DataFrame, matches: DataFrame, length: int) -> DataFrame:

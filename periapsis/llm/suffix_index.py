@@ -28,6 +28,7 @@ from periapsis.session import overriding
 from periapsis.sources.scratch import Scratch
 
 HEAD = 64
+BUCKET_BYTES = 128 << 20
 
 # A suffix stands for `windows` consecutive windows. The first begins at byte `start` of the document, `lead`
 # bytes before the suffix. In periodic text the same stretch follows itself, `copies` times in all.
@@ -110,11 +111,15 @@ class Level:
 
 
 class SuffixIndex:
-    """The family of levels. They last until its `with` block ends, and the matches found as long as `results`."""
+    """The family of levels. They last until its `with` block ends, and the matches found as long as `results`.
 
-    def __init__(self, results: Workspace) -> None:
+    All levels have the same buckets: one per shuffle partition, or more if `expected_bytes` of suffixes need it.
+    """
+
+    def __init__(self, results: Workspace, expected_bytes: int = 0) -> None:
         self.spark, self._results = results.spark, results
-        self.buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), expected_bytes // BUCKET_BYTES)
+        self.buckets = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         self.levels: list[Level] = []
 
     def add(self, suffixes: DataFrame) -> DataFrame:
