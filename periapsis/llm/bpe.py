@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from periapsis.llm import arrays
-from periapsis.llm.frames import BATCH_BYTES, DROP_SHUFFLES, prepare_workers, text_of, with_computed
+from periapsis.llm.frames import BATCH_BYTES, Workspace, most_frequent, prepare_workers, text_of, with_computed
 from periapsis.llm.transducer import Transducer, compile_transducer
-from periapsis.session import overriding
 from periapsis.sources import files
 from periapsis.sources.scratch import Scratch
 
@@ -156,7 +155,7 @@ class Codec:
 
 
 def compile_codec(docs: DataFrame, tokenizer_path: str | Path, lexicon_size: int = 150_000) -> Codec:
-    """Compile the `lexicon_size` most frequent words of `docs` for the tokenizer in a local file."""
+    """Compile the most frequent words of `docs`, at most `lexicon_size`, for the tokenizer in a local file."""
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_bytes()
     vocabulary, folder = Vocabulary(definition.decode()), Scratch(spark)
     prepare_workers(spark)
@@ -168,9 +167,9 @@ def compile_codec(docs: DataFrame, tokenizer_path: str | Path, lexicon_size: int
         return name
 
     vocabulary_file = published("json", definition)
-    counts = _word_counts(docs, vocabulary_file).where(F.octet_length("word") <= LONGEST_LEXICON_WORD)
-    with overriding(spark, DROP_SHUFFLES):
-        frequent = counts.orderBy(F.desc("uses"), "word").limit(lexicon_size).toArrow()["word"].combine_chunks()
+    uses = _word_uses(docs, vocabulary_file).where(F.octet_length("word") <= LONGEST_LEXICON_WORD)
+    with Workspace(spark) as work:
+        frequent = most_frequent(uses, lexicon_size, work).toArrow()["word"].combine_chunks()
     lexicon = compile_transducer(dict(zip(frequent.to_pylist(), map(tuple, vocabulary.merge(frequent).to_pylist()))))
     return Codec(vocabulary_file, published("lexicon", lexicon))
 
@@ -217,8 +216,8 @@ def _lexicon(name: str) -> Transducer:
     return Transducer(SparkFiles.get(name))
 
 
-def _word_counts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
-    """Every `word` with its number of `uses`. Each batch and then each task counts before the shuffle."""
+def _word_uses(docs: DataFrame, vocabulary_file: str) -> DataFrame:
+    """For each batch of texts, every `word` with its number of `uses`."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -226,8 +225,7 @@ def _word_counts(docs: DataFrame, vocabulary_file: str) -> DataFrame:
                 words, numbers = _split(texts, _vocabulary(vocabulary_file))
                 yield pa.record_batch([words, np.bincount(numbers.values.to_numpy())], ["word", "uses"])
 
-    counts = docs.select(text_of().alias("text")).mapInArrow(counted, "word string, uses long")
-    return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+    return docs.select(text_of().alias("text")).mapInArrow(counted, "word string, uses long")
 
 
 def _split(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, pa.ListArray]:

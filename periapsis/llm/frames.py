@@ -9,7 +9,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -120,6 +120,18 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.drop(name).join(gathered, same, "left").drop(key).withColumn(name, F.coalesce(name, F.array()))
 
 
+def most_frequent(uses: DataFrame, size: int, work: Workspace, *by: str) -> DataFrame:
+    """Sum the `uses` of each `word`, and keep per group the most frequent: at most `size`, and no part of a tie.
+
+    The cut is read off a histogram of the sums, so no task ranks the words, and at most `size` sums per
+    group are broadcast.
+    """
+    counts = work.keep(uses.groupBy(*by, "word").agg(F.sum("uses").alias("uses")))
+    rank = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("uses")))
+    highest = counts.groupBy(*by, "uses").count().withColumn("rank", rank).where(F.col("rank") <= size)
+    return counts.join(F.broadcast(highest), [*by, "uses"], "left_semi")
+
+
 def union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
