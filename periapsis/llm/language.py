@@ -12,12 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from periapsis.llm import arrays
 from periapsis.llm.crf import ChainModel, Chains
-from periapsis.llm.frames import BATCH_BYTES, prepare_workers, text_of, with_computed
+from periapsis.llm.frames import BATCH_BYTES, Workspace, most_frequent, prepare_workers, text_of, with_computed
 
 UNDETERMINED = "und"
 
@@ -27,7 +27,7 @@ MAX_LANGUAGES = 256
 _HASH_BITS = 18
 _GRAMS, _AFFIXES = 3, 4
 _RANK_BANDS = 4
-_LONGEST_PASSAGE = 32
+_LONGEST_PASSAGE, _SEQUENCE_WORDS = 32, 100
 _LONGEST_SAMPLED_WORD = 1_000
 
 
@@ -68,25 +68,26 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from `text` and `lang` of the rows that have a language and a letter.
 
-    Each language's lexicon is its `lexicon_size` most frequent words in all its rows. The field is fitted
-    on at most `sample_documents` rows per language, picked by a hash of the text, and from anywhere in
-    each on `passages` passages of up to 32 words. The model doesn't depend on the order of the rows.
+    Each language's lexicon has its most frequent words in all its rows, up to `lexicon_size`. The field is
+    fitted on at most `sample_documents` rows per language, picked by a hash of the text, and from anywhere
+    in each on `passages` passages of up to 32 words. The model doesn't depend on the order of the rows.
     """
     prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lexicons = _lexicons(rows, lexicon_size).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(lexicons) > MAX_LANGUAGES:
+    rows = rows.withColumn("seed", F.xxhash64("text"))
+    picks = _picks(rows, sample_documents).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
+    if len(picks) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
-    model = LanguageModel([row.lang for row in lexicons], [np.array(row.words) for row in lexicons])
-    if lexicons:
-        sample = _sampled_passages(rows, sample_documents, passages).toArrow()
-        sample = sample.sort_by([("order", "ascending"), ("lang", "ascending")])
-        sampled = sample["words"].combine_chunks()
-        languages = pc.index_in(sample["lang"], value_set=pa.array(model.languages)).to_numpy()
-        labels = np.repeat(languages, sampled.value_lengths())
-        chains = model.chains(sampled.flatten().dictionary_encode(), np.arange(len(labels)) % 100 == 0)
-        model.field = ChainModel.fit(chains, labels, (1 << _HASH_BITS) + len(lexicons) * _RANK_BANDS)
+    if not picks:
+        return LanguageModel([], [])
+    languages = [pick.lang for pick in picks]
+    model = LanguageModel(languages, _lexicons(rows, languages, lexicon_size))
+    sample = _sampled_passages(rows, picks, passages).toArrow().sort_by([("order", "ascending"), ("lang", "ascending")])
+    words = sample["words"].combine_chunks()
+    labels = np.repeat(pc.index_in(sample["lang"], pa.array(languages)).to_numpy(), words.value_lengths())
+    chains = model.chains(words.flatten().dictionary_encode(), np.arange(len(labels)) % _SEQUENCE_WORDS == 0)
+    model.field = ChainModel.fit(chains, labels, (1 << _HASH_BITS) + len(languages) * _RANK_BANDS)
     return model
 
 
@@ -150,8 +151,8 @@ def _word_hashes(words: pa.Array) -> np.ndarray:
     return np.add.reduceat((mixed ^ (mixed >> 29)) * 0x2545F4914F6CDD1D, offsets[:-1])
 
 
-def _lexicons(rows: DataFrame, size: int) -> DataFrame:
-    """Per language, the hashes of its most frequent `words`. Counts and ranks are cut down before each shuffle."""
+def _lexicons(rows: DataFrame, languages: list[str], size: int) -> list[np.ndarray]:
+    """Per language, the hashes of its most frequent words. Each batch and each task counts before the shuffle."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,13 +162,20 @@ def _lexicons(rows: DataFrame, size: int) -> DataFrame:
                     hashes, counts = _word_hashes(words.dictionary), np.bincount(words.indices.to_numpy())
                     yield pa.record_batch([pa.repeat(language, len(hashes)), hashes, counts], ["lang", "word", "uses"])
 
-    counts = rows.mapInArrow(counted, "lang string, word long, uses long").groupBy("lang", "word")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
-    ranked = counts.agg(F.sum("uses").alias("uses")).withColumn("rank", rank).where(F.col("rank") <= size)
-    return ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
+    uses = rows.select("lang", "text").mapInArrow(counted, "lang string, word long, uses long")
+    with Workspace(rows.sparkSession) as work:
+        listed = most_frequent(uses, size, work, "lang").toArrow()
+    listed = listed.sort_by([("uses", "descending"), ("word", "ascending")])
+    return [listed.filter(pc.equal(listed["lang"], language))["word"].to_numpy() for language in languages]
 
 
-def _sampled_passages(rows: DataFrame, documents: int, passages: int) -> DataFrame:
+def _picks(rows: DataFrame, documents: int) -> DataFrame:
+    """Per language, the `seeds` of its sampled texts: the least in each of so many lots."""
+    winners = rows.groupBy("lang", F.pmod("seed", F.lit(documents))).agg(F.min("seed").alias("seed"))
+    return winners.groupBy("lang").agg(F.collect_list("seed").alias("seeds"))
+
+
+def _sampled_passages(rows: DataFrame, picks: list[Row], passages: int) -> DataFrame:
     """Passages with their `lang`, their `words`, and a random `order` to splice them in."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,6 +192,7 @@ def _sampled_passages(rows: DataFrame, documents: int, passages: int) -> DataFra
             lists = pa.ListArray.from_arrays(bounds, words.take(arrays.ranges(start, length)))
             yield pa.record_batch([batch["lang"].take(owner), draws[2], lists], ["lang", "order", "words"])
 
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("seed"))
-    picked = rows.withColumn("seed", F.xxhash64("text")).withColumn("rank", rank).where(F.col("rank") <= documents)
+    wanted = rows.sparkSession.createDataFrame(pa.Table.from_pylist([pick.asDict() for pick in picks]))
+    wanted = wanted.select("lang", F.explode("seeds").alias("seed"))
+    picked = rows.join(F.broadcast(wanted), ["lang", "seed"], "left_semi").distinct()
     return picked.mapInArrow(cut, "lang string, order double, words array<binary>")
