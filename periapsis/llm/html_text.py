@@ -8,7 +8,7 @@ menus, adverts, comments and the like count as tags without text.
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 from itertools import groupby
 from math import e, log
@@ -31,12 +31,14 @@ _BLOCKS = _PARAGRAPHS | _CONTAINERS | {"hr"}
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that name page furniture.
+# Words in a class, id or role that name page furniture; and words that make a header the article's own.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar signup "
+    "social sponsor sponsored subscribe topbar widget".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -47,6 +49,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 
 
@@ -132,8 +135,7 @@ def _parse(html: str) -> tuple[list[Node], list[tuple[int, Node, str]]]:
                 close(blocks[-1].tag)
             if tag == "a":
                 close(tag)
-            heads_article = tag == "header" and opened["article"]
-            is_furniture = not heads_article and _is_furniture(tag, attributes)
+            is_furniture = _is_furniture(tag, attributes, opened["article"] > 0)
             nodes.append(Node(tag, stack[-1], tag == "a" or opened["a"] > 0, is_furniture, tag in ("h1", "main")))
             block += tag in _BLOCKS
             if tag not in _VOID and not (attributes.endswith("/") and (tag == "svg" or opened["svg"])):
@@ -144,15 +146,15 @@ def _parse(html: str) -> tuple[list[Node], list[tuple[int, Node, str]]]:
     return nodes, texts
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
-    if tag in _FURNITURE or tag == "form":
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    given = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in given or "display:none" in given.get("style", "").lower().replace(" ", ""):
         return True
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            return True
-        if tag in _BLOCKS and name in ("class", "id", "role") and _FURNITURE_WORDS & set(re.findall("[a-z]+", value)):
-            return True
-    return False
+    names = " ".join(given.get(name, "") for name in ("class", "id", "role")) if given and tag in _BLOCKS else ""
+    words = {tag, *map(str.lower, _NAME_PART.findall(names))}
+    if in_article or words & _ARTICLE_WORDS:
+        words.discard("header")
+    return tag == "form" or tag in words & _FURNITURE or bool(words & _FURNITURE_WORDS)
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -161,14 +163,15 @@ def _measure(nodes: list[Node]) -> None:
     for node in reversed(nodes[1:]):
         below[node.parent] += below[node]
     page_characters = max(below[nodes[0]], 1)
-    page_link_share = max(sum(node.characters for node in nodes if node.in_link), 1) / page_characters
+    page_links = sum(node.characters for node in nodes if node.in_link)
+    page_link_share = max(page_links, 1) / page_characters
     for node in nodes:
         node.link_characters = node.characters * node.in_link
         # Text directly in a node counts like one more child.
         node.density_sum = composite_density(node, page_link_share) if node.tag not in _PARAGRAPHS else 0.0
     for node in reversed(nodes):
         # A form or a class such as "has-sidebar" can wrap the whole article.
-        if node.has_headline and node.tag not in _FURNITURE and 2 * below[node] > page_characters:
+        if node.has_headline and node.tags > 1 and node.tag not in _FURNITURE and 2 * below[node] > page_characters:
             node.is_furniture = False
         holds_blocks = node.tag in _CONTAINERS or not node.parent
         if holds_blocks and (not node.peak or node.density_sum >= node.peak.density_sum):
@@ -184,6 +187,9 @@ def _measure(nodes: list[Node]) -> None:
             parent.has_headline |= node.has_headline
             if node.peak and (not parent.peak or node.peak.density_sum >= parent.peak.density_sum):
                 parent.peak = node.peak
+    # The body sets the bar for other branches, so the links in its furniture count against it.
+    whole_page = replace(nodes[0], characters=page_characters, link_characters=page_links)
+    nodes[0].density = min(nodes[0].density, composite_density(whole_page, page_link_share))
 
 
 def _choose(nodes: list[Node]) -> set[Node]:

@@ -24,8 +24,9 @@ def test_density_follows_the_formula():
         f"<header><h1>Site</h1></header><div>{STORY}</div><section id=comments>{STORY * 3}</section>",
         f"<article>{STORY}<div class='ad slot'>Buy</div>{LINKS}<form>Join</form><p hidden>No</p></article><div>Aside",
         f"<div><p>{PARAGRAPHS[0]}<p>{PARAGRAPHS[1]}</div><div>{LINKS}</div><div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}",
+        f"<div id=siteHeader><h1>{prose(8, 40)}</h1></div><div class=post-header>{STORY}</div><p class=AD>Buy now",
     ],
-    ids=["no hints", "table layout", "wrapped", "long comments", "furniture inside", "two dense branches"],
+    ids=["no hints", "table layout", "wrapped", "long comments", "furniture inside", "two branches", "names"],
 )
 def test_the_story_is_found(page):
     assert main_text(page) == STORY_TEXT
