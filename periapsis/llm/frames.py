@@ -2,6 +2,7 @@
 
 import io
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from pathlib import Path
@@ -9,7 +10,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -120,16 +121,21 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.drop(name).join(gathered, same, "left").drop(key).withColumn(name, F.coalesce(name, F.array()))
 
 
-def most_frequent(uses: DataFrame, size: int, work: Workspace, *by: str) -> DataFrame:
-    """Sum the `uses` of each `word`, and keep per group the most frequent: at most `size`, and no part of a tie.
+def most_frequent(uses: DataFrame, size: int, work: Workspace, by: str | None = None) -> DataFrame:
+    """Sum the `uses` of each `word`, and keep the most frequent: at most `size` for each text in the column `by`.
 
-    The cut is read off a histogram of the sums, so no task ranks the words, and at most `size` sums per
-    group are broadcast.
+    No task ranks the words. The cut is read off a histogram of under 2,100 logarithmic bands per group,
+    so words of nearly the same frequency stay or go together.
     """
-    counts = work.keep(uses.groupBy(*by, "word").agg(F.sum("uses").alias("uses")))
-    rank = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("uses")))
-    highest = counts.groupBy(*by, "uses").count().withColumn("rank", rank).where(F.col("rank") <= size)
-    return counts.join(F.broadcast(highest), [*by, "uses"], "left_semi")
+    group, band = F.col(by) if by else F.lit(""), F.floor(32 * F.log2("uses"))
+    counts = work.keep(uses.groupBy(*filter(None, (by, "word"))).agg(F.sum("uses").alias("uses")))
+    words, least_bands = Counter(), {}
+    for name, number, count in sorted(counts.groupBy(group, band).count().collect(), reverse=True):
+        words[name] += count
+        if words[name] <= size:
+            least_bands[name] = number
+    cuts = F.create_map(*(F.lit(part) for cut in least_bands.items() for part in cut)).cast("map<string, long>")
+    return counts.where(band >= cuts[group])
 
 
 def union(parts: Iterable[DataFrame]) -> DataFrame:
