@@ -23,8 +23,9 @@ from periapsis.llm.frames import prepare_workers
 # A window reaches this many radii to either side, and the radius grows by at most this factor at a time.
 HALF_WIDTH, GROWTH = 1.5, 1.1
 
-# A sorted array is read in whole pages, so few that a page number fits a byte.
-_PAGES = 255
+# A sorted array is read in whole pages. For each page a bit set has all vectors before it, so that the
+# members of any window are the difference of two sets.
+_PAGES = 128
 # The first radius of a query is guessed from this many vectors of the shard.
 _PROBES = 64
 _QUERIES_AT_ONCE = 32
@@ -104,10 +105,15 @@ class CollisionIndex:
         self.directions = _directions(projections, self.lifted.shape[1], seed)
         projected = self.directions @ self.lifted.T
         order = np.argsort(projected, axis=1)
-        self.sorted = np.take_along_axis(projected, order, axis=1)
-        self.page_size = ceil(len(ids) / _PAGES)
-        self.pages = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self.pages, order, np.arange(len(ids)) // self.page_size, axis=1)
+        page = np.arange(len(ids)) // ceil(len(ids) / _PAGES)
+        # The arrays are laid end to end, too far apart for a window to reach from one into the next.
+        self.shifts = np.arange(projections)[:, None] * 2 * (sqrt(self.lifted.shape[1]) + 2 * GROWTH * HALF_WIDTH)
+        values, opens_page = np.take_along_axis(projected, order, axis=1) + self.shifts, arrays.changes(page)
+        self.page_firsts, self.page_lasts = values[:, opens_page].ravel(), values[:, np.roll(opens_page, -1)].ravel()
+        members = np.zeros((projections, page[-1] + 2, ceil(len(ids) / 64)), "<u8")
+        bits = np.uint64(1) << (order % 64).astype(np.uint64)
+        np.add.at(members, (np.arange(projections)[:, None], page + 1, order // 64), bits)
+        self.before_page = np.bitwise_or.accumulate(members, axis=1).reshape(-1, members.shape[2])
         # A vector at the very edge of the radius may fall one standard deviation short of its expected count.
         chance = erf(HALF_WIDTH / sqrt(2))
         self.threshold = int(projections * chance - sqrt(projections * chance * (1 - chance)))
@@ -120,36 +126,56 @@ class CollisionIndex:
         own = ids[:, None] == self.ids
         probed = np.where(own[:, :_PROBES], -1, lifted @ self.lifted[:_PROBES].T)
         radius = np.maximum(_distance(probed.max(axis=1)) / GROWTH, 0.05)
-        scores, done, active = np.full(own.shape, -np.inf), own.copy(), np.arange(len(ids))
+        best, needed = [(np.empty(0, np.int64), np.empty(0))] * len(ids), np.full(len(ids), np.inf)
+        done, active = own, np.arange(len(ids))
         while len(active):
             # No two points of the unit sphere are more than 2 apart.
             covers_all = radius[active] >= 2
             frequent = self._collisions(centres[:, active], radius[active]) >= self.threshold
-            for query, wanted in zip(active, (frequent | covers_all[:, None]) & ~done[active]):
-                scores[query, wanted] = (self.vectors[wanted] * queries[query]).sum(axis=1)
-                done[query] |= wanted
-            needed = np.full(len(active), np.inf)
-            if k <= len(self.ids):
-                needed = _distance(np.partition(scores[active], -k, axis=1)[:, -k] / norms[active] / self.scale)
-            unfinished = (needed > radius[active]) & ~covers_all
-            radius[active] = np.minimum(radius[active] * GROWTH, needed)
-            active = active[unfinished]
-        query, vector = np.nonzero(done & ~own)
-        self.verified += len(query)
-        order = np.lexsort((-scores[query, vector], query))
-        best = order[arrays.ranges(0, np.bincount(query, minlength=len(ids))) < k]
-        return ids[query[best]], self.ids[vector[best]], scores[query[best], vector[best]]
+            frequent[covers_all] = True
+            for query, fresh in zip(active, frequent & ~done[active]):
+                best[query] = _, scores = self._verify(queries[query], np.flatnonzero(fresh), *best[query], k)
+                if len(scores) == k:
+                    needed[query] = _distance(scores[-1] / norms[query] / self.scale)
+            done[active] |= frequent
+            active = active[(needed[active] > radius[active]) & ~covers_all]
+            radius = np.minimum(radius * GROWTH, needed)
+        rows, scores = zip(*best)
+        return np.repeat(ids, list(map(len, rows))), self.ids[np.concatenate(rows)], np.concatenate(scores)
+
+    def _verify(
+        self, query: np.ndarray, candidates: np.ndarray, rows: np.ndarray, scores: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best `k` of the `candidates` and of the `rows` verified before, with their exact scores."""
+        self.verified += len(candidates)
+        # A matrix product could round equal vectors differently, and so break their tie.
+        exact = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
+        rows, scores = np.concatenate([rows, candidates]), np.concatenate([scores, exact])
+        order = np.lexsort((rows, -scores))[:k]
+        return rows[order], scores[order]
 
     def _collisions(self, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
         """For each query and vector, the number of arrays in which the vector lies in the query's window."""
-        counts = np.zeros((len(radius), len(self.ids)), np.min_scalar_type(len(centres)))
-        for values, pages, centre in zip(self.sorted, self.pages, centres):
-            first = values.searchsorted(centre - HALF_WIDTH * radius) // self.page_size
-            after = -(-values.searchsorted(centre + HALF_WIDTH * radius, "right") // self.page_size)
-            # Pages before the window wrap around to large numbers, so that one comparison checks both ends.
-            inside = pages - first.astype(np.uint8)[:, None] < (after - first).astype(np.uint8)[:, None]
-            counts += inside.view(np.uint8)
-        return counts
+        array = np.arange(len(centres))[:, None]
+        first = self.page_lasts.searchsorted(self.shifts + centres - HALF_WIDTH * radius) + array
+        after = self.page_firsts.searchsorted(self.shifts + centres + HALF_WIDTH * radius, "right") + array
+        return _bit_sums(self.before_page[after] ^ self.before_page[first])[:, : len(self.ids)]
+
+
+def _bit_sums(sets: np.ndarray) -> np.ndarray:
+    """For each bit, in how many `sets` along the first axis it is set. Halves are added one binary digit at a time."""
+    digits, count_type = [sets], np.min_scalar_type(len(sets))
+    while len(digits[0]) > 1:
+        digits = [np.pad(digit, ((0, 1), (0, 0), (0, 0))) for digit in digits] if len(digits[0]) % 2 else digits
+        (one, other), *higher = (np.split(digit, 2) for digit in digits)
+        digits, carry = [one ^ other], one & other
+        for one, other in higher:
+            either = one ^ other
+            digits.append(either ^ carry)
+            carry = one & other | either & carry
+        digits.append(carry)
+    unpacked = (np.unpackbits(digit[0].view(np.uint8), axis=1, bitorder="little") for digit in digits)
+    return sum(bits * count_type.type(2**place) for place, bits in zip(range(len(sets).bit_length()), unpacked))
 
 
 def _distance(cosine: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from periapsis.llm.neighbours import CollisionIndex, nearest_neighbours
+from periapsis.llm.neighbours import HALF_WIDTH, CollisionIndex, nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -47,6 +47,15 @@ def test_collisions_spare_most_verifications():
     assert index.verified < 0.15 * 20 * 8_000
 
 
+@pytest.mark.parametrize("projections", [1, 7, 128, 300])
+def test_collisions_are_counted_exactly_when_pages_are_single_vectors(projections):
+    vectors, radius = np.random.default_rng(2).standard_normal((100, 8)), np.array([0.05, 0.7, 2.1])
+    index = CollisionIndex(np.arange(100), vectors, projections, 42)
+    projected = index.directions @ index.lifted.T
+    inside = np.abs(projected[:, :3, None] - projected[:, None, :]) <= HALF_WIDTH * radius[:, None]
+    assert np.array_equal(index._collisions(projected[:, :3], radius), inside.sum(axis=0))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [float("inf"), 1], [9, 9]]
     vectors = [[1, 0], [2, 0], [2, 5], [2, 5], [-1, 0], [-3, 0], [1, 2, 3], *unusable]
