@@ -109,6 +109,6 @@ def _run_step(warehouse: Warehouse, days: Sequence[date], clock: datetime, is_re
         lacking = as_stored(table, warehouse.step_appends.read()).exceptAll(lookalikes)
         return table.replace_dates(rows.where(is_replaced).union(lacking), effect.replaced, effect.filled)
 
-    result = load_days(warehouse, days, clock, load=load_once)
+    result = load_days(warehouse, days, clock, load=load_once, check=False)
     warehouse.step_in_progress.clear()
     return result

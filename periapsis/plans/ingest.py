@@ -57,20 +57,23 @@ def load_days(
     clock: datetime | None = None,
     strict: bool = True,
     load: Loader = append_runs,
+    check: bool = True,
 ) -> LoadResult:
     """Load the documents of `days` with the effect of one daily run after another, parsing each document once.
 
     If `strict`, a day with malformed input changes nothing in the table; else only that input is
     left out. Either way it goes to `feed_quarantine`. `clock` is the rows' time of ingestion, by
     default now. The touched dates are read back, and a loss raises `LoadMismatch`. The reports are
-    stored last, so a stored report means that its day is complete.
+    stored last, so a stored report means that its day is complete. With `check`, the five quality
+    checks run on the whole table.
     """
     with Scratch(warehouse.spark) as scratch:
-        return load_parsed(warehouse, scratch.keep(parse_days(warehouse, days)), days, clock, strict, load)
+        return load_parsed(warehouse, scratch.keep(parse_days(warehouse, days)), days, clock, strict, load, check)
 
 
 def parse_days(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
     """The parsed documents of `days`, with the keys that were added to the table."""
+    lake.finish_purge(warehouse)
     documents = spread(lake.read_documents(warehouse, days).select("file_name", "run_date", "payload"))
     return feed.parse_documents(documents, warehouse.observations.layout.feed_keys)
 
@@ -82,6 +85,7 @@ def load_parsed(
     clock: datetime | None = None,
     strict: bool = True,
     load: Loader = append_runs,
+    check: bool = True,
 ) -> LoadResult:
     """The rest of `load_days`, for a caller that has stored the result of `parse_days`."""
     table, clock = warehouse.observations, clock or datetime.now(UTC)
@@ -101,15 +105,17 @@ def load_parsed(
         touched, _ = concurrently(
             warehouse.spark, lambda: load(table, batches), lambda: lake.quarantine(warehouse, parsed, days)
         )
-        concurrently(
+        result = LoadResult(reports, touched)
+        result, *_ = concurrently(
             warehouse.spark,
+            lambda: checked(warehouse, result) if check else result,
             lambda: _verify(table.read_dates(touched | set(loaded)), batches, loaded, clock, load is merge_runs),
             lambda: summaries.refresh_published(warehouse, touched),
         )
         warehouse.load_reports.overwrite(outcomes)
     for report in reports:
         log.log(logging.INFO if report.status == "loaded" else logging.WARNING, "%s", report)
-    return LoadResult(reports, touched)
+    return result
 
 
 def run_day(
@@ -125,7 +131,7 @@ def run_day(
     """
     if fetched is not None:
         lake.land(warehouse, fetched.where(is_one_of("run_date", [run_date])))
-    return checked(warehouse, load_days(warehouse, [run_date], clock, load=load))
+    return load_days(warehouse, [run_date], clock, load=load)
 
 
 def checked(warehouse: Warehouse, result: LoadResult) -> LoadResult:
@@ -148,11 +154,12 @@ def backfill(
 
     With both bounds, days without documents are reported too.
     """
+    lake.finish_purge(warehouse)
     if first and last:
         days = days_between(first, last)
     else:
         days = [day for day in lake.run_dates(warehouse) if (first or day) <= day <= (last or day)]
-    return checked(warehouse, load_days(warehouse, days, clock, strict, load))
+    return load_days(warehouse, days, clock, strict, load)
 
 
 def rebuild(warehouse: Warehouse, clock: datetime | None = None) -> LoadResult:

@@ -40,7 +40,7 @@ def load_folder(
         documents = scratch.keep(json_files.read_documents(warehouse.spark, folder, first, last))
         days = sorted(filter(None, _land_dated(warehouse, documents)))
         parsed = scratch.keep(ingest.parse_days(warehouse, days))
-        result = ingest.checked(warehouse, ingest.load_parsed(warehouse, parsed, days, clock))
+        result = ingest.load_parsed(warehouse, parsed, days, clock)
         undated = feed.parse_documents(spread(documents.where("run_date IS NULL")))
         contents = parsed.unionByName(undated, allowMissingColumns=True)
         warehouse.file_reports.overwrite(_file_reports(warehouse, documents, contents, days))

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.functions.dates import distinct_dates
+from periapsis.functions.dates import distinct_dates, is_one_of
 from periapsis.operators import feed, responses, versions
 from periapsis.operators.keyed import latest, lookup, with_key_in
 from periapsis.session import concurrently
@@ -55,21 +55,26 @@ def put_documents(warehouse: Warehouse, documents: DataFrame) -> None:
     """
     landing = len(_landings(warehouse, "begun")) + 1
     numbered = documents.withColumn("landing", F.lit(landing))
-    _mark(warehouse, landing, "begun")
-    if landing > 1:
-        earlier = warehouse.lake_index.read().where(~F.col("landing").isin(_unfinished_landings(warehouse)))
+
+    def store() -> None:
+        warehouse.lake_index.append(numbered.select("run_date", *COPY_KEY), rebalance=False)
+        warehouse.lake.append(numbered)
+
+    def supersede() -> None:
         replaced = latest(with_key_in(earlier, documents, "file_name"), ["file_name"], ["landing"])
         warehouse.superseded.append(replaced.withColumn("replaced_by", F.lit(landing)))
-    warehouse.lake_index.append(numbered.select("run_date", *COPY_KEY), rebalance=False)
-    warehouse.lake.append(numbered)
+
+    _mark(warehouse, landing, "begun")
+    earlier = warehouse.lake_index.read().where(~F.col("landing").isin(_unfinished_landings(warehouse)))
+    concurrently(warehouse.spark, *([store, supersede] if landing > 1 else [store]))
     _mark(warehouse, landing, "done")
 
 
 def purge(warehouse: Warehouse, days: Collection[date]) -> None:
     """Free the space of the documents of `days` that were replaced, or whose landing never finished."""
+    finish_purge(warehouse)
     doubtful = set(days) & _doubtful_dates(warehouse)
     for tier in (warehouse.lake, warehouse.archive):
-        tier.finish_rewrite()
         if doubtful & tier.dates():
             copies = tier.read_dates(doubtful).select("run_date", *COPY_KEY)
             waste = copies.join(_current(warehouse, copies, doubtful), COPY_KEY, "left_anti")
@@ -77,6 +82,12 @@ def purge(warehouse: Warehouse, days: Collection[date]) -> None:
     warehouse.superseded.drop_dates(doubtful)
 
 
+def finish_purge(warehouse: Warehouse) -> None:
+    """Complete a purge that was stopped while it replaced files. Until then, its dates can lack documents."""
+    warehouse.lake.finish_rewrite()
+    warehouse.archive.finish_rewrite()
+
+
 def land(warehouse: Warehouse, fetched: DataFrame) -> None:
     """Land the last usable response of each file, and record in `unlanded_responses` why the others weren't.
 
@@ -150,10 +161,12 @@ def _current(warehouse: Warehouse, stored: DataFrame, days: Collection[date]) ->
     """Those of the `stored` documents of `days` that a finished landing has put there and none has replaced."""
     unfinished = _unfinished_landings(warehouse)
     landed = stored.where(~F.col("landing").isin(unfinished))
-    if warehouse.superseded.dates().isdisjoint(days):
+    affected = warehouse.superseded.dates() & set(days)
+    if not affected:
         return landed
-    replaced = warehouse.superseded.read_dates(days).where(~F.col("replaced_by").isin(unfinished))
-    return landed.join(replaced, COPY_KEY, "left_anti")
+    replaced = warehouse.superseded.read_dates(affected).where(~F.col("replaced_by").isin(unfinished))
+    is_affected = is_one_of("run_date", affected)
+    return landed.where(~is_affected).unionByName(landed.where(is_affected).join(replaced, COPY_KEY, "left_anti"))
 
 
 def _doubtful_dates(warehouse: Warehouse) -> set[date]:

@@ -10,7 +10,7 @@ import pytest
 
 from periapsis import cli
 from periapsis.sources.warehouse import Warehouse
-from tests.builders import DAY, arrow_table, bag, day, document, entry, files_of, payload
+from tests.builders import DAY, arrow_table, bag, day, document, entry, files_of, payload, response
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -65,6 +65,15 @@ def test_every_change_keeps_the_summary_current(spark, run, tmp_path):
         assert summarised == bag(counted, *counted.columns), command
 
 
+def test_archived_documents_get_versions_too(spark, run, tmp_path):
+    write_tables(tmp_path, {"raw_feeds": [document("a", "1")], "feed_responses": [response(1, "a", "2")]})
+    assert run("import-documents", "--documents", tmp_path / "raw_feeds.parquet") == 0
+    assert run("archive", "--as-of", day(9), "--keep-days", 1) == 0
+    assert run("record-versions", "--responses", tmp_path / "feed_responses.parquet") == 0
+    history = Warehouse(spark, str(tmp_path / "warehouse"), tmp_path.name).raw_versions
+    assert bag(history.read(), "version", "payload") == {(1, "1"): 1, (2, "2"): 1}
+
+
 def test_a_schema_file_defines_the_table_or_is_refused(spark, run, tmp_path):
     specs = {spec["spec_name"]: spec["spec"] for spec in odd_tables(seed=0)["schema_specs"]}
     for name in ("plain", "repeated"):

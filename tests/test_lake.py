@@ -67,6 +67,7 @@ def test_a_name_is_current_in_one_tier_only(spark, warehouse):
     assert bag(lake.read_documents(warehouse, [DAY]), "file_name") == {("b",): 1}
     assert sorted(lake.tier_report(warehouse).collect()) == [(DAY, "archive", 1, 1), (day(1), "standard", 1, 2)]
     documents = lake.read_documents(warehouse)
+    assert "hashpartitioning" not in documents._jdf.queryExecution().executedPlan().toString()
     with measured(spark) as work:
         spread(documents)
     assert not work
