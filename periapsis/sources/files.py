@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(place)) if system.exists(place) else []
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The relative path and size of every file below a folder."""
+    system, place = locate(spark, folder)
+    for status in system.listStatus(place):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from ((f"{name}/{inner}", size) for inner, size in walk(spark, f"{folder}/{name}"))
+        else:
+            yield name, status.getLen()
+
+
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The URI of each file that Spark has listed for a scan, as `path`. The listing never leaves the JVM."""
     spark = scan.sparkSession
@@ -48,10 +60,14 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, place = locate(spark, path)
     stream = system.open(place)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 

@@ -1,7 +1,9 @@
 """Read feed documents that are kept as plain JSON files, such as a folder of `YYYY-MM-DD.json`."""
 
+import re
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,17 @@ from periapsis.sources import files
 
 LEADING_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 
+# Spark's readers skip these names, so such files are read one by one, up to this many bytes in all.
+HIDDEN_NAME = re.compile(r"\..*|_(?!(common_)?metadata)[^=]*|.*\._COPYING_", re.DOTALL)
+MAX_HIDDEN_BYTES = 64 * 1024 * 1024
+
 
 def read_documents(spark: SparkSession, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
     """One row per file below `folder`: `file_name`, `run_date`, `landed_at` and the text as `payload`.
 
     The name is the path inside the folder, and the run date is the date that it starts with, as in
     `2025-10-28.json` or `2025-10-28/0001.json`; null if there is none. Files dated before `first` or
-    after `last` are not opened. An empty file has the payload ''. As for all of Spark's readers, names
-    that start with '.' or '_' mark bookkeeping and unfinished uploads, and are no input.
+    after `last` are not opened. An empty file has the payload ''.
     """
     scan = spark.read.load(files.without_wildcards(folder), "binaryFile", recursiveFileLookup=True)
     prefix = files.locate(spark, files.qualified(spark, folder))[1].toUri().getPath().rstrip("/") + "/"
@@ -30,11 +35,25 @@ def read_documents(spark: SparkSession, folder: str, first: date | None = None,
     listed = files.listed_paths(scan).select(_name_in(prefix, F.col("path")))
     empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
     documents = filled.union(empty.select("file_name", F.current_timestamp(), F.lit("")))
+    if hidden := _hidden_files(spark, folder, len(scan._jdf.inputFiles())):
+        given = spark.createDataFrame(pa.table({"file_name": list(hidden), "payload": list(hidden.values())}))
+        documents = documents.union(given.selectExpr("file_name", "now()", "string(payload)"))
     run_date = F.regexp_extract("file_name", LEADING_DATE, 0).try_cast("date")
     dated = documents.select("file_name", run_date.alias("run_date"), "landed_at", "payload")
     return dated.where(f"(run_date < {date_sql(first)} OR run_date > {date_sql(last)}) IS NOT TRUE")
 
 
+def _hidden_files(spark: SparkSession, folder: str, listed: int) -> dict[str, bytes]:
+    """The content of each file beyond the number that Spark has `listed`. Too much of it is an error."""
+    system, place = files.locate(spark, folder)
+    if system.getContentSummary(place).getFileCount() == listed:
+        return {}
+    sizes = {name: size for name, size in files.walk(spark, folder) if any(map(HIDDEN_NAME.fullmatch, name.split("/")))}
+    if sum(sizes.values()) > MAX_HIDDEN_BYTES:
+        raise ValueError(f"Spark can't read {len(sizes)} files with names like {min(sizes)}; rename them.")
+    return {name: files.read_bytes(spark, f"{folder}/{name}") for name in sizes}
+
+
 def _name_in(prefix: str, uri: Column) -> Column:
     path = F.regexp_replace(uri, r"\A[^/]*:(//[^/]*)?", "")
     return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(len(prefix) + 1)).alias("file_name")

@@ -118,7 +118,7 @@ class Table:
         return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
     def data_files(self, days: Dates | None = None) -> DataFrame:
-        """The date, `path`, `length` and `modificationTime` of the committed files of `days`, or of all dates.
+        """The date, `path` and `length` of the committed files of `days`, or of all dates.
 
         This is a fresh listing, which opens no file.
         """
@@ -129,12 +129,11 @@ class Table:
         if days is not None:
             names &= {f"{prefix}{day or NULL_PARTITION}" for day in days}
         if not names:
-            nothing = (f"date(NULL) AS {self.date_column}", "'' AS path", "0L AS length", "now() AS modificationTime")
-            return self.spark.range(0).selectExpr(*nothing)
+            return self.spark.range(0).selectExpr(f"date(NULL) AS {self.date_column}", "'' AS path", "0L AS length")
         paths = [files.without_wildcards(f"{folder}/{name}") for name in names]
         listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         day = F.regexp_extract("path", f".*/{prefix}([^/]*)", 1).try_cast("date")
-        return listing.select(day.alias(self.date_column), "path", "length", "modificationTime")
+        return listing.select(day.alias(self.date_column), "path", "length")
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add `rows`, matching columns by name. An optional column that they lack is null."""

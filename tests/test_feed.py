@@ -209,6 +209,7 @@ def test_plain_json_files_are_read_by_their_dated_names(spark, tmp_path):
     (folder / "2025-10-29").mkdir(parents=True)
     files = [("2025-10-28.json", DAY, payload(entry())), ("notes.txt", None, "no feed")]
     files += [("2025-10-29/a b+é%20.json", day(1), "{}"), ("2025-10-29/漢 +%.json", day(1), "")]
+    files += [("2025-10-29/_a.json", day(1), "[]"), ("2025-10-29/_b=1.json", day(1), "1"), (".notes", None, "")]
     for name, _, text in files:
         (folder / name).write_text(text)
     columns = ("file_name", "run_date", "payload")
