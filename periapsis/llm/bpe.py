@@ -179,6 +179,7 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
 
     A null, empty or blank text has no ids. Neither texts nor words are cut at any length. Each row stands
     alone, repeated or not, and an empty table gives an empty result.
+    Other columns stay, unless named like the added one.
     """
 
     def encoded(texts: pa.Array) -> list[pa.Array]:

@@ -67,6 +67,7 @@ def find_leaks(
     Null and empty texts, in either table, match nothing. A repeated item counts once, and its id may be
     null. Each document stands alone, repeated or not. An empty benchmark gives no leaks, and an empty table
     of documents an empty result. One pass indexes about `block_characters` of the benchmark.
+    Texts of any length are read whole. Other columns stay, unless named like an added one.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
     characters, longest = items.agg(F.sum(F.length("text") + 1), F.max(F.length("text"))).first()

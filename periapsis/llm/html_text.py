@@ -78,6 +78,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     by an empty line. A null or empty page, or one with only furniture, gives ''. Broken markup is mended
     much as a browser would, at any depth and length. Of equally dense containers the first wins. Each row
     stands alone, repeated or not, and an empty table gives an empty result.
+    Other columns stay, unless named like the added one.
     """
     return with_computed(pages, text_of("html"), lambda htmls: [list(map(main_text, htmls.to_pylist()))], "text string")
 

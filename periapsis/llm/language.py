@@ -99,6 +99,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `end` in code points and `lang`. A null text or one without a letter is 'und' with score 0 and no spans,
     and so is every text if the model has learned no language. Each row stands alone, repeated or not, and
     an empty table gives an empty result.
+    Texts of any length are read whole. Other columns stay, unless named like an added one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double, lang_spans array<struct<start: int, end: int, lang: string>>"

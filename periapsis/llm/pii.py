@@ -58,6 +58,7 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     within another span. Spans are in order of start, and on a tie in the order that their kinds are
     declared in. A null or empty text has none, and time grows about linearly with a text's length. Each
     row stands alone, repeated or not, and an empty table gives an empty result.
+    Texts of any length are read whole. Other columns stay, unless named like an added one.
     """
     certain = ", ".join(f"filter({_hits(kind, pattern)}, hit -> {test})" for kind, (pattern, test) in CERTAIN.items())
     threshold = " ".join(f"WHEN '{kind}' THEN {least!r}D" for kind, least in model.thresholds.items())

@@ -44,6 +44,7 @@ def assign_shards(rows: DataFrame, shards: int | Sequence[int], key: str = "doc_
     Keep `slots` the same when shards come and go, and about a hundred times their number. Only `key` is
     read, so texts and other columns may hold anything. Rows with equal keys share a shard, and so do all
     with a null key. An empty table gives an empty result.
+    Other columns stay, unless named like an added one.
     """
     owners = lookup_table(range(shards) if isinstance(shards, int) else shards, slots)
     # One text literal, since Spark would analyse an array of literals element by element.

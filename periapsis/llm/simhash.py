@@ -64,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2,
     Fingerprints that differ in at most `distance` bits are linked. `group` is the least fingerprint and
     `component_id` the least id that links lead to. Null and empty texts are one group with fingerprint 0.
     Repeated rows each get their result. A row without an id links like any other, but names no group.
-    An empty table gives an empty result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     work = Workspace(docs.sparkSession)
     members = work.keep(with_fingerprints(docs.select(*document_key(), "text"), shingle).drop("text"))
@@ -78,7 +78,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 2,
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, segments: int = 32) -> DataFrame:
-    """Keep one row of each of the `near_duplicate_groups`: that with the least id, a null id only if all are null."""
+    """Keep one row of each of the `near_duplicate_groups`: that with the least id, a null id only if all are null.
+
+    Of repeated rows one stays, and of different texts under one id that with the least hash. All columns
+    stay as they are, whatever their names.
+    """
     groups = near_duplicate_groups(docs, shingle, distance, segments)
     first, key, copy = (free_name(docs, name) for name in ("first", "key", "copy"))
     ranked = F.struct(F.isnull("doc_id"), F.struct(*DOCUMENT_KEY).alias("key"))

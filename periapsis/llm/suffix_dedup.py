@@ -39,6 +39,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4, group_l
 
     A null text is empty, and a text under `length` bytes stays whole. Every row is a document, whatever
     its id: repeated rows are copies of each other. An empty table gives an empty result.
+    Texts of any length are read whole. Other columns stay, unless named like an added one.
     """
     if min(length, batches, group_limit) < 1:
         raise ValueError("length, batches and group_limit must be positive.")
