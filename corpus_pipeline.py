@@ -2,6 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables. All but the
 last give rows with the columns of `docs`. An empty table passes through every stage as an empty one.
+Texts of any length are read whole. Further columns may have any name and hold nulls; they pass through
+unchanged. Repeated rows are judged alike, and the second stage keeps one of them.
 """
 
 from argparse import ArgumentParser
