@@ -76,7 +76,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of three sentences that have occurred before."""
     cleaned = remove_repeated_sentences(tables.read_spread(spark, data_dir, "documents"), span=3)
-    return cleaned.select("doc_id", "text", "n_sentences", F.size("removed").alias("n_removed"))
+    return cleaned.select("doc_id", "text", F.size("removed").cast("long").alias("n_removed"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

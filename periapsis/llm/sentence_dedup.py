@@ -10,15 +10,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periapsis.llm.frames import DOCUMENT_KEY, Workspace, document_key, let, with_fields, with_findings
+from periapsis.llm.frames import DOCUMENT_KEY, Workspace, document_key, let, with_findings
 from periapsis.operators.keyed import lookup
 
 # A sentence ends at a line break, at an ideographic stop, or where white space follows ".", "!" or "?" and any
-# closing quotes. It keeps the white space after it, so that the sentences of a text add up to the text.
+# closing quotes. A match has the white space around it, so that the matches add up to the text; its group has not.
 _STOP = r"[.!?]++[\x22\x27)\]”’»]*+"
-SENTENCE = rf"\G\s*+(?=\S)(?:[^.!?。！？\n]++|{_STOP}(?=\S))*+(?:{_STOP}|[。！？]++)?\s*+"
+SENTENCE = rf"\G\s*+(?=\S)((?:[^.!?。！？\r\n]++|{_STOP}(?=\S))*+(?:{_STOP}|[。！？]++)?)\s*+"
 
-_SENTENCES = f"regexp_extract_all(coalesce(text, ''), r'{SENTENCE}', 0)"
 _RUN = ("run_high", "run_low")
 
 
@@ -27,28 +26,33 @@ def remove_repeated_sentences(docs: DataFrame, span: int = 3, long_run: int = 20
 
     Fewer sentences are a run too as soon as they have `long_run` characters, as in a passage with few stops.
     Before means in a document with a smaller id, or earlier in the same one. Runs are judged on the input
-    and compared without the white space around each sentence. `text` becomes what is left; added are
-    `n_sentences` and `removed`, the numbers of the removed sentences from 0.
+    and compared without the spaces and line breaks around sentences. `text` becomes what is left; added is
+    `removed`, the numbers of the removed sentences from 0.
 
-    A null text stays null, and a text with fewer than `span` sentences stays whole. A null id counts as
+    A null text stays null, and a text too short for a run stays whole. A null id counts as
     the smallest, and different texts under one id are ordered by their hash. Rows equal in id and text
     are one document, and each gets its result. An empty table gives an empty result.
+    Texts of any length are read whole. Other columns stay, unless named like the added one.
     """
     if span < 1:
         raise ValueError("span must be positive.")
     with Workspace(docs.sparkSession) as work:
         later = _later_runs(work.keep(_hashed_runs(docs, span, long_run)))
-        covered = later.selectExpr(*DOCUMENT_KEY, "explode(sequence(position, position + sentences - 1)) AS finding")
+        covered = later.selectExpr(*DOCUMENT_KEY, "struct(position, sentences) AS finding")
         findings = Workspace(docs.sparkSession).keep(covered)
-    left = "array_join(transform(array_except(sequence(0, size(parts) - 1), gone), n -> parts[n]), '')"
-    result = f"struct(if(size(gone) = 0, text, {left}) AS text, size(parts) AS n_sentences, gone AS removed)"
-    marked = with_findings(docs, findings, "removed")
-    return with_fields(marked, F.expr(let("parts", _SENTENCES, let("gone", "removed", result))))
+    gone = "flatten(transform(removed, run -> sequence(run.position, run.position + run.sentences - 1)))"
+    marked = with_findings(docs, findings, "removed").withColumn("removed", F.array_distinct(F.expr(gone)))
+    left = "array_join(transform(array_except(sequence(0, size(parts) - 1), removed), n -> parts[n]), '')"
+    return marked.withColumn("text", F.expr(f"if(size(removed) = 0, text, {let('parts', _sentences(0), left)})"))
+
+
+def _sentences(group: int) -> str:
+    return f"regexp_extract_all(coalesce(text, ''), r'{SENTENCE}', {group})"
 
 
 def _hashed_runs(docs: DataFrame, span: int, long_run: int) -> DataFrame:
     """One row per run: its document, the `position` of its first sentence, its number of `sentences`, and its hash."""
-    trimmed = rf"transform({_SENTENCES}, sentence -> btrim(sentence, ' \t\n\u000B\u000C\r'))"
+    trimmed = f"transform({_sentences(1)}, sentence -> rtrim(sentence))"
     digests = f"transform({trimmed}, part -> struct(xxhash64(1, part) high, xxhash64(2, part) low, length(part) size))"
     ahead = let("parts", digests, f"transform(parts, (part, n) -> slice(parts, n + 1, {span}))")
     starts = docs.select(*document_key(), "text").selectExpr(*DOCUMENT_KEY, f"posexplode({ahead}) AS (position, ahead)")

@@ -72,7 +72,7 @@ def test_page_texts(spark, data_dir):
 
 def test_repeated_sentences(spark, data_dir, texts):
     rows = rows_of(queries.repeated_sentences(spark, data_dir))
-    copies = [row for number, row in enumerate(rows) if texts[number] in texts[:number] and row["n_sentences"] >= 3]
+    copies = [rows[at] for at, text in enumerate(texts) if text in texts[:at] and len(re.findall(r"\.\s\S", text)) > 1]
     assert copies and all(row["text"] == "" for row in copies)
     assert all((row["text"] == text) == (row["n_removed"] == 0) for row, text in zip(rows, texts, strict=True))
 

@@ -21,9 +21,9 @@ def test_as_brute_force(spark, long_run):
                 gone |= set(range(at, end)) if run in seen else set()
                 seen.add(run)
         left = "".join(sentence for at, sentence in enumerate(sentences) if at not in gone)
-        expected.append((left, len(sentences), sorted(gone)))
+        expected.append((left, sorted(gone)))
     rows = rows_of(remove_repeated_sentences(documents(spark, map("".join, corpus)), long_run=long_run))
-    assert [(row["text"], row["n_sentences"], row["removed"]) for row in rows] == expected
+    assert [(row["text"], row["removed"]) for row in rows] == expected
 
 
 def test_odd_rows(spark):
