@@ -84,13 +84,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, s
     stay as they are, whatever their names.
     """
     groups = near_duplicate_groups(docs, shingle, distance, segments)
-    first, key, copy = (free_name(docs, name) for name in ("first", "key", "copy"))
-    ranked = F.struct(F.isnull("doc_id"), F.struct(*DOCUMENT_KEY).alias("key"))
-    firsts = groups.groupBy("group").agg(F.min(ranked)["key"].alias(first)).select(first)
-    # Spark drops repeated rows in each task before this shuffle, and the join reuses its partitions and order.
-    numbered = docs.withColumn(key, F.struct(*document_key()))
-    numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).join(firsts, F.col(key) == F.col(first), "left_semi").drop(key, copy)
+    *key, copy = (free_name(docs, name) for name in ("id_hash", "text_hash", "copy"))
+    firsts = groups.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("first"))
+    firsts = firsts.selectExpr("xxhash64(first.doc_id)", "first.text_hash").toDF(*key)
+    # Spark drops repeated rows in each task before the shuffle. Hashes are never null, so the join can reuse it.
+    keyed = docs.withColumns(dict(zip(key, (F.xxhash64("doc_id"), F.xxhash64(bytes_of())))))
+    numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(*key).orderBy(*key)))
+    return numbered.where(F.col(copy) == 1).join(firsts, key).drop(*key, copy)
 
 
 def close_pairs(fingerprints: DataFrame, distance: int, segments: int = 32) -> DataFrame:

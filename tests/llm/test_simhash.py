@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from periapsis.llm import simhash
+from periapsis.session import overriding
 from tests.llm.corpus import assert_own_columns_kept, documents, prose, rows_of, with_clashing_columns
 
 
@@ -57,6 +58,9 @@ def test_one_row_of_each_group_stays(spark):
     rows = rows_of(kept)
     assert [(row["doc_id"], row["text"]) for row in rows] == [(5, texts[0]), (7, texts[3]), (8, None), (None, texts[5])]
     assert kept.columns == docs.columns
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = kept.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(id_hash") == 2, "one shuffle for each side"
     assert_own_columns_kept(rows[0])
 
 
