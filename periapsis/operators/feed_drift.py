@@ -33,7 +33,7 @@ def _walk() -> str:
     """SQL for the type and path, parted by a space, of every value below the entries in `listing`.
 
     A step opens one level of all objects and arrays, until none is left. SQL has no loop that ends
-    by itself, so 32 rounds of 32 steps cover the 1,000 levels that Spark parses, and idle rounds are skipped.
+    by itself, so 32 groups of 32 steps cover the 1,000 levels that Spark parses, and idle groups are skipped.
     """
     children = f"""flatten(transform(state.open, node -> coalesce(
         zip_with(map_keys(node.fields), map_values(node.fields),
