@@ -196,7 +196,8 @@ def _measure(nodes: list[Node]) -> None:
 def _choose(nodes: list[Node]) -> set[Node]:
     """The roots of the content.
 
-    If the page marks its main part, the peak is sought there. An article around the peak is the whole content.
+    If the page marks its main part, the peak is sought there. In such a part, the headline and the
+    paragraphs beside a dense branch stay however short they are.
     """
     visible = {nodes[0]}
     for node in nodes:
@@ -207,10 +208,9 @@ def _choose(nodes: list[Node]) -> set[Node]:
     path = [scope.peak]
     while path[-1].parent:
         path.append(path[-1].parent)
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}
     threshold, dense = min(node.density for node in path), {scope}
     for node in nodes:
-        if node.parent in dense and node in visible and node.density >= threshold:
+        is_running_text = scope.parent and (node.has_headline or node.tag in _PARAGRAPHS)
+        if node.parent in dense and node in visible and (node.density >= threshold or is_running_text):
             dense.add(node)
     return {node.peak or node for node in dense if node.peak or node.tag in _PARAGRAPHS}

@@ -1,5 +1,6 @@
 from math import e, log
 
+import pyarrow.parquet as pq
 import pytest
 
 from periapsis.llm.html_text import Node, composite_density, extract_main_text, main_text
@@ -51,6 +52,19 @@ def test_a_short_marked_article_beats_a_longer_stray_block():
     assert main_text(f"<div>{STORY}</div><article><h1>Brief</h1><p>Just this.</article>") == "Brief\n\nJust this."
 
 
+def test_density_decides_inside_a_marked_article():
+    labels = "<div><span>In</span> <a href=a>one</a> <a href=b>two</a></div>"
+    page = f"<article><header><h1>Up</h1></header>{labels}<div>{STORY}</div><div>{STORY}</div><p>End.</article>"
+    assert main_text(page) == f"Up\n\n{STORY_TEXT}\n\n{STORY_TEXT}\n\nEnd."
+
+
+def test_sample_pages_need_no_article_tag(data_root):
+    pages = pq.read_table(data_root / "sf0.01" / "pages.parquet")["html"].drop_null().to_pylist()
+    unmarked = [page.replace("article>", "div>") for page in pages]
+    assert unmarked != pages
+    assert list(map(main_text, unmarked)) == list(map(main_text, pages))
+
+
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     cases = [(None, ""), ("", ""), ("<nav>x</nav>", ""), ("plain", "plain"), ("<div>" * 50_000 + "deep", "deep")]
