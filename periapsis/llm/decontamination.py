@@ -5,15 +5,18 @@ edits, at least n + 1 - (k + 1) q of its q-grams are intact (the q-gram lemma),
 neighbouring diagonals. So shared q-grams are counted in every such band, and only bands that reach the
 bound are aligned. The filter loses no match.
 
-The benchmark is indexed in blocks of bounded size. Each block is broadcast and set against all documents.
-With one block nothing is shuffled; with more, only the leaks are stored and then joined to the documents.
+The benchmark is indexed in blocks of measured size, over which a long item is spread in pieces. Each block
+is broadcast and set against all documents. With one block these are not shuffled; with more, only the leaks
+are stored and then joined to them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ from periapsis.llm.frames import DOCUMENT_KEY, Workspace, document_key, text_of,
 
 LEAKS = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 
+# The Unicode categories of letters, marks and numbers.
+_COMPARED = "LMN"
+
+_LONGEST_PIECE = 1 << 14
 _CHARACTERS_AT_ONCE = 1 << 18
 _HITS_AT_ONCE = 1 << 21
 _ALIGNMENTS_AT_ONCE = 1 << 13
@@ -64,27 +71,66 @@ def find_leaks(
     It has the `item_id`, the fewest `edits` of a matching passage, and `start` and exclusive `end` in code
     points from the item's first match to its last, each right to within the edits. Leaks are in order of id.
 
-    Null and empty texts, in either table, match nothing. A repeated item counts once, and its id may be
-    null. Each document stands alone, repeated or not. An empty benchmark gives no leaks, and an empty table
-    of documents an empty result. One pass indexes about `block_characters` of the benchmark.
-    Texts of any length are read whole. Other columns stay, unless named like an added one.
+    Null and empty texts, in either table, match nothing. Items that share an id, null included, count as
+    one. Each document stands alone, repeated or not. An empty benchmark gives no leaks, and an empty table
+    of documents an empty result. One pass indexes at most `block_characters` of the benchmark, which doesn't
+    change which leaks are found.
+    Texts and items of any length are read whole. Other columns stay, unless named like an added one.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
-    characters, longest = items.agg(F.sum(F.length("text") + 1), F.max(F.length("text"))).first()
-    if (longest or 0) > block_characters:
-        raise ValueError(f"A benchmark item has {longest} characters; raise block_characters.")
-    blocks = (characters or 0) // block_characters + 1
-
-    def searched(rows: DataFrame, block: int) -> DataFrame:
-        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = docs.sparkSession.sparkContext.broadcast(PassageIndex(in_block.toArrow(), matching))
+    if block_characters < matching.passage:
+        raise ValueError("block_characters must have room for one passage.")
+    work = Workspace(docs.sparkSession)
+    pieces = work.keep(_pieces(benchmark, matching, min(block_characters, _LONGEST_PIECE)))
+    blocks = _blocks(pieces, block_characters)
+
+    def indexed(block: DataFrame) -> Broadcast:
+        return docs.sparkSession.sparkContext.broadcast(PassageIndex(block.toArrow(), matching))
+
+    def searched(rows: DataFrame, index: Broadcast) -> DataFrame:
         return with_computed(rows, text_of(), lambda texts: [index.value.leaks(texts)], f"leaks {LEAKS}")
 
-    if blocks == 1:
-        return searched(docs, 0).withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
-    work, keyed = Workspace(docs.sparkSession), docs.select(*document_key(), "text")
-    found = (searched(keyed, block).selectExpr(*DOCUMENT_KEY, "explode(leaks) AS finding") for block in range(blocks))
-    return with_findings(docs, union(map(work.keep, found)), "leaks")
+    if len(blocks) <= 1:
+        return searched(docs, indexed(pieces)).withColumn("leaks", F.sort_array("leaks"))
+    keyed, found = docs.select(*document_key(), "text"), []
+    for index in map(indexed, blocks):
+        found.append(work.keep(searched(keyed, index).selectExpr(*DOCUMENT_KEY, "inline(leaks)")))
+        index.unpersist()
+    merged = F.expr("struct(item_id, min(start) AS start, max(end) AS end, min(edits) AS edits) AS finding")
+    return with_findings(docs, union(found).groupBy(*DOCUMENT_KEY, "item_id").agg(merged), "leaks")
+
+
+def _pieces(benchmark: DataFrame, matching: Matching, longest: int) -> DataFrame:
+    """The distinct pieces of the normalised items, as `item_id` and `text`.
+
+    Pieces overlap so that together they have just the passages of their item. Each is one passage or has at
+    most `longest` characters.
+    """
+    step = (max(longest - matching.passage, 0) // matching.stride + 1) * matching.stride
+
+    def of_item(text: str) -> list[str]:
+        last = max(len(text) - matching.passage, 0)
+        starts = range(0, last + matching.stride, step) if len(text) >= matching.shortest else ()
+        return [text[min(start, last) : start + step - matching.stride + matching.passage] for start in starts]
+
+    def cut(texts: pa.Array) -> list:
+        symbols, _, offsets = _normalized(texts)
+        joined = symbols.tobytes().decode("utf-32-le").replace("\0", " ")
+        return [[of_item(joined[start:end].removesuffix(" ")) for start, end in pairwise(offsets)]]
+
+    items = with_computed(benchmark.select("item_id", "text"), text_of(), cut, "pieces array<string>")
+    return items.selectExpr("bigint(item_id) AS item_id", "explode(pieces) AS text").distinct()
+
+
+def _blocks(pieces: DataFrame, limit: int) -> list[DataFrame]:
+    """Deal the pieces by hash into ever more blocks, until none is measured to have over `limit` characters."""
+    count = 1
+    while True:
+        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+        sizes = dict(pieces.groupBy(block).agg(F.sum(F.length("text"))).collect())
+        largest = max(sizes.values(), default=0)
+        if largest <= limit:
+            return [pieces.where(block == number) for number in sizes]
+        count = count * largest // limit + 1
 
 
 def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,7 +138,7 @@ def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A text that has any symbols ends in an added space.
     """
-    points, offsets = arrays.folded(texts, "LMN")
+    points, offsets = arrays.folded(texts, _COMPARED)
     counts = points != 0
     kept = np.flatnonzero(counts | np.roll(counts, 1))
     bounds = kept.searchsorted(offsets)
@@ -100,16 +146,17 @@ def _normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class PassageIndex:
-    """The passages of a block of items, and for each hashed q-gram the places where they have it."""
+    """The passages of a block of normalised items, and for each hashed q-gram the places where they have it."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self.matching = matching
-        self.symbols, _, offsets = _normalized(items["text"].combine_chunks())
+        self.symbols, offsets = arrays.folded(items["text"].combine_chunks(), _COMPARED)
         sizes = np.diff(offsets) - 1
         slack = np.maximum(sizes - matching.passage, 0)
         counts = np.where(sizes >= matching.shortest, -(-slack // matching.stride) + 1, 0)
         row = np.repeat(np.arange(len(sizes)), counts)
-        self.ids, self.items = items["item_id"].combine_chunks(), row
+        ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self.ids, self.items = ids.dictionary, ids.indices.to_numpy()[row]
         self.starts = offsets[row] + np.minimum(arrays.ranges(0, counts) * matching.stride, slack[row])
         self.lengths = (sizes - slack)[row]
         self.budgets, self.bounds = matching.edits(self.lengths), matching.intact_grams(self.lengths)

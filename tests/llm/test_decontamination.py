@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from periapsis.llm import decontamination
+from periapsis.llm import arrays, decontamination
 from periapsis.llm.decontamination import Matching, PassageIndex, find_leaks
 from tests.llm.corpus import assert_own_columns_kept, documents, prose, rows_of, with_clashing_columns
 
@@ -64,6 +64,30 @@ def test_odd_rows(spark, block_characters):
     assert_own_columns_kept(rows[0], "leaks")
 
 
+@pytest.mark.parametrize(("characters", "block_characters"), [(130, 96), (520, 300), (40_000, 1_000_000)])
+def test_a_long_item_is_searched_whole_in_blocks_of_bounded_size(spark, monkeypatch, characters, block_characters):
+    item = prose(4, characters).replace(".", "")[:characters].strip()
+    texts = [item, item[-96:], *(item[start : start + 110] for start in range(0, len(item), 13))]
+    whole = PassageIndex(pa.table({"item_id": [0], "text": [item]}), Matching()).leaks(pa.array(texts)).to_pylist()
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(index):
+        sizes.append(len(np.unique(arrays.ranges(index.starts, index.lengths))))
+        return broadcast(index)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    found = find_leaks(documents(spark, texts), benchmark(spark, [item.upper()]), block_characters=block_characters)
+    assert [row["leaks"] for row in rows_of(found)] == whole
+    assert whole[0] and whole[1] and not whole[-1]
+    assert max(sizes) <= block_characters
+
+
+def test_items_that_share_an_id_are_one(spark):
+    one, other = prose(1, 30), prose(2, 30, "bb")
+    found = find_leaks(documents(spark, [f"{one} {other}"]), benchmark(spark, [one, other], [5, 5]))
+    assert [leak["item_id"] for leak in rows_of(found)[0]["leaks"]] == [5]
+
+
 def test_empty_tables(spark):
     assert rows_of(find_leaks(documents(spark, []), benchmark(spark, [prose(1, 30)]))) == []
     assert rows_of(find_leaks(documents(spark, [prose(1, 30)]), benchmark(spark, [])))[0]["leaks"] == []
@@ -73,4 +97,4 @@ def test_unsafe_parameters_are_refused(spark):
     with pytest.raises(ValueError):
         Matching(gram=12)
     with pytest.raises(ValueError, match="block_characters"):
-        find_leaks(documents(spark, []), benchmark(spark, ["x" * 101]), block_characters=100)
+        find_leaks(documents(spark, []), benchmark(spark, ["x" * 101]), block_characters=95)
