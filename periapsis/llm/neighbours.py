@@ -82,7 +82,7 @@ def _tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
     return vectors.distinct().selectExpr(
         "*",
         "size(embedding) AS dimension",
-        f"pmod(xxhash64(vec_id), {own_count}) AS {own}",
+        f"pmod(xxhash64(vec_id, embedding), {own_count}) AS {own}",
         f"explode(sequence(0L, {other_count - 1}L)) AS {other}",
     )
 
@@ -98,6 +98,7 @@ class CollisionIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> None:
         self.ids, self.vectors = ids, vectors
+        self.ids_repeat = not arrays.changes(ids).all()
         self.verified = 0
         norms = np.hypot.reduce(vectors, axis=1, initial=0)
         self.scale = norms.max()
@@ -146,13 +147,15 @@ class CollisionIndex:
     def _verify(
         self, query: np.ndarray, candidates: np.ndarray, rows: np.ndarray, scores: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best `k` of the `candidates` and of the `rows` verified before, with their exact scores."""
+        """The best `k` of the `candidates` and of the `rows` verified before, one per id, with their exact scores."""
         self.verified += len(candidates)
         # A matrix product could round equal vectors differently, and so break their tie.
         exact = np.einsum("ij,j->i", self.vectors.take(candidates, axis=0), query)
         rows, scores = np.concatenate([rows, candidates]), np.concatenate([scores, exact])
-        order = np.lexsort((rows, -scores))[:k]
-        return rows[order], scores[order]
+        order = np.lexsort((rows, -scores))
+        if self.ids_repeat:
+            order = order[np.sort(np.unique(self.ids[rows[order]], return_index=True)[1])]
+        return rows[order[:k]], scores[order[:k]]
 
     def _collisions(self, centres: np.ndarray, radius: np.ndarray) -> np.ndarray:
         """For each query and vector, the number of arrays in which the vector lies in the query's window."""

@@ -69,3 +69,11 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     rows = table(spark, range(500), [[0.3, 0.4, 0.1]] * 500)
     found = nearest_neighbours(rows, rows.where("vec_id = 1"), k=3, shard_size=100).collect()
     assert [row.vec_id for row in sorted(found)] == [0, 2, 3]
+
+
+@pytest.mark.parametrize("shard_size", [40, 8_192])
+def test_an_id_with_many_vectors_takes_one_place(spark, shard_size):
+    rows = [(7, [100.0 + step, 1.0]) for step in range(200)] + [(n, [float(n), 1.0]) for n in (1, 2, 3)]
+    stored = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(stored, stored.where("vec_id = 1"), k=3, shard_size=shard_size)
+    assert found.orderBy("rank").select("vec_id", "score").collect() == [(7, 300), (3, 4), (2, 3)]
