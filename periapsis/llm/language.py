@@ -71,6 +71,7 @@ def fit_languages(
     Each language's lexicon has its most frequent words in all its rows, up to `lexicon_size`. The field is
     fitted on at most `sample_documents` rows per language, picked by a hash of the text, and from anywhere
     in each on `passages` passages of up to 32 words. The model doesn't depend on the order of the rows.
+    More than `MAX_LANGUAGES` languages are refused.
     """
     prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
