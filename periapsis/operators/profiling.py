@@ -1,7 +1,5 @@
 """A profile of every column of the flat record."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,17 @@ from periapsis.records import RECORD_FIELDS, Field
 LOADER_DEFAULTS = {field.column: field.default for field in (*ENTRY_FIELDS, *APPROACH_FIELDS) if field.default}
 STATISTICS = {"min_value": "min", "max_value": "max", "mean_value": "avg", "stddev_value": "stddev_samp"}
 
+# Each type's slot in a row that can hold any value, and a conversion that keeps different values apart.
+_SLOTS = ("text", "fraction", "whole")
+_LOSSLESS = {
+    "string": ("text", "{}"),
+    "double": ("fraction", "{}"),
+    "bigint": ("whole", "{}"),
+    "boolean": ("whole", "bigint({})"),
+    "date": ("whole", "bigint(unix_date({}))"),
+    "timestamp": ("whole", "unix_micros({})"),
+}
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct values, values equal to the loader's default, and the range of numbers."""
@@ -43,17 +52,22 @@ def _figures(field: Field) -> str:
 
 
 def _distinct_counts(rows: DataFrame) -> DataFrame:
-    """Count the columns of each type together, as narrow pairs of name and value.
+    """Count all columns in one scan, as narrow rows of a column's number and its value.
 
     Seventeen distinct counts in one aggregate would copy every row 17 times at its full width.
     """
-    by_type: dict[str, list[str]] = {}
-    for field in RECORD_FIELDS:
-        by_type.setdefault(field.type, []).append(field.name)
-    counts = (
-        rows.unpivot([], names, "column_name", "value")
-        .groupBy("column_name")
-        .agg(F.count_distinct("value").alias("distinct_count"))
-        for names in by_type.values()
+    cells = ", ".join(_cell(number, field) for number, field in enumerate(RECORD_FIELDS))
+    names = F.lit([field.name for field in RECORD_FIELDS])
+    return (
+        rows.selectExpr(f"stack({len(RECORD_FIELDS)}, {cells}) AS (number, {', '.join(_SLOTS)})")
+        .where(" OR ".join(f"{slot} IS NOT NULL" for slot in _SLOTS))
+        .distinct()
+        .groupBy("number")
+        .agg(F.count("*").alias("distinct_count"))
+        .select(names[F.col("number")].alias("column_name"), "distinct_count")
     )
-    return reduce(DataFrame.union, counts)
+
+
+def _cell(number: int, field: Field) -> str:
+    own, value = _LOSSLESS[field.type]
+    return ", ".join([str(number), *(value.format(field.name) if slot == own else "NULL" for slot in _SLOTS)])
