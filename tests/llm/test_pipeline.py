@@ -5,6 +5,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from periapsis.llm.queries import default_tokenizer
 from tests.llm.corpus import SYLLABLES, assert_own_columns_kept, documents, prose, rows_of, with_clashing_columns
+from tests.measuring import executed_plans
 
 QUESTION = prose(999, 40)
 
@@ -49,6 +50,14 @@ def test_without_labels_only_texts_without_letters_go(spark, data_dir):
     assert [row["text"] for row in rows_of(corpus_pipeline.keep_identified(spark, docs, data_dir))] == ["word"]
 
 
+def test_dropping_near_duplicates_broadcasts_nothing(spark, data_dir):
+    docs = documents(spark, [prose(seed % 5, 40) for seed in range(10)])
+    with executed_plans(spark) as plans:
+        rows = rows_of(corpus_pipeline.keep_one_per_group(spark, docs, data_dir))
+    assert [row["doc_id"] for row in rows] == [*range(5)]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_an_empty_corpus_runs_through(spark, data_dir):
     documents(spark, [], lang=[]).write.parquet(f"{data_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, data_dir)

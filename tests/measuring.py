@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Gives a counter that, after the block, holds its 'stages', and the bytes 'shuffled' and 'written'."""
+    """Gives a counter that, after the block, holds its 'stages' and 'tasks', and the bytes 'shuffled' and 'written'."""
     context = spark.sparkContext._jsc.sc()
 
     def newest_first():
@@ -24,4 +24,24 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     for stage in newest_first():
         if stage.stageId() <= last:
             break
-        work.update(stages=1, shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+        work.update(stages=1, tasks=stage.numCompleteTasks())
+        work.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that, after the block, holds the physical plan of each of its queries."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = store.executionsList().reverseIterator()
+        while queries.hasNext():
+            yield queries.next()
+
+    plans, last = [], next((query.executionId() for query in newest_first()), -1)
+    yield plans
+    for query in newest_first():
+        if query.executionId() <= last:
+            break
+        plans.append(query.physicalPlanDescription())
