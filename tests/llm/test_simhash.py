@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from periapsis.llm import simhash
 from periapsis.session import overriding
 from tests.llm.corpus import assert_own_columns_kept, documents, prose, rows_of, with_clashing_columns
+from tests.measuring import executed_plans
 
 
 def fingerprint(text):
@@ -64,5 +65,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_own_columns_kept(rows[0])
 
 
+def test_grouping_broadcasts_nothing(spark):
+    docs = documents(spark, [prose(seed % 5, 40) for seed in range(10)])
+    with executed_plans(spark) as plans:
+        rows = rows_of(simhash.near_duplicate_groups(docs))
+    assert [row["component_id"] for row in rows] == [*range(5)] * 2
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_empty_table(spark):
     assert rows_of(simhash.near_duplicate_groups(documents(spark, []))) == []
