@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from periapsis.functions.dates import distinct_dates, is_one_of
 from periapsis.operators import feed, responses, versions
-from periapsis.operators.keyed import latest, lookup, with_key_in
+from periapsis.operators.keyed import hashed, latest, lookup, with_key_in
 from periapsis.session import concurrently
 from periapsis.sources import files
 from periapsis.sources.scratch import Scratch
@@ -123,8 +123,8 @@ def record_versions(warehouse: Warehouse, documents: DataFrame, fetched: DataFra
     with Scratch(warehouse.spark) as scratch:
         candidates = with_fetches(responses.usable(responses.judge(fetched)))
         numbered = scratch.keep(versions.new_versions(candidates, history.read(), scratch))
-        new = lookup(with_fetches(fetched), numbered, ["file_name", "response_id"], "inner")
-        history.append(new.withColumn("payload_bytes", F.octet_length("payload")))
+        sized = with_fetches(fetched).withColumn("payload_bytes", F.octet_length("payload"))
+        history.append(lookup(sized, hashed(numbered), ["file_name", "response_id"], "inner"))
 
 
 def archive(warehouse: Warehouse, as_of: date, keep_days: int = 30) -> list[date]:

@@ -18,6 +18,7 @@ from periapsis.sources import files, sql_guard
 from periapsis.sources.layout import FEED_KEYS, Layout, column_definition, quoted, text_literal
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+TEXT_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 class DateFilterRequired(ValueError):
@@ -245,21 +246,44 @@ class Table:
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}.")
         values = {field.name: _stored_value(field, field.name in given) for field in layout.fields}
         order = [name for name in layout.columns if name not in layout.partition_by] + list(layout.partition_by)
-        arranged = rows.selectExpr(*(values[name] for name in order))
-        if rebalance:
-            # This gives a quiet date one file and splits a hot date over as many tasks as it needs.
-            arranged = arranged.hint("rebalance", *layout.partition_by)
+        arranged = self._distribute(rows.selectExpr(*(values[name] for name in order)), rebalance)
         if layout.cluster_by:
             arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
         arranged.write.insertInto(self.name, overwrite=overwrite)
         # A micro-batch writes through a session of its own, unseen by this one's file listing.
         self.spark.catalog.refreshTable(self.name)
 
+    def _distribute(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        """Give a quiet date one file, and split a hot date over as many tasks as it needs."""
+        return rows.hint("rebalance", *self.layout.partition_by) if rebalance else rows
+
     def _save(self, layout: Layout) -> None:
         files.write_text(self.spark, self._layout_file, layout.to_json())
         self.layout = layout
 
 
+class DocumentTable(Table):
+    """A table whose rows each hold a whole document as `payload`, perhaps with its length as `payload_bytes`.
+
+    A task sorts all that it writes. Spark sizes tasks by compressed bytes, of which JSON can be any
+    multiple. So every write first measures each date's text, and gives it a task per `TEXT_BYTES_PER_TASK`.
+    """
+
+    def _distribute(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        day = f"ifnull(string({self.date_column}), '')"
+        size = "payload_bytes" if "payload_bytes" in rows.columns else "octet_length(payload)"
+        shares, tasks = [], 0
+        for name, text_bytes in rows.groupBy(F.expr(day)).agg(F.expr(f"zeroifnull(sum({size}))")).collect():
+            count = text_bytes // TEXT_BYTES_PER_TASK + 1
+            shares.append(f"'{name}', struct({tasks} AS first, {count} AS count)")
+            tasks += count
+        if not shares:
+            return rows
+        share = F.expr(f"map({', '.join(shares)})[{day}]")
+        place = F.pmod(F.hash(*(quoted(name) for name in rows.columns if name != "payload")), share["count"])
+        return rows.repartitionById(tasks, share["first"] + place)
+
+
 def _stored_value(field: Field, is_given: bool) -> str:
     value = f"cast({quoted(field.name) if is_given else 'NULL'} AS {field.type})"
     if field.required:

@@ -12,7 +12,7 @@ from periapsis.session import prepare
 from periapsis.sources import files, schemas
 from periapsis.sources.layout import Layout, quoted, text_literal
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import Table
+from periapsis.sources.table import DocumentTable, Table
 
 
 class Warehouse:
@@ -34,7 +34,7 @@ class Warehouse:
         self.archive = self.table("archive", schemas.RAW_DOCUMENTS)
         self.lake_index = self.table("lake_index", schemas.LAKE_INDEX)
         self.superseded = self.table("superseded", schemas.SUPERSEDED)
-        self.raw_versions = self.table("raw_versions", schemas.RAW_VERSIONS)
+        self.raw_versions = self.table("raw_versions", schemas.RAW_VERSIONS, DocumentTable)
         self.unlanded_responses = self.table("unlanded_responses", schemas.UNLANDED_RESPONSES)
 
         self.feed_quarantine = self.table("feed_quarantine", schemas.FEED_QUARANTINE)
@@ -82,9 +82,9 @@ class Warehouse:
         atexit.register(drop_database)
         return warehouse
 
-    def table(self, name: str, layout: Layout) -> Table:
+    def table(self, name: str, layout: Layout, kind: type[Table] = Table) -> Table:
         """A table of this warehouse, which gets `layout` if it has to be created."""
-        return Table(self.spark, f"{quoted(self.database)}.{quoted(name)}", layout, f"{self._layouts}/{name}.json")
+        return kind(self.spark, f"{quoted(self.database)}.{quoted(name)}", layout, f"{self._layouts}/{name}.json")
 
     def sql(self, statement: str, full_scan: bool = False) -> DataFrame:
         """Run SQL under the same guard as `Table.read`: it must filter `observations` by date, unless `full_scan`."""
