@@ -43,7 +43,7 @@ def read_documents(warehouse: Warehouse, days: Collection[date] | None = None) -
         # Archiving that was stopped leaves a document in both tiers.
         if both := days & archived & standard:
             in_lake = warehouse.lake.read_dates(both)
-            old = old.unionByName(warehouse.archive.read_dates(both).join(in_lake, COPY_KEY, "left_anti"))
+            old = old.unionByName(_without(warehouse.archive.read_dates(both), in_lake))
         stored = stored.unionByName(old.withColumn("tier", F.lit("archive")))
     return _current(warehouse, stored, days)
 
@@ -137,13 +137,13 @@ def archive(warehouse: Warehouse, as_of: date, keep_days: int = 30) -> list[date
 
     def lacking() -> DataFrame:
         new, resumed = set(old) - warehouse.archive.dates(), set(old) & warehouse.archive.dates()
-        left = warehouse.lake.read_dates(resumed).join(warehouse.archive.read_dates(resumed), COPY_KEY, "left_anti")
+        left = _without(warehouse.lake.read_dates(resumed), warehouse.archive.read_dates(resumed))
         return warehouse.lake.read_dates(new).unionByName(left)
 
     if old:
         warehouse.archive.recover_dates()
         purge(warehouse, old)
-        warehouse.archive.append(lacking(), rebalance=False)
+        warehouse.archive.append(lacking())
         if not lacking().isEmpty():
             raise RuntimeError("The archive lacks documents of the lake, so none were removed from it.")
         warehouse.lake.drop_dates(old)
@@ -166,7 +166,11 @@ def _current(warehouse: Warehouse, stored: DataFrame, days: Collection[date]) ->
         return landed
     replaced = warehouse.superseded.read_dates(affected).where(~F.col("replaced_by").isin(unfinished))
     is_affected = is_one_of("run_date", affected)
-    return landed.where(~is_affected).unionByName(landed.where(is_affected).join(replaced, COPY_KEY, "left_anti"))
+    return landed.where(~is_affected).unionByName(_without(landed.where(is_affected), replaced))
+
+
+def _without(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    return documents.join(hashed(copies.select(*COPY_KEY)), COPY_KEY, "left_anti")
 
 
 def _doubtful_dates(warehouse: Warehouse) -> set[date]:

@@ -30,8 +30,8 @@ class Warehouse:
         self.daily_summary = self.table("daily_summary", schemas.DAILY_SUMMARY)
         self.daily_sketches = self.table("daily_sketches", schemas.DAILY_SKETCHES)
 
-        self.lake = self.table("lake", schemas.RAW_DOCUMENTS)
-        self.archive = self.table("archive", schemas.RAW_DOCUMENTS)
+        self.lake = self.table("lake", schemas.RAW_DOCUMENTS, DocumentTable)
+        self.archive = self.table("archive", schemas.RAW_DOCUMENTS, DocumentTable)
         self.lake_index = self.table("lake_index", schemas.LAKE_INDEX)
         self.superseded = self.table("superseded", schemas.SUPERSEDED)
         self.raw_versions = self.table("raw_versions", schemas.RAW_VERSIONS, DocumentTable)

@@ -41,3 +41,18 @@ def test_versions_are_written_in_bounded_shares(spark, warehouse):
     assert_texts_are_sorted_only_for_writing(plans)
     assert_hot_date_is_split(warehouse.raw_versions)
     assert len(files_of(warehouse.raw_versions, day(1))) == 1
+
+
+def test_the_lake_and_the_archive_are_written_in_bounded_shares(spark, warehouse):
+    odd = [document("no text", None, day(2)), document("no date", TEXT, None)]
+    lake.put_documents(warehouse, frame(spark, "raw_feeds", DOCUMENTS))
+    assert_hot_date_is_split(warehouse.lake)
+    assert len(files_of(warehouse.lake, day(1))) == 1
+    warehouse.archive.append(warehouse.lake.read().where("file_name = 'hot 1'"))
+    with executed_plans(spark) as plans:
+        lake.archive(warehouse, as_of=day(31))
+    assert_texts_are_sorted_only_for_writing(plans)
+    assert_hot_date_is_split(warehouse.archive)
+    warehouse.lake.append(frame(spark, "raw_feeds", odd))
+    columns = ("file_name", "run_date", "payload")
+    assert bag(warehouse.lake.read(), *columns) == bag([DOCUMENTS[-1], *odd], *columns)
