@@ -42,13 +42,14 @@ def passed_over(judged: DataFrame, winning: DataFrame) -> DataFrame:
 def landing_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Tell of each document in the lake whether it was kept, replaced or added since the documents `before`."""
     known = before.selectExpr("file_name", "true AS was_there")
-    return after.join(known, "file_name", "left").selectExpr(
+    sized = after.withColumn("payload_bytes", F.octet_length("payload").cast("bigint")).drop("payload")
+    return sized.join(known, "file_name", "left").selectExpr(
         "file_name",
         "CASE WHEN response_id IS NULL THEN 'kept' WHEN was_there THEN 'replaced' ELSE 'added' END AS action",
         "run_date",
         "landed_at",
         "response_id",
-        "cast(octet_length(payload) AS bigint) AS payload_bytes",
+        "payload_bytes",
     )
 
 

@@ -95,7 +95,7 @@ def land(warehouse: Warehouse, fetched: DataFrame) -> None:
     """
     with Scratch(warehouse.spark) as scratch:
         judged = scratch.keep(responses.judge(fetched).drop("payload"))
-        winning = fetched.join(responses.winners(judged), "response_id", "left_semi")
+        winning = fetched.join(hashed(responses.winners(judged).select("response_id")), "response_id", "left_semi")
         documents = scratch.keep(winning.drop("http_status").withColumnRenamed("fetched_at", "landed_at"))
 
         def report() -> None:

@@ -56,3 +56,13 @@ def test_the_lake_and_the_archive_are_written_in_bounded_shares(spark, warehouse
     warehouse.lake.append(frame(spark, "raw_feeds", odd))
     columns = ("file_name", "run_date", "payload")
     assert bag(warehouse.lake.read(), *columns) == bag([DOCUMENTS[-1], *odd], *columns)
+
+
+def test_landing_and_its_report_sort_no_texts_for_a_join(spark, warehouse):
+    landed = frame(spark, "raw_feeds", DOCUMENTS)
+    lake.put_documents(warehouse, landed)
+    with executed_plans(spark) as plans:
+        lake.land(warehouse, frame(spark, "feed_responses", [response(1, "hot 1", "1"), response(2, "new", "22")]))
+        report = bag(responses.landing_report(landed, lake.read_documents(warehouse)), "action", "payload_bytes")
+    assert report == {("kept", len(TEXT)): 500, ("replaced", 1): 1, ("added", 2): 1}
+    assert_texts_are_sorted_only_for_writing(plans)
