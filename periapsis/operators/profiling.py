@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from periapsis.functions.feed_fields import APPROACH_FIELDS, ENTRY_FIELDS
 from periapsis.records import RECORD_FIELDS, Field
+from periapsis.session import overriding
+from periapsis.sources.scratch import materialize
 
 LOADER_DEFAULTS = {field.column: field.default for field in (*ENTRY_FIELDS, *APPROACH_FIELDS) if field.default}
 STATISTICS = {"min_value": "min", "max_value": "max", "mean_value": "avg", "stddev_value": "stddev_samp"}
+ROWS_PER_TASK = 100_000
 
 # Each type's slot in a row that can hold any value, and a conversion that keeps different values apart.
 _SLOTS = ("text", "fraction", "whole")
@@ -54,18 +57,26 @@ def _figures(field: Field) -> str:
 def _distinct_counts(rows: DataFrame) -> DataFrame:
     """Count all columns in one scan, as narrow rows of a column's number and its value.
 
-    Seventeen distinct counts in one aggregate would copy every row 17 times at its full width.
+    Seventeen distinct counts in one aggregate would copy every row 17 times at its full width. A task
+    holds its distinct values in memory, so those before and after the shuffle get the values of about
+    `ROWS_PER_TASK` rows, however large the table's files are.
     """
+    spark = rows.sparkSession
+    tasks = max(rows.count() // ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
     cells = ", ".join(_cell(number, field) for number, field in enumerate(RECORD_FIELDS))
-    names = F.lit([field.name for field in RECORD_FIELDS])
-    return (
-        rows.selectExpr(f"stack({len(RECORD_FIELDS)}, {cells}) AS (number, {', '.join(_SLOTS)})")
+    names = [field.name for field in RECORD_FIELDS]
+    counts = (
+        rows.repartition(tasks, *names)
+        .selectExpr(f"stack({len(RECORD_FIELDS)}, {cells}) AS (number, {', '.join(_SLOTS)})")
         .where(" OR ".join(f"{slot} IS NOT NULL" for slot in _SLOTS))
         .distinct()
         .groupBy("number")
         .agg(F.count("*").alias("distinct_count"))
-        .select(names[F.col("number")].alias("column_name"), "distinct_count")
+        .select(F.lit(names)[F.col("number")].alias("column_name"), "distinct_count")
     )
+    sizing = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overriding(spark, sizing):
+        return materialize(counts.repartition(1))
 
 
 def _cell(number: int, field: Field) -> str:

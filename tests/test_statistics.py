@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from periapsis.operators import anomalies, identity, percentiles, sketches
+from periapsis.operators import anomalies, identity, percentiles, profiling, sketches
 from tests.builders import bag, day, dicts, frame, record
+from tests.measuring import measured
 from tests.odd_tables import odd_record
 
 
@@ -126,3 +127,13 @@ def test_sketches_of_many_objects_combine_across_dates(spark):
     assert len(found) == 3
     for row in found:
         assert (row["unique_neos"], row["hazardous_neos"]) == pytest.approx((700_000 / 3, 10_000), rel=0.05)
+
+
+def test_distinct_values_are_counted_by_more_tasks_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "ROWS_PER_TASK", 100)
+    rows = [record(neo_id=str(number % 700), miss_distance_km=float(number)) for number in range(3_000)]
+    with measured(spark) as work:
+        profile = profiling.column_profile(frame(spark, "observations", rows))
+        counts = dict(profile.select("column_name", "distinct_count").collect())
+    assert (counts["neo_id"], counts["miss_distance_km"], counts["orbiting_body"]) == (700, 3_000, 1)
+    assert work["tasks"] >= 3 * 30
