@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def import_folder(warehouse: Warehouse, folder: str, first: date | None = None, last: date | None = None) -> int:
     """Put the dated files from `first` through `last` into the raw lake. Gives the number of files without a date."""
     with Scratch(warehouse.spark) as scratch:
-        documents = scratch.keep(json_files.read_documents(warehouse.spark, folder, first, last))
+        documents = json_files.read_documents(warehouse.spark, folder, first, last, scratch)
         return _land_dated(warehouse, documents).get(None, 0)
 
 
@@ -37,7 +37,7 @@ def load_folder(
     without a date is not loaded, and has the status 'undated'.
     """
     with Scratch(warehouse.spark) as scratch:
-        documents = scratch.keep(json_files.read_documents(warehouse.spark, folder, first, last))
+        documents = json_files.read_documents(warehouse.spark, folder, first, last, scratch)
         days = sorted(filter(None, _land_dated(warehouse, documents)))
         parsed = scratch.keep(ingest.parse_days(warehouse, days))
         result = ingest.load_parsed(warehouse, parsed, days, clock)

@@ -10,6 +10,7 @@ from periapsis.records import FEED_COLUMNS
 from periapsis.session import overriding
 from periapsis.sources import json_files
 from tests.builders import ABSENT, DAY, bag, day, dicts, document, entry, frame, payload, record
+from tests.measuring import measured
 
 MIN_SIZE = "estimated_diameter.meters.estimated_diameter_min"
 SPEED = "a.relative_velocity.kilometers_per_hour"
@@ -217,3 +218,13 @@ def test_plain_json_files_are_read_by_their_dated_names(spark, tmp_path):
     # With this limit, opening the first file would fail.
     with overriding(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
         assert set(bag(json_files.read_documents(spark, str(folder), day(1), day(1)), *columns)) == set(files[1:])
+
+
+def test_small_json_files_share_their_tasks(spark, tmp_path):
+    texts = {f"{DAY} {number}.json": "{}" * (number % 3) for number in range(3_000)}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "4"}), measured(spark) as work:
+        found = bag(json_files.read_documents(spark, str(tmp_path)), "file_name", "payload")
+    assert found == dict.fromkeys(texts.items(), 1)
+    assert work["tasks"] < 40
