@@ -5,20 +5,27 @@ Like any plain Parquet table, one takes a single writer at a time.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periapsis.functions.dates import Dates, date_sql, distinct_dates, is_one_of
 from periapsis.records import Field
+from periapsis.session import overriding
 from periapsis.sources import files, sql_guard
 from periapsis.sources.layout import FEED_KEYS, Layout, column_definition, quoted, text_literal
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 TEXT_BYTES_PER_TASK = 64 * 1024 * 1024
+MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
+# The size of splits is a setting of the whole session, so the writes that change it take turns.
+_splitting = Lock()
 
 
 class DateFilterRequired(ValueError):
@@ -246,16 +253,17 @@ class Table:
             raise ValueError(f"{self.name} has no columns {sorted(unknown)}.")
         values = {field.name: _stored_value(field, field.name in given) for field in layout.fields}
         order = [name for name in layout.columns if name not in layout.partition_by] + list(layout.partition_by)
-        arranged = self._distribute(rows.selectExpr(*(values[name] for name in order)), rebalance)
-        if layout.cluster_by:
-            arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
-        arranged.write.insertInto(self.name, overwrite=overwrite)
+        self._insert(rows.selectExpr(*(values[name] for name in order)), overwrite, rebalance)
         # A micro-batch writes through a session of its own, unseen by this one's file listing.
         self.spark.catalog.refreshTable(self.name)
 
-    def _distribute(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+    def _insert(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> None:
         """Give a quiet date one file, and split a hot date over as many tasks as it needs."""
-        return rows.hint("rebalance", *self.layout.partition_by) if rebalance else rows
+        layout = self.layout
+        arranged = rows.hint("rebalance", *layout.partition_by) if rebalance else rows
+        if layout.cluster_by:
+            arranged = arranged.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
+        arranged.write.insertInto(self.name, overwrite=overwrite)
 
     def _save(self, layout: Layout) -> None:
         files.write_text(self.spark, self._layout_file, layout.to_json())
@@ -265,23 +273,38 @@ class Table:
 class DocumentTable(Table):
     """A table whose rows each hold a whole document as `payload`, perhaps with its length as `payload_bytes`.
 
-    A task sorts all that it writes. Spark sizes tasks by compressed bytes, of which JSON can be any
-    multiple. So every write first measures each date's text, and gives it a task per `TEXT_BYTES_PER_TASK`.
+    A task sorts all that it writes, or that it reads for a wide shuffle. Spark sizes tasks by compressed bytes,
+    of which JSON can be any multiple. So every write first measures each date's text, and has a task per
+    `TEXT_BYTES_PER_TASK` on both sides of its shuffle.
     """
 
-    def _distribute(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+    def _insert(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> None:
         day = f"ifnull(string({self.date_column}), '')"
         size = "payload_bytes" if "payload_bytes" in rows.columns else "octet_length(payload)"
+        sizes = dict(rows.groupBy(F.expr(day)).agg(F.expr(f"zeroifnull(sum({size}))")).collect())
         shares, tasks = [], 0
-        for name, text_bytes in rows.groupBy(F.expr(day)).agg(F.expr(f"zeroifnull(sum({size}))")).collect():
+        for name, text_bytes in sizes.items():
             count = text_bytes // TEXT_BYTES_PER_TASK + 1
             shares.append(f"'{name}', struct({tasks} AS first, {count} AS count)")
             tasks += count
-        if not shares:
-            return rows
-        share = F.expr(f"map({', '.join(shares)})[{day}]")
-        place = F.pmod(F.hash(*(quoted(name) for name in rows.columns if name != "payload")), share["count"])
-        return rows.repartitionById(tasks, share["first"] + place)
+        if shares:
+            share = F.expr(f"map({', '.join(shares)})[{day}]")
+            place = F.pmod(F.hash(*(quoted(name) for name in rows.columns if name != "payload")), share["count"])
+            rows = rows.repartitionById(tasks, share["first"] + place)
+        with _split_scans(rows.sparkSession, sum(sizes.values()) // TEXT_BYTES_PER_TASK + 1):
+            super()._insert(rows, overwrite, rebalance=False)
+
+
+@contextmanager
+def _split_scans(spark: SparkSession, splits: int) -> Iterator[None]:
+    """Cut the scans of a `with` block into at least `splits`, however small their files. A row group stays whole."""
+    if splits == 1:
+        yield
+        return
+    with _splitting:
+        splits = max(splits, int(spark.conf.get(MIN_SPLITS, None) or spark.sparkContext.defaultParallelism))
+        with overriding(spark, {MIN_SPLITS: str(splits), "spark.sql.files.openCostInBytes": "1k"}):
+            yield
 
 
 def _stored_value(field: Field, is_given: bool) -> str:

@@ -2,13 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from periapsis.operators import responses
 from periapsis.plans import lake
 from periapsis.session import overriding
+from periapsis.sources import inputs
 from periapsis.sources import table as tables
-from tests.builders import DAY, bag, day, document, files_of, frame, response
+from tests.builders import DAY, arrow_table, bag, day, document, files_of, frame, response
 from tests.measuring import executed_plans
 
 TASK_BYTES = 100_000
@@ -66,3 +68,14 @@ def test_landing_and_its_report_sort_no_texts_for_a_join(spark, warehouse):
         report = bag(responses.landing_report(landed, lake.read_documents(warehouse)), "action", "payload_bytes")
     assert report == {("kept", len(TEXT)): 500, ("replaced", 1): 1, ("added", 2): 1}
     assert_texts_are_sorted_only_for_writing(plans)
+
+
+def test_documents_that_compress_well_are_read_in_bounded_shares(spark, warehouse, tmp_path):
+    pq.write_table(arrow_table("raw_feeds", DOCUMENTS), tmp_path / "raw_feeds.parquet", 10, write_statistics=False)
+    landed = inputs.read(spark, str(tmp_path), "raw_feeds")
+    settings = spark.conf.getAll
+    lake.put_documents(warehouse, landed.selectExpr("*", "spark_partition_id() AS response_id"))
+    stored = warehouse.lake.read()
+    assert max(bag(stored, "response_id").values()) * len(TEXT) < 2 * TASK_BYTES
+    assert bag(stored, *landed.columns) == bag(DOCUMENTS, *landed.columns)
+    assert spark.conf.getAll == settings
