@@ -278,9 +278,11 @@ class DocumentTable(Table):
     `TEXT_BYTES_PER_TASK` on both sides of its shuffle.
     """
 
+    text_column = "payload"
+
     def _insert(self, rows: DataFrame, overwrite: bool, rebalance: bool) -> None:
         day = f"ifnull(string({self.date_column}), '')"
-        size = "payload_bytes" if "payload_bytes" in rows.columns else "octet_length(payload)"
+        size = "payload_bytes" if "payload_bytes" in rows.columns else f"octet_length({self.text_column})"
         sizes = dict(rows.groupBy(F.expr(day)).agg(F.expr(f"zeroifnull(sum({size}))")).collect())
         shares, tasks = [], 0
         for name, text_bytes in sizes.items():
@@ -289,12 +291,18 @@ class DocumentTable(Table):
             tasks += count
         if shares:
             share = F.expr(f"map({', '.join(shares)})[{day}]")
-            place = F.pmod(F.hash(*(quoted(name) for name in rows.columns if name != "payload")), share["count"])
+            place = F.pmod(F.hash(*map(quoted, rows.drop(self.text_column).columns)), share["count"])
             rows = rows.repartitionById(tasks, share["first"] + place)
         with _split_scans(rows.sparkSession, sum(sizes.values()) // TEXT_BYTES_PER_TASK + 1):
             super()._insert(rows, overwrite, rebalance=False)
 
 
+class RejectTable(DocumentTable):
+    """A table of malformed input, whose `raw_content` can be every document of a day."""
+
+    text_column = "raw_content"
+
+
 @contextmanager
 def _split_scans(spark: SparkSession, splits: int) -> Iterator[None]:
     """Cut the scans of a `with` block into at least `splits`, however small their files. A row group stays whole."""

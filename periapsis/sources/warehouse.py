@@ -12,7 +12,7 @@ from periapsis.session import prepare
 from periapsis.sources import files, schemas
 from periapsis.sources.layout import Layout, quoted, text_literal
 from periapsis.sources.scratch import Scratch
-from periapsis.sources.table import DocumentTable, Table
+from periapsis.sources.table import DocumentTable, RejectTable, Table
 
 
 class Warehouse:
@@ -37,7 +37,7 @@ class Warehouse:
         self.raw_versions = self.table("raw_versions", schemas.RAW_VERSIONS, DocumentTable)
         self.unlanded_responses = self.table("unlanded_responses", schemas.UNLANDED_RESPONSES)
 
-        self.feed_quarantine = self.table("feed_quarantine", schemas.FEED_QUARANTINE)
+        self.feed_quarantine = self.table("feed_quarantine", schemas.FEED_QUARANTINE, RejectTable)
         self.held_batches = self.table("held_batches", schemas.HELD_BATCHES)
         self.keyless_records = self.table("keyless_records", schemas.KEYLESS_RECORDS)
 

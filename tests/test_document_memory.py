@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from periapsis.operators import responses
-from periapsis.plans import lake
+from periapsis.plans import ingest, lake
 from periapsis.session import overriding
 from periapsis.sources import inputs
 from periapsis.sources import table as tables
@@ -79,3 +79,14 @@ def test_documents_that_compress_well_are_read_in_bounded_shares(spark, warehous
     assert max(bag(stored, "response_id").values()) * len(TEXT) < 2 * TASK_BYTES
     assert bag(stored, *landed.columns) == bag(DOCUMENTS, *landed.columns)
     assert spark.conf.getAll == settings
+
+
+def test_a_day_of_malformed_documents_is_quarantined_in_bounded_shares(spark, warehouse):
+    # Made up for the test: every document of the day is cut off.
+    cut_off = "{".ljust(len(TEXT))
+    landed = [document(f"cut {number}", cut_off) for number in range(500)]
+    lake.put_documents(warehouse, frame(spark, "raw_feeds", landed))
+    lake.quarantine(warehouse, ingest.parse_days(warehouse, [DAY]), [DAY])
+    stored = warehouse.feed_quarantine.read().selectExpr("*", "input_file_name() AS file")
+    assert max(bag(stored, "file").values()) * len(cut_off) < 1.5 * TASK_BYTES
+    assert bag(stored, "file_name", "raw_content") == bag(landed, "file_name", "payload")
