@@ -15,7 +15,7 @@ from periapsis.plans import checks, lake, summaries
 from periapsis.plans.layouts import ensure_layout
 from periapsis.plans.loading import Loader, Touched, append_runs, merge_runs, restart_with_runs
 from periapsis.records import DATE
-from periapsis.session import concurrently
+from periapsis.session import concurrently, sized_for
 from periapsis.sources.inputs import spread
 from periapsis.sources.scratch import Scratch
 from periapsis.sources.warehouse import Warehouse
@@ -92,7 +92,8 @@ def load_parsed(
     ensure_layout(table)
     table.finish_rewrite()
     with Scratch(warehouse.spark) as scratch:
-        outcomes = scratch.keep(monitoring.load_reports(parsed, days, strict))
+        with sized_for(warehouse.spark, parsed.count()):
+            outcomes = scratch.keep(monitoring.load_reports(parsed, days, strict))
         reports = [LoadReport(*row) for row in sorted(outcomes.collect())]
 
         loaded = [report.execution_date for report in reports if report.status == "loaded"]

@@ -5,27 +5,21 @@ Like any plain Parquet table, one takes a single writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periapsis.functions.dates import Dates, date_sql, distinct_dates, is_one_of
 from periapsis.records import Field
-from periapsis.session import overriding
+from periapsis.session import split_scans
 from periapsis.sources import files, sql_guard
 from periapsis.sources.layout import FEED_KEYS, Layout, column_definition, quoted, text_literal
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 TEXT_BYTES_PER_TASK = 64 * 1024 * 1024
-MIN_SPLITS = "spark.sql.files.minPartitionNum"
-
-# The size of splits is a setting of the whole session, so the writes that change it take turns.
-_splitting = Lock()
 
 
 class DateFilterRequired(ValueError):
@@ -293,7 +287,7 @@ class DocumentTable(Table):
             share = F.expr(f"map({', '.join(shares)})[{day}]")
             place = F.pmod(F.hash(*map(quoted, rows.drop(self.text_column).columns)), share["count"])
             rows = rows.repartitionById(tasks, share["first"] + place)
-        with _split_scans(rows.sparkSession, sum(sizes.values()) // TEXT_BYTES_PER_TASK + 1):
+        with split_scans(rows.sparkSession, sum(sizes.values()) // TEXT_BYTES_PER_TASK + 1):
             super()._insert(rows, overwrite, rebalance=False)
 
 
@@ -303,18 +297,6 @@ class RejectTable(DocumentTable):
     text_column = "raw_content"
 
 
-@contextmanager
-def _split_scans(spark: SparkSession, splits: int) -> Iterator[None]:
-    """Cut the scans of a `with` block into at least `splits`, however small their files. A row group stays whole."""
-    if splits == 1:
-        yield
-        return
-    with _splitting:
-        splits = max(splits, int(spark.conf.get(MIN_SPLITS, None) or spark.sparkContext.defaultParallelism))
-        with overriding(spark, {MIN_SPLITS: str(splits), "spark.sql.files.openCostInBytes": "1k"}):
-            yield
-
-
 def _stored_value(field: Field, is_given: bool) -> str:
     value = f"cast({quoted(field.name) if is_given else 'NULL'} AS {field.type})"
     if field.required:

@@ -28,6 +28,31 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         work.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
 
 
+@contextmanager
+def shuffle_shares(spark: SparkSession, marker: str) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the shuffled rows per task of the queries whose plan has `marker`."""
+    context, store = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
+
+    def each(iterator):
+        while iterator.hasNext():
+            yield iterator.next()
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        return each(store.executionsList().reverseIterator())
+
+    shares, last = [], next((query.executionId() for query in newest_first()), -1)
+    yield shares
+    for query in newest_first():
+        if query.executionId() <= last:
+            break
+        if marker in query.physicalPlanDescription():
+            for stage in each(query.stages().iterator()):
+                for task in each(context.statusStore().taskList(stage, 0, 10_000).iterator()):
+                    metrics = each(task.taskMetrics().iterator())
+                    shares.extend(found.shuffleReadMetrics().recordsRead() for found in metrics)
+
+
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Gives a list that, after the block, holds the physical plan of each of its queries."""
