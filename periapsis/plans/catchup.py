@@ -21,6 +21,7 @@ from periapsis.plans import lake
 from periapsis.plans.ingest import LoadResult, backfill, checked, load_days
 from periapsis.plans.loading import Touched, append_runs, as_stored
 from periapsis.records import DATE, Field
+from periapsis.session import sized_for
 from periapsis.sources.scratch import Scratch
 from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
@@ -106,8 +107,10 @@ def _run_step(warehouse: Warehouse, days: Sequence[date], clock: datetime, is_re
             warehouse.step_appends.overwrite(rows.where(~is_replaced).union(lookalikes))
             mark = warehouse.spark.range(1).select(F.lit(list(days)).alias("days"), F.lit(clock).alias("clock"))
             warehouse.step_in_progress.overwrite(mark)
-        lacking = as_stored(table, warehouse.step_appends.read()).exceptAll(lookalikes)
-        return table.replace_dates(rows.where(is_replaced).union(lacking), effect.replaced, effect.filled)
+        owed = as_stored(table, warehouse.step_appends.read())
+        lacking = owed.exceptAll(lookalikes)
+        with sized_for(warehouse.spark, owed.union(lookalikes).count()):
+            return table.replace_dates(rows.where(is_replaced).union(lacking), effect.replaced, effect.filled)
 
     result = load_days(warehouse, days, clock, load=load_once, check=False)
     warehouse.step_in_progress.clear()

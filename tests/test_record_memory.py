@@ -3,14 +3,15 @@
 import pytest
 
 from periapsis import session
-from periapsis.plans import ingest, lake
-from tests.builders import NOON, day, document, entry, frame, payload
+from periapsis.plans import catchup, ingest, lake
+from tests.builders import NOON, bag, day, document, entry, frame, payload, record
 from tests.measuring import shuffle_shares
 
 TASK_RECORDS = 200
 DAYS = [day(offset) for offset in range(20)]
 PER_DAY = 80
 RECORDS = len(DAYS) * PER_DAY
+STORED = [record(neo_id=f"{on}/{number}", observation_date=on) for on in DAYS for number in range(PER_DAY)]
 
 
 @pytest.fixture(autouse=True)
@@ -49,3 +50,14 @@ def test_the_objects_of_load_reports_are_counted_in_bounded_shares(spark, wareho
         result = ingest.load_days(warehouse, DAYS, NOON, check=False)
     assert [report.unique_neos for report in result.reports] == [PER_DAY] * len(DAYS)
     assert_bounded(shares)
+
+
+def test_a_resumed_step_finds_its_lacking_rows_in_bounded_shares(spark, warehouse):
+    last = day(len(DAYS))
+    warehouse.observations.append(frame(spark, "observations", STORED))
+    repeats = payload(*(entry(neo_id=f"{on}/0", on=on) for on in DAYS))
+    lake.put_documents(warehouse, frame(spark, "raw_feeds", [document("late", repeats, last)]))
+    with shuffle_shares(spark, "replicaterows") as shares:
+        catchup.resume(warehouse, frame(spark, "load_runs", []), last, last, NOON)
+    assert bag(warehouse.observations.read(full_scan=True)) == bag(STORED + STORED[::PER_DAY])
+    assert_bounded(shares)
