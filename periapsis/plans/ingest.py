@@ -91,9 +91,8 @@ def load_parsed(
     table, clock = warehouse.observations, clock or datetime.now(UTC)
     ensure_layout(table)
     table.finish_rewrite()
-    with Scratch(warehouse.spark) as scratch:
-        with sized_for(warehouse.spark, parsed.count()):
-            outcomes = scratch.keep(monitoring.load_reports(parsed, days, strict))
+    with Scratch(warehouse.spark) as scratch, sized_for(warehouse.spark, parsed.count()):
+        outcomes = scratch.keep(monitoring.load_reports(parsed, days, strict))
         reports = [LoadReport(*row) for row in sorted(outcomes.collect())]
 
         loaded = [report.execution_date for report in reports if report.status == "loaded"]

@@ -61,3 +61,11 @@ def test_a_resumed_step_finds_its_lacking_rows_in_bounded_shares(spark, warehous
         catchup.resume(warehouse, frame(spark, "load_runs", []), last, last, NOON)
     assert bag(warehouse.observations.read(full_scan=True)) == bag(STORED + STORED[::PER_DAY])
     assert_bounded(shares)
+
+
+def test_a_backfill_is_verified_in_bounded_shares(spark, warehouse):
+    lake.put_documents(warehouse, frame(spark, "raw_feeds", map(feed_of, DAYS)))
+    with shuffle_shares(spark, "is_owed") as shares:
+        ingest.backfill(warehouse, clock=NOON)
+    assert bag(warehouse.observations.read(full_scan=True)) == bag(STORED)
+    assert_bounded(shares)
