@@ -81,7 +81,8 @@ def backfill_checking_each_run(
         def load_and_count(table: Table, batches: DataFrame) -> Touched:
             effect = runs.net_effect(batches)
             stored = table.read_dates(effect.filled | set(days))
-            changes = scratch.keep(run_history.changes_by_run(stored, batches, effect.replaced))
+            with sized_for(warehouse.spark, stored.count() + batches.count()):
+                changes = scratch.keep(run_history.changes_by_run(stored, batches, effect.replaced))
             totals.append(run_history.totals_by_run(changes))
             return append_runs(table, batches)
 

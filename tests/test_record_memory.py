@@ -69,3 +69,13 @@ def test_a_backfill_is_verified_in_bounded_shares(spark, warehouse):
         ingest.backfill(warehouse, clock=NOON)
     assert bag(warehouse.observations.read(full_scan=True)) == bag(STORED)
     assert_bounded(shares)
+
+
+def test_the_changes_of_each_run_are_counted_in_bounded_shares(spark, warehouse):
+    warehouse.observations.append(frame(spark, "observations", STORED))
+    repeats = payload(*(entry(neo_id=f"{on}/0", on=on) for on in DAYS))
+    lake.put_documents(warehouse, frame(spark, "raw_feeds", [document("late", repeats, day(len(DAYS)))]))
+    with shuffle_shares(spark, "leaves#") as shares:
+        catchup.backfill_checking_each_run(warehouse, clock=NOON)
+    assert bag(warehouse.run_checks.read(), "duplicate_violations", "table_rows") == {(20, RECORDS + 20): 1}
+    assert_bounded(shares)
