@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periapsis.operators import quality
+from periapsis.session import sized_for
 from periapsis.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,8 @@ def run_suite(
     """
     stamps, in_scope = {"execution_date": F.lit(execution_date), "scope": F.lit(scope)}, F.col("scope") == scope
     warehouse.quality_violations.drop_partition(execution_date, scope)
-    warehouse.quality_violations.append(quality.violations(rows, execution_date).withColumns(stamps))
+    with sized_for(rows.sparkSession, rows.count()):
+        warehouse.quality_violations.append(quality.violations(rows, execution_date).withColumns(stamps))
     report = quality.suite_report(warehouse.quality_violations.read_dates([execution_date]).where(in_scope))
     warehouse.quality_reports.overwrite(report.withColumns(stamps))
 

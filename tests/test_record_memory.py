@@ -79,3 +79,10 @@ def test_the_changes_of_each_run_are_counted_in_bounded_shares(spark, warehouse)
         catchup.backfill_checking_each_run(warehouse, clock=NOON)
     assert bag(warehouse.run_checks.read(), "duplicate_violations", "table_rows") == {(20, RECORDS + 20): 1}
     assert_bounded(shares)
+
+
+def test_the_daily_job_looks_for_duplicates_in_bounded_shares(spark, warehouse):
+    warehouse.observations.append(frame(spark, "observations", STORED + STORED[:7]))
+    with shuffle_shares(spark, "duplicates AS check_name") as shares:
+        assert ingest.run_day(warehouse, DAYS[0], clock=NOON).failed_checks == {"duplicates": 7}
+    assert_bounded(shares)
