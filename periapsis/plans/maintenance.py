@@ -10,6 +10,7 @@ from periapsis.operators import approaches, feed_audit
 from periapsis.operators.keyed import lookup
 from periapsis.plans.loading import Touched
 from periapsis.records import DATE
+from periapsis.session import sized_for
 from periapsis.sources.scratch import Scratch
 from periapsis.sources.table import Table
 
@@ -66,4 +67,5 @@ def add_feed_column(table: Table, documents: DataFrame, key: str) -> None:
     with Scratch(table.spark) as scratch:
         values = scratch.keep(feed_audit.latest_text_per_object(documents, key))
         table.add_feed_key(key)
-        table.rewrite(table.dates(), lambda rows: lookup(rows.drop(key), values, ["neo_id"]))
+        with sized_for(table.spark, table.read(full_scan=True).count() + values.count()):
+            table.rewrite(table.dates(), lambda rows: lookup(rows.drop(key), values, ["neo_id"]))

@@ -3,7 +3,7 @@
 import pytest
 
 from periapsis import session
-from periapsis.plans import catchup, ingest, lake
+from periapsis.plans import catchup, ingest, lake, maintenance
 from tests.builders import NOON, bag, day, document, entry, frame, payload, record
 from tests.measuring import shuffle_shares
 
@@ -86,3 +86,13 @@ def test_the_daily_job_looks_for_duplicates_in_bounded_shares(spark, warehouse):
     with shuffle_shares(spark, "duplicates AS check_name") as shares:
         assert ingest.run_day(warehouse, DAYS[0], clock=NOON).failed_checks == {"duplicates": 7}
     assert_bounded(shares)
+
+
+def test_an_added_column_is_joined_and_written_in_bounded_shares(spark, warehouse):
+    table = warehouse.observations
+    table.append(frame(spark, "observations", STORED))
+    with shuffle_shares(spark, "observations_spare") as shares:
+        maintenance.add_feed_column(table, frame(spark, "raw_feeds", map(feed_of, DAYS)), "orbit_class")
+    expected = {(f"{on}/{number}", f"class {number}"): 1 for on in DAYS for number in range(PER_DAY)}
+    assert bag(table.read(full_scan=True), "neo_id", "orbit_class") == expected
+    assert_bounded(shares)
