@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from periapsis.functions.dates import distinct_dates, utc_date
 from periapsis.operators import approaches, quality, runs
 from periapsis.records import DATE, RECORD_COLUMNS
-from periapsis.session import concurrently
+from periapsis.session import concurrently, sized_for
 from periapsis.sources.scratch import Scratch
 from periapsis.sources.table import Table
 from periapsis.sources.warehouse import Warehouse
@@ -28,6 +28,14 @@ def as_stored(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(*RECORD_COLUMNS, *(key for key in table.layout.feed_keys if key in rows.columns))
 
 
+def append_stored(table: Table, rows: DataFrame) -> int:
+    """Append any number of `rows` that lie in files, in tasks sized by their count, and give that count."""
+    count = rows.count()
+    with sized_for(rows.sparkSession, count):
+        table.append(rows)
+    return count
+
+
 def append_runs(table: Table, batches: DataFrame) -> Touched:
     """Each run replaces its own date and appends its other rows, which a re-run therefore repeats.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from periapsis.functions.dates import Dates, distinct_dates
 from periapsis.operators import approaches, feed_audit
 from periapsis.operators.keyed import lookup
-from periapsis.plans.loading import Touched
+from periapsis.plans.loading import Touched, append_stored
 from periapsis.records import DATE
 from periapsis.session import sized_for
 from periapsis.sources.scratch import Scratch
@@ -24,8 +24,8 @@ def migrate(table: Table, rows: DataFrame) -> Touched:
     """Copy unorganised `rows` into an empty partitioned and clustered table, and verify that none was lost."""
     if table.dates():
         raise ValueError(f"{table.name} already holds rows.")
-    table.append(rows)
-    expected, stored = rows.count(), table.read(full_scan=True).count()
+    expected = append_stored(table, rows)
+    stored = table.read(full_scan=True).count()
     if stored != expected:
         raise RuntimeError(f"{table.name} holds {stored} rows instead of {expected}.")
     return table.dates()

@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periapsis.plans import lake
+from periapsis.plans import lake, loading
 from periapsis.session import concurrently
 from periapsis.sources import inputs
 from periapsis.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def stocked_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareh
     """A temporary warehouse whose table starts as 'observations' and whose lake as 'raw_feeds', as far as named."""
     warehouse = Warehouse.temporary(spark)
     steps = {
-        "observations": lambda: warehouse.observations.append(observations(spark, data_dir)),
+        "observations": lambda: loading.append_stored(warehouse.observations, observations(spark, data_dir)),
         "raw_feeds": lambda: lake.put_documents(warehouse, inputs.read(spark, data_dir, "raw_feeds")),
     }
     concurrently(spark, *(steps[table] for table in tables))

@@ -1,10 +1,14 @@
 """How many records a task holds while a load groups, joins or writes them. The records are made up for these tests."""
 
+from hashlib import sha256
+
+import pyarrow.parquet as pq
 import pytest
 
 from periapsis import session
 from periapsis.plans import catchup, ingest, lake, maintenance
-from tests.builders import NOON, bag, day, document, entry, frame, payload, record
+from periapsis.queries.common import stocked_warehouse
+from tests.builders import NOON, arrow_table, bag, day, document, entry, frame, payload, record
 from tests.measuring import shuffle_shares
 
 TASK_RECORDS = 200
@@ -96,3 +100,12 @@ def test_an_added_column_is_joined_and_written_in_bounded_shares(spark, warehous
     expected = {(f"{on}/{number}", f"class {number}"): 1 for on in DAYS for number in range(PER_DAY)}
     assert bag(table.read(full_scan=True), "neo_id", "orbit_class") == expected
     assert_bounded(shares)
+
+
+def test_a_table_with_a_hot_date_is_filled_in_bounded_shares(spark, tmp_path):
+    rows = [record(name=sha256(str(number).encode()).hexdigest()) for number in range(RECORDS)]
+    pq.write_table(arrow_table("observations", rows), tmp_path / "observations.parquet", 50, write_statistics=False)
+    with shuffle_shares(spark, "REBALANCE") as shares:
+        table = stocked_warehouse(spark, str(tmp_path), "observations").observations
+    assert bag(table.read(full_scan=True)) == bag(rows)
+    assert_bounded(shares)
